@@ -1,0 +1,100 @@
+"""Moving NumPy arrays through Spark: partial sums to be combined, and records to be shuffled."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterable
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Up to this many partial rows are fetched and combined directly, which saves a shuffle.
+MAX_FETCHED_PARTIALS = 1_000_000
+
+PACKED_SCHEMA = "key int, records binary"
+
+
+def as_matrix(columns: Iterable[pa.Array], dtype: type = np.float64) -> np.ndarray:
+    """Arrow columns as a row-major matrix, with NaN for null."""
+    arrays = [column.to_numpy(zero_copy_only=False) for column in columns]
+    return np.stack(arrays, axis=1, dtype=dtype, casting="unsafe")
+
+
+def partial_schema(width: int) -> str:
+    return ", ".join(["cell bigint", *(f"v{i} double" for i in range(width))])
+
+
+def partial_batch(cells: np.ndarray, *values: np.ndarray) -> pa.RecordBatch:
+    """One task's contributions to numbered cells, in ``partial_schema``."""
+    named = {f"v{i}": np.asarray(value, np.float64) for i, value in enumerate(values)}
+    return pa.record_batch({"cell": np.asarray(cells, np.int64), **named})
+
+
+def combine(partials: DataFrame, at_most: int, largest: bool = False) -> list[np.ndarray]:
+    """The sorted cells and each column's sum, or its ``largest`` value, per cell.
+
+    ``at_most`` bounds the number of partial rows. If they can be many, Spark combines them first,
+    so what is fetched depends on the number of cells and not on the number of tasks.
+    """
+    if at_most > MAX_FETCHED_PARTIALS:
+        partials = _combined_by_spark(partials, F.max if largest else F.sum)
+    return _combined_in_memory(partials.toArrow(), largest)
+
+
+def combine_and_finish(
+    partials: DataFrame,
+    at_most: int,
+    finish: Callable[..., np.ndarray],
+    span: int,
+    dtype: np.dtype,
+) -> np.ndarray:
+    """Sum per cell, and reduce the sums to records of ``dtype`` with ``finish(cells, *sums)``.
+
+    If the partial rows can be many, tasks do both, for ``span`` consecutive cells at a time.
+    """
+    if at_most <= MAX_FETCHED_PARTIALS:
+        return finish(*combine(partials, at_most))
+
+    def finish_span(sums: pa.Table) -> pa.Table:
+        records = finish(*_combined_in_memory(sums.drop_columns("span")))
+        return pa.table({"records": [records.tobytes()]})
+
+    spans = _combined_by_spark(partials, F.sum).withColumn("span", F.expr(f"cell div {span}"))
+    finished = spans.groupBy("span").applyInArrow(finish_span, "records binary")
+    return unpack(finished.toArrow(), dtype)
+
+
+def _combined_by_spark(partials: DataFrame, aggregate: Callable) -> DataFrame:
+    return partials.groupBy("cell").agg(*(aggregate(v).alias(v) for v in partials.columns[1:]))
+
+
+def _combined_in_memory(partials: pa.Table, largest: bool = False) -> list[np.ndarray]:
+    cells, *columns = (column.to_numpy() for column in partials.columns)
+    order = np.argsort(cells, kind="stable")
+    starts = run_starts(cells[order])
+    merge = np.maximum if largest else np.add
+    return [cells[order[starts]], *(merge.reduceat(column[order], starts) for column in columns)]
+
+
+def run_starts(ordered: np.ndarray) -> np.ndarray:
+    """Where each run of equal values begins."""
+    begins = np.ones(len(ordered), bool)
+    np.not_equal(ordered[1:], ordered[:-1], out=begins[1:])
+    return np.flatnonzero(begins)
+
+
+def pack(keys: np.ndarray, records: np.ndarray) -> pa.RecordBatch:
+    """One row of ``PACKED_SCHEMA`` per key, so that a shuffle moves runs instead of single rows."""
+    order = np.argsort(keys, kind="stable")
+    starts = run_starts(keys[order])
+    offsets = (np.append(starts, len(keys)) * records.itemsize).astype(np.int32)
+    payload = records.view(np.uint8).reshape(-1, records.itemsize).take(order, axis=0)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(payload)]
+    runs = pa.Array.from_buffers(pa.binary(), len(starts), buffers)
+    return pa.record_batch({"key": keys[order[starts]].astype(np.int32), "records": runs})
+
+
+def unpack(table: pa.Table, dtype: np.dtype) -> np.ndarray:
+    """All the records in the ``records`` column of ``table``."""
+    return np.frombuffer(b"".join(table["records"].to_pylist()), dtype)
