@@ -1,0 +1,166 @@
+"""Forests that stay in a table, because fully grown trees are larger than the data they learn from.
+
+Only the trunks are sent to the tasks. To predict, rows are routed through the trunks and shuffled
+to the branches they reach.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, field
+from functools import cached_property
+from typing import Any
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from wagecraft.models import blocks
+from wagecraft.models.base import DATASET, Predictor, stack
+from wagecraft.models.trees import nodes
+from wagecraft.models.trees.ensemble import importance_shares
+from wagecraft.models.trees.training_data import Edges, to_bins
+from wagecraft.operators import arrays
+from wagecraft.operators.cleaning import drop_nulls
+from wagecraft.operators.metrics import PREDICTION
+from wagecraft.runtime import materialize, materialize_and_measure, ship_package
+
+# A branch that more rows reach is copied, so that each copy serves about this many.
+ROWS_PER_BRANCH_COPY = 2**20
+
+
+@dataclass(frozen=True, eq=False)
+class Grove:
+    """Numbered trees on ``width`` features: trunks in memory, branches in a stored table."""
+
+    trunks: Sequence[np.ndarray]
+    branches: DataFrame
+    width: int
+
+    @cached_property
+    def gains(self) -> np.ndarray:
+        """The squared error that splits remove, by tree, depth and feature."""
+        width, total = self.width, np.stack([nodes.gains(t, self.width) for t in self.trunks])
+
+        def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for tree, records in zip(batch["tree"].to_pylist(), batch["records"], strict=True):
+                    gains = nodes.gains(np.frombuffer(records.as_buffer(), nodes.NODE), width)
+                    cells = np.flatnonzero(gains)
+                    yield arrays.partial_batch(tree * gains.size + cells, gains.ravel()[cells])
+
+        ship_package(self.branches.sparkSession)
+        partials = self.branches.mapInArrow(partial, arrays.partial_schema(1))
+        cells, gains = arrays.combine(partials, at_most=math.inf)
+        total.ravel()[cells] += gains
+        return total
+
+
+@dataclass(eq=False)
+class StoredForest(Predictor):
+    """Predicts the mean of some ``trees`` of a grove, read down to ``max_depth``."""
+
+    edges: Edges = field(repr=False)
+    grove: Grove = field(repr=False)
+    trees: Sequence[int]
+    largest_magnitude: float
+    max_depth: int
+
+    def importances(self) -> dict[str, float]:
+        """Each feature's share of the squared error that the splits of all trees remove."""
+        gains = self.grove.gains[list(self.trees), : self.max_depth]
+        return importance_shares(self.features, gains.sum(axis=(0, 1)))
+
+    def _transform(self, frame: DataFrame) -> DataFrame:
+        return predict_together([self], [frame], frame.columns).drop(DATASET)
+
+    def stored_fields(self) -> dict[str, Any]:
+        stored = super().stored_fields()
+        grove = stored.pop("grove")
+        trunks = {"tree": range(len(grove.trunks)), "records": [t.tobytes() for t in grove.trunks]}
+        return stored | {
+            "trunks": SparkSession.active().createDataFrame(pa.table(trunks)),
+            "branches": grove.branches.where(F.col("tree").isin(*self.trees)),
+        }
+
+    @classmethod
+    def from_stored_fields(cls, stored: dict[str, Any]) -> StoredForest:
+        records = stored.pop("trunks").toArrow().sort_by("tree")["records"].to_pylist()
+        trunks = [np.frombuffer(trunk, nodes.NODE) for trunk in records]
+        grove = Grove(trunks, stored.pop("branches"), len(stored["features"]))
+        return cls(grove=grove, **stored)
+
+
+def predict_together(
+    forests: Sequence[StoredForest], frames: Sequence[DataFrame], kept: Sequence[str]
+) -> DataFrame:
+    """Apply forests of one grove each to its frame, with one pass over the branches for all.
+
+    Gives the ``kept`` columns, the prediction, and the number of the frame in ``DATASET``.
+    """
+    features = list(forests[0].features)
+    stacked = stack(frames, list(dict.fromkeys([*kept, *features])))
+    rows, measured = materialize_and_measure(
+        stacked.withColumn("_row", F.monotonically_increasing_id()), {"rows": F.count("*")}
+    )
+    inputs, _ = blocks.spread(drop_nulls(rows.select(DATASET, "_row", *features)), measured["rows"])
+    totals = _tree_values(forests, materialize(inputs)).groupBy("_row").agg(F.sum("value"))
+    trees = F.lit([len(forest.trees) for forest in forests])[F.col(DATASET)]
+    joined = rows.join(totals.toDF("_row", "_total"), "_row", "left")
+    return joined.select(DATASET, *kept, (F.col("_total") / trees).alias(PREDICTION))
+
+
+def _tree_values(forests: Sequence[StoredForest], inputs: DataFrame) -> DataFrame:
+    """``(_row, value)`` for each row of ``inputs`` and each tree of its forest."""
+    grove, spark = forests[0].grove, inputs.sparkSession
+    trunks, first_slots = grove.trunks, np.cumsum([0, *map(len, grove.trunks)])
+    routes = [(forest.edges, forest.trees, forest.max_depth) for forest in forests]
+    feature_type = "f4" if forests[0].edges is None else "u1"
+    row_type = np.dtype([("id", "i8"), ("x", feature_type, (grove.width,)), ("max_depth", "u1")])
+    # Multiples of this add up without rounding, so equal rows get equal sums in any order.
+    unit = 2 * math.ulp(max(len(f.trees) * f.largest_magnitude for f in forests) or 1.0)
+
+    def arrivals(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for block in blocks.gather(batches):
+            edges, trees, max_depth = routes[block.dataset]
+            x, rows = to_bins(block.x, edges), np.empty(len(block.y), row_type)
+            rows["id"], rows["x"], rows["max_depth"] = block.y, x, max_depth
+            for tree in trees:
+                yield first_slots[tree] + nodes.descend(trunks[tree], x, max_depth), rows
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(first_slots[-1])
+        for slot, _ in arrivals(batches):
+            np.add.at(counts, slot, 1.0)
+        yield arrays.partial_batch(np.flatnonzero(counts), counts[counts > 0])
+
+    ship_package(spark)
+    slots, counts = arrays.combine(inputs.mapInArrow(count, arrays.partial_schema(1)), math.inf)
+    copies = np.zeros(first_slots[-1], np.int64)
+    copies[slots] = np.ceil(counts / ROWS_PER_BRANCH_COPY)
+    first_key, slot_of_key = copies.cumsum() - copies, np.arange(len(copies)).repeat(copies)
+    tree_of_key = np.searchsorted(first_slots, slot_of_key, "right") - 1
+    node_of_key = slot_of_key - first_slots[tree_of_key]
+
+    def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for slot, rows in arrivals(batches):
+            yield arrays.pack(first_key[slot] + rows["id"] % copies[slot], rows)
+
+    def evaluate(arrived: pa.Table, branch: pa.Table) -> pa.Table:
+        key, rows = arrived["key"][0].as_py(), arrays.unpack(arrived, row_type)
+        leaf = trunks[tree_of_key[key]][[node_of_key[key]]]
+        tree = arrays.unpack(branch, nodes.NODE) if branch.num_rows else leaf
+        value = np.empty(len(rows))
+        for max_depth in np.unique(rows["max_depth"]).tolist():
+            chosen = rows["max_depth"] == max_depth
+            value[chosen] = nodes.predict(tree, rows["x"][chosen], max_depth)
+        return pa.table({"_row": rows["id"], "value": np.rint(value / unit) * unit})
+
+    places = {"key": np.arange(len(slot_of_key)), "tree": tree_of_key, "node": node_of_key}
+    keys = spark.createDataFrame(pa.table({k: v.astype(np.int32) for k, v in places.items()}))
+    branches = grove.branches.join(keys, ["tree", "node"]).select("key", "records")
+    arrived = inputs.mapInArrow(scatter, arrays.PACKED_SCHEMA)
+    together = arrived.groupBy("key").cogroup(branches.groupBy("key"))
+    return together.applyInArrow(evaluate, "_row bigint, value double")

@@ -1,0 +1,281 @@
+"""Growing many regression trees at once over distributed rows (after Panda et al., 2009).
+
+A tree's *trunk* grows level by level: every task histograms its own rows, the histograms are added
+up, and the best splits follow from the sums. The root is always split in this way. Once a node has
+few enough rows, they are shuffled to one task, which grows the rest of that *branch*.
+
+So no task ever holds more than a block or a branch, a hot group of equal rows simply stays in the
+trunk, and a deep tree takes a few Spark jobs instead of one or more per level.
+"""
+
+from __future__ import annotations
+
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
+from functools import partial
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from wagecraft.models.blocks import Block, Blocks
+from wagecraft.models.trees import huber, nodes, splits
+from wagecraft.operators import arrays
+
+BRANCH_ROWS = 2**17
+BRANCH_SCHEMA = "tree int, node int, records binary"
+
+# The trunks travel to every task, so their size is checked.
+MAX_TRUNK_BYTES = 2**30
+
+_BRANCH_ROWS_PER_TASK = 2**20
+_NODES_PER_SPLIT_SEARCH = 64
+
+
+class TreeSpec(NamedTuple):
+    """How to grow one tree on the blocks of ``dataset``.
+
+    ``resample`` repeats each row a Poisson number of times, with its weight as the mean.
+    ``random_cuts`` tries one uniform threshold per feature instead of every bin edge. With a
+    ``huber_cut``, splits see the target clipped to it. A root without a split keeps ``fallback``.
+    """
+
+    dataset: int
+    seed: tuple[int, ...]
+    max_depth: int
+    fallback: float = 0.0
+    max_features: int | None = None
+    resample: bool = False
+    random_cuts: bool = False
+    huber_cut: float | None = None
+
+
+class Front(NamedTuple):
+    """Some leaves of one trunk. Across all trees, leaf ``i`` is known as ``first_slot + i``."""
+
+    tree: int
+    spec: TreeSpec
+    trunk: np.ndarray
+    leaves: np.ndarray
+    first_slot: int
+
+    def own(self, slots: np.ndarray) -> slice:
+        """The part of the ascending ``slots`` that belongs to this front."""
+        return slice(*np.searchsorted(slots, [self.first_slot, self.first_slot + len(self.leaves)]))
+
+
+class Trunks(NamedTuple):
+    """The trunks, and for each the weight of every leaf that is to become a branch."""
+
+    trees: list[np.ndarray]
+    buds: list[dict[int, float]]
+
+
+def grow_trees(
+    blocks: Blocks, specs: Sequence[TreeSpec], branch_rows: int = BRANCH_ROWS
+) -> list[np.ndarray]:
+    """Grow trees whose depth keeps them small enough to fetch whole."""
+    trunks = grow_trunks(blocks, specs, branch_rows)
+    if not any(trunks.buds):
+        return trunks.trees
+    return grafted(trunks.trees, grow_branches(blocks, specs, trunks))
+
+
+def grafted(trunks: Sequence[np.ndarray], branches: DataFrame) -> list[np.ndarray]:
+    """Fetch a table of ``BRANCH_SCHEMA`` and join its branches to their trunks."""
+    by_tree, fetched = defaultdict(dict), branches.toArrow().sort_by("node")
+    for tree, node, records in zip(*fetched.to_pydict().values(), strict=True):
+        by_tree[tree][node] = np.frombuffer(records, nodes.NODE)
+    return [nodes.graft(trunk, by_tree[tree]) for tree, trunk in enumerate(trunks)]
+
+
+def grow_trunks(blocks: Blocks, specs: Sequence[TreeSpec], branch_rows: int) -> Trunks:
+    """Split all trees, a level per pass, until every open node has ``branch_rows`` or fewer."""
+    trees = [nodes.leaves([spec.fallback], 0) for spec in specs]
+    buds: list[dict[int, float]] = [{} for _ in specs]
+    large = [np.zeros(min(spec.max_depth, 1), np.intp) for spec in specs]
+    while fronts := _fronts(specs, trees, large):
+        choices = _draw_choices(blocks, fronts)
+        found = _best_splits(blocks, fronts, choices)
+        for front in fronts:
+            own, tree = found[front.own(found["slot"])].copy(), front.tree
+            own["slot"] -= front.first_slot
+            trees[tree] = splits.apply_splits(front.trunk, front.leaves, own, choices[tree])
+            children, weight = np.arange(len(front.trunk), len(trees[tree])), own["weights"].ravel()
+            growing = trees[tree]["depth"][children] < front.spec.max_depth
+            small = growing & (weight <= branch_rows)
+            buds[tree].update(zip(children[small].tolist(), weight[small].tolist(), strict=True))
+            large[tree] = children[growing & ~small]
+        if sum(tree.nbytes for tree in trees) > MAX_TRUNK_BYTES:
+            raise ValueError("The trunks grow too large: lower max_depth or raise branch_rows")
+    _set_huber_leaves(blocks, specs, Trunks(trees, buds))
+    return Trunks(trees, buds)
+
+
+def grow_branches(blocks: Blocks, specs: Sequence[TreeSpec], trunks: Trunks) -> DataFrame:
+    """Shuffle each bud's rows to a task and grow its branch there; rows of ``BRANCH_SCHEMA``."""
+    fronts = _fronts(specs, trunks.trees, [np.fromiter(buds, np.intp) for buds in trunks.buds])
+    first_slots = [front.first_slot for front in fronts]
+    # Keys count down from the heaviest bud, so dealing them out in turn balances the tasks.
+    weights = np.array([weight for buds in trunks.buds for weight in buds.values()])
+    slot_of_key = np.argsort(-weights, kind="stable")
+    key_of_slot = np.argsort(slot_of_key)
+    feature_type = "f4" if any(spec.random_cuts for spec in specs) else "u1"
+    row_type = np.dtype([("x", feature_type, (blocks.width,)), ("y", "f8"), ("weight", "f4")])
+
+    def scatter(block: Block) -> Iterator[pa.RecordBatch]:
+        for front, slot, x, y, weight in _rows_at(block, fronts):
+            rows = np.empty(len(slot), row_type)
+            rows["x"], rows["y"], rows["weight"] = x, y, weight
+            yield arrays.pack(key_of_slot[front.first_slot + slot], rows)
+
+    def finish(group: pa.Table) -> pa.Table:
+        slot = slot_of_key[group["key"][0].as_py()]
+        front = fronts[np.searchsorted(first_slots, slot, "right") - 1]
+        node = int(front.leaves[slot - front.first_slot])
+        rng = np.random.default_rng([*front.spec.seed, 2, node])
+        rows = arrays.unpack(group, row_type)
+        branch = _grow_branch(front.trunk[node : node + 1].copy(), rows, front.spec, rng)
+        place = {"tree": np.int32([front.tree]), "node": np.int32([node])}
+        return pa.table({**place, "records": [branch.tobytes()]})
+
+    cores = blocks.spark.sparkContext.defaultParallelism
+    tasks = min(len(weights), max(cores, int(weights.sum()) // _BRANCH_ROWS_PER_TASK))
+    shuffled = blocks.map(scatter, arrays.PACKED_SCHEMA).repartitionById(max(tasks, 1), "key")
+    return shuffled.groupBy("key").applyInArrow(finish, BRANCH_SCHEMA)
+
+
+def _grow_branch(
+    tree: np.ndarray, rows: np.ndarray, spec: TreeSpec, rng: np.random.Generator
+) -> np.ndarray:
+    x = rows["x"].astype(np.float32 if spec.random_cuts else np.uint8)
+    y, weight = _split_target(rows["y"].copy(), spec), rows["weight"].astype(np.float64)
+    open_nodes, slot, width = np.zeros(1, np.intp), np.zeros(len(x), np.intp), x.shape[1]
+    while len(open_nodes) and tree["depth"][-1] < spec.max_depth:
+        ranges = splits.feature_ranges(slot, x, len(open_nodes)) if spec.random_cuts else None
+        choices = splits.draw_choices(rng, (len(open_nodes), width), spec.max_features, ranges)
+        found = splits.best_splits(width, *splits.histogram(slot, x, y, weight, choices))
+        first_child = len(tree)
+        tree = splits.apply_splits(tree, open_nodes, found, choices)
+
+        parent = tree[open_nodes]
+        value = x.ravel()[np.arange(len(x)) * width + parent["feature"][slot]]
+        node = (open_nodes + parent["jump"])[slot] + (value > parent["threshold"][slot])
+        divisible = np.bincount(node, minlength=len(tree)) > 1
+        divisible[:first_child] = False
+        open_nodes, kept = np.flatnonzero(divisible), np.flatnonzero(divisible[node])
+        slot = (divisible.cumsum() - 1)[node[kept]]
+        x, y, weight = x.take(kept, axis=0), y[kept], weight[kept]
+    if spec.huber_cut is not None:
+        leaf = nodes.descend(tree, rows["x"])
+        leaves, values = huber.leaf_values(leaf, rows["y"], np.ones(len(rows)), spec.huber_cut)
+        tree["value"][leaves] = values
+    return tree
+
+
+def _split_target(y: np.ndarray, spec: TreeSpec) -> np.ndarray:
+    return y if spec.huber_cut is None else y.clip(-spec.huber_cut, spec.huber_cut)
+
+
+def _fronts(
+    specs: Sequence[TreeSpec], trees: Sequence[np.ndarray], leaves: Sequence[np.ndarray]
+) -> list[Front]:
+    first_slots = np.cumsum([0, *map(len, leaves)]).tolist()
+    return [
+        Front(tree, specs[tree], trees[tree], own, first_slots[tree])
+        for tree, own in enumerate(leaves)
+        if len(own)
+    ]
+
+
+def _slots(fronts: Sequence[Front]) -> int:
+    return sum(len(front.leaves) for front in fronts)
+
+
+def _rows_at(block: Block, fronts: Sequence[Front]) -> Iterator[tuple]:
+    """For each front, ``(front, leaf index, x, y, weight)`` of the block's rows that reach it."""
+    for front in fronts:
+        if front.spec.dataset != block.dataset:
+            continue
+        index_of = np.full(len(front.trunk), -1)
+        index_of[front.leaves] = np.arange(len(front.leaves))
+        slot, weight = index_of[nodes.descend(front.trunk, block.x)], np.ones(len(block.y))
+        if front.spec.resample:
+            # Seeded by tree and block, so every pass and every retry draws the same sample.
+            rng = np.random.default_rng([*front.spec.seed, 0, block.seed])
+            weight *= rng.poisson(block.weight, len(weight))
+        kept = np.flatnonzero((slot >= 0) & (weight > 0))
+        if len(kept):
+            yield front, slot[kept], block.x.take(kept, axis=0), block.y[kept], weight[kept]
+
+
+def _draw_choices(blocks: Blocks, fronts: list[Front]) -> dict[int, splits.Choices]:
+    width, ranged = blocks.width, [front for front in fronts if front.spec.random_cuts]
+
+    def extremes(block: Block) -> Iterator[tuple]:
+        for front, slot, x, _, _ in _rows_at(block, ranged):
+            low, high = splits.feature_ranges(slot, x, len(front.leaves))
+            cells = np.flatnonzero(low <= high)
+            yield front.first_slot * width + cells, -low[cells], high[cells]
+
+    ranges = {}
+    if ranged:
+        at_most = _slots(ranged) * width * blocks.most_per_dataset
+        cells, minus_low, high = arrays.combine(blocks.partials(extremes, 2), at_most, largest=True)
+        slots = cells // width
+        ranges = {f.tree: (-minus_low[f.own(slots)], high[f.own(slots)]) for f in ranged}
+    return {
+        front.tree: splits.draw_choices(
+            np.random.default_rng([*front.spec.seed, 1, len(front.trunk)]),
+            (len(front.leaves), width),
+            front.spec.max_features,
+            ranges.get(front.tree),
+        )
+        for front in fronts
+    }
+
+
+def _best_splits(
+    blocks: Blocks, fronts: list[Front], choices: dict[int, splits.Choices]
+) -> np.ndarray:
+    node_cells = blocks.width * splits.BINS
+
+    def histograms(block: Block) -> Iterator[tuple]:
+        for front, slot, x, y, weight in _rows_at(block, fronts):
+            target = _split_target(y, front.spec)
+            cells, *sums = splits.histogram(slot, x, target, weight, choices[front.tree])
+            yield front.first_slot * node_cells + cells, *sums
+
+    found = arrays.combine_and_finish(
+        blocks.partials(histograms, 2),
+        at_most=_slots(fronts) * node_cells * blocks.most_per_dataset,
+        finish=partial(splits.best_splits, blocks.width),
+        span=_NODES_PER_SPLIT_SEARCH * node_cells,
+        dtype=splits.SPLIT,
+    )
+    return found[np.argsort(found["slot"])]
+
+
+def _set_huber_leaves(blocks: Blocks, specs: Sequence[TreeSpec], trunks: Trunks) -> None:
+    """Give Huber values, from sketches of their residuals, to the leaves that no branch replaces."""
+    final = [
+        np.setdiff1d(np.flatnonzero(tree["jump"] == 0), list(buds))
+        if spec.huber_cut is not None
+        else []
+        for spec, tree, buds in zip(specs, *trunks, strict=True)
+    ]
+    fronts = _fronts(specs, trunks.trees, final)
+    if not fronts:
+        return
+
+    def sketches(block: Block) -> Iterator[tuple]:
+        for front, slot, _, residual, _ in _rows_at(block, fronts):
+            yield huber.sketch(front.first_slot + slot, residual)
+
+    combined = arrays.combine(blocks.partials(sketches, 2), at_most=blocks.rows)
+    slots, residual, weight = huber.sketched_points(*combined)
+    for front in fronts:
+        own, cut = front.own(slots), front.spec.huber_cut
+        found, values = huber.leaf_values(slots[own], residual[own], weight[own], cut)
+        front.trunk["value"][front.leaves[found - front.first_slot]] = values

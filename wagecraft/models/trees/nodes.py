@@ -1,0 +1,63 @@
+"""A regression tree as one array of nodes.
+
+A row goes right if its ``feature`` exceeds ``threshold``. The left child lies ``jump`` places
+further on, with the right child next to it. A leaf has no jump and an infinite threshold, so a row
+that has reached it stays there. Every node has a ``value``, so a tree can be read to any depth.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+
+import numpy as np
+
+MAX_DEPTH = 30
+
+NODE = np.dtype(
+    [
+        ("value", "f8"),
+        ("gain", "f8"),
+        ("threshold", "f4"),
+        ("jump", "i4"),
+        ("feature", "i2"),
+        ("depth", "i2"),
+    ]
+)
+
+
+def leaves(values: np.ndarray | list[float], depth: int) -> np.ndarray:
+    nodes = np.zeros(len(values), NODE)
+    nodes["value"], nodes["threshold"], nodes["depth"] = values, np.inf, depth
+    return nodes
+
+
+def descend(tree: np.ndarray, x: np.ndarray, max_depth: int = MAX_DEPTH) -> np.ndarray:
+    """The node at which each row of ``x`` ends."""
+    feature, jump = tree["feature"].astype(np.intp), tree["jump"].astype(np.intp)
+    threshold = tree["threshold"].copy()
+    flat, row_start = x.ravel(), np.arange(len(x)) * x.shape[1]
+    node = np.zeros(len(x), np.intp)
+    for _ in range(tree["depth"][0], min(tree["depth"].max(), max_depth)):
+        node += jump[node] + (flat[row_start + feature[node]] > threshold[node])
+    return node
+
+
+def predict(tree: np.ndarray, x: np.ndarray, max_depth: int = MAX_DEPTH) -> np.ndarray:
+    return tree["value"][descend(tree, x, max_depth)]
+
+
+def graft(trunk: np.ndarray, branches: Mapping[int, np.ndarray]) -> np.ndarray:
+    """The tree in which each of ``branches`` replaces the leaf of ``trunk`` that is its key."""
+    tree, end = np.concatenate([trunk, *(branch[1:] for branch in branches.values())]), len(trunk)
+    for leaf, branch in branches.items():
+        tree[leaf] = branch[0]
+        if len(branch) > 1:
+            tree["jump"][leaf] = end - leaf
+        end += len(branch) - 1
+    return tree
+
+
+def gains(tree: np.ndarray, width: int) -> np.ndarray:
+    """The squared error that the tree's splits remove, by depth and feature."""
+    cell = tree["depth"].astype(np.intp) * width + tree["feature"]
+    return np.bincount(cell, tree["gain"], (MAX_DEPTH + 1) * width).reshape(-1, width)
