@@ -1,0 +1,76 @@
+"""The regressors and search grids that the queries and jobs use, with their settings."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from functools import partial
+
+from pyspark.ml import Estimator, Pipeline
+
+from wagecraft.models.adaboost import AdaBoost
+from wagecraft.models.boosting import GradientBoosting
+from wagecraft.models.forest import DecisionTree, ExtraTrees, RandomForest
+from wagecraft.models.linear import LinearRegressor
+from wagecraft.models.selection import grid
+from wagecraft.operators.scaling import Standardizer
+
+# Like the regressor classes, each of these is called with the features and the target.
+lasso = partial(LinearRegressor, l1=1.0)
+elastic_net = partial(LinearRegressor, l1=0.5, l2=0.5)
+tuned_forest = partial(RandomForest, n_trees=200, max_depth=15, max_features=8)
+tuned_boosting = partial(GradientBoosting, n_stages=100, max_depth=8, rate=0.1)
+huber_boosting = partial(tuned_boosting, loss="huber")
+
+FOREST_SETTINGS = "n_trees int, max_depth int, max_features int"
+BOOSTING_SETTINGS = "n_stages int, loss string, max_depth int"
+
+# The hidden layers that the network search tries.
+TOPOLOGIES = ((32,), (128,), (64, 64), (128, 256), (64, 64, 64), (128, 128, 64))
+
+
+def untuned_models(features: Sequence[str], target: str) -> dict[str, Estimator]:
+    """Eight kinds of regressor with their default settings."""
+    kinds = {
+        "linear_regression": LinearRegressor,
+        "lasso_regression": lasso,
+        "elastic_net_regression": elastic_net,
+        "decision_tree": DecisionTree,
+        "adaboost_regression": AdaBoost,
+        "gradient_boosting": GradientBoosting,
+        "random_forest": RandomForest,
+        "extra_trees": ExtraTrees,
+    }
+    return {name: kind(features, target) for name, kind in kinds.items()}
+
+
+def scaled_models(features: Sequence[str], target: str) -> dict[str, Estimator]:
+    """The four strongest untuned regressors, each behind a scaler."""
+    untuned, scaler = untuned_models(features, target), Standardizer(features)
+    names = ("linear_regression", "random_forest", "gradient_boosting", "extra_trees")
+    return {name: Pipeline(stages=[scaler, untuned[name]]) for name in names}
+
+
+def linear_models(features: Sequence[str], target: str) -> dict[str, Estimator]:
+    untuned = untuned_models(features, target)
+    return {name: model for name, model in untuned.items() if isinstance(model, LinearRegressor)}
+
+
+def production_candidates(features: Sequence[str], target: str) -> dict[str, Estimator]:
+    """What the main job chooses among."""
+    boosting = tuned_boosting(features, target)
+    return {
+        "linear": LinearRegressor(features, target),
+        "lasso": lasso(features, target),
+        "boosting": boosting,
+        "scaled_boosting": Pipeline(stages=[Standardizer(features), boosting]),
+    }
+
+
+def forest_grid(features: Sequence[str], target: str) -> dict[tuple, Estimator]:
+    forest = RandomForest(features, target)
+    return grid(forest, n_trees=(50, 100, 200), max_depth=(10, 15), max_features=(8, 10))
+
+
+def boosting_grid(features: Sequence[str], target: str) -> dict[tuple, Estimator]:
+    boosting = GradientBoosting(features, target)
+    return grid(boosting, n_stages=(50, 100, 200), loss=("squared", "huber"), max_depth=(8, 15))
