@@ -1,7 +1,7 @@
 """Strict reading of the fields in one CSV line.
 
 ``from_csv`` guesses its way past a stray quote and knows only one spelling of null. These
-expressions tell a malformed line from a good one, and they stay in generated JVM code.
+expressions tell a malformed line from a good one, and they stay in the JVM.
 """
 
 from __future__ import annotations
@@ -26,12 +26,13 @@ def without_byte_order_mark(line: Column) -> Column:
 
 
 def split_fields(line: Column) -> Column:
-    """The fields of ``line``, still quoted; null if a quote does not wrap a whole field."""
-    quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_LINE), quoted_fields)
+    """The unquoted fields of ``line``; null if a quote does not wrap a whole field."""
+    as_written = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
+    unquoted = F.transform(as_written, _unquote)
+    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_LINE), unquoted)
 
 
-def unquote(field: Column) -> Column:
+def _unquote(field: Column) -> Column:
     inner = field.substr(F.lit(2), F.length(field) - 2)
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 

@@ -29,10 +29,15 @@ class Regressor(Learner):
     features: Sequence[str]
     target: str
 
+    @property
+    def kind(self) -> tuple:
+        """Equal for regressors that can, and had best, be fitted together."""
+        return type(self), tuple(self.features), self.target
+
     @classmethod
     @abstractmethod
     def fit_together(cls, fits: Sequence[tuple[Regressor, DataFrame]]) -> list[Predictor]:
-        """Fit each regressor to its frame in shared Spark jobs; all must use the same columns.
+        """Fit each regressor to its frame in shared Spark jobs; all must be of one ``kind``.
 
         The folds and settings of a search then take about as many jobs as one fit does.
         """

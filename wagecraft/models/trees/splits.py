@@ -27,18 +27,18 @@ SPLIT = np.dtype(
     ]
 )
 
-# Two means closer than this, relative to their size, differ by rounding error only.
-_SAME_MEAN = 1e-12
+# Two means or gains closer than this, relative to their size, differ by rounding error only.
+_SAME_MEAN, _SAME_GAIN = 1e-12, 1e-9
 
 
 class Choices(NamedTuple):
     """What each open node may split on, one row per node.
 
-    ``features`` limits it to some features. ``cuts`` gives it one threshold for each feature; if
-    that is None, the features are bin numbers and every bin edge is a threshold.
+    ``allowed`` marks the features it is limited to. ``cuts`` gives it one threshold for each
+    feature; if that is None, the features are bin numbers and every bin edge is a threshold.
     """
 
-    features: np.ndarray | None
+    allowed: np.ndarray | None
     cuts: np.ndarray | None
 
 
@@ -49,68 +49,70 @@ def draw_choices(
     ranges: tuple[np.ndarray, np.ndarray] | None,
 ) -> Choices:
     """Draw ``max_features`` features per node, and a uniform cut within each of ``ranges``."""
-    features = cuts = None
+    allowed = cuts = None
     if max_features is not None and max_features < shape[1]:
-        features = rng.random(shape).argsort(axis=1)[:, :max_features].copy()
+        allowed = rng.permuted(np.broadcast_to(np.arange(shape[1]) < max_features, shape), axis=1)
     if ranges is not None:
         low, high = (edge.reshape(shape).astype(np.float32) for edge in ranges)
         cuts = low + (high - low) * rng.random(shape, np.float32)
         cuts = np.where(cuts < high, cuts, low)
-    return Choices(features, cuts)
+    return Choices(allowed, cuts)
 
 
 def feature_ranges(slot: np.ndarray, x: np.ndarray, slots: int) -> tuple[np.ndarray, np.ndarray]:
     """The lowest and highest value per node and feature, for rows that lie in node ``slot``."""
-    width = x.shape[1]
-    cell = (slot[:, None] * width + np.arange(width)).ravel()
-    low, high = (np.full(slots * width, start, x.dtype) for start in (np.inf, -np.inf))
-    np.minimum.at(low, cell, x.ravel())
-    np.maximum.at(high, cell, x.ravel())
-    return low, high
+    low, high = (np.full((x.shape[1], slots), start, x.dtype) for start in (np.inf, -np.inf))
+    for feature, values in enumerate(x.T):
+        np.minimum.at(low[feature], slot, values)
+        np.maximum.at(high[feature], slot, values)
+    return low.T.ravel(), high.T.ravel()
 
 
 def histogram(
     slot: np.ndarray, x: np.ndarray, y: np.ndarray, weight: np.ndarray, choices: Choices
+) -> tuple[np.ndarray, ...]:
+    """The occupied cells ``(slot * width + feature) * BINS + bin``, their weights and totals.
+
+    Going feature by feature keeps the working arrays small enough to stay in the CPU's cache.
+    """
+    bits = 1 if choices.cuts is not None else BINS.bit_length() - 1
+    width, first_key, total, found = x.shape[1], slot << bits, weight * y, []
+    key_count = (int(slot.max()) + 1) << bits
+    for feature, bins in enumerate(x.T):
+        if choices.cuts is not None:
+            bins = bins > choices.cuts[:, feature][slot]
+        key, values = first_key + bins, (weight, total)
+        if choices.allowed is not None:
+            rows = np.flatnonzero(choices.allowed[:, feature][slot])
+            key, values = key[rows], (weight[rows], total[rows])
+        keys, *sums = _sums_by_key(key, key_count, *values)
+        cells = (keys >> bits) * (width * BINS) + (keys & ((1 << bits) - 1)) + feature * BINS
+        found.append((cells, *sums))
+    return tuple(map(np.concatenate, zip(*found, strict=True)))
+
+
+def _sums_by_key(
+    key: np.ndarray, key_count: int, weight: np.ndarray, total: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The occupied cells ``(slot * width + feature) * BINS + bin``, ascending, and their sums."""
-    rows, width = x.shape
-    feature, bins = np.arange(width), BINS
-    if choices.cuts is not None:
-        x, bins = x > choices.cuts.take(slot, axis=0), 2
-    if choices.features is not None:
-        feature = choices.features.take(slot, axis=0)
-        x = x.ravel()[feature + np.arange(rows)[:, None] * width]
-    cell = (slot * (width * bins))[:, None] + feature * bins
-    cell += x
-    if (slot.max() + 1) * width * bins <= 2 * cell.size:
-        cells, weights, totals = _count_dense(cell, weight, weight * y)
-    else:
-        cells, weights, totals = _count_sparse(cell, weight, weight * y)
-    return (cells if bins == BINS else (cells >> 1) * BINS + (cells & 1)), weights, totals
-
-
-def _count_dense(cell: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]:
-    sums = [np.bincount(cell.ravel(), value.repeat(cell.shape[1])) for value in values]
-    cells = np.flatnonzero(sums[0] > 0)
-    return cells, *(column[cells] for column in sums)
-
-
-def _count_sparse(cell: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Deep in a tree most cells are empty, and sorting the rows beats visiting every cell."""
-    row_bits = len(cell).bit_length()
-    tagged = np.sort((cell << row_bits | np.arange(len(cell))[:, None]).ravel())
+    if key_count <= 4 * len(key):
+        weights = np.bincount(key, weight)
+        keys = np.flatnonzero(weights > 0)
+        return keys, weights[keys], np.bincount(key, total)[keys]
+    # Deep in a tree most keys are unused, and sorting the rows beats visiting every key.
+    row_bits = len(key).bit_length()
+    tagged = np.sort(key << row_bits | np.arange(len(key)))
     row, ordered = tagged & ((1 << row_bits) - 1), tagged >> row_bits
     starts = run_starts(ordered)
-    run = np.zeros(len(ordered), np.intp)
-    run[starts[1:]] = 1
-    run = run.cumsum()
-    return ordered[starts], *(np.bincount(run, value[row]) for value in values)
+    return ordered[starts], *(np.add.reduceat(values[row], starts) for values in (weight, total))
 
 
 def best_splits(
     width: int, cells: np.ndarray, weights: np.ndarray, totals: np.ndarray
 ) -> np.ndarray:
-    """The ``SPLIT`` that removes the most squared error from each node that has a useful one."""
+    """The ``SPLIT`` that removes the most squared error from each node that has a useful one.
+
+    The cells of one node and feature must stand together, in ascending order.
+    """
     column = cells // BINS
     starts = run_starts(column)
     ends = np.append(starts[1:], len(cells))
@@ -143,11 +145,13 @@ def best_splits(
 
 def _best_per_node(slot: np.ndarray, gain: np.ndarray) -> np.ndarray:
     """Each node's largest gain. Ties rotate from node to node, so no feature is favoured."""
-    starts = run_starts(slot)
-    best = np.maximum.reduceat(gain, starts).repeat(np.diff(starts, append=len(slot)))
-    tied = np.flatnonzero(gain >= best * (1 - 1e-9))
+    place = slot - slot.min()
+    best = np.zeros(place.max() + 1)
+    np.maximum.at(best, place, gain)
+    tied = np.flatnonzero(gain >= (best * (1 - _SAME_GAIN))[place])
+    tied = tied[np.argsort(slot[tied], kind="stable")]
     first = run_starts(slot[tied])
-    return tied[first + slot[starts] % np.diff(first, append=len(tied))]
+    return np.sort(tied[first + slot[tied[first]] % np.diff(first, append=len(tied))])
 
 
 def apply_splits(

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from wagecraft.functions.numbers import any_null, count_where, nan_to_null
 from wagecraft.layout import Minimum
+from wagecraft.operators.skew import hot_keys, salted_join
 
 COPIES = "copies"
 
@@ -49,14 +50,17 @@ def join_distinct(features: DataFrame, labels: DataFrame, key: str, order: str)
     Each side loses its repeats first: m copies of a row that meet k copies of its label make one
     row, never m times k.
     """
-    distinct_labels = drop_duplicates(labels, order).drop(order)
-    return (
-        drop_duplicates(features, order)
-        .withColumnRenamed(COPIES, "_copies")
-        .join(distinct_labels, key)
-        .withColumn(COPIES, F.col(COPIES) * F.col("_copies"))
-        .select(*features.columns, *(name for name in distinct_labels.columns if name != key))
+    hot_left, hot_right = map(set, hot_keys([features, labels], [key]))
+    # A key that is hot on both sides is so through repeats, and copying either side could be ruinous.
+    pairs = salted_join(
+        drop_duplicates(features, order).withColumnRenamed(COPIES, "_copies"),
+        drop_duplicates(labels, order).drop(order),
+        [key],
+        hot_left - hot_right,
+        hot_right - hot_left,
     )
+    columns = dict.fromkeys([*features.columns, *labels.columns])
+    return pairs.select(*columns, (F.col(COPIES) * F.col("_copies")).alias(COPIES))
 
 
 def column_means(frame: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:

@@ -16,6 +16,7 @@ from pyspark.sql.types import IntegralType
 
 from wagecraft.functions.numbers import any_of, count_where, lower_fence, upper_fence, weighted_mean
 from wagecraft.operators.cleaning import drop_nulls
+from wagecraft.operators.joins import join_lookup, materialize_lookup
 from wagecraft.runtime import materialize, materialize_and_measure, union
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
@@ -77,7 +78,7 @@ class Distribution:
         deviation = value - F.col("mean")
         below, above = value < F.col("lower_fence"), value > F.col("upper_fence")
         figures = (
-            self._counts.join(quartiles, self._join_keys)
+            self._counts_with(quartiles)
             .groupBy(*self._keys)
             .agg(
                 count_where(F.lit(True), copies).alias("n"),
@@ -110,7 +111,7 @@ class Distribution:
         place = F.least(self._place_in_range(value, lowest, highest, bins), F.lit(bins - 1))
         bin_counts = [count_where(F.col("_bin") == i, F.col("_copies")) for i in range(bins)]
         counted = (
-            self._counts.join(ranges, self._join_keys)
+            self._counts_with(ranges)
             .withColumn("_bin", F.when(lowest == highest, bins // 2).otherwise(place))
             .groupBy(*self._keys, lowest, highest)
             .agg(F.sum("_copies").alias("_size"), F.array(*bin_counts).alias("_bins"))
@@ -140,7 +141,7 @@ class Distribution:
         distance = (F.col("x") - F.col("_value")) / spread
         kernel = F.exp(-0.5 * distance**2) / (spread * math.sqrt(2 * math.pi))
         return (
-            self._counts.join(shapes, self._join_keys)
+            self._counts_with(shapes)
             .withColumn("point_no", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
             .withColumn("x", first + (last - first) * F.col("point_no") / (points - 1))
             .groupBy(*self._keys, "point_no", "x", "bandwidth")
@@ -153,12 +154,17 @@ class Distribution:
         value, copies = F.col("_value"), F.col("_copies")
         means = self._counts.groupBy(*self._join_keys).agg(weighted_mean(value, copies).alias("_m"))
         error = value - F.col("_m")
-        return self._counts.join(means, self._join_keys).agg(
+        return self._counts_with(means).agg(
             count_where(F.lit(True), copies).alias("n"),
             weighted_mean(error**2, copies).alias("mse"),
             weighted_mean(F.abs(error), copies).alias("mae"),
         )
 
+    def _counts_with(self, per_group: DataFrame) -> DataFrame:
+        if self._may_be_wide:
+            return _join_wide(self._counts, per_group, self._join_keys)
+        return self._counts.join(per_group, self._join_keys)
+
     def _place_in_range(self, value: Column, lowest: Column, highest: Column, bins: int) -> Column:
         if not self._integral:
             return F.floor((value - lowest) * bins / (highest - lowest))
@@ -208,16 +214,21 @@ def _with_running_counts(counts: DataFrame, keys: list[str]) -> DataFrame:
     return counts.withColumns({"_through": copies.over(so_far), "_size": copies.over(whole)})
 
 
+def _join_wide(counts: DataFrame, table: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Join without gathering a wide group in one task."""
+    return join_lookup(counts, *materialize_lookup(table), keys, how)
+
+
 def _narrow_wide_groups(counts: DataFrame, keys: list[str], limit: int) -> DataFrame:
     """Shrink every group to ``limit`` rows, leaving its mean, extremes and quartiles as they are."""
     narrow = []
     while True:
         widths = counts.groupBy(*keys).agg(F.count("*").alias("_width"))
-        wide = materialize(widths.where(F.col("_width") > limit).select(*keys))
-        if wide.isEmpty():
+        wide, size = materialize_lookup(widths.where(F.col("_width") > limit).select(*keys))
+        if not size:
             return union([*narrow, counts])
-        narrow.append(counts.join(wide, keys, "left_anti"))
-        counts = materialize(_merge_runs(materialize(counts.join(wide, keys, "left_semi")), keys))
+        narrow.append(join_lookup(counts, wide, size, keys, "left_anti"))
+        counts = materialize(_merge_runs(join_lookup(counts, wide, size, keys, "left_semi"), keys))
 
 
 def _merge_runs(counts: DataFrame, keys: list[str]) -> DataFrame:
@@ -225,7 +236,7 @@ def _merge_runs(counts: DataFrame, keys: list[str]) -> DataFrame:
     shares = [i / _RUNS for i in range(1, _RUNS)]
     pivots = counts.groupBy(*keys).agg(F.percentile_approx("_value", shares).alias("_pivots"))
     run = F.size(F.filter("_pivots", lambda pivot: pivot < F.col("_value")))
-    in_runs = materialize(counts.join(pivots, keys).withColumn("_run", run).drop("_pivots"))
+    in_runs = materialize(_join_wide(counts, pivots, keys).withColumn("_run", run).drop("_pivots"))
     runs = in_runs.groupBy(*keys, "_run").agg(
         F.min("_value").alias("_value"),
         F.sum("_copies").alias("_copies"),
@@ -237,7 +248,7 @@ def _merge_runs(counts: DataFrame, keys: list[str]) -> DataFrame:
         for share in (0, *QUARTILES.values(), 1)
         for place in _places(share)
     )
-    kept_apart = in_runs.join(runs.where(needed), [*keys, "_run"], "left_semi")
+    kept_apart = _join_wide(in_runs, runs.where(needed), [*keys, "_run"], "left_semi")
     return union(part.select(*counts.columns) for part in (kept_apart, runs.where(~needed)))
 
 

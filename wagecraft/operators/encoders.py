@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from wagecraft.functions.numbers import any_of
 from wagecraft.operators import profiling
-from wagecraft.operators.joins import broadcast_if_small, table_bytes
+from wagecraft.operators.joins import join_lookup, table_bytes
 from wagecraft.operators.ordering import number_rows
 from wagecraft.operators.profiling import BY_VALUE, FEATURE, FEATURE_VALUE
 from wagecraft.runtime import materialize, materialize_and_measure, union
@@ -46,14 +46,13 @@ class Encoding(Fitted):
         return [name + self.suffix for name in self.features]
 
     def _transform(self, frame: DataFrame) -> DataFrame:
-        for name, column in zip(self.features, self.columns, strict=True):
-            codes = self.table.where(F.col(FEATURE) == name).select(
-                F.col(FEATURE_VALUE).alias("_value"), F.col(CODE).alias(column)
-            )
-            matches = F.col(name).cast("string") == F.col("_value")
-            frame = frame.join(broadcast_if_small(codes, self.sizes[name]), matches, "left")
-            frame = frame.drop("_value")
-        return frame
+        texts = {f"_{name}_text": F.col(name).cast("string") for name in self.features}
+        rows = probe = frame.withColumns(texts)
+        for name, text, column in zip(self.features, texts, self.columns, strict=True):
+            own = self.table.where(F.col(FEATURE) == name)
+            codes = own.select(F.col(FEATURE_VALUE).alias(text), F.col(CODE).alias(column))
+            rows = join_lookup(rows, codes, self.sizes[name], [text], probe=probe)
+        return rows.select(*frame.columns, *self.columns)
 
 
 @dataclass(eq=False)

@@ -14,7 +14,7 @@ from wagecraft.layout import Layout
 from wagecraft.operators.cleaning import column_means, fill_with
 from wagecraft.operators.distribution import Distribution
 from wagecraft.operators.encoders import Encoding, TargetMeanEncoder
-from wagecraft.operators.joins import broadcast_if_small, table_bytes
+from wagecraft.operators.joins import join_lookup, table_bytes
 from wagecraft.runtime import concurrently, materialize_and_measure
 from wagecraft.stages import Fitted, Learner
 
@@ -57,9 +57,13 @@ class GroupStatisticsModel(Fitted):
     size: int
     training_means: dict[str, float | None]
 
+    def attach(self, frame: DataFrame, probe: DataFrame | None = None) -> DataFrame:
+        """Transform ``frame``, with ``probe`` as a cheaper source of its keys."""
+        joined = join_lookup(frame, self.table.drop("n"), self.size, self.keys, probe=probe)
+        return joined.select(*frame.columns, *STATISTICS)
+
     def _transform(self, frame: DataFrame) -> DataFrame:
-        lookup = broadcast_if_small(self.table.drop("n"), self.size)
-        return frame.join(lookup, list(self.keys), "left").select(*frame.columns, *STATISTICS)
+        return self.attach(frame)
 
 
 @dataclass(eq=False)
@@ -88,7 +92,8 @@ class FeatureModel(Fitted):
 
     def look_up(self, frame: DataFrame) -> DataFrame:
         """Add the features and leave unseen ones null. That is all the training rows need."""
-        return self.statistics.transform(self.encoding.transform(frame))
+        probe = frame if set(self.statistics.keys) <= set(frame.columns) else None
+        return self.statistics.attach(self.encoding.transform(frame), probe)
 
     def _transform(self, frame: DataFrame) -> DataFrame:
         rows = self.look_up(frame).withColumn(FILLED, any_null(self.columns))

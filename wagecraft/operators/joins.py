@@ -1,17 +1,19 @@
 """Joining labels and lookup tables to rows.
 
 A lookup table grows with the data, so it is broadcast only if its measured size is within
-``spark.wagecraft.broadcastBytes``. Every other join is a plain shuffle join whose hot keys adaptive
-execution splits over several tasks.
+``spark.wagecraft.broadcastBytes``. Otherwise the join is shuffled, with its hot keys salted.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wagecraft.functions.numbers import count_where
 from wagecraft.operators.ordering import POSITION, number_rows
+from wagecraft.operators.skew import hot_keys, salted_join
 from wagecraft.runtime import concurrently, materialize_and_measure
 
 BROADCAST_SETTING = "spark.wagecraft.broadcastBytes"
@@ -21,9 +23,10 @@ _HASH_ENTRY_BYTES = 32
 
 
 def table_bytes(table: DataFrame, where: Column | None = None) -> Column:
-    """Aggregate: the memory that a table of texts and numbers takes as a hash table."""
+    """Aggregate: the memory that texts, numbers and lists of numbers take in a hash table."""
     texts = [F.octet_length(name) for name, kind in table.dtypes if kind == "string"]
-    row = sum(map(F.zeroifnull, texts), F.lit(_HASH_ENTRY_BYTES + 8 * len(table.columns)))
+    lists = [F.array_size(name) * 8 for name, kind in table.dtypes if kind.startswith("array")]
+    row = sum(map(F.zeroifnull, texts + lists), F.lit(_HASH_ENTRY_BYTES + 8 * len(table.columns)))
     return count_where(F.lit(True) if where is None else where, row)
 
 
@@ -33,15 +36,29 @@ def materialize_lookup(table: DataFrame) -> tuple[DataFrame, int]:
     return stored, measured["size"]
 
 
-def broadcast_if_small(table: DataFrame, size: int) -> DataFrame:
-    limit = int(table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    return F.broadcast(table) if size <= limit else table
+def join_lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    size: int,
+    keys: Sequence[str],
+    how: str = "left",
+    probe: DataFrame | None = None,
+) -> DataFrame:
+    """Join ``rows`` to a ``table`` of ``size`` bytes that has few rows per key.
+
+    Hot keys are sought in ``rows``, or in ``probe`` if that has the same keys at less cost.
+    """
+    limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    if size <= limit:
+        return rows.join(F.broadcast(table), list(keys), how)
+    [hot] = [[]] if rows.isStreaming else hot_keys([rows if probe is None else probe], keys)
+    return salted_join(rows, table.hint("merge"), keys, hot, how=how)
 
 
 def attach_labels(features: DataFrame, labels: DataFrame, key: str) -> DataFrame:
     """One row per pair of rows that share ``key``; a null key matches nothing."""
-    added = [name for name in labels.columns if name != key]
-    return features.join(labels, key).select(*features.columns, *added)
+    pairs = salted_join(features, labels, [key], *hot_keys([features, labels], [key]))
+    return pairs.select(*dict.fromkeys([*features.columns, *labels.columns]))
 
 
 def _number_both(features: DataFrame, labels: DataFrame, order: str) -> list[DataFrame]:

@@ -6,13 +6,16 @@ from collections import Counter
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wagecraft.runtime import local_frame, materialize
 
 POSITION = "pos"
 
+# A tie is joined to its rank in stretches of this many rows, so that a huge one is no hot key.
+_TIE_STRETCH = 10_000
+
 
 class Numbered(NamedTuple):
     rows: DataFrame
@@ -63,9 +66,11 @@ def rank_descending(
     """
     order = [F.desc_nulls_last(value), F.xxhash64(*keys)]
     numbered = number_rows(frame, order, "_place", per).rows
+    stretched = numbered.withColumn("_stretch", F.expr(f"_place div {_TIE_STRETCH}"))
     tie = [per, value] if per else [value]
-    ranks = numbered.groupBy(*tie).agg((F.min("_place") + 1).alias(name))
-    return numbered.join(ranks, tie, "left").select(*frame.columns, name)
+    rank = F.min(F.min("_place")).over(Window.partitionBy(*tie)) + 1
+    ranks = stretched.groupBy(*tie, "_stretch").agg(rank.alias(name))
+    return stretched.join(ranks, [*tie, "_stretch"], "left").select(*frame.columns, name)
 
 
 def head(frame: DataFrame, order: str, rows: int) -> DataFrame:

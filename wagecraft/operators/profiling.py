@@ -125,7 +125,7 @@ def weighted_lines(points: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The least-squares line through each group's ``(x, mean)`` points, weighted by ``n``.
 
     Gives ``slope``, ``intercept`` and the population deviation ``x_std``. The line is null
-    where ``x`` has only one value.
+    where ``x`` has only one value. ``keys`` must hold a fixed set of labels, such as feature names.
     """
     x, y, n = F.col("x").cast("double"), F.col("mean"), F.col("n")
     centres = points.groupBy(*keys).agg(
@@ -135,7 +135,7 @@ def weighted_lines(points: DataFrame, keys: Sequence[str]) -> DataFrame:
     variance = weighted_mean(dx * dx, n)
     slope = F.when(F.min(x) < F.max(x), F.try_divide(weighted_mean(dx * dy, n), variance))
     return (
-        points.join(centres, list(keys))
+        points.join(F.broadcast(centres), list(keys))
         .groupBy(*keys)
         .agg(
             slope.alias("slope"),

@@ -22,7 +22,7 @@ from wagecraft.sources.tables import Inputs
 from wagecraft.streaming import lookups
 from wagecraft.streaming.arrivals import append_to_table, read_arrivals
 from wagecraft.streaming.distinct import keep_distinct_table
-from wagecraft.streaming.joins import hot_keys, salted_join
+from wagecraft.streaming.joins import join_streams
 
 ORDER, ID, SALARY = POSTINGS.order, POSTINGS.id, POSTINGS.target
 
@@ -55,13 +55,9 @@ def stream_attach_labels(
 ) -> DataFrame:
     """Every pair of a posting and a salary with the same id, whichever came first."""
     inputs, folder = Inputs.in_folder(spark, data_dir), Output(spark, output_dir).path("labelled")
-    pairs = salted_join(
-        _arriving_postings(spark, inputs.train_path),
-        _arriving_salaries(inputs).withColumnRenamed(ORDER, SALARY_ORDER),
-        ID,
-        hot_keys(inputs.train, ID, f"{folder}/hot_posting_ids.json"),
-        hot_keys(inputs.labels, ID, f"{folder}/hot_salary_ids.json"),
-    )
+    postings = _arriving_postings(spark, inputs.train_path)
+    salaries = _arriving_salaries(inputs).withColumnRenamed(ORDER, SALARY_ORDER)
+    pairs = join_streams(postings, salaries, ID, [inputs.train, inputs.labels], folder)
     return append_to_table(pairs.select(*LABELLED_COLUMNS), folder)
 
 

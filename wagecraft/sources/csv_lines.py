@@ -58,7 +58,7 @@ def _data_lines(lines: DataFrame) -> DataFrame:
 
 def _headers(lines: DataFrame) -> DataFrame:
     text = csv_fields.without_byte_order_mark(F.col("line_text"))
-    names = F.when(text != "", F.transform(csv_fields.split_fields(text), csv_fields.unquote))
+    names = F.when(text != "", csv_fields.split_fields(text))
     return lines.where(F.col("line_no") == 1).withColumn("_names", names)
 
 
@@ -82,7 +82,7 @@ def parse_lines(
 
     def text(name):
         place = per_file(lambda kind: kind.names.index(name) if name in kind.names else -1)
-        return F.when(~F.col("malformed"), csv_fields.unquote(F.get("_fields", place)))
+        return F.when(~F.col("malformed"), F.get("_fields", place))
 
     malformed = F.coalesce(F.array_size("_fields") > per_file(len), F.lit(True))
     return (
@@ -111,13 +111,12 @@ def infer_schema(lines: DataFrame, file_keys: Sequence[str]) -> DataFrame:
     so the largest file adds no more to the shuffle than the smallest.
     """
     keys = list(file_keys)
-    text = F.col("text")
+    text = F.col("col")
     present = csv_fields.is_present(text)
     generality = F.when(csv_fields.is_integer(text), 0).when(csv_fields.is_decimal(text), 1)
     tallies = (
         _data_lines(lines)
         .select(*keys, F.array_size("_fields").alias("width"), F.posexplode_outer("_fields"))
-        .withColumn("text", csv_fields.unquote(F.col("col")))
         .groupBy(*keys, "width", F.col("pos").alias("field"))
         .agg(
             F.count("*").alias("lines"),

@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wagecraft.operators.joins import join_lookup, materialize_lookup
 from wagecraft.runtime import local_frame
 from wagecraft.sources import files
 
@@ -71,8 +72,11 @@ class KeyedTable(BatchTable):
         return self._latest(self._versions(before))
 
     def read_keys(self, wanted: DataFrame, before: float) -> DataFrame:
-        """The rows that match ``wanted`` on its columns, which are some or all of the keys."""
-        return self._latest(self._versions(before).join(wanted, wanted.columns, "left_semi"))
+        """The rows that match the distinct rows ``wanted``, which have some or all of the keys."""
+        versions = self._versions(before)
+        if self._finished(before):
+            versions = join_lookup(versions, *materialize_lookup(wanted), wanted.columns, "left_semi")
+        return self._latest(versions)
 
     def _versions(self, before: float) -> DataFrame:
         finished = self._finished(before)

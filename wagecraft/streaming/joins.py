@@ -3,53 +3,26 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from wagecraft.operators.skew import hot_keys, salt_count, salted_join
 from wagecraft.sources import files
 
-# A key with this share of a table's rows is hot; there can be at most 1 / HOT_SHARE of them.
-HOT_SHARE = 0.005
 
-# Each row of a hot key goes to one of this many parts.
-SALTS = 256
-
-
-def hot_keys(arrived: DataFrame, key: str, path: str) -> list:
-    """The hot keys among the rows that had ``arrived`` when the stream first started.
-
-    They decide where the join keeps its state, so they are stored at ``path`` for every later
-    run. A key that turns hot afterwards is still joined correctly, only in a single task.
-    """
-    spark = arrived.sparkSession
-    if not files.exists(spark, path):
-        keys = arrived.select(key).dropna()
-        least = max(keys.count() * HOT_SHARE, SALTS)
-        frequent = keys.groupBy(key).count().where(F.col("count") >= least)
-        files.publish(spark, path, json.dumps([row[0] for row in frequent.collect()]).encode())
-    return json.loads(files.read(spark, path))
-
-
-def salted_join(
-    left: DataFrame, right: DataFrame, key: str, hot_left: list, hot_right: list
+def join_streams(
+    left: DataFrame, right: DataFrame, key: str, arrived: Sequence[DataFrame], folder: str
 ) -> DataFrame:
-    """An inner join on ``key`` that spreads hot keys, as adaptive execution cannot in a stream.
+    """An inner join on ``key``, however far apart the two rows arrive.
 
-    A side deals the rows of its own hot keys over ``SALTS`` parts, and the other side's rows of
-    those keys are copied to each part. Every pair still meets exactly once.
+    ``arrived`` holds each side's rows so far, in which the first run looks for hot keys to salt.
+    Salting decides where the join keeps its state, so it is stored in ``folder`` for all later
+    runs. A key that turns hot afterwards is still joined correctly, only in a single task.
     """
-
-    def dealt(side: DataFrame, hot: list) -> Column:
-        return F.when(F.col(key).isin(hot), F.pmod(F.hash(*side.columns), SALTS)).otherwise(0)
-
-    def copied(hot: list) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.when(F.col(key).isin(hot), SALTS - 1).otherwise(0)))
-
-    salts = ["_left_salt", "_right_salt"]
-    left_parts = left.select("*", dealt(left, hot_left), copied(hot_right))
-    right_parts = right.select("*", copied(hot_left), dealt(right, hot_right))
-    joined = left_parts.toDF(*left.columns, *salts).join(
-        right_parts.toDF(*right.columns, *salts), [key, *salts]
-    )
-    return joined.drop(*salts)
+    spark, path = left.sparkSession, f"{folder}/salting.json"
+    if not files.exists(spark, path):
+        hot_left, hot_right = hot_keys(arrived, [key])
+        salting = {"hot_left": hot_left, "hot_right": hot_right, "salts": salt_count(left)}
+        files.publish(spark, path, json.dumps(salting).encode())
+    return salted_join(left, right, [key], **json.loads(files.read(spark, path)))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from wagecraft.layout import Layout
 from wagecraft.operators.distribution import Distribution
 from wagecraft.operators.features import STATISTICS, statistics_table
-from wagecraft.operators.joins import broadcast_if_small, materialize_lookup
+from wagecraft.operators.joins import join_lookup, materialize_lookup
 from wagecraft.operators.profiling import BY_VALUE, value_means
 from wagecraft.runtime import materialize
 from wagecraft.streaming.batch_tables import KeyedTable
@@ -25,8 +25,7 @@ def _for_newly_labelled(
     folder: str,
 ) -> None:
     def handle(new_labels: DataFrame, batch_no: int) -> None:
-        # The join runs in the session of ``rows``, where adaptive execution can split a hot key.
-        merge(rows.join(broadcast_if_small(*materialize_lookup(new_labels)), key), batch_no)
+        merge(join_lookup(rows, *materialize_lookup(new_labels), [key], "inner"), batch_no)
 
     for_new_rows(labels, handle, folder)
 
@@ -66,8 +65,8 @@ def keep_group_statistics(
 
     def merge(labelled: DataFrame, batch_no: int) -> None:
         new_counts = labelled.groupBy(*keys, target).agg(F.count("*").alias("n"))
-        added, size = materialize_lookup(new_counts.withColumn("changed", F.lit(True)))
-        earlier = counts.read_keys(broadcast_if_small(added.select(*keys), size), before=batch_no)
+        added = materialize(new_counts.withColumn("changed", F.lit(True)))
+        earlier = counts.read_keys(added.select(*keys).distinct(), before=batch_no)
         touched = materialize(
             added.unionByName(earlier, allowMissingColumns=True)
             .groupBy(*keys, target)
