@@ -43,6 +43,13 @@ class Layout:
     lowest_target: float = 1
     fractional: bool = False
 
+    def __post_init__(self) -> None:
+        columns = [self.order, self.id, *self.features, self.target]
+        if len(set(columns)) < len(columns):
+            raise ValueError(f"A column can have only one role, but the roles name {columns}")
+        if self.baseline_key not in self.categories:
+            raise ValueError(f"The baseline key {self.baseline_key} is none of {self.categories}")
+
     @property
     def features(self) -> tuple[str, ...]:
         return self.categories + self.numbers

@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wagecraft.operators import arrays
 from wagecraft.runtime import materialize, ship_package
@@ -66,10 +67,17 @@ def gather(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
 
 
 def spread(rows: DataFrame, count: int) -> tuple[DataFrame, int]:
-    """Deal ``count`` rows evenly over as many tasks as suit them, and say how many that is."""
+    """Deal each dataset's rows evenly over as many tasks as suit ``count``, and say how many.
+
+    Rows are dealt in the order of their hashes. Each task so gets a random share, a retry deals
+    the same way, and the values in one dataset have no bearing on how another is dealt.
+    """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     tasks = max(2, min(cores, count // MIN_TASK_ROWS), math.ceil(count / (4 * BLOCK_ROWS)))
-    return rows.repartition(tasks), tasks
+    turn = F.monotonically_increasing_id() + F.hash(F.spark_partition_id())
+    ordered = rows.sortWithinPartitions(rows.columns[0], F.xxhash64(*rows.columns))
+    dealt = ordered.withColumn("_task", F.pmod(turn, tasks).cast("int"))
+    return dealt.repartitionById(tasks, "_task").drop("_task"), tasks
 
 
 def _stored(block: Block) -> list[pa.RecordBatch]:

@@ -66,8 +66,8 @@ class RandomForest(Regressor):
             start, profile = placed[forest._family(frame)]
             own, depth = list(range(start, start + forest.n_trees)), forest.max_depth
             if fetched is None:
-                magnitude = profile.largest_magnitude
-                return StoredForest(forest.features, profile.edges, grove, own, magnitude, depth)
+                limits = profile.target_range
+                return StoredForest(forest.features, profile.edges, grove, own, limits, depth)
             trees, weights = [fetched[tree] for tree in own], [1.0] * len(own)
             return TreeEnsemble(forest.features, profile.edges, trees, "mean", weights, 0.0, depth)
 

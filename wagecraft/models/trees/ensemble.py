@@ -70,11 +70,14 @@ def _predict(
     x: np.ndarray,
 ) -> np.ndarray:
     x = to_bins(x, edges)
-    values = (nodes.predict(tree, x, max_depth) for tree in trees)
+    values = np.stack([nodes.predict(tree, x, max_depth) for tree in trees])
     if vote == "median":
-        return base + _weighted_median(np.stack(list(values), axis=1), np.array(weights))
-    total = sum((w * value for w, value in zip(weights, values, strict=True)), np.zeros(len(x)))
-    return base + (total / sum(weights) if vote == "mean" else total)
+        return base + _weighted_median(values.T, np.array(weights))
+    total = sum(weight * value for weight, value in zip(weights, values, strict=True))
+    if vote == "sum":
+        return base + total
+    # Rounding must not carry a mean outside the values it is the mean of.
+    return base + np.clip(total / sum(weights), values.min(axis=0), values.max(axis=0))
 
 
 def _weighted_median(values: np.ndarray, weights: np.ndarray) -> np.ndarray:

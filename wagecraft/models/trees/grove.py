@@ -65,7 +65,7 @@ class StoredForest(Predictor):
     edges: Edges = field(repr=False)
     grove: Grove = field(repr=False)
     trees: Sequence[int]
-    largest_magnitude: float
+    target_range: Sequence[float]
     max_depth: int
 
     def importances(self) -> dict[str, float]:
@@ -120,7 +120,7 @@ def _tree_values(forests: Sequence[StoredForest], inputs: DataFrame) -> DataFram
     feature_type = "f4" if forests[0].edges is None else "u1"
     row_type = np.dtype([("id", "i8"), ("x", feature_type, (grove.width,)), ("max_depth", "u1")])
     # Multiples of this add up without rounding, so equal rows get equal sums in any order.
-    unit = 2 * math.ulp(max(len(f.trees) * f.largest_magnitude for f in forests) or 1.0)
+    unit = 2 * math.ulp(max(len(f.trees) * abs(v) for f in forests for v in f.target_range) or 1.0)
 
     def arrivals(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for block in blocks.gather(batches):

@@ -26,7 +26,7 @@ class Profile(NamedTuple):
     rows: int
     mean: float
     median: float
-    largest_magnitude: float
+    target_range: Sequence[float]
     edges: Edges
 
 
@@ -67,7 +67,7 @@ def _profiles(rows: DataFrame, binned: Sequence[str], target: str) -> dict[int,
         F.count("*"),
         F.avg(target),
         F.percentile_approx(target, 0.5),
-        F.max(F.abs(target)),
+        F.array(F.min(target), F.max(target)),
         *(F.percentile_approx(name, shares, _EDGE_ACCURACY).alias(name) for name in binned),
     )
     return {

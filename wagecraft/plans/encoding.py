@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 
+from pyspark.ml import Estimator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,6 +47,13 @@ def label_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     return coded.select("dataset", ORDER, ID, *encoding.columns, "unseen")
 
 
+def target_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table behind the mean-salary encoding: each value of each feature with its mean."""
+    clean = clean_training(Inputs.in_folder(spark, data_dir))
+    means = profiling.value_means(clean, POSTINGS.features, SALARY)
+    return means.select(*profiling.BY_VALUE, "n", F.col("mean").alias("mean_salary"))
+
+
 def target_mean_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw test postings with each feature as its value's mean training salary, or null."""
     inputs = Inputs.in_folder(spark, data_dir)
@@ -59,6 +67,22 @@ def compare_encoders(spark: SparkSession, data_dir: str) -> DataFrame:
     return encoders.compare_encoders(clean, POSTINGS.categories, POSTINGS.numbers, SALARY)
 
 
+def encoder_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the features correlate with each other and the salary, under label and mean encoding."""
+    clean = materialize(clean_training(Inputs.in_folder(spark, data_dir)).drop(ORDER, ID))
+
+    def matrix(encoder: Estimator) -> DataFrame:
+        encoding = encoder.fit(clean)
+        encoded = encoding.transform(clean).select(*encoding.columns, *POSTINGS.numbers, SALARY)
+        return moments.correlations(materialize(encoded.toDF(*clean.columns)), clean.columns)
+
+    return labelled_union(
+        "encoder",
+        label=matrix(encoders.LabelEncoder(POSTINGS.categories)),
+        target_mean=matrix(encoders.TargetMeanEncoder(POSTINGS.categories, SALARY)),
+    )
+
+
 def attach_group_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw test postings with their job profile's statistics, or else those of the batch's mean."""
     inputs = Inputs.in_folder(spark, data_dir)

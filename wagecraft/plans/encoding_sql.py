@@ -1,5 +1,7 @@
 """DuckDB SQL for the results of the ``encoding`` queries."""
 
+from itertools import product
+
 from wagecraft.plans.postings_sql import (
     CATEGORIES,
     FEATURES,
@@ -53,6 +55,13 @@ SELECT dataset, row_ord, job_id, {each("of_@.code AS @_code", CATEGORIES)},
 FROM {_CODED_POSTINGS}
 """
 
+TARGET_MEANS = f"""
+{WITH_CLEAN}
+SELECT feature, feature_value, count(*) AS n, avg(salary) AS mean_salary
+FROM ({by_value("clean", FEATURES, "salary")})
+GROUP BY ALL
+"""
+
 MEAN_ENCODED_POSTINGS = f"""
 {WITH_FEATURES}
 SELECT row_ord, job_id, {each("@_enc", FEATURES)} FROM test_features {LOOKUP_JOINS}
@@ -103,13 +112,27 @@ SELECT row_ord, job_id, {each("(@ - @_mean) / @_std AS @", MODEL_FEATURES)}
 FROM scoring, (SELECT {each(_SCALE, MODEL_FEATURES)} FROM training)
 """
 
-CORRELATION_MATRIX = f"""
-{WITH_FEATURES},
-names AS (SELECT unnest([{each("'@'", STUDY_FEATURES)}, 'salary']) AS name, unnest(range(1, 16)) AS i),
-vectors AS (SELECT [{each("@::DOUBLE", STUDY_FEATURES)}, salary] AS v FROM study)
-SELECT a.name AS column_a, b.name AS column_b, {_PEARSON.format("v[a.i]", "v[b.i]")} AS correlation
-FROM (names a JOIN names b ON true) LEFT JOIN vectors ON true
-GROUP BY ALL
+
+def _correlation_matrix(table: str, columns: tuple[str, ...]) -> str:
+    pairs = list(product(columns, repeat=2))
+    return f"""
+    SELECT unnest({[a for a, _ in pairs]}) AS column_a, unnest({[b for _, b in pairs]}) AS column_b,
+        unnest([{", ".join(_PEARSON.format(a, b) for a, b in pairs)}]) AS correlation
+    FROM {table}
+    """
+
+
+CORRELATION_MATRIX = WITH_FEATURES + _correlation_matrix("study", (*STUDY_FEATURES, "salary"))
+
+ENCODER_CORRELATION_MATRIX = f"""
+{WITH_CLEAN},
+codes AS (SELECT * REPLACE ({each("dense_rank() OVER (ORDER BY @) AS @", CATEGORIES)}) FROM clean),
+means AS (
+    SELECT * REPLACE ({each("avg(salary) OVER (PARTITION BY @) AS @", CATEGORIES)}) FROM clean
+)
+SELECT 'label' AS encoder, * FROM ({_correlation_matrix("codes", (*FEATURES, "salary"))})
+UNION ALL
+SELECT 'target_mean', * FROM ({_correlation_matrix("means", (*FEATURES, "salary"))})
 """
 
 TARGET_CORRELATIONS = f"""

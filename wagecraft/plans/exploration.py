@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wagecraft.functions.numbers import any_of
 from wagecraft.layout import POSTINGS
 from wagecraft.operators import cleaning, profiling, sampling
 from wagecraft.operators.distribution import QUARTILES, Distribution, approximate_quartiles
@@ -25,8 +26,11 @@ JOB_CATEGORIES = ("job_type", "degree", "major", "industry")
 OVERALL_BINS, GROUP_BINS = 30, 10
 SAMPLED_COMPANIES = 20
 
-# The distances whose salaries are set side by side: first a fine grid, then a coarse one.
-COMPARED_MILES = (*range(0, 100, 4), *range(0, 100, 12))
+# Evenly stepped values of the two numbers, few enough to be set side by side.
+STEPPED_VALUES = {"years_experience": range(0, 25, 3), MILES: range(0, 100, 12)}
+
+# The distances whose salaries are gathered: first a fine grid, then the stepped one.
+COMPARED_MILES = (*range(0, 100, 4), *STEPPED_VALUES[MILES])
 
 BOX_COLUMNS = ("n", *QUARTILES, "whisker_low", "whisker_high", "n_below", "n_above")
 
@@ -77,6 +81,18 @@ def describe_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
     return rank_descending(described, "mean_salary", [COMPANY], "mean_rank")
 
 
+def describe_stepped_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The salaries at every third year of experience and every twelfth mile, with their skew."""
+    rows = profiling.by_feature(_clean(spark, data_dir), list(STEPPED_VALUES), SALARY)
+    rows = rows.withColumn(FEATURE_VALUE, F.col(FEATURE_VALUE).cast("bigint"))
+    on_step = any_of(
+        (F.col(FEATURE) == name) & F.col(FEATURE_VALUE).isin(*values)
+        for name, values in STEPPED_VALUES.items()
+    )
+    summary = Distribution(rows.where(on_step), SALARY, BY_VALUE).summary()
+    return summary.select(*BY_VALUE, *description(SALARY), "skewness")
+
+
 def approx_group_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each employer's salary quartiles and upper fence, estimated from a sketch."""
     return approximate_quartiles(_clean(spark, data_dir), SALARY, [COMPANY])

@@ -2,22 +2,25 @@
 
 from wagecraft.plans.postings_sql import MODEL_FEATURES, WITH_FEATURES, each
 
-_LAYER = """
-(SELECT list({'bias': bias::DOUBLE, 'weights': weights::DOUBLE[]} ORDER BY unit_no)
- FROM network_weights WHERE layer_no = @) AS layer@
-"""
+_UNIT_VALUE = "bias::DOUBLE + list_dot_product(weights::DOUBLE[], inputs)"
 
 
 def with_network_output(table: str) -> str:
     """The rows of ``table`` with the network's ``output``, which is null if a feature is."""
+    values = f"""
+    SELECT DISTINCT row_ord, [{each("@", MODEL_FEATURES)}] AS inputs
+    FROM {table} WHERE {each("@ IS NOT NULL", MODEL_FEATURES, " AND ")}
+    """
+    for layer_no in (1, 2):
+        values = f"""
+        SELECT row_ord, list(greatest(0, {_UNIT_VALUE}) ORDER BY unit_no) AS inputs
+        FROM ({values}) JOIN network_weights ON layer_no = {layer_no}
+        GROUP BY row_ord
+        """
     return f"""
-    SELECT t.*,
-        [{each("coalesce(@, 0)", MODEL_FEATURES)}] AS inputs,
-        [greatest(0, u.bias + list_dot_product(u.weights, inputs)) FOR u IN layer1] AS values1,
-        [greatest(0, u.bias + list_dot_product(u.weights, values1)) FOR u IN layer2] AS values2,
-        CASE WHEN {each("@ IS NOT NULL", MODEL_FEATURES, " AND ")}
-            THEN layer3[1].bias + list_dot_product(layer3[1].weights, values2) END AS output
-    FROM {table} t, (SELECT {each(_LAYER, "123")})
+    SELECT * FROM {table} LEFT JOIN (
+        SELECT row_ord, {_UNIT_VALUE} AS output FROM ({values}) JOIN network_weights ON layer_no = 3
+    ) USING (row_ord)
     """
 
 

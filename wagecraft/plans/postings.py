@@ -50,7 +50,7 @@ def audited(distinct: DataFrame, rules: tuple) -> tuple[DataFrame, DataFrame]:
     return clean, cleaning.audit(stored, rules).withColumn("columns", data_columns)
 
 
-def labelled_union(label: str, **parts: DataFrame) -> DataFrame:
+def labelled_union(label: str, /, **parts: DataFrame) -> DataFrame:
     """All rows of ``parts``, after the part's name in the column ``label``."""
     return union(part.select(F.lit(name).alias(label), "*") for name, part in parts.items())
 

@@ -136,6 +136,13 @@ def clean_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean
 
 
+def clean_test_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct, complete and valid test postings: those that get a price."""
+    clean, audit = postings.audited_test(Inputs.in_folder(spark, data_dir))
+    log_report("test_cleaning", audit)
+    return clean
+
+
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training and test rows that each cleaning step removes in turn, and those left."""
     inputs = Inputs.in_folder(spark, data_dir)

@@ -2,26 +2,16 @@
 
 from wagecraft.plans.networks_sql import with_network_output
 from wagecraft.plans.postings_sql import (
-    FEATURES,
     IS_USABLE,
     LOOKUP_JOINS,
     MODEL_FEATURES,
     POSTING_COLUMNS,
-    WITH_CLEAN,
     WITH_FEATURES,
-    by_value,
     each,
 )
 
 CLEAN_POSTINGS = f"SELECT DISTINCT {POSTING_COLUMNS} FROM test_features WHERE {IS_USABLE}"
 
-TARGET_MEANS = f"""
-{WITH_CLEAN}
-SELECT feature, feature_value, count(*) AS n, avg(salary) AS mean_salary
-FROM ({by_value("clean", FEATURES, "salary")})
-GROUP BY ALL
-"""
-
 PRICES_ON_ARRIVAL = f"""
 {WITH_FEATURES},
 arrived AS (

@@ -74,8 +74,8 @@ class Inputs:
     """Postings to learn from, their salaries and postings to price; each is opened on first use."""
 
     spark: SparkSession
-    train_path: str
-    labels_path: str
+    train_path: str | None
+    labels_path: str | None
     test_path: str
     layout: Layout = POSTINGS
 
@@ -101,7 +101,7 @@ class Inputs:
         features, labels = self.layout.feature_schema, self.layout.label_schema
         schemas = {self.train_path: features, self.labels_path: labels, self.test_path: features}
         for path, schema in schemas.items():
-            if not _is_csv(path):
+            if path and not _is_csv(path):
                 wanted = [self.layout.order, *schema.names]
                 _require_columns(path, wanted, self.spark.read.parquet(path).columns)
 
