@@ -22,10 +22,10 @@ def with_hot_key(spark, name, hot, rows=6_000):
 
 
 def test_only_keys_with_a_large_share_are_hot(spark):
-    even = spark.range(50_000).select((F.col("id") % 100).cast("string").alias("key"))
+    even = spark.range(50_000).select((F.col("id") % 200).cast("string").alias("key"))
     [[digest]] = rows_of(spark.range(1).select(F.hash(F.lit("hot"))))
     sides = [with_hot_key(spark, "a", "hot"), even, even.limit(0)]
-    assert skew.hot_keys(sides, ["key"]) == [[digest], [], []]
+    assert list(map(list, skew.hot_keys(sides, ["key"]))) == [[digest], [], []]
 
 
 def test_a_hot_key_on_either_side_is_spread_and_every_pair_meets_once(spark, plain_shuffles):
@@ -37,8 +37,9 @@ def test_a_hot_key_on_either_side_is_spread_and_every_pair_meets_once(spark, pla
 
 def test_a_key_that_is_hot_on_both_sides_gives_every_pair_once(spark):
     left, right = with_hot_key(spark, "a", "x", 40), with_hot_key(spark, "b", "x", 30)
-    hot = rows_of(spark.range(1).select(F.hash(F.lit("x"))))[0]
-    assert_rows(skew.salted_join(left, right, ["key"], hot, hot), rows_of(left.join(right, "key")))
+    [[digest]] = rows_of(spark.range(1).select(F.hash(F.lit("x"))))
+    salted = skew.salted_join(left, right, ["key"], {digest: 7}, {digest: 5})
+    assert_rows(salted, rows_of(left.join(right, "key")))
 
 
 @pytest.mark.parametrize("hot", ["1", "unknown", None])

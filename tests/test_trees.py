@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 
 from tests import by_hand
 from tests.by_hand import FEATURES, as_table, mse, predictions
+from wagecraft.models import blocks, forest
 from wagecraft.models.adaboost import AdaBoost
 from wagecraft.models.boosting import GradientBoosting
 from wagecraft.models.forest import FETCH_SETTING, DecisionTree, ExtraTrees, RandomForest
-from wagecraft.models.trees import grove
+from wagecraft.models.trees import stored, tallies
+from wagecraft.models.trees.branches import grafted
 from wagecraft.models.trees.ensemble import TreeEnsemble
+from wagecraft.models.trees.tree import from_table
 
 X, Y = by_hand.sample(600)
 NEW_X, NEW_Y = by_hand.sample(300, seed=1)
@@ -30,6 +33,13 @@ def new_table(spark):
     return as_table(spark, NEW_X, NEW_Y)
 
 
+def trees_of(model):
+    """The whole trees of a forest that is kept in a table."""
+    parts, is_trunk = model.table.parts, F.col("node") == stored.TRUNK
+    trunks = list(from_table(parts.where(is_trunk).toArrow().sort_by("tree")))
+    return grafted(trunks, parts.where(~is_trunk))[model.trees.start : model.trees.stop]
+
+
 @GROWTHS
 def test_a_tree_equals_the_one_found_by_trying_every_split(table, branch_rows):
     model = DecisionTree(FEATURES, "y", max_depth=5, branch_rows=branch_rows).fit(table)
@@ -67,17 +77,17 @@ def test_a_huber_stage_equals_its_definition(spark, branch_rows):
 
 def test_huber_loss_resists_outliers(spark, new_table):
     spoiled = as_table(spark, X, Y + 1_000 * (np.arange(len(Y)) % 40 == 0))
-    fits = [(GradientBoosting(FEATURES, "y", 22, loss=loss), spoiled) for loss in ("huber", "squared")]
-    huber, squared = (predictions(m, new_table) for m in GradientBoosting.fit_together(fits))
+    models = [GradientBoosting(FEATURES, "y", 22, loss=loss) for loss in ("huber", "squared")]
+    huber, squared = (predictions(model.fit(spoiled), new_table) for model in models)
     assert np.median(np.abs(huber - NEW_Y)) < 0.25 * np.median(np.abs(squared - NEW_Y))
 
 
 @pytest.mark.parametrize("branch_rows", [10**6, 200])
 @pytest.mark.parametrize("learner", [RandomForest, ExtraTrees])
 def test_a_forest_of_different_trees_beats_one_of_them(table, new_table, learner, branch_rows):
-    forests = [learner(FEATURES, "y", n, branch_rows=branch_rows) for n in (30, 1)]
-    many, one = learner.fit_together([(forest, table) for forest in forests])
-    assert len({tree.tobytes() for tree in many.trees}) == 30
+    fits = [(learner(FEATURES, "y", n, branch_rows=branch_rows), table) for n in (30, 1)]
+    many, one = learner.fit_together(fits)
+    assert len({tree.threshold.tobytes() for tree in trees_of(many)}) == 30
     predicted = predictions(many, new_table)
     assert mse(predicted, NEW_Y) < min(mse(predictions(one, new_table), NEW_Y), 0.02 * NEW_Y.var())
     assert Y.min() <= predicted.min() and predicted.max() <= Y.max()
@@ -89,13 +99,13 @@ def test_extra_trees_draw_thresholds_evenly_from_the_range(spark):
     x = np.zeros((40, 3))
     x[20:, 0] = 100
     model = ExtraTrees(FEATURES, "y", 400).fit(as_table(spark, x, x[:, 0]))
-    counts, _ = np.histogram([tree["threshold"][0] for tree in model.trees], 4, (0, 100))
+    counts, _ = np.histogram([tree.threshold[0] for tree in trees_of(model)], 4, (0, 100))
     assert counts.sum() == 400 and counts.min() > 70
 
 
 def test_one_random_feature_per_split_uses_all_features_at_the_root(table):
     model = RandomForest(FEATURES, "y", 60, max_depth=1, max_features=1).fit(table)
-    assert np.bincount([tree["feature"][0] for tree in model.trees]).min() > 10
+    assert np.bincount([tree.feature[0] for tree in model.trees]).min() > 10
 
 
 def test_adaboost_improves_on_its_first_tree(table, new_table):
@@ -128,19 +138,37 @@ def test_a_shallow_tree_read_off_a_deep_one_equals_its_own_fit(table):
 def test_a_forest_kept_in_a_table_predicts_the_same(
     table, new_table, setting, monkeypatch, tmp_path, learner
 ):
-    forest = learner(FEATURES, "y", 5, max_depth=6, branch_rows=100)
+    regressor = learner(FEATURES, "y", 5, max_depth=6, branch_rows=100)
     with_null = new_table.withColumn("a", F.when(F.col("id") > 0, F.col("a")))
-    forest.fit(table).save(str(tmp_path / "fetched"))
+    regressor.fit(table).save(str(tmp_path / "fetched"))
     setting(FETCH_SETTING, -1)
-    monkeypatch.setattr(grove, "ROWS_PER_BRANCH_COPY", 10)
-    forest.fit(table).save(str(tmp_path / "stored"))
+    monkeypatch.setattr(stored, "ROWS_PER_BRANCH_COPY", 10)
+    regressor.fit(table).save(str(tmp_path / "stored"))
 
     fetched = TreeEnsemble.load(str(tmp_path / "fetched"))
-    stored = grove.StoredForest.load(str(tmp_path / "stored"))
+    in_table = stored.StoredForest.load(str(tmp_path / "stored"))
     expected = predictions(fetched, with_null)
     assert np.isnan(expected[0])
-    assert predictions(stored, with_null) == pytest.approx(expected, rel=1e-12, nan_ok=True)
-    assert stored.importances() == pytest.approx(fetched.importances())
+    assert predictions(in_table, with_null) == pytest.approx(expected, rel=1e-12, nan_ok=True)
+    assert in_table.importances() == pytest.approx(fetched.importances())
+
+
+def test_a_forest_grown_in_waves_predicts_the_same(table, new_table, monkeypatch):
+    regressor = RandomForest(FEATURES, "y", 5, branch_rows=250)
+    expected = predictions(regressor.fit(table), new_table)
+    monkeypatch.setattr(forest, "MAX_WAVE_NODES", 400)
+    model = regressor.fit(table)
+    assert model.table.per_wave == 2
+    assert predictions(model, new_table) == pytest.approx(expected, rel=1e-12)
+
+
+@pytest.mark.parametrize("loss", ["squared", "huber"])
+def test_tallies_added_up_by_spark_give_the_same_trees(table, monkeypatch, loss):
+    regressor = GradientBoosting(FEATURES, "y", 2, 3, loss=loss, branch_rows=100)
+    expected = predictions(regressor.fit(table), table)
+    monkeypatch.setattr(tallies, "MAX_FETCHED_CELLS", 0)
+    monkeypatch.setattr(blocks, "_MAX_PENDING_COST", 0)
+    assert predictions(regressor.fit(table), table) == pytest.approx(expected)
 
 
 def test_a_hot_group_of_equal_rows_stays_in_the_trunk(spark):

@@ -1 +1 @@
-"""Column expressions that Spark lacks, built from its own functions."""
+"""Column expressions that Spark lacks, and helpers for Arrow batches."""

@@ -41,8 +41,13 @@ def any_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.or_, conditions, F.lit(False))
 
 
+def quoted(column: str) -> str:
+    """A column's name as it is written in a SQL expression."""
+    return "`" + column.replace("`", "``") + "`"
+
+
 def any_null(columns: Iterable[str]) -> Column:
-    return any_of(F.col(name).isNull() for name in columns)
+    return F.expr(" OR ".join(f"{quoted(name)} IS NULL" for name in columns) or "false")
 
 
 def nan_to_null(frame: DataFrame) -> DataFrame:

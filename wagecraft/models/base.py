@@ -5,20 +5,44 @@ from __future__ import annotations
 from abc import abstractmethod
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml import Estimator, Transformer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wagecraft.operators.arrays import as_matrix
-from wagecraft.operators.metrics import PREDICTION
-from wagecraft.runtime import ship_package, union
+from wagecraft.functions.arrays import as_matrix
+from wagecraft.operators.metrics import PREDICTION, squared_error
+from wagecraft.runtime import concurrently, ship_package, union
 from wagecraft.stages import Fitted, Learner
 
 DATASET = "_dataset"
 
 
+class NothingToFit(ValueError):
+    """A frame has no row with a target and all features."""
+
+    def __init__(self) -> None:
+        super().__init__("There are no complete rows to fit")
+
+
+class Attempt(NamedTuple):
+    """An estimator, the rows to fit it to, and the rows to measure it on, if any."""
+
+    estimator: Estimator
+    train: DataFrame
+    test: DataFrame | None = None
+
+
+class Outcome(NamedTuple):
+    """The error of an attempt that has test rows, or else its model."""
+
+    mse: float | None = None
+    model: Transformer | None = None
+
+
 @dataclass(eq=False)
 class Regressor(Learner):
     """Learns ``target`` from the numeric columns ``features``, ignoring rows that lack any.
@@ -42,6 +66,27 @@ class Regressor(Learner):
         The folds and settings of a search then take about as many jobs as one fit does.
         """
 
+    @classmethod
+    def try_together(cls, attempts: Sequence[Attempt]) -> list[Outcome]:
+        """Fit regressors of one ``kind`` together, and measure those that have test rows."""
+        models = cls.fit_together([(regressor, train) for regressor, train, _ in attempts])
+        outcomes = [Outcome(model=model) for model in models]
+        tested = [i for i, attempt in enumerate(attempts) if attempt.test is not None]
+        if tested:
+            tests, target = [attempts[i].test for i in tested], attempts[0].estimator.target
+            errors = cls.measure_together([models[i] for i in tested], tests, target)
+            for i, mse in zip(tested, errors, strict=True):
+                outcomes[i] = Outcome(mse)
+        return outcomes
+
+    @classmethod
+    def measure_together(
+        cls, models: Sequence[Predictor], tests: Sequence[DataFrame], target: str
+    ) -> list[float | None]:
+        """The mean squared error of models that were fitted together, each on its own rows."""
+        cases = zip(models, tests, strict=True)
+        return concurrently(tests[0].sparkSession, lambda case: mse_on(*case, target), cases)
+
     def _fit(self, frame: DataFrame) -> Predictor:
         return self.fit_together([(self, frame)])[0]
 
@@ -53,6 +98,10 @@ class Predictor(Fitted):
     features: Sequence[str]
 
 
+def mse_on(model: Transformer, rows: DataFrame, target: str) -> float | None:
+    return model.transform(rows).agg(squared_error(target)).first()[0]
+
+
 def stack(frames: Sequence[DataFrame], columns: Sequence[str]) -> DataFrame:
     """The ``columns`` of all ``frames``, after the number of the frame in ``DATASET``."""
     return union(frame.select(F.lit(i).alias(DATASET), *columns) for i, frame in enumerate(frames))

@@ -1,16 +1,18 @@
-"""Training rows as a cached table of NumPy blocks, for learners that pass over them many times.
+"""Training rows as a cached table of blocks, for learners that pass over them many times.
 
-Packing once spares each of hundreds of passes the conversion of rows to arrays. The table is a
-reliable checkpoint, so a lost executor costs only a reread of its blocks. Several datasets, such
-as the folds of a cross-validation, can share one table and so share every pass.
+A block is one table row that holds the features and targets of many training rows as arrays.
+Packing once spares each of hundreds of passes that conversion. The table lies in shared storage, so
+a lost executor costs only a reread of its blocks. Several datasets, such as the folds of a
+cross-validation, can share one table and so share every pass.
 """
 
 from __future__ import annotations
 
+import gc
 import math
-import pickle
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -19,135 +21,148 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wagecraft.operators import arrays
-from wagecraft.runtime import materialize, ship_package
-from wagecraft.sources.files import drop_checkpoint
+from wagecraft.functions.arrays import as_matrix
+from wagecraft.runtime import LARGE_ROWS, ScratchTable, ship_package
 
 BLOCK_ROWS = 2**19
 
 # Fewer rows than this are not worth a task of their own.
 MIN_TASK_ROWS = 4_000
 
-# Changes are replayed on each pass until their number, or that times a task's rows, reaches these.
-_MAX_REPLAYED_CHANGES = 20
-_MAX_REPLAYED_ROWS = 120_000
+# Changes are redone on each pass until there are this many, or they cost a task this many steps.
+_MAX_PENDING_CHANGES = 20
+_MAX_PENDING_COST = 400_000
 
-_BLOCK_SCHEMA = "block binary"
+_BLOCK_SCHEMA = "dataset bigint, number bigint, x binary, y binary, weight binary"
 
 
 class Block(NamedTuple):
-    """Rows of one dataset. ``seed`` tells the block's random draws from those of the others."""
+    """Rows of one dataset, with a ``weight`` for each or one for all.
+
+    ``number`` is unique within the dataset, and so can seed the block's random draws.
+    """
 
     dataset: int
-    seed: int
+    number: int
     x: np.ndarray
     y: np.ndarray
-    weight: np.ndarray | float = 1.0
+    weight: np.ndarray = np.ones(1)
 
 
 def gather(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
     """Gather a task's rows of ``(dataset, y, *features)`` into blocks of bounded size."""
-    waiting, rows, seed = defaultdict(list), 0, TaskContext.get().partitionId() << 24
+    waiting, rows, number = defaultdict(list), 0, TaskContext.get().partitionId() << 24
 
     def flush() -> Iterator[Block]:
         for dataset, pieces in sorted(waiting.items()):
-            yield Block(dataset, seed, *map(np.concatenate, zip(*pieces, strict=True)))
+            yield Block(dataset, number, *map(np.concatenate, zip(*pieces, strict=True)))
         waiting.clear()
 
     for batch in batches:
         datasets, y = batch.column(0).to_numpy(), batch.column(1).to_numpy()
-        x = arrays.as_matrix(batch.columns[2:], np.float32)
+        x = as_matrix(batch.columns[2:], np.float32)
         for dataset in np.unique(datasets).tolist():
             waiting[dataset].append((x[datasets == dataset], y[datasets == dataset]))
         rows += len(batch)
         if rows >= BLOCK_ROWS:
             yield from flush()
-            rows, seed = 0, seed + 1
+            rows, number = 0, number + 1
     yield from flush()
 
 
-def spread(rows: DataFrame, count: int) -> tuple[DataFrame, int]:
-    """Deal each dataset's rows evenly over as many tasks as suit ``count``, and say how many.
+def _deal(rows: DataFrame, tasks: int, shares: int) -> DataFrame:
+    """Deal each dataset's rows evenly to ``shares`` of the ``tasks``, however many are equal.
 
     Rows are dealt in the order of their hashes. Each task so gets a random share, a retry deals
     the same way, and the values in one dataset have no bearing on how another is dealt.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = max(2, min(cores, count // MIN_TASK_ROWS), math.ceil(count / (4 * BLOCK_ROWS)))
-    turn = F.monotonically_increasing_id() + F.hash(F.spark_partition_id())
-    ordered = rows.sortWithinPartitions(rows.columns[0], F.xxhash64(*rows.columns))
-    dealt = ordered.withColumn("_task", F.pmod(turn, tasks).cast("int"))
-    return dealt.repartitionById(tasks, "_task").drop("_task"), tasks
+    dataset, turn = rows[0], F.monotonically_increasing_id() + F.hash(F.spark_partition_id())
+    task = (dataset.cast("bigint") * shares + F.pmod(turn, shares)) % tasks
+    ordered = rows.sortWithinPartitions(dataset, F.xxhash64(*rows.columns))
+    dealt = ordered.withColumn("_task", task.cast("int"))
+    return dealt.repartitionById(tasks, "_task").drop("_task")
+
+
+@cache
+def _settle_worker() -> None:
+    """Keep loaded modules out of the garbage collection that follows each of the many tasks."""
+    gc.freeze()
 
 
-def _stored(block: Block) -> list[pa.RecordBatch]:
-    return [pa.record_batch({"block": [pickle.dumps(block, pickle.HIGHEST_PROTOCOL)]})]
+def _as_row(block: Block) -> Iterator[pa.RecordBatch]:
+    arrays = {name: [getattr(block, name).tobytes()] for name in ("x", "y", "weight")}
+    yield pa.record_batch({"dataset": [block.dataset], "number": [block.number], **arrays})
 
 
 class Blocks:
-    """``count`` rows of ``(dataset, y, *features)``, held as blocks while the context is open.
+    """Rows of ``(dataset, y, *features)``, held as blocks while the context is open.
 
-    ``prepare`` turns each gathered block into the ``copies`` or fewer blocks that are kept.
+    ``prepare`` turns each gathered block into the blocks that are kept. Their features are of
+    ``feature_type``, and their datasets have about ``sizes`` rows.
     """
 
     def __init__(
         self,
         rows: DataFrame,
-        count: int,
+        sizes: Sequence[int],
         prepare: Callable[[Block], Iterable[Block]] = lambda block: [block],
-        copies: int = 1,
+        feature_type: type = np.float32,
     ) -> None:
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for gathered in gather(batches):
                 for block in prepare(gathered):
-                    yield from _stored(block)
+                    yield from _as_row(block)
 
         self.spark = rows.sparkSession
+        self.cores = self.spark.sparkContext.defaultParallelism
         self.width = len(rows.columns) - 2
-        self.rows = count * copies
-        dealt, self._tasks = spread(rows, self.rows)
-        self.most_per_dataset = self._tasks + count // BLOCK_ROWS
+        self.row_type = np.dtype((feature_type, (self.width,)))
+        self.rows = sum(sizes)
+        busy_cores = min(self.cores, self.rows // MIN_TASK_ROWS)
+        self._tasks = max(2, busy_cores, math.ceil(self.rows / (4 * BLOCK_ROWS)))
+        shares = min(self._tasks, max(2, max(sizes) // MIN_TASK_ROWS))
+        self.most_per_dataset = shares + self.rows // BLOCK_ROWS
         ship_package(self.spark)
-        self._table = materialize(dealt.mapInArrow(pack, _BLOCK_SCHEMA)).persist()
-        self._changes: list[Callable[[Block], Block]] = []
+        self._store(_deal(rows, self._tasks, shares).mapInArrow(pack, _BLOCK_SCHEMA))
 
     def __enter__(self) -> Blocks:
         return self
 
     def __exit__(self, *_) -> None:
-        drop_checkpoint(self._table.unpersist())
+        self._table.drop()
 
     def map(self, work: Callable[[Block], Iterable[pa.RecordBatch]], schema: str) -> DataFrame:
         """The rows that ``work`` makes of each block."""
-        changes = list(self._changes)
+        changes, row_type = list(self._changes), self.row_type
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            _settle_worker()
             for batch in batches:
-                for stored in batch.column(0):
-                    block = pickle.loads(stored.as_buffer())
+                for dataset, number, x, y, weight in zip(*batch.columns, strict=True):
+                    x = np.frombuffer(x.as_buffer(), row_type)
+                    y, weight = np.frombuffer(y.as_buffer()), np.frombuffer(weight.as_buffer())
+                    block = Block(dataset.as_py(), number.as_py(), x, y, weight)
                     for change in changes:
                         block = change(block)
                     yield from work(block)
 
-        return self._table.mapInArrow(run, schema)
-
-    def partials(self, work: Callable[[Block], Iterable[tuple]], width: int) -> DataFrame:
-        """The ``(cells, *values)`` that ``work`` makes of each block, ready to be combined."""
-        return self.map(
-            lambda block: (arrays.partial_batch(*found) for found in work(block)),
-            arrays.partial_schema(width),
-        )
+        return self._table.rows.mapInArrow(run, schema)
 
-    def update(self, change: Callable[[Block], Block]) -> None:
-        """Apply ``change`` to every block from now on.
+    def update(self, change: Callable[[Block], Block], size: int) -> None:
+        """Apply ``change``, which carries ``size`` values to each task, to all blocks from now on.
 
         Large tables are rewritten at once. For small ones a job costs more than redoing the
         change, so several changes are gathered first.
         """
         self._changes.append(change)
-        replayed_rows = len(self._changes) * self.rows / self._tasks
-        if len(self._changes) >= _MAX_REPLAYED_CHANGES or replayed_rows >= _MAX_REPLAYED_ROWS:
+        self._pending_cost += self.rows / self._tasks + size
+        if len(self._changes) >= _MAX_PENDING_CHANGES or self._pending_cost >= _MAX_PENDING_COST:
             replaced = self._table
-            self._table = materialize(self.map(_stored, _BLOCK_SCHEMA)).persist()
-            self._changes = []
-            drop_checkpoint(replaced.unpersist())
+            self._store(self.map(_as_row, _BLOCK_SCHEMA))
+            replaced.drop()
+
+    def _store(self, blocks: DataFrame) -> None:
+        self._table = ScratchTable(blocks, LARGE_ROWS)
+        self._table.rows.persist()
+        self._changes: list[Callable[[Block], Block]] = []
+        self._pending_cost = 0.0

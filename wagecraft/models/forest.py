@@ -9,17 +9,24 @@ from typing import ClassVar
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wagecraft.models.base import Predictor, Regressor
+from wagecraft.models.base import DATASET, Predictor, Regressor
 from wagecraft.models.blocks import Blocks
-from wagecraft.models.trees import growth, training_data
+from wagecraft.models.trees import training_data
+from wagecraft.models.trees.branches import grow_branches, grow_trees
 from wagecraft.models.trees.ensemble import TreeEnsemble
-from wagecraft.models.trees.grove import Grove, StoredForest
-from wagecraft.models.trees.nodes import MAX_DEPTH
-from wagecraft.runtime import materialize_and_measure
-
-# Branches up to this size in all are fetched, so that predicting needs no shuffle.
+from wagecraft.models.trees.frontier import TreeSpec
+from wagecraft.models.trees.stored import StoredForest, TreeTable, predict_together, trunk_rows
+from wagecraft.models.trees.tree import MAX_DEPTH, NODE_BYTES, Tree
+from wagecraft.models.trees.trunks import BRANCH_ROWS, grow_trunks, most_nodes
+from wagecraft.operators.metrics import squared_error
+from wagecraft.runtime import LARGE_ROWS, ScratchTable, union
+
+# A forest whose depth keeps it within this size is fetched, so that predicting needs no shuffle.
 FETCH_SETTING = "spark.wagecraft.forestFetchBytes"
-DEFAULT_FETCH_BYTES = 128 * 2**20
+DEFAULT_FETCH_BYTES = 320 * 2**20
+
+# Trunks travel to every task, so trees grow in waves whose trunks stay within this many nodes.
+MAX_WAVE_NODES = 2**24
 
 
 @dataclass(eq=False)
@@ -34,7 +41,7 @@ class RandomForest(Regressor):
     max_features: int | None = None
     bootstrap: bool = True
     seed: int = 0
-    branch_rows: int = growth.BRANCH_ROWS
+    branch_rows: int = BRANCH_ROWS
 
     random_cuts: ClassVar[bool] = False
 
@@ -57,22 +64,31 @@ class RandomForest(Regressor):
         for dataset, (family, members) in enumerate(families.items()):
             placed[family] = len(specs), profiles[dataset]
             specs += _tree_specs([forest for forest, _ in members], dataset, profiles[dataset].mean)
+        branch_rows = min(forest.branch_rows for forest, _ in fits)
         with blocks:
-            grove, size = _grow(blocks, specs, min(forest.branch_rows for forest, _ in fits))
-        is_small = size <= int(blocks.spark.conf.get(FETCH_SETTING, str(DEFAULT_FETCH_BYTES)))
-        fetched = growth.grafted(grove.trunks, grove.branches) if is_small else None
+            grown = _grow(blocks, specs, max(profile.rows for profile in profiles), branch_rows)
 
         def model(forest: RandomForest, frame: DataFrame) -> Predictor:
             start, profile = placed[forest._family(frame)]
-            own, depth = list(range(start, start + forest.n_trees)), forest.max_depth
-            if fetched is None:
-                limits = profile.target_range
-                return StoredForest(forest.features, profile.edges, grove, own, limits, depth)
-            trees, weights = [fetched[tree] for tree in own], [1.0] * len(own)
-            return TreeEnsemble(forest.features, profile.edges, trees, "mean", weights, 0.0, depth)
+            given, count, depth = (forest.features, profile.edges), forest.n_trees, forest.max_depth
+            if isinstance(grown, TreeTable):
+                return StoredForest(*given, grown, start, count, depth, profile.target_range)
+            trees = grown[start : start + count]
+            return TreeEnsemble(*given, trees, "mean", [1.0] * count, max_depth=depth)
 
         return [model(forest, frame) for forest, frame in fits]
 
+    @classmethod
+    def measure_together(
+        cls, models: Sequence[Predictor], tests: Sequence[DataFrame], target: str
+    ) -> list[float | None]:
+        """Forests that share a table of trees are applied in one pass over it."""
+        if not isinstance(models[0], StoredForest):
+            return super().measure_together(models, tests, target)
+        scored = predict_together(models, tests, [target])
+        errors = dict(scored.groupBy(DATASET).agg(squared_error(target)).collect())
+        return [errors.get(dataset) for dataset in range(len(models))]
+
     def _family(self, frame: DataFrame) -> tuple:
         return id(frame), self.max_features, self.bootstrap, self.seed
 
@@ -94,10 +110,10 @@ class DecisionTree(RandomForest):
     bootstrap: bool = False
 
 
-def _tree_specs(family: list[RandomForest], dataset: int, mean: float) -> list[growth.TreeSpec]:
+def _tree_specs(family: list[RandomForest], dataset: int, mean: float) -> list[TreeSpec]:
     like = family[0]
     return [
-        growth.TreeSpec(
+        TreeSpec(
             dataset,
             seed=(like.seed, tree),
             max_depth=max(forest.max_depth for forest in family),
@@ -110,10 +126,19 @@ def _tree_specs(family: list[RandomForest], dataset: int, mean: float) -> list[g
     ]
 
 
-def _grow(blocks: Blocks, specs: list[growth.TreeSpec], branch_rows: int) -> tuple[Grove, int]:
-    """The trees, and the size of their branches in bytes."""
-    trunks = growth.grow_trunks(blocks, specs, branch_rows)
-    branches, measured = materialize_and_measure(
-        growth.grow_branches(blocks, specs, trunks), {"size": F.sum(F.length("records"))}
-    )
-    return Grove(trunks.trees, branches, blocks.width), measured["size"] or 0
+def _grow(
+    blocks: Blocks, specs: list[TreeSpec], rows: int, branch_rows: int
+) -> list[Tree] | TreeTable:
+    """The trees on up to ``rows`` rows each: in memory if they are small enough, else in a table."""
+    spark, depth = blocks.spark, max(spec.max_depth for spec in specs)
+    limit = int(spark.conf.get(FETCH_SETTING, str(DEFAULT_FETCH_BYTES)))
+    if len(specs) * 2 ** (depth + 1) * NODE_BYTES <= limit:
+        return grow_trees(blocks, specs, branch_rows)
+
+    per_wave, parts = max(1, MAX_WAVE_NODES // most_nodes(rows, depth, branch_rows)), []
+    for first in range(0, len(specs), per_wave):
+        wave = specs[first : first + per_wave]
+        trunks = grow_trunks(blocks, wave, branch_rows)
+        trees = grow_branches(blocks, wave, trunks).unionByName(trunk_rows(spark, trunks.trees))
+        parts.append(ScratchTable(trees.withColumn("tree", F.col("tree") + first), LARGE_ROWS).rows)
+    return TreeTable(union(parts), len(specs), per_wave)

@@ -16,7 +16,9 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wagecraft.models.base import DATASET, Predictor, Regressor, distinct_frames, stack
+from wagecraft.functions.numbers import quoted
+from wagecraft.models.base import DATASET, NothingToFit, Predictor, Regressor, distinct_frames, stack
+from wagecraft.operators.cleaning import drop_nulls
 from wagecraft.operators.metrics import PREDICTION
 from wagecraft.operators.moments import Moments, moments_by
 
@@ -36,8 +38,8 @@ class LinearModel(Predictor):
 
     def _transform(self, frame: DataFrame) -> DataFrame:
         terms = zip(self.features, self.coefficients, strict=True)
-        total = sum((F.col(name) * weight for name, weight in terms), F.lit(self.intercept))
-        return frame.withColumn(PREDICTION, total)
+        formula = " + ".join([f"{self.intercept}D", *(f"{w}D * {quoted(x)}" for x, w in terms)])
+        return frame.withColumn(PREDICTION, F.expr(formula))
 
     def mse(self, moments: Moments) -> float:
         """The mean squared error over the rows that ``moments`` of features and target describe."""
@@ -61,9 +63,9 @@ class LinearRegressor(Regressor):
         regressors, frames = zip(*fits, strict=True)
         columns = [*regressors[0].features, regressors[0].target]
         sources, source_of = distinct_frames(frames)
-        moments = moments_by(stack(sources, columns), columns, F.col(DATASET))
+        moments = moments_by(drop_nulls(stack(sources, columns)), columns, F.col(DATASET))
         if len(moments) < len(sources):
-            raise ValueError("There are no complete rows to fit")
+            raise NothingToFit
         return [r.solve(moments[i]) for r, i in zip(regressors, source_of, strict=True)]
 
     def solve(self, moments: Moments) -> LinearModel:

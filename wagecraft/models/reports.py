@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wagecraft.models.linear import LinearModel
 from wagecraft.models.selection import Trial, best_trial
 from wagecraft.models.trees.ensemble import TreeEnsemble
-from wagecraft.models.trees.grove import StoredForest
+from wagecraft.models.trees.stored import StoredForest
 from wagecraft.runtime import local_frame
 
 
@@ -29,9 +29,9 @@ def fold_errors(spark: SparkSession, trials: Sequence[Trial]) -> DataFrame:
     means = [trial.mean_mse for trial in trials if trial.mean_mse is not None]
     ranks = {mean: 1 + sum(other < mean for other in means) for mean in means}
     rows = [
-        (trial.name, fold, found["n"], found["mse"], trial.mean_mse, ranks.get(trial.mean_mse))
+        (trial.name, fold, n, mse, trial.mean_mse, ranks.get(trial.mean_mse))
         for trial in trials
-        for fold, found in enumerate(trial.folds)
+        for fold, (n, mse) in enumerate(zip(trial.fold_sizes, trial.fold_mse, strict=True))
     ]
     schema = "model_name string, fold int, n bigint, mse double, mean_mse double, model_rank int"
     return local_frame(spark, rows, schema)

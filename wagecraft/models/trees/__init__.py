@@ -1 +1,9 @@
-"""Distributed tree growing, shared by the forests and the boosted models."""
+"""Growing and applying many regression trees at once over distributed rows (Panda et al., 2009).
+
+A tree's *trunk* grows level by level: every task histograms its own rows, Spark adds the histograms
+up, and the best splits follow from the sums. The root is always split in this way. Once a node has
+few enough rows, they are shuffled to one task, which grows the rest of that *branch*.
+
+So no task ever holds more than a block or a branch, a hot group of equal rows simply stays in the
+trunk, and a deep tree takes a few Spark jobs instead of one or more per level.
+"""

@@ -8,19 +8,19 @@ from functools import partial
 from typing import Any, Literal
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from wagecraft.models.base import Predictor, with_prediction
-from wagecraft.models.trees import nodes
 from wagecraft.models.trees.training_data import Edges, to_bins
+from wagecraft.models.trees.tree import MAX_DEPTH, Tree, from_table, to_table
 
 Vote = Literal["mean", "sum", "median"]
 
 
-def importance_shares(features: Sequence[str], gains: np.ndarray) -> dict[str, float]:
+def importance_shares(features: Sequence[str], gains: Sequence[float]) -> dict[str, float]:
     """Each feature's share of ``gains``; all are 0 if nothing was gained."""
-    return dict(zip(features, (gains / (gains.sum() or 1.0)).tolist(), strict=True))
+    total = sum(gains) or 1.0
+    return {name: float(gain / total) for name, gain in zip(features, gains, strict=True)}
 
 
 @dataclass(eq=False)
@@ -28,17 +28,17 @@ class TreeEnsemble(Predictor):
     """Predicts ``base`` plus the mean, weighted sum or weighted median of its trees."""
 
     edges: Edges = field(repr=False)
-    trees: Sequence[np.ndarray] = field(repr=False)
+    trees: Sequence[Tree] = field(repr=False)
     vote: Vote
     weights: Sequence[float] = field(repr=False)
     base: float = 0.0
-    max_depth: int = nodes.MAX_DEPTH
+    max_depth: int = MAX_DEPTH
 
     def importances(self) -> dict[str, float]:
         """Each feature's share of the squared error that the splits of all trees remove."""
         width = len(self.features)
-        gains = sum(nodes.gains(tree, width)[: self.max_depth].sum(axis=0) for tree in self.trees)
-        return importance_shares(self.features, gains + np.zeros(width))
+        gains = sum(tree.gains(width)[: self.max_depth].sum(axis=0) for tree in self.trees)
+        return importance_shares(self.features, gains)
 
     def _transform(self, frame: DataFrame) -> DataFrame:
         settings = (self.edges, self.trees, self.vote, self.weights, self.base, self.max_depth)
@@ -46,23 +46,18 @@ class TreeEnsemble(Predictor):
 
     def stored_fields(self) -> dict[str, Any]:
         """The trees are stored as a table with a row per tree and an array per node attribute."""
-        columns = {name: [tree[name].copy() for tree in self.trees] for name in nodes.NODE.names}
-        table = pa.table({"tree": range(len(self.trees)), **columns})
+        table = to_table(self.trees, tree=range(len(self.trees)))
         return super().stored_fields() | {"trees": SparkSession.active().createDataFrame(table)}
 
     @classmethod
     def from_stored_fields(cls, stored: dict[str, Any]) -> TreeEnsemble:
-        table = stored["trees"].toArrow().sort_by("tree")
-        trees = [np.empty(len(values), nodes.NODE) for values in table["value"]]
-        for name in nodes.NODE.names:
-            for tree, values in zip(trees, table[name], strict=True):
-                tree[name] = values.values.to_numpy()
+        trees = list(from_table(stored["trees"].toArrow().sort_by("tree")))
         return cls(**stored | {"trees": trees})
 
 
 def _predict(
     edges: Edges,
-    trees: Sequence[np.ndarray],
+    trees: Sequence[Tree],
     vote: Vote,
     weights: Sequence[float],
     base: float,
@@ -70,7 +65,7 @@ def _predict(
     x: np.ndarray,
 ) -> np.ndarray:
     x = to_bins(x, edges)
-    values = np.stack([nodes.predict(tree, x, max_depth) for tree in trees])
+    values = np.stack([tree.predict(x, max_depth) for tree in trees])
     if vote == "median":
         return base + _weighted_median(values.T, np.array(weights))
     total = sum(weight * value for weight, value in zip(weights, values, strict=True))

@@ -1,49 +1,55 @@
-"""The quantiles and leaf values of Huber boosting (Friedman, 2001)."""
+"""The quantiles and leaf values of Huber boosting (Friedman, 2001).
+
+They are taken from a sketch of the residuals: a tally with one cell per slot and bucket of nearly
+equal values. Sketches of different rows add up, and a bucket stands for its rows at their mean.
+"""
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
 
-from wagecraft.operators.arrays import run_starts
+from wagecraft.functions.arrays import run_starts
+from wagecraft.models.trees.tallies import Tally
+
+# A bucket is the top 16 bits of a float32, so the values in one agree to within 0.8%.
+BUCKETS = 2**16
+
+
+class BySlot(NamedTuple):
+    slot: np.ndarray
+    value: np.ndarray
+
+
+class Residuals(NamedTuple):
+    """Residuals in numbered slots, each standing for ``weight`` rows."""
+
+    slot: np.ndarray
+    value: np.ndarray
+    weight: np.ndarray
+
+    @classmethod
+    def from_sketch(cls, sketched: Tally) -> Residuals:
+        return cls(sketched.cell // BUCKETS, sketched.total / sketched.weight, sketched.weight)
 
-# A sketch bucket is the top 16 bits of a float32, so the values in one agree to within 0.8%.
-SKETCH_BUCKETS = 2**16
+    def quantiles(self, share: float) -> BySlot:
+        """The lowest value in each slot that reaches ``share`` of the slot's weight."""
+        order = np.lexsort((self.value, self.slot))
+        slot, value, weight = (column[order] for column in self)
+        starts, through = run_starts(slot), weight.cumsum()
+        wanted = through[starts] - weight[starts] + share * np.add.reduceat(weight, starts)
+        return BySlot(slot[starts], value[np.searchsorted(through, wanted)])
 
+    def leaf_values(self, cut: np.ndarray | float) -> BySlot:
+        """Each slot's median, plus the mean distance from it after clipping that to ``cut``."""
+        slots, medians = self.quantiles(0.5)
+        place = np.searchsorted(slots, self.slot)
+        distance = np.clip(self.value - medians[place], -cut, cut)
+        shift = np.bincount(place, self.weight * distance) / np.bincount(place, self.weight)
+        return BySlot(slots, medians + shift)
 
-def sketch(group: np.ndarray | int, values: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The occupied cells ``group * SKETCH_BUCKETS + bucket``, with their counts and sums.
 
-    Sketches of different rows add up. A bucket then stands for its count at its mean.
-    """
+def sketch(slot: np.ndarray | int, values: np.ndarray) -> Tally:
     bucket = (values.astype(np.float32).view(np.uint32) >> 16).astype(np.int64)
-    cells, cell_of = np.unique(group * SKETCH_BUCKETS + bucket, return_inverse=True)
-    return cells, np.bincount(cell_of), np.bincount(cell_of, values)
-
-
-def sketched_points(
-    cells: np.ndarray, counts: np.ndarray, sums: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """A combined sketch as ``(group, value, weight)``."""
-    return cells // SKETCH_BUCKETS, sums / counts, counts
-
-
-def quantiles(
-    group: np.ndarray, value: np.ndarray, weight: np.ndarray, share: float
-) -> tuple[np.ndarray, np.ndarray]:
-    """The groups, ascending, and the lowest value in each that reaches ``share`` of its weight."""
-    order = np.lexsort((value, group))
-    starts = run_starts(group[order])
-    through = weight[order].cumsum()
-    before = through[starts] - weight[order[starts]]
-    wanted = before + share * np.add.reduceat(weight[order], starts)
-    return group[order[starts]], value[order[np.searchsorted(through, wanted)]]
-
-
-def leaf_values(
-    leaf: np.ndarray, residual: np.ndarray, weight: np.ndarray, cut: float
-) -> tuple[np.ndarray, np.ndarray]:
-    """The leaves, and for each its median residual plus the mean clipped distance from it."""
-    leaves, medians = quantiles(leaf, residual, weight, 0.5)
-    place = np.searchsorted(leaves, leaf)
-    distance = np.clip(residual - medians[place], -cut, cut)
-    return leaves, medians + np.bincount(place, weight * distance) / np.bincount(place, weight)
+    return Tally.of(slot * BUCKETS + bucket, np.ones(len(values)), values)

@@ -1,7 +1,7 @@
-"""Choosing squared-error splits from histograms.
+"""Choosing squared-error splits for many nodes at once, which are numbered by their *slot*.
 
-A histogram has one cell per open node, feature and bin, holding the rows' weight and weighted
-target. Histograms of different rows add up, which is what lets Spark build them in parallel.
+A histogram is a tally with one cell per slot, candidate feature and bin. Histograms of different
+rows add up, so Spark can build them in parallel.
 """
 
 from __future__ import annotations
@@ -10,160 +10,152 @@ from typing import NamedTuple
 
 import numpy as np
 
-from wagecraft.models.trees import nodes
-from wagecraft.operators.arrays import run_starts
+from wagecraft.functions.arrays import run_starts
+from wagecraft.models.trees.tallies import Tally
+from wagecraft.models.trees.tree import Tree
 
 BINS = 256
 
-# Rows in the bins up to ``bin`` go left. ``weights`` and ``means`` describe the two sides.
-SPLIT = np.dtype(
-    [
-        ("slot", "i8"),
-        ("feature", "i8"),
-        ("bin", "i8"),
-        ("gain", "f8"),
-        ("weights", "f8", 2),
-        ("means", "f8", 2),
-    ]
-)
-
 # Two means or gains closer than this, relative to their size, differ by rounding error only.
-_SAME_MEAN, _SAME_GAIN = 1e-12, 1e-9
+_SAME_MEAN, _SAME_GAIN = 1e-10, 1e-9
 
 
 class Choices(NamedTuple):
-    """What each open node may split on, one row per node.
+    """What each node may split on, one row per slot.
 
-    ``allowed`` marks the features it is limited to. ``cuts`` gives it one threshold for each
+    ``features`` lists its candidates, if not all are. ``cuts`` gives it one threshold for each
     feature; if that is None, the features are bin numbers and every bin edge is a threshold.
     """
 
-    allowed: np.ndarray | None
+    features: np.ndarray | None
     cuts: np.ndarray | None
 
-
-def draw_choices(
-    rng: np.random.Generator,
-    shape: tuple[int, int],
-    max_features: int | None,
-    ranges: tuple[np.ndarray, np.ndarray] | None,
-) -> Choices:
-    """Draw ``max_features`` features per node, and a uniform cut within each of ``ranges``."""
-    allowed = cuts = None
-    if max_features is not None and max_features < shape[1]:
-        allowed = rng.permuted(np.broadcast_to(np.arange(shape[1]) < max_features, shape), axis=1)
-    if ranges is not None:
-        low, high = (edge.reshape(shape).astype(np.float32) for edge in ranges)
-        cuts = low + (high - low) * rng.random(shape, np.float32)
-        cuts = np.where(cuts < high, cuts, low)
-    return Choices(allowed, cuts)
+    @classmethod
+    def draw(
+        cls,
+        rng: np.random.Generator,
+        shape: tuple[int, int],
+        max_features: int | None,
+        ranges: tuple[np.ndarray, np.ndarray] | None,
+    ) -> Choices:
+        """``max_features`` random features per slot, and a uniform cut in each of ``ranges``."""
+        features = cuts = None
+        if max_features is not None and max_features < shape[1]:
+            features = rng.random(shape).argsort(axis=1)[:, :max_features].astype(np.int16)
+        if ranges is not None:
+            low, high = ranges
+            cuts = low + (high - low) * rng.random(shape, np.float32)
+            cuts = np.where(cuts < high, cuts, low)
+        return cls(features, cuts)
+
+    @property
+    def bins(self) -> int:
+        return BINS if self.cuts is None else 2
+
+    def binned(self, slot: np.ndarray, x: np.ndarray) -> np.ndarray:
+        """The bin of each row, by candidate."""
+        if self.cuts is not None:
+            x = (x > self.cuts.take(slot, axis=0)).view(np.uint8)
+        if self.features is not None:
+            x = x.take(self.features.take(slot, axis=0) + np.arange(0, x.size, x.shape[1])[:, None])
+        return x.T
+
+
+class Splits(NamedTuple):
+    """Splits by ascending slot. Rows in the bins of ``candidate`` up to ``bin`` go left."""
+
+    slot: np.ndarray
+    candidate: np.ndarray
+    bin: np.ndarray
+    left_weight: np.ndarray
+    right_weight: np.ndarray
+    left_mean: np.ndarray
+    right_mean: np.ndarray
+
+    @classmethod
+    def useful(cls, *places: np.ndarray, weights: np.ndarray, totals: np.ndarray) -> Splits:
+        """Those whose two sides, which have these ``weights`` and ``totals``, differ in mean."""
+        means = totals / np.maximum(weights, 1)
+        differ = weights.all(axis=0) & (np.abs(means[0] - means[1]) > _SAME_MEAN * np.abs(means[0]))
+        return cls(*(column[differ] for column in (*places, *weights, *means)))
+
+    def applied_to(self, tree: Tree, nodes: np.ndarray, choices: Choices) -> Tree:
+        """``tree`` after these splits, where slot ``i`` stands for ``nodes[i]``."""
+        slot, feature, threshold, left, right, *means = self
+        if choices.features is not None:
+            feature = choices.features[slot, feature]
+        if choices.cuts is not None:
+            threshold = choices.cuts[slot, feature]
+        gain = (means[0] - means[1]) ** 2 * left * right / (left + right)
+        return tree.split(nodes[slot], feature, threshold, gain, np.column_stack(means))
 
 
 def feature_ranges(slot: np.ndarray, x: np.ndarray, slots: int) -> tuple[np.ndarray, np.ndarray]:
-    """The lowest and highest value per node and feature, for rows that lie in node ``slot``."""
+    """The lowest and the highest value by slot and feature."""
     low, high = (np.full((x.shape[1], slots), start, x.dtype) for start in (np.inf, -np.inf))
     for feature, values in enumerate(x.T):
         np.minimum.at(low[feature], slot, values)
         np.maximum.at(high[feature], slot, values)
-    return low.T.ravel(), high.T.ravel()
+    return low.T, high.T
 
 
 def histogram(
     slot: np.ndarray, x: np.ndarray, y: np.ndarray, weight: np.ndarray, choices: Choices
-) -> tuple[np.ndarray, ...]:
-    """The occupied cells ``(slot * width + feature) * BINS + bin``, their weights and totals.
-
-    Going feature by feature keeps the working arrays small enough to stay in the CPU's cache.
-    """
-    bits = 1 if choices.cuts is not None else BINS.bit_length() - 1
-    width, first_key, total, found = x.shape[1], slot << bits, weight * y, []
-    key_count = (int(slot.max()) + 1) << bits
-    for feature, bins in enumerate(x.T):
-        if choices.cuts is not None:
-            bins = bins > choices.cuts[:, feature][slot]
-        key, values = first_key + bins, (weight, total)
-        if choices.allowed is not None:
-            rows = np.flatnonzero(choices.allowed[:, feature][slot])
-            key, values = key[rows], (weight[rows], total[rows])
-        keys, *sums = _sums_by_key(key, key_count, *values)
-        cells = (keys >> bits) * (width * BINS) + (keys & ((1 << bits) - 1)) + feature * BINS
-        found.append((cells, *sums))
-    return tuple(map(np.concatenate, zip(*found, strict=True)))
-
-
-def _sums_by_key(
-    key: np.ndarray, key_count: int, weight: np.ndarray, total: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    if key_count <= 4 * len(key):
-        weights = np.bincount(key, weight)
-        keys = np.flatnonzero(weights > 0)
-        return keys, weights[keys], np.bincount(key, total)[keys]
-    # Deep in a tree most keys are unused, and sorting the rows beats visiting every key.
-    row_bits = len(key).bit_length()
-    tagged = np.sort(key << row_bits | np.arange(len(key)))
-    row, ordered = tagged & ((1 << row_bits) - 1), tagged >> row_bits
-    starts = run_starts(ordered)
-    return ordered[starts], *(np.add.reduceat(values[row], starts) for values in (weight, total))
-
-
-def best_splits(
-    width: int, cells: np.ndarray, weights: np.ndarray, totals: np.ndarray
-) -> np.ndarray:
-    """The ``SPLIT`` that removes the most squared error from each node that has a useful one.
-
-    The cells of one node and feature must stand together, in ascending order.
-    """
-    column = cells // BINS
-    starts = run_starts(column)
-    ends = np.append(starts[1:], len(cells))
-    edges = np.flatnonzero(column[1:] == column[:-1]) + 1
-    if not len(edges):
-        return np.zeros(0, SPLIT)
-    run = np.arange(len(starts)).repeat(ends - starts - 1)
-
-    def sides(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        before = np.concatenate([[0.0], values.cumsum()])
-        at_edge = before[edges]
-        return at_edge - before[starts][run], before[ends][run] - at_edge
-
-    (left, right), (left_total, right_total) = sides(weights), sides(totals)
-    gain = (left_total * right - right_total * left) ** 2 / (left * right * (left + right))
-    chosen = _best_per_node((column[starts] // width)[run], gain)
-
-    # Sum the chosen sides afresh: the running sums carry rounding error from other nodes.
-    bounds = np.stack([starts[run[chosen]], edges[chosen], ends[run[chosen]]], axis=1).ravel()
-    side_weights, side_totals = (
-        np.add.reduceat(np.append(values, 0), bounds).reshape(-1, 3)[:, :2]
-        for values in (weights, totals)
-    )
-    found, last_left = np.empty(len(chosen), SPLIT), cells[edges[chosen] - 1]
-    found["slot"], found["feature"] = np.divmod(last_left // BINS, width)
-    found["bin"], found["gain"], found["weights"] = last_left % BINS, gain[chosen], side_weights
-    found["means"] = means = side_totals / side_weights
-    return found[np.abs(means[:, 0] - means[:, 1]) > _SAME_MEAN * np.abs(means[:, 0])]
-
-
-def _best_per_node(slot: np.ndarray, gain: np.ndarray) -> np.ndarray:
-    """Each node's largest gain. Ties rotate from node to node, so no feature is favoured."""
-    place = slot - slot.min()
-    best = np.zeros(place.max() + 1)
-    np.maximum.at(best, place, gain)
-    tied = np.flatnonzero(gain >= (best * (1 - _SAME_GAIN))[place])
-    tied = tied[np.argsort(slot[tied], kind="stable")]
-    first = run_starts(slot[tied])
-    return np.sort(tied[first + slot[tied[first]] % np.diff(first, append=len(tied))])
-
-
-def apply_splits(
-    tree: np.ndarray, open_nodes: np.ndarray, found: np.ndarray, choices: Choices
-) -> np.ndarray:
-    """``tree`` with two new leaves at its end for each split of one of its ``open_nodes``."""
-    parents = open_nodes[found["slot"]]
-    children = nodes.leaves(found["means"].ravel(), tree["depth"][open_nodes[0]] + 1)
-    grown = np.concatenate([tree.view(np.uint8), children.view(np.uint8)]).view(nodes.NODE)
-    grown["feature"][parents], grown["gain"][parents] = found["feature"], found["gain"]
-    grown["jump"][parents] = len(tree) + 2 * np.arange(len(found)) - parents
-    grown["threshold"][parents] = (
-        found["bin"] if choices.cuts is None else choices.cuts[found["slot"], found["feature"]]
-    )
-    return grown
+) -> Tally:
+    """The rows tallied in the cells ``(slot * bins + bin) * width + candidate``."""
+    first_key, total, parts = slot * choices.bins, weight * y, []
+    for candidate, bins in enumerate(choices.binned(slot, x)):
+        own = Tally.of(first_key + bins, weight, total)
+        parts.append(own._replace(cell=own.cell * x.shape[1] + candidate))
+    return Tally(*map(np.concatenate, zip(*parts, strict=True)))
+
+
+def from_histogram(width: int, bins: int, counted: Tally) -> Splits:
+    """The best split of each slot in a histogram of neighbouring slots."""
+    occupied = counted.cell // (bins * width)
+    slots = np.arange(occupied.min(), occupied.max() + 1) if len(occupied) else np.arange(1)
+    sums = np.zeros((2, len(slots) * bins * width))
+    sums[:, counted.cell - slots[0] * bins * width] = counted.weight, counted.total
+    left = sums.reshape(2, len(slots), bins, width).cumsum(axis=2)
+    left, right = left[:, :, :-1], left[:, :, -1:] - left[:, :, :-1]
+
+    gain = (left[1] * right[0] - right[1] * left[0]) ** 2 / np.maximum(left[0] * right[0], 1)
+    place, candidate = np.arange(len(slots)), _best_candidate(gain.max(axis=1), slots)
+    edge = gain[place, :, candidate].argmax(axis=1)
+    weights, totals = np.stack([side[:, place, edge, candidate] for side in (left, right)], axis=1)
+    return Splits.useful(slots, candidate, edge, weights=weights, totals=totals)
+
+
+def from_sorted_rows(
+    slot: np.ndarray, x: np.ndarray, y: np.ndarray, weight: np.ndarray, choices: Choices
+) -> Splits:
+    """The same splits without a histogram, which is quicker for nodes with fewer rows than bins."""
+    binned, sizes, total = choices.binned(slot, x), np.bincount(slot, weight), weight * y
+    # Around their slot's mean, the targets' running sum is back at zero where each slot ends.
+    centred = total - weight * (np.bincount(slot, total) / sizes)[slot]
+    slot_at, row_bits = np.sort(slot), len(slot).bit_length()
+    starts, end = run_starts(slot_at), sizes.cumsum()[slot_at]
+    start, tag = end - sizes[slot_at], slot * BINS << row_bits | np.arange(len(slot))
+
+    gain, bin_at = np.zeros(binned.shape), np.empty(binned.shape, np.uint8)
+    for candidate, bins in enumerate(binned):
+        ordered = np.sort(bins.astype(np.int64) << row_bits | tag)
+        row, bin_at[candidate] = ordered & (1 << row_bits) - 1, ordered >> row_bits
+        through, is_edge = weight[row].cumsum(), bin_at[candidate, 1:] != bin_at[candidate, :-1]
+        found = centred[row].cumsum() ** 2 / np.maximum((through - start) * (end - through), 1)
+        np.multiply(found[:-1], is_edge, out=gain[candidate, :-1])
+
+    top = gain.max(axis=0)
+    tied = np.flatnonzero(top >= np.maximum.reduceat(top, starts)[slot_at] * (1 - _SAME_GAIN))
+    slots, place = np.arange(len(sizes)), tied[tied.searchsorted(starts)]
+    candidate = _best_candidate(gain[:, place].T, slots)
+    edge = bin_at[candidate, place]
+    side = slot + len(slots) * (binned[candidate[slot], np.arange(len(slot))] > edge[slot])
+    weights, totals = (np.bincount(side, v, 2 * len(slots)).reshape(2, -1) for v in (weight, total))
+    return Splits.useful(slots, candidate, edge, weights=weights, totals=totals)
+
+
+def _best_candidate(gain: np.ndarray, slots: np.ndarray) -> np.ndarray:
+    """The largest gain in each slot's row. Ties rotate with the slot, so no feature is favoured."""
+    turn = (slots[:, None] + np.arange(gain.shape[1])) % gain.shape[1] + 1
+    return (turn * (gain >= gain.max(axis=1, keepdims=True) * (1 - _SAME_GAIN))).argmax(axis=1)

@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wagecraft.models.base import DATASET, distinct_frames, stack
+from wagecraft.models.base import DATASET, NothingToFit, distinct_frames, stack
 from wagecraft.models.blocks import Block, Blocks
 from wagecraft.models.trees.splits import BINS
 from wagecraft.operators.cleaning import drop_nulls
@@ -30,6 +30,10 @@ class Profile(NamedTuple):
     edges: Edges
 
 
+def feature_type(edges: Edges) -> type:
+    return np.float32 if edges is None else np.uint8
+
+
 def to_bins(x: np.ndarray, edges: Edges) -> np.ndarray:
     """The features as the trees see them: bin numbers of one byte, or single-precision values."""
     x = x.astype(np.float32, copy=False)
@@ -40,25 +44,41 @@ def to_bins(x: np.ndarray, edges: Edges) -> np.ndarray:
 
 
 def prepare(
-    frames: Sequence[DataFrame], features: Sequence[str], target: str, binned: bool = True
+    frames: Sequence[DataFrame],
+    features: Sequence[str],
+    target: str,
+    binned: bool = True,
+    tests: Sequence[DataFrame | None] = (),
 ) -> tuple[Blocks, list[Profile]]:
-    """Blocks with one dataset per frame, and its profile. A repeated frame is read only once."""
-    sources, source_of = distinct_frames(frames)
-    doubles = [F.col(name).cast("double") for name in (target, *features)]
-    rows = drop_nulls(stack(sources, [target, *features]).select(DATASET, *doubles))
-    profiles = _profiles(rows, features if binned else (), target)
-    if len(profiles) < len(sources):
-        raise ValueError("There are no complete rows to fit")
-
-    def for_each_dataset(block: Block) -> Iterator[Block]:
-        x = to_bins(block.x, profiles[block.dataset].edges)
-        for dataset, source in enumerate(source_of):
+    """Blocks with one dataset per frame, and its profile. A repeated frame is read only once.
+
+    ``tests[i]`` becomes the dataset ``len(frames) + i``, in the bins of ``frames[i]``.
+    """
+
+    def complete_rows(parts: Sequence[DataFrame]) -> DataFrame:
+        doubles = [F.col(name).cast("double") for name in (target, *features)]
+        return drop_nulls(stack(parts, [target, *features]).select(DATASET, *doubles))
+
+    learned_from, profile_of = distinct_frames(frames)
+    found = _profiles(complete_rows(learned_from), features if binned else (), target)
+    if len(found) < len(learned_from):
+        raise NothingToFit
+    profiles = [found[source] for source in profile_of]
+
+    datasets = {no: frame for no, frame in enumerate([*frames, *tests]) if frame is not None}
+    sources, source_of = distinct_frames(list(datasets.values()))
+    uses = [
+        (source, dataset, profiles[dataset % len(profiles)].edges)
+        for source, dataset in zip(source_of, datasets, strict=True)
+    ]
+
+    def for_each_use(block: Block) -> Iterator[Block]:
+        for source, dataset, edges in uses:
             if source == block.dataset:
-                yield block._replace(dataset=dataset, x=x)
+                yield block._replace(dataset=dataset, x=to_bins(block.x, edges))
 
-    count = sum(profile.rows for profile in profiles.values())
-    blocks = Blocks(rows, count, for_each_dataset, copies=int(np.bincount(source_of).max()))
-    return blocks, [profiles[source] for source in source_of]
+    sizes, cell_type = [profile.rows for profile in profiles], feature_type(profiles[0].edges)
+    return Blocks(complete_rows(sources), sizes, for_each_use, cell_type), profiles
 
 
 def _profiles(rows: DataFrame, binned: Sequence[str], target: str) -> dict[int, Profile]:

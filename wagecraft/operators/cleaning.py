@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wagecraft.functions.numbers import any_null, count_where, nan_to_null
 from wagecraft.layout import Minimum
-from wagecraft.operators.skew import hot_keys, salted_join
+from wagecraft.operators.skew import DIGEST, balanced_join, digest, hot_keys
+from wagecraft.runtime import concurrently, materialize, measure
 
 COPIES = "copies"
 
@@ -48,23 +49,34 @@ def join_distinct(features: DataFrame, labels: DataFrame, key: str, order: str)
     """The distinct rows of an inner join, with the ``order`` of ``features`` and their ``copies``.
 
     Each side loses its repeats first: m copies of a row that meet k copies of its label make one
-    row, never m times k.
+    row, never m times k. For ordinary keys, one shuffle by key serves both that and the join. The
+    rows of a hot key merge where they are read, and what is left of them is joined with salt.
     """
-    hot_left, hot_right = map(set, hot_keys([features, labels], [key]))
-    # A key that is hot on both sides is so through repeats, and copying either side could be ruinous.
-    pairs = salted_join(
-        drop_duplicates(features, order).withColumnRenamed(COPIES, "_copies"),
-        drop_duplicates(labels, order).drop(order),
-        [key],
-        hot_left - hot_right,
-        hot_right - hot_left,
-    )
+    sides = [side.where(F.col(key).isNotNull()) for side in (features, labels)]
+    hot = [found for of_side in hot_keys(sides, [key]) for found in of_side]
+    is_hot = digest([key]).isin(hot)
+
+    def ordinary_rows(side: DataFrame) -> DataFrame:
+        by_key = side.where(~is_hot).withColumn(DIGEST, digest([key])).repartition(DIGEST, key)
+        return drop_duplicates(by_key, order)
+
+    def hot_rows(side: DataFrame) -> DataFrame:
+        return materialize(drop_duplicates(side.where(is_hot), order))
+
+    def as_labels(side: DataFrame) -> DataFrame:
+        return side.drop(order).withColumnRenamed(COPIES, "_label_copies")
+
+    left, right = map(ordinary_rows, sides)
+    pairs = left.join(as_labels(right).hint("merge"), [DIGEST, key]).drop(DIGEST)
+    if hot:
+        left, right = concurrently(features.sparkSession, hot_rows, sides)
+        pairs = pairs.unionByName(balanced_join(left, as_labels(right), [key]))
     columns = dict.fromkeys([*features.columns, *labels.columns])
-    return pairs.select(*columns, (F.col(COPIES) * F.col("_copies")).alias(COPIES))
+    return pairs.select(*columns, (F.col(COPIES) * F.col("_label_copies")).alias(COPIES))
 
 
 def column_means(frame: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
-    return frame.agg(*(F.avg(name).alias(name) for name in columns)).first().asDict()
+    return measure(frame, {name: F.avg(name) for name in columns})
 
 
 def fill_with(frame: DataFrame, values: Mapping[str, float | None]) -> DataFrame:
@@ -114,21 +126,19 @@ def _tally(distinct: DataFrame, rules: Sequence[Minimum], *keys: str) -> DataFra
 
 
 def _steps(tally: DataFrame, rules: Sequence[Minimum]) -> DataFrame:
-    def remaining(step_no: int) -> Column:
-        if step_no <= 0:
-            return count_where(F.lit(True), F.col(COPIES))
-        return count_where(F.col("step").isNull() | (F.col("step") > step_no), F.col("variants"))
-
-    steps = [
-        F.struct(
-            F.lit(step_no).alias("step_no"),
-            F.lit(name).alias("step_name"),
-            (remaining(step_no - 1) - remaining(step_no)).alias("removed"),
-            remaining(step_no).alias("remaining"),
+    names = ["loaded", "duplicates", "nulls", *(rule.name for rule in rules)]
+    survivors = [f"if(step <= {step_no}, 0, variants)" for step_no in range(1, len(names))]
+    sizes = ", ".join(f"coalesce(sum({rows}), 0)" for rows in (COPIES, *survivors))
+    return (
+        tally.selectExpr(f"array({sizes}) AS sizes")
+        .selectExpr("sizes", "posexplode(sizes) AS (step_no, remaining)")
+        .select(
+            "step_no",
+            F.get(F.lit(names), "step_no").alias("step_name"),
+            F.expr("sizes[greatest(step_no - 1, 0)] - remaining AS removed"),
+            "remaining",
         )
-        for step_no, name in enumerate(["loaded", "duplicates", "nulls", *(r.name for r in rules)])
-    ]
-    return tally.agg(F.array(*steps).alias("steps")).select(F.inline("steps"))
+    )
 
 
 def removals(frame: DataFrame, rules: Sequence[Minimum]) -> DataFrame:
@@ -145,7 +155,7 @@ def violations(frame: DataFrame, order: str, rules: Mapping[str, Minimum]) -> Da
     copies, everywhere = F.col(COPIES), F.lit(True)
     counts = {
         "duplicate": count_where(everywhere, copies - 1),
-        "incomplete": count_where(any_null(set(frame.columns) - {order}), copies),
+        "incomplete": count_where(any_null(frame.drop(order).columns), copies),
         **{name: count_where(~rule.holds(), copies) for name, rule in rules.items()},
     }
     totals = drop_duplicates(frame, order).agg(

@@ -10,14 +10,14 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from wagecraft.functions.numbers import any_of, count_where, lower_fence, upper_fence, weighted_mean
+from wagecraft.functions.numbers import count_where, lower_fence, upper_fence, weighted_mean
 from wagecraft.operators.cleaning import drop_nulls
 from wagecraft.operators.joins import join_lookup, materialize_lookup
-from wagecraft.runtime import materialize, materialize_and_measure, union
+from wagecraft.runtime import materialize, measure, union
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
@@ -27,8 +27,8 @@ MAX_SORTED_VALUES = 1_000_000
 # A wider group is cut into this many runs of values, of which at most eight are kept apart.
 _RUNS = 64
 
-# Stands in for the keys when the whole table is one group.
-_WHOLE = "_whole"
+# A hash of the keys. It sorts faster than they do, and stands in for them where there are none.
+_GROUP = "_group"
 
 
 class Distribution:
@@ -46,24 +46,22 @@ class Distribution:
         max_sorted_values: int = MAX_SORTED_VALUES,
     ) -> None:
         self._keys = list(keys)
-        self._join_keys = self._keys or [_WHOLE]
+        self._join_keys = [_GROUP, *keys]
         self._limit = max(max_sorted_values, 2 * _RUNS)
         self._integral = isinstance(frame.schema[value].dataType, IntegralType)
-        weight = F.col(copies) if copies else F.lit(1)
-        rows = drop_nulls(frame.select(*keys, F.col(value).alias("_value"), weight.alias("_copies")))
+        weight = (F.col(copies) if copies else F.lit(1)).alias("_copies")
+        rows = drop_nulls(frame.select(*keys, F.col(value).alias("_value"), weight))
         counts = rows.groupBy(*keys, "_value").agg(F.sum("_copies").alias("_copies"))
-        self._counts, measured = materialize_and_measure(
-            counts if keys else counts.withColumn(_WHOLE, F.lit(0)),
-            {"values": F.approx_count_distinct("_value", 0.2)},
-        )
-        self._may_be_wide = measured["values"] > self._limit
+        self._counts = materialize(counts.withColumn(_GROUP, F.hash(F.lit(0), *keys)))
+        found = measure(self._counts, {"values": F.approx_count_distinct("_value", 0.2)})
+        self._may_be_wide = found["values"] > self._limit
 
     def quartiles(self) -> DataFrame:
         """Per group: ``n``, ``mean``, ``min``, ``q1``, ``median``, ``q3``, ``max`` and the fences.
 
         Quartiles interpolate linearly at the zero-based position p(n-1) of the sorted values.
         """
-        return self._quartiles().drop(_WHOLE)
+        return self._quartiles().drop(_GROUP)
 
     def summary(self) -> DataFrame:
         """The ``quartiles`` with ``std``, ``skewness`` and the figures of a box plot.
@@ -74,29 +72,24 @@ class Distribution:
         """
         quartiles = self._quartiles()
         carried = [name for name in quartiles.columns if name not in (*self._join_keys, "n")]
-        value, copies = F.col("_value"), F.col("_copies")
-        deviation = value - F.col("mean")
-        below, above = value < F.col("lower_fence"), value > F.col("upper_fence")
-        figures = (
-            self._counts_with(quartiles)
-            .groupBy(*self._keys)
-            .agg(
-                count_where(F.lit(True), copies).alias("n"),
-                *(F.first(name).alias(name) for name in carried),
-                F.min(F.when(~below, value)).alias("whisker_low"),
-                F.max(F.when(~above, value)).alias("whisker_high"),
-                count_where(below, copies).alias("n_below"),
-                count_where(above, copies).alias("n_above"),
-                weighted_mean(deviation**2, copies).alias("_m2"),
-                weighted_mean(deviation**3, copies).alias("_m3"),
-            )
+        figures = _aggregate(
+            self._counts_with(quartiles),
+            self._keys,
+            n="coalesce(sum(_copies), 0)",
+            **{name: f"first({name})" for name in carried},
+            whisker_low="min(_value) FILTER (WHERE _value >= lower_fence)",
+            whisker_high="max(_value) FILTER (WHERE _value <= upper_fence)",
+            n_below="coalesce(sum(_copies) FILTER (WHERE _value < lower_fence), 0)",
+            n_above="coalesce(sum(_copies) FILTER (WHERE _value > upper_fence), 0)",
+            _m2="sum(pow(_value - mean, 2) * _copies) / sum(_copies)",
+            _m3="sum(pow(_value - mean, 3) * _copies) / sum(_copies)",
+        )
+        corrected = "try_divide(_m3, pow(_m2, 1.5)) * sqrt(n * (n - 1D)) / (n - 2)"
+        return figures.selectExpr(
+            "* EXCEPT (_m2, _m3)",
+            "CASE WHEN n > 1 THEN sqrt(_m2 * n / (n - 1)) END AS std",
+            f"CASE WHEN n > 2 THEN if(min = max, 0D, {corrected}) END AS skewness",
         )
-        n, m2, m3 = F.col("n").cast("double"), F.col("_m2"), F.col("_m3")
-        corrected = F.try_divide(m3, m2**1.5) * F.sqrt(n * (n - 1)) / (n - 2)
-        skewness = F.when(F.col("min") == F.col("max"), 0.0).otherwise(corrected)
-        return figures.withColumns(
-            {"std": F.when(n > 1, F.sqrt(m2 * n / (n - 1))), "skewness": F.when(n > 2, skewness)}
-        ).drop("_m2", "_m3")
 
     def histogram(self, bins: int) -> DataFrame:
         """``bins`` equal bins over each group's own range, empty ones included.
@@ -104,27 +97,28 @@ class Distribution:
         A bin takes the values from ``bin_low`` up to but excluding ``bin_high``, and the last
         takes the maximum too. The range of a single value reaches 0.5 to either side of it.
         """
-        value, lowest, highest = F.col("_value"), F.col("_lowest"), F.col("_highest")
-        ranges = self._counts.groupBy(*self._join_keys).agg(
-            F.min(value).alias("_lowest"), F.max(value).alias("_highest")
+        ranges = _aggregate(self._counts, self._join_keys, _low="min(_value)", _high="max(_value)")
+        place = f"floor((_value - _low) * {bins} / (_high - _low))"
+        if self._integral:
+            # Whole-number division, so that a value on an edge cannot slip into the bin before.
+            low = "CAST(_low AS DECIMAL(20, 0))"
+            place = f"(_value - {low}) * {bins} div (_high - {low})"
+        bin_no = F.expr(f"if(_low = _high, {bins // 2}, least({place}, {bins - 1}))")
+        counted = _aggregate(
+            self._counts_with(ranges).withColumn("_bin", bin_no),
+            [*self._join_keys, "_low", "_high"],
+            _size="sum(_copies)",
+            _bins=f"array({', '.join(f'sum(if(_bin = {i}, _copies, 0))' for i in range(bins))})",
+            _start="_low - if(_low = _high, 0.5D, 0D)",
+            _width=f"if(_low = _high, 1D, double(_high) - _low) / {bins}",
         )
-        place = F.least(self._place_in_range(value, lowest, highest, bins), F.lit(bins - 1))
-        bin_counts = [count_where(F.col("_bin") == i, F.col("_copies")) for i in range(bins)]
-        counted = (
-            self._counts_with(ranges)
-            .withColumn("_bin", F.when(lowest == highest, bins // 2).otherwise(place))
-            .groupBy(*self._keys, lowest, highest)
-            .agg(F.sum("_copies").alias("_size"), F.array(*bin_counts).alias("_bins"))
-        )
-        margin = F.when(lowest == highest, 0.5).otherwise(0.0)
-        width = (highest.cast("double") - lowest + 2 * margin) / bins
-        return counted.select("*", F.posexplode("_bins").alias("bin_no", "n")).select(
+        return counted.selectExpr("*", "posexplode(_bins) AS (bin_no, n)").select(
             *self._keys,
             "bin_no",
-            (lowest - margin + F.col("bin_no") * width).alias("bin_low"),
-            (lowest - margin + (F.col("bin_no") + 1) * width).alias("bin_high"),
+            F.expr("_start + bin_no * _width AS bin_low"),
+            F.expr("_start + (bin_no + 1) * _width AS bin_high"),
             "n",
-            F.try_divide(F.col("n") / F.col("_size"), width).alias("density"),
+            F.expr("try_divide(n / _size, _width) AS density"),
         )
 
     def density(self, points: int = 100, bandwidth: float | None = None) -> DataFrame:
@@ -134,7 +128,8 @@ class Distribution:
         """
         scott = F.col("std") * F.col("n") ** -0.2
         shapes = self.summary().where(F.col("min") < F.col("max"))
-        shapes = shapes.withColumns({"bandwidth": F.lit(bandwidth or scott), _WHOLE: F.lit(0)})
+        group = F.hash(F.lit(0), *self._keys)
+        shapes = shapes.withColumns({"bandwidth": F.lit(bandwidth or scott), _GROUP: group})
         shapes = materialize(shapes.select(*self._join_keys, "min", "max", "bandwidth"))
         spread = F.col("bandwidth")
         first, last = F.col("min") - 3 * spread, F.col("max") + 3 * spread
@@ -165,45 +160,38 @@ class Distribution:
             return _join_wide(self._counts, per_group, self._join_keys)
         return self._counts.join(per_group, self._join_keys)
 
-    def _place_in_range(self, value: Column, lowest: Column, highest: Column, bins: int) -> Column:
-        if not self._integral:
-            return F.floor((value - lowest) * bins / (highest - lowest))
-        # Whole-number division, so that a value on an edge cannot slip into the bin before.
-        start = lowest.cast("decimal(20, 0)")
-        return F.call_function("div", (value - start) * bins, highest - start)
-
     def _quartiles(self) -> DataFrame:
-        keys, value = self._join_keys, F.col("_value")
-        counts = self._counts.withColumn("_total", value.cast("double") * F.col("_copies"))
+        counts = self._counts.selectExpr("*", "double(_value) * _copies AS _total")
         if self._may_be_wide:
-            counts = _narrow_wide_groups(counts, keys, self._limit)
+            counts = _narrow_wide_groups(counts, self._join_keys, self._limit)
 
-        def value_at(place: Column) -> Column:
-            return F.min(F.when(F.col("_through") > place, value)).cast("double")
-
-        def quantile(share: float) -> Column:
-            lower, upper = (value_at(place) for place in _places(share))
-            return lower + (upper - lower) * ((F.first("_size") - 1) * share % 1)
+        def quantile(share: float) -> str:
+            lower, upper = (
+                f"double(min(_value) FILTER (WHERE _through > {place}))" for place in _places(share)
+            )
+            return f"{lower} + ({upper} - {lower}) * ((sum(_copies) - 1) * {share}D % 1)"
 
         q1, q3 = F.col("q1"), F.col("q3")
-        return (
-            _with_running_counts(counts, keys)
-            .groupBy(*keys)
-            .agg(
-                F.sum("_copies").alias("n"),
-                (F.sum("_total") / F.sum("_copies")).alias("mean"),
-                F.min(value).alias("min"),
-                *(quantile(share).alias(name) for name, share in QUARTILES.items()),
-                F.max(value).alias("max"),
-            )
-            .withColumns({"lower_fence": lower_fence(q1, q3), "upper_fence": upper_fence(q1, q3)})
-        )
+        return _aggregate(
+            _with_running_counts(counts, self._join_keys),
+            self._join_keys,
+            n="sum(_copies)",
+            mean="sum(_total) / sum(_copies)",
+            min="min(_value)",
+            **{name: quantile(share) for name, share in QUARTILES.items()},
+            max="max(_value)",
+        ).withColumns({"lower_fence": lower_fence(q1, q3), "upper_fence": upper_fence(q1, q3)})
+
 
+def _aggregate(frame: DataFrame, keys: Sequence[str], /, **aggregates: str) -> DataFrame:
+    """One row per group, with a column for each named SQL aggregate."""
+    named = (F.expr(f"{sql} AS {name}") for name, sql in aggregates.items())
+    return frame.groupBy(*keys).agg(*named)
 
-def _places(share: float) -> tuple[Column, Column]:
-    """The two sorted places between which a group's quantile lies."""
-    place = (F.col("_size") - 1) * share
-    return F.floor(place), F.ceil(place)
+
+def _places(share: float) -> tuple[str, str]:
+    """SQL for the two sorted places between which a group's quantile lies."""
+    return f"floor((_size - 1) * {share}D)", f"ceil((_size - 1) * {share}D)"
 
 
 def _with_running_counts(counts: DataFrame, keys: list[str]) -> DataFrame:
@@ -214,7 +202,9 @@ def _with_running_counts(counts: DataFrame, keys: list[str]) -> DataFrame:
     return counts.withColumns({"_through": copies.over(so_far), "_size": copies.over(whole)})
 
 
-def _join_wide(counts: DataFrame, table: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+def _join_wide(
+    counts: DataFrame, table: DataFrame, keys: list[str], how: str = "inner"
+) -> DataFrame:
     """Join without gathering a wide group in one task."""
     return join_lookup(counts, *materialize_lookup(table), keys, how)
 
@@ -243,11 +233,8 @@ def _merge_runs(counts: DataFrame, keys: list[str]) -> DataFrame:
         F.sum("_total").alias("_total"),
     )
     runs = _with_running_counts(runs, keys)
-    needed = any_of(
-        place.between(F.col("_through") - F.col("_copies"), F.col("_through") - 1)
-        for share in (0, *QUARTILES.values(), 1)
-        for place in _places(share)
-    )
+    places = [place for share in (0, *QUARTILES.values(), 1) for place in _places(share)]
+    needed = F.expr(" OR ".join(f"{p} BETWEEN _through - _copies AND _through - 1" for p in places))
     kept_apart = _join_wide(in_runs, runs.where(needed), [*keys, "_run"], "left_semi")
     return union(part.select(*counts.columns) for part in (kept_apart, runs.where(~needed)))
 

@@ -12,12 +12,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wagecraft.functions.numbers import any_of
+from wagecraft.functions.numbers import any_of, quoted
 from wagecraft.operators import profiling
-from wagecraft.operators.joins import join_lookup, table_bytes
+from wagecraft.operators.joins import join_lookup, row_bytes
 from wagecraft.operators.ordering import number_rows
-from wagecraft.operators.profiling import BY_VALUE, FEATURE, FEATURE_VALUE
-from wagecraft.runtime import materialize, materialize_and_measure, union
+from wagecraft.operators.profiling import BY_VALUE, FEATURE, FEATURE_VALUE, as_text
+from wagecraft.runtime import materialize, union
 from wagecraft.stages import Fitted, Learner
 
 CODE = "code"
@@ -38,19 +38,20 @@ class Encoding(Fitted):
     @classmethod
     def from_table(cls, features: Sequence[str], suffix: str, table: DataFrame, **more):
         """Store ``table`` and measure each feature's part, which decides how it is joined."""
-        sizes = {name: table_bytes(table, F.col(FEATURE) == name) for name in features}
-        return cls(features, suffix, *materialize_and_measure(table, sizes), **more)
+        stored = materialize(table)
+        sizes = dict(stored.groupBy(FEATURE).agg(F.sum(row_bytes(stored))).collect())
+        return cls(features, suffix, stored, dict.fromkeys(features, 0) | sizes, **more)
 
     @property
     def columns(self) -> list[str]:
         return [name + self.suffix for name in self.features]
 
     def _transform(self, frame: DataFrame) -> DataFrame:
-        texts = {f"_{name}_text": F.col(name).cast("string") for name in self.features}
+        texts = {f"_text_{no}": as_text(name) for no, name in enumerate(self.features)}
         rows = probe = frame.withColumns(texts)
         for name, text, column in zip(self.features, texts, self.columns, strict=True):
             own = self.table.where(F.col(FEATURE) == name)
-            codes = own.select(F.col(FEATURE_VALUE).alias(text), F.col(CODE).alias(column))
+            codes = own.selectExpr(f"{FEATURE_VALUE} AS {text}", f"{CODE} AS {quoted(column)}")
             rows = join_lookup(rows, codes, self.sizes[name], [text], probe=probe)
         return rows.select(*frame.columns, *self.columns)
 

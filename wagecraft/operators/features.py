@@ -14,8 +14,8 @@ from wagecraft.layout import Layout
 from wagecraft.operators.cleaning import column_means, fill_with
 from wagecraft.operators.distribution import Distribution
 from wagecraft.operators.encoders import Encoding, TargetMeanEncoder
-from wagecraft.operators.joins import join_lookup, table_bytes
-from wagecraft.runtime import concurrently, materialize_and_measure
+from wagecraft.operators.joins import join_lookup, materialize_lookup
+from wagecraft.runtime import materialize, measure, side_by_side
 from wagecraft.stages import Fitted, Learner
 
 FILLED = "filled"
@@ -41,11 +41,10 @@ def statistics_table(distribution: Distribution, keys: Sequence[str]) -> DataFra
     return distribution.quartiles().select(*keys, "n", *statistics)
 
 
-def materialize_with_means(
-    frame: DataFrame, columns: Sequence[str]
-) -> tuple[DataFrame, dict[str, float | None]]:
-    """Store ``frame`` and take the means that will fill it, computing it only once."""
-    return materialize_and_measure(frame, {name: F.avg(name) for name in columns})
+def fill_from_batch(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Fill ``columns`` with their means over ``frame``, which is computed only once for that."""
+    stored = materialize(frame)
+    return fill_with(stored, column_means(stored, columns))
 
 
 @dataclass(eq=False)
@@ -55,7 +54,10 @@ class GroupStatisticsModel(Fitted):
     keys: Sequence[str]
     table: DataFrame
     size: int
-    training_means: dict[str, float | None]
+
+    def training_means(self) -> dict[str, float | None]:
+        """The mean of each statistic over the rows that it was learned from."""
+        return measure(self.table, {s: weighted_mean(F.col(s), F.col("n")) for s in STATISTICS})
 
     def attach(self, frame: DataFrame, probe: DataFrame | None = None) -> DataFrame:
         """Transform ``frame``, with ``probe`` as a cheaper source of its keys."""
@@ -75,9 +77,7 @@ class GroupStatistics(Learner):
 
     def _fit(self, frame: DataFrame) -> GroupStatisticsModel:
         table = statistics_table(Distribution(frame, self.target, self.keys), self.keys)
-        means = {name: weighted_mean(F.col(name), F.col("n")) for name in STATISTICS}
-        table, measured = materialize_and_measure(table, {"size": table_bytes(table), **means})
-        return GroupStatisticsModel(self.keys, table, measured.pop("size"), measured)
+        return GroupStatisticsModel(self.keys, *materialize_lookup(table))
 
 
 @dataclass(eq=False)
@@ -98,7 +98,7 @@ class FeatureModel(Fitted):
     def _transform(self, frame: DataFrame) -> DataFrame:
         rows = self.look_up(frame).withColumn(FILLED, any_null(self.columns))
         if self.fill != "training":
-            rows = fill_with(*materialize_with_means(rows, self.columns))
+            rows = fill_from_batch(rows, self.columns)
         return rows if self.fill == "batch" else fill_with(rows, self.training_means)
 
 
@@ -133,17 +133,25 @@ class FeatureBuilder(Learner):
 
     def _fit(self, frame: DataFrame) -> FeatureModel:
         categories, target = self.layout.categories, self.layout.target
-        raw = [name for name in self.layout.numbers if name not in self._encoded]
-        passes = [
-            lambda: column_means(frame, [target, *raw]),
-            lambda: TargetMeanEncoder(self._encoded, target).fit(frame),
-            lambda: self.group_on_encoded or GroupStatistics(categories, target).fit(frame),
-        ]
-        means, encoding, statistics = concurrently(frame.sparkSession, lambda run: run(), passes)
+        encoder = TargetMeanEncoder(self._encoded, target)
         if self.group_on_encoded:
+            encoding = encoder.fit(frame)
             keys = encoding.columns[: len(categories)]
             statistics = GroupStatistics(keys, target).fit(encoding.transform(frame))
-        # Over the rows it was learned from, a mean-target encoding averages to the mean target.
-        encoded_means = dict.fromkeys(encoding.columns, means.pop(target))
-        training_means = encoded_means | means | statistics.training_means
-        return FeatureModel(encoding, statistics, self.columns, training_means, self.fill)
+        else:
+            encoding, statistics = side_by_side(
+                frame.sparkSession,
+                lambda: encoder.fit(frame),
+                lambda: GroupStatistics(categories, target).fit(frame),
+            )
+        means = {}
+        if self.fill != "batch":
+            means = self._means_of_own_features(frame) | statistics.training_means()
+        return FeatureModel(encoding, statistics, self.columns, means, self.fill)
+
+    def _means_of_own_features(self, frame: DataFrame) -> dict[str, float | None]:
+        """Over the rows it was learned from, a mean-target encoding averages to the mean target."""
+        raw = [name for name in self.layout.numbers if name not in self._encoded]
+        means = column_means(frame, [self.layout.target, *raw])
+        mean_target = means.pop(self.layout.target)
+        return {f"{name}_enc": mean_target for name in self._encoded} | means

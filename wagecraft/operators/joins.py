@@ -11,10 +11,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wagecraft.functions.numbers import count_where
+from wagecraft.functions.numbers import count_where, quoted
 from wagecraft.operators.ordering import POSITION, number_rows
-from wagecraft.operators.skew import hot_keys, salted_join
-from wagecraft.runtime import concurrently, materialize_and_measure
+from wagecraft.operators.skew import balanced_join, hot_keys, salted_join
+from wagecraft.runtime import concurrently, materialize, measure
 
 BROADCAST_SETTING = "spark.wagecraft.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 2**20
@@ -22,18 +22,21 @@ DEFAULT_BROADCAST_BYTES = 64 * 2**20
 _HASH_ENTRY_BYTES = 32
 
 
-def table_bytes(table: DataFrame, where: Column | None = None) -> Column:
-    """Aggregate: the memory that texts, numbers and lists of numbers take in a hash table."""
-    texts = [F.octet_length(name) for name, kind in table.dtypes if kind == "string"]
-    lists = [F.array_size(name) * 8 for name, kind in table.dtypes if kind.startswith("array")]
-    row = sum(map(F.zeroifnull, texts + lists), F.lit(_HASH_ENTRY_BYTES + 8 * len(table.columns)))
-    return count_where(F.lit(True) if where is None else where, row)
+def row_bytes(table: DataFrame) -> Column:
+    """The memory that a row of texts, numbers and lists of numbers takes in a hash table."""
+    sizes = [str(_HASH_ENTRY_BYTES + 8 * len(table.columns))]
+    for name, kind in table.dtypes:
+        if kind == "string":
+            sizes.append(f"zeroifnull(octet_length({quoted(name)}))")
+        elif kind.startswith("array"):
+            sizes.append(f"zeroifnull(8 * array_size({quoted(name)}))")
+    return F.expr(" + ".join(sizes))
 
 
 def materialize_lookup(table: DataFrame) -> tuple[DataFrame, int]:
     """Store a lookup table, and return it with its size in bytes."""
-    stored, measured = materialize_and_measure(table, {"size": table_bytes(table)})
-    return stored, measured["size"]
+    stored = materialize(table)
+    return stored, measure(stored, {"size": F.sum(row_bytes(stored))})["size"] or 0
 
 
 def join_lookup(
@@ -46,18 +49,19 @@ def join_lookup(
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` of ``size`` bytes that has few rows per key.
 
-    Hot keys are sought in ``rows``, or in ``probe`` if that has the same keys at less cost.
+    Hot keys are sought in ``rows``, or in ``probe`` if that has the same keys at less cost. A
+    stream cannot be searched beforehand, so there adaptive execution has to split them.
     """
     limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
     if size <= limit:
         return rows.join(F.broadcast(table), list(keys), how)
-    [hot] = [[]] if rows.isStreaming else hot_keys([rows if probe is None else probe], keys)
-    return salted_join(rows, table.hint("merge"), keys, hot, how=how)
+    [hot] = [{}] if rows.isStreaming else hot_keys([rows if probe is None else probe], keys)
+    return salted_join(rows, table, keys, hot, {}, how)
 
 
 def attach_labels(features: DataFrame, labels: DataFrame, key: str) -> DataFrame:
     """One row per pair of rows that share ``key``; a null key matches nothing."""
-    pairs = salted_join(features, labels, [key], *hot_keys([features, labels], [key]))
+    pairs = balanced_join(features, labels, [key])
     return pairs.select(*dict.fromkeys([*features.columns, *labels.columns]))
 
 

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 PREDICTION = "prediction"
 
 
+def squared_error(target: str, prediction: str = PREDICTION) -> Column:
+    """The aggregate ``mse`` over the rows that have a prediction."""
+    return F.avg((F.col(prediction) - F.col(target)) ** 2).alias("mse")
+
+
 def errors(target: str, prediction: str = PREDICTION) -> list[Column]:
     """The aggregates ``n``, ``mse`` and ``mae``; the errors are null without predictions."""
-    error = F.col(prediction) - F.col(target)
-    return [
-        F.count("*").alias("n"),
-        F.avg(error * error).alias("mse"),
-        F.avg(F.abs(error)).alias("mae"),
-    ]
+    absolute_error = F.avg(F.abs(F.col(prediction) - F.col(target))).alias("mae")
+    return [F.count("*").alias("n"), squared_error(target, prediction), absolute_error]

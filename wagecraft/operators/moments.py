@@ -1,69 +1,130 @@
-"""Means and cross-products of many columns at once, for correlations and least squares.
+"""Means and cross-products of many columns in one pass, for correlations and least squares.
 
-Spark finds the means. Each task then multiplies its centred rows as one matrix, which is far
-cheaper than an aggregate per pair of columns and loses no precision to large means.
+Each task multiplies its batches as matrices, which is far cheaper than an aggregate for every pair
+of columns. The tasks' summaries merge without losing precision to large means (Chan et al., 1979).
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+import operator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wagecraft.functions.numbers import nan_to_null
-from wagecraft.operators import arrays
-from wagecraft.operators.cleaning import drop_nulls
+from wagecraft.functions.arrays import as_matrix
 from wagecraft.runtime import local_frame, ship_package
 
-# A variance below this share of the mean square it came from is rounding error.
+# Spark merges the tasks' summaries down to this many per group before they are fetched.
+_FETCHED_PER_GROUP = 64
+_SUMMARY_SCHEMA = "group bigint, figures array<double>"
+
+# Over some of a column's rows, a variance below this share of its whole variance is rounding error.
 _NEGLIGIBLE = 1e-12
 
 
 @dataclass(frozen=True)
 class Moments:
-    """Row count, means, centred cross-products and extremes. Adding two merges their rows."""
+    """Matrices whose entry ``[i, j]`` covers the rows that have both column i and column j.
+
+    They hold the number of those rows, the mean of i, the squared deviations of i, and the
+    products of the deviations of i and j. Adding two merges their rows.
+    """
 
-    n: int
-    mean: np.ndarray
-    scatter: np.ndarray
-    lowest: np.ndarray
-    highest: np.ndarray
+    counts: np.ndarray
+    means: np.ndarray
+    squares: np.ndarray
+    products: np.ndarray
+
+    @classmethod
+    def of(cls, x: np.ndarray) -> Moments:
+        """The moments of a matrix in which NaN is missing."""
+        # Measured from one of its own values, a constant column is exactly zero.
+        origin = np.nan_to_num(np.fmin.reduce(x, axis=0))
+        missing = np.isnan(x)
+        present, x = 1.0 - missing, np.where(missing, 0.0, x - origin)
+        counts, sums = present.T @ present, x.T @ present
+        means = sums / np.maximum(counts, 1)
+        squares, products = (x * x).T @ present - sums * means, x.T @ x - sums * means.T
+        return cls(counts, origin[:, None] + means, squares, products)
 
     def __add__(self, other: Moments) -> Moments:
-        n, gap = self.n + other.n, other.mean - self.mean
+        counts, gap = self.counts + other.counts, other.means - self.means
+        share = other.counts / np.maximum(counts, 1)
         return Moments(
-            n,
-            self.mean + gap * (other.n / n),
-            self.scatter + other.scatter + np.outer(gap, gap) * (self.n * other.n / n),
-            np.minimum(self.lowest, other.lowest),
-            np.maximum(self.highest, other.highest),
+            counts,
+            self.means + gap * share,
+            self.squares + other.squares + gap * gap * self.counts * share,
+            self.products + other.products + gap * gap.T * self.counts * share,
         )
 
+    @property
+    def n(self) -> int:
+        """The number of rows, if none lacks a value."""
+        return int(self.counts.max())
+
+    @property
+    def mean(self) -> np.ndarray:
+        return self.means.diagonal()
+
     @property
     def covariance(self) -> np.ndarray:
         """Population covariances, exactly zero for a constant column."""
-        varies = self.lowest < self.highest
-        return self.scatter / self.n * np.outer(varies, varies)
+        return self.products / np.maximum(self.counts, 1)
+
+    @property
+    def correlation(self) -> np.ndarray:
+        """Pearson's coefficients; NaN where either column is constant."""
+        variance = self.squares / np.maximum(self.counts, 1)
+        variance = np.where(variance > _NEGLIGIBLE * variance.diagonal()[:, None], variance, np.nan)
+        pearson = np.clip(self.covariance / np.sqrt(variance * variance.T), -1, 1)
+        np.fill_diagonal(pearson, np.sign(pearson.diagonal()))
+        return (pearson + pearson.T) / 2
+
+
+def merged(parts: Iterable[Moments]) -> Moments:
+    return reduce(operator.add, parts)
 
 
 def moments_by(frame: DataFrame, columns: Sequence[str], group: Column) -> dict[int, Moments]:
-    """The moments of the complete rows in each of a few numbered groups, such as folds."""
-    rows = drop_nulls(_as_doubles(frame, columns, group))
-    names = rows.columns[1:]
-    extents = rows.groupBy("group").agg(
-        F.count("*"), *(F.array(*map(aggregate, names)) for aggregate in (F.avg, F.min, F.max))
+    """The moments of ``columns`` in each of a few numbered groups, such as folds."""
+    shape = (-1, 4, len(columns), len(columns))
+
+    def as_row(key: int, found: Moments) -> pa.RecordBatch:
+        figures = np.ravel([found.counts, found.means, found.squares, found.products])
+        return pa.record_batch({"group": [key], "figures": [figures]})
+
+    def from_rows(rows: pa.Table) -> Moments:
+        figures = rows["figures"].combine_chunks().flatten().to_numpy().reshape(shape)
+        return merged(Moments(*own) for own in figures)
+
+    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals: dict[int, Moments] = {}
+        for batch in batches:
+            groups, x = batch.column(0).to_numpy(), as_matrix(batch.columns[1:])
+            for key in np.unique(groups).tolist():
+                own = Moments.of(x[groups == key])
+                totals[key] = totals[key] + own if key in totals else own
+        return (as_row(key, total) for key, total in totals.items())
+
+    def merge(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
+        return pa.table(as_row(key[0].as_py(), from_rows(rows)))
+
+    ship_package(frame.sparkSession)
+    summaries = (
+        frame.select(group.alias("_group"), *columns)
+        .mapInArrow(summarise, _SUMMARY_SCHEMA)
+        .withColumn("shard", F.spark_partition_id() % _FETCHED_PER_GROUP)
+        .groupBy("group", "shard")
+        .applyInArrow(merge, _SUMMARY_SCHEMA)
+        .toArrow()
     )
-    found = {key: (n, *map(np.array, vectors)) for key, n, *vectors in extents.collect()}
-    means = {key: mean for key, (_, mean, _, _) in found.items()}
-    scatters = _sum_products(rows, means, lambda x: x.T @ x)
-    return {
-        key: Moments(n, mean, scatters[key].reshape(len(names), -1), lowest, highest)
-        for key, (n, mean, lowest, highest) in sorted(found.items())
-    }
+    groups = summaries["group"].to_numpy()
+    return {key: from_rows(summaries.filter(groups == key)) for key in np.unique(groups).tolist()}
 
 
 def correlations(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -72,25 +133,11 @@ def correlations(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     Each is Pearson's coefficient over the rows that have both values, and null if either column
     is constant there.
     """
-
-    def products(x: np.ndarray) -> np.ndarray:
-        present, x = (~np.isnan(x)).astype(float), np.nan_to_num(x)
-        return np.stack([present.T @ present, x.T @ present, (x * x).T @ present, x.T @ x])
-
-    rows, width = nan_to_null(_as_doubles(frame, columns, F.lit(0))), len(columns)
-    means = np.array(rows.agg(*map(F.avg, rows.columns[1:])).first(), float)
-    totals = _sum_products(rows, {0: means}, products).get(0, np.zeros(4 * width * width))
-    n, sums, squares, crossed = totals.reshape(4, width, width)
-    n = np.maximum(n, 1)
-    spread = squares - sums * sums / n
-    varies = spread > _NEGLIGIBLE * squares
-    defined = varies & varies.T
-    scale = np.sqrt(np.where(defined, spread * spread.T, 1))
-    pearson = np.clip((crossed - sums * sums.T / n) / scale, -1, 1)
-    np.fill_diagonal(pearson, 1)
+    found = moments_by(frame, columns, F.lit(0))
+    pearson = found[0].correlation if found else np.full((len(columns),) * 2, np.nan)
     cells = (
-        (columns[i], columns[j], float(pearson[i, j]) if defined[i, j] else None)
-        for i, j in np.ndindex(width, width)
+        (columns[i], columns[j], None if np.isnan(value) else float(value))
+        for (i, j), value in np.ndenumerate(pearson)
     )
     schema = "column_a string, column_b string, correlation double"
     return local_frame(frame.sparkSession, cells, schema)
@@ -101,35 +148,3 @@ def target_correlations(frame: DataFrame, features: Sequence[str], target: str)
     pairs = correlations(frame, [*features, target])
     wanted = (F.col("column_b") == target) & (F.col("column_a") != target)
     return pairs.where(wanted).select(F.col("column_a").alias("feature"), "correlation")
-
-
-def _as_doubles(frame: DataFrame, columns: Sequence[str], group: Column) -> DataFrame:
-    doubles = [F.col(name).cast("double").alias(f"x{i}") for i, name in enumerate(columns)]
-    return frame.select(group.cast("int").alias("group"), *doubles)
-
-
-def _sum_products(
-    rows: DataFrame, means: dict[int, np.ndarray], products: Callable[[np.ndarray], np.ndarray]
-) -> dict[int, np.ndarray]:
-    """Per group, the flattened sum of ``products`` over batches of its centred rows."""
-
-    def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals: dict[int, np.ndarray] = {}
-        for batch in batches:
-            groups, x = batch.column(0).to_numpy(), arrays.as_matrix(batch.columns[1:])
-            for key in np.unique(groups).tolist():
-                totals[key] = totals.get(key, 0) + products(x[groups == key] - means[key])
-        for key, total in totals.items():
-            yield pa.record_batch({"group": [key], "total": [total.ravel()]})
-
-    ship_package(rows.sparkSession)
-    sums = (
-        rows.mapInArrow(partial, "group bigint, total array<double>")
-        .select("group", F.posexplode("total"))
-        .groupBy("group", "pos")
-        .agg(F.sum("col").alias("total"))
-        .toArrow()
-        .sort_by("pos")
-    )
-    groups, totals = sums["group"].to_numpy(), sums["total"].to_numpy()
-    return {key: totals[groups == key] for key in np.unique(groups).tolist()}

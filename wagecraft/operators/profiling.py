@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wagecraft.functions.numbers import any_null, count_where, weighted_mean
+from wagecraft.functions.numbers import any_null, count_where, quoted, weighted_mean
 from wagecraft.operators.ordering import number_rows
 
 FEATURE = "feature"
@@ -19,6 +19,11 @@ OVERALL = "all"
 _SKETCH_BITS = 14
 
 
+def as_text(column: str) -> Column:
+    """A column's values in the form that ``feature_value`` has."""
+    return F.expr(f"CAST({quoted(column)} AS STRING)")
+
+
 def by_feature(
     frame: DataFrame, features: Sequence[str], *carried: str, overall: bool = False
 ) -> DataFrame:
@@ -27,11 +32,10 @@ def by_feature(
     Grouping by those two serves all features with one scan and one shuffle. With ``overall``,
     each row also appears under the feature and value ``all``.
     """
-    values = {name: F.col(name).cast("string") for name in features}
+    values = {name: as_text(name) for name in features}
     if overall:
         values[OVERALL] = F.lit(OVERALL)
-    as_text = frame.select(*carried, *(value.alias(name) for name, value in values.items()))
-    return as_text.unpivot(list(carried), list(values), FEATURE, FEATURE_VALUE)
+    return frame.withColumns(values).unpivot(list(carried), list(values), FEATURE, FEATURE_VALUE)
 
 
 def _row_per_label(frame: DataFrame, label: str, figures: Mapping[str, list[Column]]) -> DataFrame:

@@ -1,76 +1,98 @@
 """Equi-joins in which one key may hold a large share of the rows.
 
-Such keys are found by a sketch and salted. Adaptive execution still splits lesser skew, but it only
-acts on partitions that are already very large, and not at all in a stateful stream.
+Such keys are found beforehand and salted. Adaptive execution alone would not do: it splits only
+partitions that are already very large, and none in a stateful stream.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+import math
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wagecraft.runtime import union
 
-# A key is hot from this share of a table's rows, so a table has at most 50 hot keys.
-HOT_SHARE = 0.02
-MIN_HOT_ROWS = 1_000
-MIN_SALTS = 64
+# The hash of a row's keys. As the first join column, it spares the sort most comparisons of text.
+DIGEST = "_digest"
 
-_SKETCH = f"approx_top_k(digest, {round(1 / HOT_SHARE)}, {round(5 / HOT_SHARE)})"
-_PART = "_part"
+# Keys are counted on this share of the rows. That decides the layout of a join, never its result.
+SAMPLED_SHARE = 0.02
+MIN_HOT_ROWS = 500
+MIN_SPREAD = 50
 
+# The digest of each hot key, with the number of parts, a power of two, to deal its rows over.
+HotKeys = Mapping[int, int]
 
-def hot_keys(frames: Sequence[DataFrame], keys: Sequence[str]) -> list[list[int]]:
-    """The hashes of each frame's hot keys, from one scan of the key columns that shuffles no rows."""
-    digests = union(
-        frame.select(F.lit(i).alias("frame"), F.hash(*keys).alias("digest"))
-        for i, frame in enumerate(frames)
-    )
-    found = [[] for _ in frames]
-    for i, rows, frequent in digests.groupBy("frame").agg(F.count("*"), F.expr(_SKETCH)).collect():
-        found[i] = [digest for digest, n in frequent if n >= max(rows * HOT_SHARE, MIN_HOT_ROWS)]
-    return found
 
+def digest(keys: Sequence[str]) -> Column:
+    return F.hash(*keys)
 
-def salt_count(frame: DataFrame) -> int:
-    """Enough parts for a hot key to reach most shuffle partitions."""
-    return max(MIN_SALTS, int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+def hot_keys(frames: Sequence[DataFrame], keys: Sequence[str]) -> list[HotKeys]:
+    """For each side of a join, the keys that alone would fill a shuffle partition or more.
+
+    So there are never more hot keys than partitions, however large the frames are.
+    """
+    partitions = int(frames[0].sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = max(MIN_SPREAD, partitions)
+    sampled = union(
+        frame.sample(SAMPLED_SHARE, side).select(
+            F.lit(side).alias("side"), digest(keys).alias(DIGEST)
+        )
+        for side, frame in enumerate(frames)
+    )
+    counts = sampled.groupingSets([["side", DIGEST], []], "side", DIGEST).count()
+    largest = counts.orderBy(F.desc("count")).take(spread + 1)
+
+    found = [{} for _ in frames]
+    fair_share = max((count for _, _, count in largest), default=0) / spread
+    for side, key, count in largest:
+        if side is not None and count >= max(fair_share, MIN_HOT_ROWS * SAMPLED_SHARE):
+            found[side][key] = 2 ** math.ceil(math.log2(min(count, 4 * count / fair_share)))
+    return found
 
 
 def salted_join(
     left: DataFrame,
     right: DataFrame,
     keys: Sequence[str],
-    hot_left: Collection[int],
-    hot_right: Collection[int] = (),
+    hot_left: HotKeys,
+    hot_right: HotKeys,
     how: str = "inner",
-    salts: int | None = None,
 ) -> DataFrame:
     """Join on ``keys``, whose types must agree, with the ``hot_keys`` of each side spread out.
 
-    A side deals the rows of its own hot keys over ``salts`` parts, and the other side's rows of
-    those keys are copied to each part, so every pair still meets exactly once.
+    A side deals the rows of its own hot keys over their parts, and the other side's rows of those
+    keys are copied to each part, so every pair still meets exactly once.
     """
     if hot_right and how != "inner":
         raise ValueError("Only an inner join can copy the rows of its left side")
-    salts, digest = salts or salt_count(left), F.hash(*keys)
+    salts = [DIGEST, "_left", "_right"] if hot_left or hot_right else [DIGEST]
+
+    def salted(side: DataFrame, own: str, hot: HotKeys, other: str, facing: HotKeys) -> DataFrame:
+        rows = side.withColumn(DIGEST, digest(keys))
+        if own not in salts:
+            return rows
+        dealt = F.pmod(F.hash(*side.columns), _parts(hot))
+        copied = F.explode(F.sequence(F.lit(0), _parts(facing) - 1))
+        return rows.select("*", dealt.alias(own), copied.alias(other))
+
+    left = salted(left, "_left", hot_left, "_right", hot_right)
+    right = salted(right, "_right", hot_right, "_left", hot_left)
+    return left.join(right.hint("merge"), [*salts, *keys], how).drop(*salts)
 
-    def dealt(side: DataFrame, hot: Collection[int]) -> Column:
-        salt = F.pmod(F.hash(*side.columns), salts)
-        return F.when(digest.isin(*hot), salt).otherwise(0) if hot else F.lit(0)
 
-    def copied(hot: Collection[int]) -> Column:
-        last = F.when(digest.isin(*hot), salts - 1).otherwise(0)
-        return F.explode(F.sequence(F.lit(0), last)) if hot else F.lit(0)
+def _parts(hot: HotKeys) -> Column:
+    """The number of parts of a row's key."""
+    parts = F.lit(1)
+    for count in set(hot.values()):
+        digests = [key for key in hot if hot[key] == count]
+        parts = F.when(F.col(DIGEST).isin(digests), count).otherwise(parts)
+    return parts
 
-    def in_parts(side: DataFrame, left_salt: Column, right_salt: Column) -> DataFrame:
-        salted = side.select("*", left_salt.alias("_left"), right_salt.alias("_right"))
-        part = digest + F.col("_left").cast("bigint") * salts + F.col("_right")
-        return salted.select(*side.columns, part.alias(_PART))
 
-    # Leading with a number also spares the sort from comparing ids that share a long prefix.
-    left_parts = in_parts(left, dealt(left, hot_left), copied(hot_right))
-    right_parts = in_parts(right, copied(hot_left), dealt(right, hot_right))
-    return left_parts.join(right_parts, [_PART, *keys], how).drop(_PART)
+def balanced_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join that finds and salts the hot keys of both sides."""
+    return salted_join(left, right, keys, *hot_keys([left, right], keys))

@@ -10,11 +10,10 @@ from pyspark.sql import functions as F
 
 from wagecraft.layout import POSTINGS
 from wagecraft.operators import encoders, moments, profiling
-from wagecraft.operators.cleaning import fill_with
-from wagecraft.operators.features import FILLED, STATISTICS, GroupStatistics, materialize_with_means
+from wagecraft.operators.features import FILLED, STATISTICS, GroupStatistics, fill_from_batch
 from wagecraft.operators.scaling import Standardizer
 from wagecraft.plans.postings import TrainingData, clean_postings, clean_training, labelled_union
-from wagecraft.runtime import materialize
+from wagecraft.runtime import concurrently, materialize
 from wagecraft.sources.output import Output, log_report
 from wagecraft.sources.tables import Inputs
 
@@ -69,18 +68,18 @@ def compare_encoders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encoder_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the features correlate with each other and the salary, under label and mean encoding."""
-    clean = materialize(clean_training(Inputs.in_folder(spark, data_dir)).drop(ORDER, ID))
+    clean = materialize(clean_training(Inputs.in_folder(spark, data_dir)).drop(ID))
+    names = [*POSTINGS.features, SALARY]
 
     def matrix(encoder: Estimator) -> DataFrame:
         encoding = encoder.fit(clean)
         encoded = encoding.transform(clean).select(*encoding.columns, *POSTINGS.numbers, SALARY)
-        return moments.correlations(materialize(encoded.toDF(*clean.columns)), clean.columns)
+        return moments.correlations(encoded.toDF(*names), names)
 
-    return labelled_union(
-        "encoder",
-        label=matrix(encoders.LabelEncoder(POSTINGS.categories)),
-        target_mean=matrix(encoders.TargetMeanEncoder(POSTINGS.categories, SALARY)),
-    )
+    by_label = encoders.LabelEncoder(POSTINGS.categories)
+    by_mean = encoders.TargetMeanEncoder(POSTINGS.categories, SALARY)
+    label, target_mean = concurrently(spark, matrix, [by_label, by_mean])
+    return labelled_union("encoder", label=label, target_mean=target_mean)
 
 
 def attach_group_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,9 +88,9 @@ def attach_group_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     statistics = GroupStatistics(POSTINGS.categories, SALARY).fit(clean_training(inputs))
     matched = F.col("group_mean").isNotNull().alias("matched")
     looked_up = statistics.transform(inputs.test).select(ORDER, ID, matched, *STATISTICS)
-    rows, means = materialize_with_means(looked_up, STATISTICS)
+    rows = fill_from_batch(looked_up, STATISTICS)
     log_report("group statistics", rows.agg(F.count_if(~F.col("matched")).alias(FILLED)))
-    return fill_with(rows, means)
+    return rows
 
 
 def build_study_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,10 +115,10 @@ def standard_scale(spark: SparkSession, data_dir: str) -> DataFrame:
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation of every pair among the study's features and the salary."""
     data = TrainingData.of(Inputs.in_folder(spark, data_dir), study=True)
-    return moments.correlations(data.table, [*data.columns, SALARY])
+    return moments.correlations(data.rows, [*data.columns, SALARY])
 
 
 def target_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation of each of the training table's features with the salary."""
     data = TrainingData.of(Inputs.in_folder(spark, data_dir))
-    return moments.target_correlations(data.table, data.columns, SALARY)
+    return moments.target_correlations(data.rows, data.columns, SALARY)

@@ -1,4 +1,4 @@
-"""What every job needs from its session: shared storage, checkpoints and concurrent actions."""
+"""What every job needs from its session: shared storage, stored tables and concurrent actions."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ import tempfile
 import threading
 import uuid
 import zipfile
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import cache, reduce
 from pathlib import Path
@@ -14,28 +14,43 @@ from typing import Any, TypeVar
 
 import pyarrow as pa
 from pyspark import SparkFiles, inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from wagecraft.sources import files
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 MAX_CONCURRENT_ACTIONS = 8
 
+# Parquet options for rows of megabytes, which the defaults would buffer by the hundred.
+LARGE_ROWS = {
+    "parquet.block.size": 8 * 2**20,
+    "parquet.page.size.row.check.min": 1,
+    "parquet.enable.dictionary": False,
+}
+
+# This process's own subfolder for intermediate tables.
+_SCRATCH = f"scratch-{uuid.uuid4().hex}"
+
 _setup_lock = threading.Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """This application's folder under ``spark.checkpoint.dir``, which all executors can reach."""
+    """The folder that all executors can reach, which the cluster names in ``spark.checkpoint.dir``.
+
+    Only a session on a single machine may go without the setting.
+    """
     context = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if configured:
+        return configured.rstrip("/")
+    if not context.master.startswith("local"):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
     with _setup_lock:
-        if context.getCheckpointDir() is None:
-            configured = spark.conf.get("spark.checkpoint.dir", None)
-            if not configured and not context.master.startswith("local"):
-                raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-            context.setCheckpointDir(configured or _single_machine_folder().name)
-        return context.getCheckpointDir()
+        return _single_machine_folder().name
 
 
 @cache
@@ -44,24 +59,40 @@ def _single_machine_folder() -> tempfile.TemporaryDirectory:
 
 
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the shared folder."""
+    """An unused path in the shared folder, for something that is to be kept."""
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+class ScratchTable:
+    """A frame computed once into shared storage, where it outlasts the loss of any executor.
+
+    Unlike a checkpoint, Parquet is compressed and lets each reader skip the columns it can spare.
+    """
+
+    def __init__(self, frame: DataFrame, options: Mapping[str, Any] | None = None) -> None:
+        spark = frame.sparkSession
+        self._path = f"{shared_folder(spark)}/{_SCRATCH}/{uuid.uuid4().hex}"
+        frame.write.options(**options or {}).parquet(self._path)
+        self.rows = spark.read.schema(frame.schema).parquet(self._path)
+
+    def drop(self) -> None:
+        """Remove the table from the cache and from storage."""
+        files.remove(self.rows.unpersist().sparkSession, self._path)
+
+
 def materialize(frame: DataFrame) -> DataFrame:
-    """Compute ``frame`` once into shared storage, where it outlasts the loss of any executor."""
-    shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    """The rows of ``frame``, read from a ``ScratchTable`` and so cut from their lineage."""
+    return ScratchTable(frame).rows
+
 
+def clear_scratch(spark: SparkSession) -> None:
+    """Remove all the scratch tables that this process has made. Frames that read them go stale."""
+    files.remove(spark, f"{shared_folder(spark)}/{_SCRATCH}")
 
-def materialize_and_measure(
-    frame: DataFrame, measures: dict[str, Column]
-) -> tuple[DataFrame, dict[str, Any]]:
-    """Materialize ``frame`` and take whole-table aggregates in the same pass."""
-    observation = Observation()
-    named = [measure.alias(name) for name, measure in measures.items()]
-    stored = materialize(frame.observe(observation, *named))
-    return stored, observation.get
+
+def measure(frame: DataFrame, aggregates: Mapping[str, Column]) -> dict[str, Any]:
+    """Named aggregates over the whole of ``frame``, taken in one pass."""
+    return dict(zip(aggregates, frame.agg(*aggregates.values()).collect()[0], strict=True))
 
 
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
@@ -80,12 +111,17 @@ def union(frames: Iterable[DataFrame]) -> DataFrame:
 def concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
-    """Run ``action`` on each item from its own thread, so that small Spark jobs overlap."""
+    """Run ``action`` on each item from its own thread, so that the Spark jobs overlap."""
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in futures]
 
 
+def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """The results of ``steps`` that do not depend on each other, run ``concurrently``."""
+    return concurrently(spark, lambda step: step(), steps)
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in the executors' Python workers."""
     package = Path(__file__).parent

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
@@ -22,11 +22,6 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
-def make_folder(spark: SparkSession, path: str) -> None:
-    system, location = _locate(spark, path)
-    system.mkdirs(location)
-
-
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob, sorted."""
     system, location = _locate(spark, pattern)
@@ -57,8 +52,7 @@ def read(spark: SparkSession, path: str) -> bytes:
         stream.close()
 
 
-def drop_checkpoint(stored: DataFrame) -> None:
-    """Free the files of a checkpoint that this run took and has replaced with a newer one."""
-    written = stored._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get()
-    system, location = _locate(stored.sparkSession, written)
+def remove(spark: SparkSession, path: str) -> None:
+    """Remove a scratch folder that this process has made."""
+    system, location = _locate(spark, path)
     system.delete(location, True)

@@ -12,7 +12,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from wagecraft.functions.numbers import nan_to_null
 from wagecraft.layout import POSTINGS, Layout
-from wagecraft.runtime import materialize_and_measure
+from wagecraft.runtime import materialize
 from wagecraft.sources import csv_lines, files
 
 log = logging.getLogger(__name__)
@@ -54,12 +54,9 @@ def _read_csv(spark: SparkSession, path: str, schema: StructType, order: str) ->
         ]
     )
     parsed = csv_lines.parse_lines(lines, in_file)
-    rows, found = materialize_and_measure(
-        parsed.select(F.col("line_id").alias(order), *schema.names, "malformed"),
-        {"malformed": F.count_if("malformed")},
-    )
-    if found["malformed"]:
-        log.warning("%s: %d malformed lines were read as missing", path, found["malformed"])
+    rows = materialize(parsed.select(F.col("line_id").alias(order), *schema.names, "malformed"))
+    if malformed := rows.where("malformed").count():
+        log.warning("%s: %d malformed lines were read as missing", path, malformed)
     return rows.drop("malformed")
 
 

@@ -10,6 +10,7 @@ from dataclasses import fields
 from typing import Any
 
 from pyspark.ml import Estimator, Model
+from pyspark.ml.param import Params
 from pyspark.ml.util import (
     DefaultParamsReader,
     DefaultParamsWriter,
@@ -20,6 +21,8 @@ from pyspark.ml.util import (
 )
 from pyspark.sql import DataFrame
 
+from wagecraft.runtime import LARGE_ROWS
+
 
 class Learner(Estimator):
     """An estimator whose settings are its dataclass fields."""
@@ -28,8 +31,8 @@ class Learner(Estimator):
         super().__init__()
 
 
-class Fitted(Model, MLWritable, MLReadable):
-    """A model whose dataclass fields are tables, other models or JSON values."""
+class Saved(Params, MLWritable, MLReadable):
+    """Saves and loads its dataclass fields, which are tables, other such objects or JSON values."""
 
     def __post_init__(self) -> None:
         super().__init__()
@@ -39,7 +42,7 @@ class Fitted(Model, MLWritable, MLReadable):
         return {field.name: getattr(self, field.name) for field in fields(self)}
 
     @classmethod
-    def from_stored_fields(cls, stored: dict[str, Any]) -> Fitted:
+    def from_stored_fields(cls, stored: dict[str, Any]) -> Saved:
         """The inverse of ``stored_fields``."""
         return cls(**stored)
 
@@ -51,8 +54,12 @@ class Fitted(Model, MLWritable, MLReadable):
         return _FieldReader(cls)
 
 
+class Fitted(Saved, Model):
+    """A model whose state is its dataclass fields."""
+
+
 class _FieldWriter(MLWriter):
-    def __init__(self, model: Fitted) -> None:
+    def __init__(self, model: Saved) -> None:
         super().__init__()
         self.model = model
 
@@ -60,7 +67,7 @@ class _FieldWriter(MLWriter):
         contents = {"values": {}, "tables": [], "models": []}
         for name, value in self.model.stored_fields().items():
             if isinstance(value, DataFrame):
-                value.write.parquet(f"{path}/{name}")
+                value.write.options(**LARGE_ROWS).parquet(f"{path}/{name}")
                 contents["tables"].append(name)
             elif isinstance(value, MLWritable):
                 value.save(f"{path}/{name}")
@@ -71,11 +78,11 @@ class _FieldWriter(MLWriter):
 
 
 class _FieldReader(MLReader):
-    def __init__(self, model_type: type[Fitted]) -> None:
+    def __init__(self, model_type: type[Saved]) -> None:
         super().__init__()
         self.model_type = model_type
 
-    def load(self, path: str) -> Fitted:
+    def load(self, path: str) -> Saved:
         spark = self.sparkSession
         contents = DefaultParamsReader.loadMetadata(path, spark)
         stored = dict(contents["values"])

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from wagecraft.operators.skew import hot_keys, salt_count, salted_join
+from wagecraft.operators.skew import hot_keys, salted_join
 from wagecraft.sources import files
 
 
@@ -22,7 +22,7 @@ def join_streams(
     """
     spark, path = left.sparkSession, f"{folder}/salting.json"
     if not files.exists(spark, path):
-        hot_left, hot_right = hot_keys(arrived, [key])
-        salting = {"hot_left": hot_left, "hot_right": hot_right, "salts": salt_count(left)}
-        files.publish(spark, path, json.dumps(salting).encode())
-    return salted_join(left, right, [key], **json.loads(files.read(spark, path)))
+        found = [list(of_side.items()) for of_side in hot_keys(arrived, [key])]
+        files.publish(spark, path, json.dumps(found).encode())
+    hot_left, hot_right = map(dict, json.loads(files.read(spark, path)))
+    return salted_join(left, right, [key], hot_left, hot_right)
