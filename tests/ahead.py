@@ -22,5 +22,5 @@ def compute_all(run: Callable[..., DataFrame], cases: Iterable[Hashable]) -> dic
         result = run(case)
         return result.sparkSession.createDataFrame(result.toArrow(), result.schema)
 
-    with ThreadPoolExecutor(6) as pool:
+    with ThreadPoolExecutor(8) as pool:
         return {case: pool.submit(compute, case) for case in dict.fromkeys(cases)}

@@ -10,6 +10,7 @@ from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 TABLES = ("train_features", "train_salaries", "test_features", "csv_lines", "network_weights")
 
@@ -35,6 +36,12 @@ def plan_of(frame: DataFrame) -> str:
     return printed.getvalue()
 
 
+def largest_share(rows: DataFrame) -> float:
+    """The share of all ``rows`` that lies in the fullest partition."""
+    sizes = [size for _, size in rows_of(rows.groupBy(F.spark_partition_id()).count())]
+    return max(sizes) / sum(sizes)
+
+
 def _sort_key(row: Sequence) -> tuple:
     """Exact values first, so that rounding error in a float cannot change the order."""
     exact = [repr(value) for value in row if not isinstance(value, float | list)]

@@ -10,10 +10,17 @@ from tests import made_up
 from wagecraft import build_session
 from wagecraft.runtime import local_frame
 
+# The tables are tiny, so the suite is quickest when the JVM touches little memory.
+SMALL_DATA_SETTINGS = {
+    "spark.driver.memory": "6g",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xms2g -Xmn600m -XX:MetaspaceSize=400m",
+    "spark.buffer.pageSize": "2m",
+}
+
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    session = build_session("local[*]", {"spark.driver.memory": "6g"})
+    session = build_session("local[*]", SMALL_DATA_SETTINGS)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -34,7 +41,7 @@ def setting(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
         spark.conf.set(name, str(value))
 
     yield change
-    for name, value in before.items():
+    for name, value in reversed(before.items()):
         if value is None:
             spark.conf.unset(name)
         else:

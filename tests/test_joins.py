@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import assert_rows, plan_of, rows_of
+from tests.compare import assert_rows, largest_share, plan_of, rows_of
 from wagecraft.operators import joins, skew
 
 
@@ -11,11 +11,6 @@ def plain_shuffles(setting):
     setting("spark.sql.autoBroadcastJoinThreshold", -1)
 
 
-def largest_share(rows):
-    sizes = [size for _, size in rows_of(rows.groupBy(F.spark_partition_id()).count())]
-    return max(sizes) / sum(sizes)
-
-
 def with_hot_key(spark, name, hot, rows=6_000):
     key = F.when(F.col("id") % 2 == 0, F.lit(hot)).otherwise(F.col("id").cast("string"))
     return spark.range(rows).select(F.col("id").alias(name), key.alias("key"))

@@ -7,7 +7,8 @@ from tests import by_hand
 from tests.ahead import compute_all, selected_parameters
 from tests.by_hand import mse
 from tests.compare import database
-from wagecraft.plans import evaluation, exploration, networks, quality, regression, runs
+from wagecraft.jobs import runs
+from wagecraft.plans import evaluation, exploration, networks, quality, regression
 from wagecraft.plans.exploration_sql import BASELINE_ERRORS
 from wagecraft.plans.networks_sql import STORED_NETWORK_ERRORS
 from wagecraft.plans.postings_sql import (
@@ -109,6 +110,15 @@ def test_twenty_whole_companies_are_sampled(result, known):
     assert sorted(result.values.tolist()) == sorted(expected.values.tolist())
 
 
+@of(exploration.describe_sampled_companies)
+def test_sampled_companies_are_described_and_ranked(result, known):
+    found = result.set_index("company_id")
+    expected = known.clean.groupby("company_id").salary.describe().loc[found.index]
+    assert len(found) == 20
+    assert found.iloc[:, :-1].to_numpy() == pytest.approx(expected.to_numpy(), nan_ok=True)
+    assert found.mean_rank.tolist() == expected["mean"].rank(method="min", ascending=False).tolist()
+
+
 @of(regression.linear_regression, regression.lasso_regression, regression.elastic_net_regression)
 def test_fitted_lines(result, known, query):
     x = known.study_x if query is regression.elastic_net_regression else known.model_x
@@ -116,6 +126,11 @@ def test_fitted_lines(result, known, query):
     assert known.in_order(result).prediction.to_numpy() == pytest.approx(expected, abs=1e-6)
 
 
+def test_empty_tables_give_no_predictions(spark, empty_dir):
+    for query in (regression.batch_predict, regression.decision_tree):
+        assert query(spark, empty_dir).isEmpty()
+
+
 @of(regression.scaled_linear_regression)
 def test_standardised_coefficients_give_the_least_squares_fit(result, known):
     x, terms = known.study_x, result.set_index("term").coefficient

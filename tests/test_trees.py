@@ -171,6 +171,19 @@ def test_tallies_added_up_by_spark_give_the_same_trees(table, monkeypatch, loss)
     assert predictions(regressor.fit(table), table) == pytest.approx(expected)
 
 
+def test_boosting_is_unchanged_by_losing_the_cache_at_every_pass(spark, table, monkeypatch):
+    regressor, one_pass = GradientBoosting(FEATURES, "y", 3), blocks.Blocks.map
+    expected = predictions(regressor.fit(table), table)
+
+    def without_cache(*given):
+        spark.catalog.clearCache()
+        return one_pass(*given)
+
+    monkeypatch.setattr(blocks, "_MAX_PENDING_COST", 0)
+    monkeypatch.setattr(blocks.Blocks, "map", without_cache)
+    assert predictions(regressor.fit(table), table) == pytest.approx(expected)
+
+
 def test_a_hot_group_of_equal_rows_stays_in_the_trunk(spark):
     x, y = np.vstack([X, np.tile(X[0], (400, 1))]), np.append(Y, np.arange(400.0))
     table = as_table(spark, x, y)

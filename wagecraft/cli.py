@@ -1,16 +1,29 @@
-"""The command line: ``python -m wagecraft <job> ...``."""
+"""The command line: ``python -m wagecraft <command> ...``."""
 
 from __future__ import annotations
 
 import argparse
+import inspect
 import logging
 from collections.abc import Callable, Sequence
+from functools import partial
+from types import ModuleType
 
 from pyspark.sql import SparkSession
 
 from wagecraft.jobs import explore, ingest, prepare, price, study
 from wagecraft.layout import POSTINGS, Layout, column_name
-from wagecraft.plans import streams
+from wagecraft.plans import (
+    deliveries,
+    encoding,
+    evaluation,
+    exploration,
+    networks,
+    quality,
+    regression,
+    streams,
+)
+from wagecraft.runtime import clear_scratch
 from wagecraft.session import build_session
 from wagecraft.sources.csv_lines import read_lines
 from wagecraft.sources.output import Output
@@ -28,24 +41,66 @@ TABLE_JOBS = {
     "study": study.run,
 }
 
-STREAMS = {
-    "stream-clean": streams.stream_clean_postings,
-    "stream-labels": streams.stream_attach_labels,
-    "stream-means": streams.stream_target_means,
-    "stream-statistics": streams.stream_group_stats,
-    "stream-prices": streams.stream_score_postings,
-}
+_INPUTS = ("train_features", "train_salaries", "test_features")
 
 
-def _parser() -> argparse.ArgumentParser:
-    common = argparse.ArgumentParser(add_help=False)
-    common.add_argument("--output", required=True, help="folder for all results")
-    common.add_argument("--master", help="Spark master, if spark-submit gives none")
+def _queries_in(*modules: ModuleType) -> dict[str, Callable]:
+    """The public functions of ``(spark, data_dir)`` that ``modules`` define, by name."""
+    return {
+        name: function
+        for module in modules
+        for name, function in vars(module).items()
+        if inspect.isfunction(function) and function.__module__ == module.__name__
+        if not name.startswith("_") and "data_dir" in inspect.signature(function).parameters
+    }
+
+
+QUERIES = _queries_in(deliveries, quality, exploration, encoding, regression, evaluation, networks)
+STREAMS = _queries_in(streams)
+
+
+def _layout(given: argparse.Namespace) -> Layout:
+    features = tuple(given.categories), tuple(given.numbers)
+    return Layout(given.id, given.target, *features, given.baseline_key, fractional=given.fractional)
+
+
+def _run_job(job: Callable, spark: SparkSession, given: argparse.Namespace) -> None:
+    inputs = Inputs(spark, *map(vars(given).get, _INPUTS), _layout(given))
+    inputs.check_columns()
+    saved = [given.saved] if "saved" in given else []
+    job(inputs, Output(spark, given.output), *saved)
+
+
+def _run_ingest(job: Callable, spark: SparkSession, given: argparse.Namespace) -> None:
+    job(read_lines(spark, given.deliveries), _layout(given), Output(spark, given.output))
+
+
+def _run_query(query: Callable, spark: SparkSession, given: argparse.Namespace) -> None:
+    writes_too = "output_dir" in inspect.signature(query).parameters
+    result = query(spark, given.data_dir, *([given.output] if writes_too else []))
+    Output(spark, given.output).table(query.__name__, result).show(truncate=40)
 
-    columns = argparse.ArgumentParser(add_help=False)
+
+def _run_stream(stream: Callable, spark: SparkSession, given: argparse.Namespace) -> None:
+    stream(spark, given.data_dir, given.output)
+
+
+def _add_command(commands, name: str, work: Callable, run: Callable) -> argparse.ArgumentParser:
+    summary = work.__doc__.splitlines()[0].replace("``", "")
+    command = commands.add_parser(name, help=summary, description=work.__doc__.replace("``", ""))
+    command.add_argument("--output", required=True, help="folder for all results")
+    command.add_argument("--master", help="Spark master, if spark-submit gives none")
+    command.set_defaults(run=partial(run, work))
+    return command
+
+
+def _add_inputs(command: argparse.ArgumentParser, *names: str) -> argparse.ArgumentParser:
+    for name in names:
+        option = f"--{name.replace('_', '-')}"
+        command.add_argument(option, required=True, help="Parquet, or CSV by its suffix")
     for role in ("id", "target", "baseline_key", "categories", "numbers"):
         default = getattr(POSTINGS, role)
-        columns.add_argument(
+        command.add_argument(
             f"--{role.replace('_', '-')}",
             type=column_name,
             nargs="*" if isinstance(default, tuple) else None,
@@ -53,66 +108,52 @@ def _parser() -> argparse.ArgumentParser:
             metavar="COLUMN",
             help="default: %(default)s",
         )
-    columns.add_argument("--fractional", action="store_true", help="numbers need not be whole")
+    command.add_argument("--fractional", action="store_true", help="numbers need not be whole")
+    return command
 
-    test = argparse.ArgumentParser(add_help=False)
-    test.add_argument("--test-features", required=True, help="Parquet, or CSV by its suffix")
-    train = argparse.ArgumentParser(add_help=False)
-    train.add_argument("--train-features", required=True, help="Parquet, or CSV by its suffix")
-    train.add_argument("--train-salaries", required=True, help="Parquet, or CSV by its suffix")
 
+def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("wagecraft", description="Salary regression on Spark.")
-    jobs = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-
-    def add(name: str, job: Callable, *options: argparse.ArgumentParser) -> argparse.ArgumentParser:
-        summary = job.__doc__.splitlines()[0].replace("``", "")
-        return jobs.add_parser(name, parents=[*options, common], help=summary, description=summary)
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
+    command = _add_inputs(_add_command(commands, "ingest", ingest.load_deliveries, _run_ingest))
+    command.add_argument("--deliveries", required=True, help="a glob of the delivered CSV files")
     for name, job in TABLE_JOBS.items():
-        add(name, job, train, test, columns)
-    add("score-model", price.with_saved_model, test, columns).add_argument(
-        "--model", required=True, help="the model folder that a training job wrote"
-    )
-    add("score-network", price.with_saved_network, train, test, columns).add_argument(
-        "--checkpoint", required=True, help="a Parquet table of network units"
+        _add_inputs(_add_command(commands, name, job, _run_job), *_INPUTS)
+
+    command = _add_command(commands, "score-model", price.with_saved_model, _run_job)
+    _add_inputs(command, "test_features").add_argument(
+        "--model", dest="saved", required=True, help="the model folder that a training job wrote"
     )
-    add("ingest", ingest.load_deliveries, columns).add_argument(
-        "--deliveries", required=True, help="a glob that matches the delivered CSV files"
+    command = _add_command(commands, "score-network", price.with_saved_network, _run_job)
+    _add_inputs(command, *_INPUTS).add_argument(
+        "--checkpoint", dest="saved", required=True, help="a Parquet table of network units"
     )
-    for name, job in STREAMS.items():
-        add(name, job).add_argument("--data-dir", required=True, help="folder of the input tables")
+
+    for group, summary, members, run in [
+        ("query", "Write and show the result of one query.", QUERIES, _run_query),
+        ("stream", "Bring a table up to date with the files that have arrived.", STREAMS, _run_stream),
+    ]:
+        names = commands.add_parser(group, help=summary).add_subparsers(required=True, metavar="NAME")
+        for name, member in members.items():
+            _add_command(names, name, member, run).add_argument(
+                "--data-dir", required=True, help="folder of the input tables"
+            )
     return parser
 
 
-def _run(spark: SparkSession, given: argparse.Namespace) -> None:
-    if given.job in STREAMS:
-        STREAMS[given.job](spark, given.data_dir, given.output)
-        return
-    output = Output(spark, given.output)
-    layout = Layout(
-        given.id,
-        given.target,
-        tuple(given.categories),
-        tuple(given.numbers),
-        given.baseline_key,
-        fractional=given.fractional,
-    )
-    if given.job == "ingest":
-        ingest.load_deliveries(read_lines(spark, given.deliveries), layout, output)
-        return
-    paths = [vars(given).get(name) for name in ("train_features", "train_salaries", "test_features")]
-    inputs = Inputs(spark, *paths, layout)
-    inputs.check_columns()
-    if given.job == "score-model":
-        price.with_saved_model(inputs, output, given.model)
-    elif given.job == "score-network":
-        price.with_saved_network(inputs, output, given.checkpoint)
-    else:
-        TABLE_JOBS[given.job](inputs, output)
+def run(spark: SparkSession, arguments: Sequence[str]) -> None:
+    """Carry out a command line in a session that is already there."""
+    given = _parser().parse_args(arguments)
+    given.run(spark, given)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     given = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("wagecraft").setLevel(logging.INFO)
-    _run(build_session(given.master), given)
+    spark = build_session(given.master)
+    try:
+        given.run(spark, given)
+    finally:
+        clear_scratch(spark)

@@ -9,6 +9,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
+from wagecraft.functions.numbers import quoted
+
 
 @dataclass(frozen=True)
 class Minimum:
@@ -21,8 +23,8 @@ class Minimum:
 
     def holds(self) -> Column:
         """True unless the value is too low. A missing value breaks no minimum."""
-        value = F.col(self.column)
-        return value.isNull() | (value > self.lowest if self.strict else value >= self.lowest)
+        value, above = quoted(self.column), ">" if self.strict else ">="
+        return F.expr(f"{value} IS NULL OR {value} {above} {self.lowest}")
 
 
 @dataclass(frozen=True)

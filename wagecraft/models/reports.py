@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wagecraft.models.base import Predictor
 from wagecraft.models.linear import LinearModel
 from wagecraft.models.selection import Trial, best_trial
 from wagecraft.models.trees.ensemble import TreeEnsemble
@@ -24,6 +25,13 @@ def importances(spark: SparkSession, model: TreeEnsemble | StoredForest) -> Data
     return local_frame(spark, model.importances().items(), "feature string, importance double")
 
 
+def explanation(spark: SparkSession, model: Predictor) -> tuple[str, DataFrame]:
+    """A name and a table for what drives the model: its coefficients, or its importances."""
+    if isinstance(model, LinearModel):
+        return "coefficients", coefficients(spark, model)
+    return "importances", importances(spark, model)
+
+
 def fold_errors(spark: SparkSession, trials: Sequence[Trial]) -> DataFrame:
     """A row per trial and fold. ``model_rank`` is 1 plus the trials with a lower ``mean_mse``."""
     means = [trial.mean_mse for trial in trials if trial.mean_mse is not None]

@@ -81,9 +81,10 @@ def column_means(frame: DataFrame, columns: Sequence[str]) -> dict[str, float |
 
 def fill_with(frame: DataFrame, values: Mapping[str, float | None]) -> DataFrame:
     """Make each named column a double, with its value in place of nulls."""
-    return frame.withColumns(
-        {name: F.coalesce(F.col(name).cast("double"), F.lit(values[name])) for name in values}
-    )
+    others = [name for name, kind in frame.dtypes if name in values and kind != "double"]
+    doubles = frame.withColumns({name: F.col(name).cast("double") for name in others})
+    known = {name: value for name, value in values.items() if value is not None}
+    return doubles.fillna(known) if known else doubles
 
 
 def fill_mean(frame: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -12,13 +12,14 @@ TRAIN_FILE = "train_features.csv"
 LABEL_FILE = "train_salaries.csv"
 TEST_FILE = "test_features.csv"
 
+LINES_TABLE = "csv_lines.parquet"
 LINE_SCHEMA = (
     "line_id bigint, delivery_id bigint, file_name string, line_no bigint, line_text string"
 )
 
 
-def delivered_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spark.read.schema(LINE_SCHEMA).parquet(f"{data_dir}/csv_lines.parquet")
+def delivered_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.schema(LINE_SCHEMA).parquet(f"{folder}/{LINES_TABLE}")
 
 
 def parse_deliveries(lines: DataFrame, layout: Layout) -> DataFrame:

@@ -98,6 +98,12 @@ def build_study_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return TrainingData.of(Inputs.in_folder(spark, data_dir), study=True).rows
 
 
+def build_study_scoring_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw test posting with the study's 14 features; missing ones take the batch's mean."""
+    inputs = Inputs.in_folder(spark, data_dir)
+    return TrainingData.of(inputs, study=True).scoring_rows(inputs.test)
+
+
 def feature_target_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training table as a learner takes it: a feature vector and a salary per row."""
     data = TrainingData.of(Inputs.in_folder(spark, data_dir))

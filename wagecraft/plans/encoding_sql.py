@@ -99,6 +99,16 @@ FROM test_features LEFT JOIN by_profile g USING ({each("@", CATEGORIES)})
 
 STUDY_TABLE = f"{WITH_FEATURES} SELECT * FROM study"
 
+STUDY_SCORING_TABLE = f"""
+{WITH_FEATURES}
+SELECT row_ord, job_id, {each("coalesce(t.@, avg(t.@) OVER ()) AS @", STUDY_FEATURES)},
+    {each("t.@ IS NULL", STUDY_FEATURES, " OR ")} AS filled
+FROM (
+    SELECT * FROM test_features {each("LEFT JOIN by_@ USING (@)", CATEGORIES, " ")}
+    LEFT JOIN by_codes USING ({each("@_enc", CATEGORIES)})
+) t
+"""
+
 FEATURE_VECTORS = f"""
 {WITH_FEATURES}
 SELECT row_ord, job_id, [{each("@", MODEL_FEATURES)}] AS features, salary FROM training

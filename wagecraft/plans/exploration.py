@@ -74,13 +74,17 @@ def density_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return _market(spark, data_dir).density()
 
 
-def describe_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each employer's salaries summarised, and the employers ranked by their mean."""
-    summary = Distribution(_clean(spark, data_dir), SALARY, [COMPANY]).summary()
+def _ranked_employers(salaries: DataFrame) -> DataFrame:
+    summary = Distribution(salaries, SALARY, [COMPANY]).summary()
     described = summary.select(COMPANY, *description(SALARY))
     return rank_descending(described, "mean_salary", [COMPANY], "mean_rank")
 
 
+def describe_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each employer's salaries summarised, and the employers ranked by their mean."""
+    return _ranked_employers(_clean(spark, data_dir))
+
+
 def describe_stepped_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The salaries at every third year of experience and every twelfth mile, with their skew."""
     rows = profiling.by_feature(_clean(spark, data_dir), list(STEPPED_VALUES), SALARY)
@@ -173,6 +177,11 @@ def sample_categories(spark: SparkSession, data_dir: str, seed: int = 0) -> Data
     return sampling.sample_categories(salaries, COMPANY, SAMPLED_COMPANIES, seed)
 
 
+def describe_sampled_companies(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
+    """The 20 sampled employers side by side: their salaries summarised and ranked by mean."""
+    return _ranked_employers(sample_categories(spark, data_dir, seed))
+
+
 def select_group_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The salaries at each of the compared distances, once per entry of the list."""
     salaries = _clean(spark, data_dir).select(MILES, POSTINGS.order, SALARY)

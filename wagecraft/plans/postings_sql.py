@@ -72,11 +72,10 @@ scoring AS (
     FROM (SELECT * FROM clean_test {LOOKUP_JOINS}) t
 ),
 encoded AS (SELECT * FROM clean {each("JOIN by_@ USING (@)", CATEGORIES, " ")}),
+by_codes AS (SELECT {each("@_enc", CATEGORIES)}, {SALARY_STATISTICS} FROM encoded GROUP BY ALL),
 study AS (
     SELECT row_ord, job_id, {each("@", STUDY_FEATURES)}, salary
-    FROM encoded
-    JOIN (SELECT {each("@_enc", CATEGORIES)}, {SALARY_STATISTICS} FROM encoded GROUP BY ALL)
-        USING ({each("@_enc", CATEGORIES)})
+    FROM encoded JOIN by_codes USING ({each("@_enc", CATEGORIES)})
 )
 """
 

@@ -1,8 +1,8 @@
 """Headered CSV as a table of lines, and from there as typed rows.
 
-A table of lines has ``line_no``, counted from 1 in each file, and ``line_text``. Any other columns
-say where the line came from and are carried along, so that a bad line can be traced to its file.
-A record is one line: a quoted field cannot hold a line break.
+A table of lines has a unique ``line_id``, ``line_no`` counted from 1 in each file, and
+``line_text``. Any other columns say where the line came from and are carried along, so that a bad
+line can be traced to its file. A record is one line: a quoted field cannot hold a line break.
 """
 
 from __future__ import annotations
@@ -23,7 +23,8 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The text files at ``path`` as ``(line_id, file_path, file_name, line_no, line_text)``.
 
     ``line_id`` numbers all lines from 0, with files in the order of their paths. Lines are
-    numbered from the size of each input split, so the text is not shuffled.
+    numbered from the size of each input split, so the text is not shuffled, and what is fetched and
+    broadcast is one row per task's share of a file.
     """
     split = ["file_path", "file_block_start"]
     lines = materialize(
@@ -124,7 +125,7 @@ def infer_schema(lines: DataFrame, file_keys: Sequence[str]) -> DataFrame:
             F.max(F.when(present, generality.otherwise(2))).alias("generality"),
         )
     )
-    headers = _headers(lines).select(*keys, "_names")
+    headers = _headers(lines).groupBy(*keys).agg(F.min_by("_names", "line_id").alias("_names"))
     readable = materialize(
         tallies.join(headers, keys).where(F.col("width") <= F.array_size("_names")).drop("_names")
     )

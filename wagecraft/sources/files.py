@@ -28,11 +28,11 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(location) or [])
 
 
-def publish(spark: SparkSession, path: str, content: bytes) -> None:
-    """Write a file so that it appears whole or not at all. One that exists stays as it is."""
+def publish(spark: SparkSession, path: str, content: bytes) -> bool:
+    """Write a file so that it appears whole or not at all; false if it exists and so stays as is."""
     system, location = _locate(spark, path)
     if system.exists(location):
-        return
+        return False
     draft = location.suffix(f".{uuid.uuid4().hex}.draft")
     stream = system.create(draft)
     try:
@@ -41,6 +41,7 @@ def publish(spark: SparkSession, path: str, content: bytes) -> None:
         stream.close()
     if not system.rename(draft, location):
         raise OSError(f"Could not publish {path}")
+    return True
 
 
 def read(spark: SparkSession, path: str) -> bytes:

@@ -6,22 +6,21 @@ loads as usual.
 
 from __future__ import annotations
 
+import json
 from dataclasses import fields
+from pkgutil import resolve_name
 from typing import Any
 
 from pyspark.ml import Estimator, Model
 from pyspark.ml.param import Params
-from pyspark.ml.util import (
-    DefaultParamsReader,
-    DefaultParamsWriter,
-    MLReadable,
-    MLReader,
-    MLWritable,
-    MLWriter,
-)
+from pyspark.ml.util import MLReadable, MLReader, MLWritable, MLWriter
 from pyspark.sql import DataFrame
 
 from wagecraft.runtime import LARGE_ROWS
+from wagecraft.sources import files
+
+# Where MLlib looks for the class of a saved stage.
+_METADATA = "metadata/part-00000"
 
 
 class Learner(Estimator):
@@ -58,36 +57,41 @@ class Fitted(Saved, Model):
     """A model whose state is its dataclass fields."""
 
 
+def _class_name(value: object) -> str:
+    return f"{type(value).__module__}.{type(value).__name__}"
+
+
 class _FieldWriter(MLWriter):
-    def __init__(self, model: Saved) -> None:
+    def __init__(self, saved: Saved) -> None:
         super().__init__()
-        self.model = model
+        self.saved = saved
 
     def saveImpl(self, path: str) -> None:
-        contents = {"values": {}, "tables": [], "models": []}
-        for name, value in self.model.stored_fields().items():
+        contents = {"class": _class_name(self.saved), "values": {}, "tables": [], "parts": {}}
+        for name, value in self.saved.stored_fields().items():
             if isinstance(value, DataFrame):
                 value.write.options(**LARGE_ROWS).parquet(f"{path}/{name}")
                 contents["tables"].append(name)
-            elif isinstance(value, MLWritable):
+            elif isinstance(value, Saved):
                 value.save(f"{path}/{name}")
-                contents["models"].append(name)
+                contents["parts"][name] = _class_name(value)
             else:
                 contents["values"][name] = value
-        DefaultParamsWriter.saveMetadata(self.model, path, self.sparkSession, contents)
+        if not files.publish(self.sparkSession, f"{path}/{_METADATA}", json.dumps(contents).encode()):
+            raise FileExistsError(f"{path} already holds a model")
 
 
 class _FieldReader(MLReader):
-    def __init__(self, model_type: type[Saved]) -> None:
+    def __init__(self, saved_type: type[Saved]) -> None:
         super().__init__()
-        self.model_type = model_type
+        self.saved_type = saved_type
 
     def load(self, path: str) -> Saved:
         spark = self.sparkSession
-        contents = DefaultParamsReader.loadMetadata(path, spark)
+        contents = json.loads(files.read(spark, f"{path}/{_METADATA}"))
         stored = dict(contents["values"])
         for name in contents["tables"]:
             stored[name] = spark.read.parquet(f"{path}/{name}")
-        for name in contents["models"]:
-            stored[name] = DefaultParamsReader.loadParamsInstance(f"{path}/{name}", spark)
-        return self.model_type.from_stored_fields(stored)
+        for name, class_name in contents["parts"].items():
+            stored[name] = resolve_name(class_name).load(f"{path}/{name}")
+        return self.saved_type.from_stored_fields(stored)

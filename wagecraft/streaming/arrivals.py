@@ -16,9 +16,6 @@ from wagecraft.sources.tables import ordered
 BATCH_SETTING = "spark.wagecraft.streamBatchBytes"
 DEFAULT_BATCH_BYTES = 256 * 2**30
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_DISK_BACKED_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 
 def read_arrivals(spark: SparkSession, path: str, schema: StructType, order: str) -> DataFrame:
     """Stream the Parquet files that land in the folder ``path``, or the single file it names."""
@@ -33,11 +30,9 @@ def read_arrivals(spark: SparkSession, path: str, schema: StructType, order: str
 def catch_up(spark: SparkSession, writer: DataStreamWriter, folder: str) -> None:
     """Process all that has arrived since the last run that used ``folder``, then stop.
 
-    No column holds a time, so state never expires. Unless the session names a state store, one
-    that keeps the state on disk is used.
+    No column holds a time, so state never expires. The session should keep it on disk, as those of
+    ``build_session`` do.
     """
-    if spark.conf.get(_STATE_STORE_SETTING, None) is None:
-        spark.conf.set(_STATE_STORE_SETTING, _DISK_BACKED_STORE)
     writer = writer.option("checkpointLocation", f"{folder}/progress")
     writer.trigger(availableNow=True).start().awaitTermination()
 
