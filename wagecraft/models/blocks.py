@@ -11,7 +11,7 @@ from __future__ import annotations
 import gc
 import math
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Container, Iterable, Iterator, Sequence
 from functools import cache
 from typing import NamedTuple
 
@@ -94,6 +94,18 @@ def _as_row(block: Block) -> Iterator[pa.RecordBatch]:
     yield pa.record_batch({"dataset": [block.dataset], "number": [block.number], **arrays})
 
 
+def _from_rows(batches: Iterable[pa.RecordBatch], row_type: np.dtype) -> Iterator[Block]:
+    for batch in batches:
+        for dataset, number, x, y, weight in zip(*batch.columns, strict=True):
+            yield Block(
+                dataset.as_py(),
+                number.as_py(),
+                np.frombuffer(x.as_buffer(), row_type),
+                np.frombuffer(y.as_buffer()),
+                np.frombuffer(weight.as_buffer()),
+            )
+
+
 class Blocks:
     """Rows of ``(dataset, y, *features)``, held as blocks while the context is open.
 
@@ -131,17 +143,19 @@ class Blocks:
     def __exit__(self, *_) -> None:
         self._table.drop()
 
-    def map(self, work: Callable[[Block], Iterable[pa.RecordBatch]], schema: str) -> DataFrame:
-        """The rows that ``work`` makes of each block."""
+    def map(
+        self,
+        work: Callable[[Block], Iterable[pa.RecordBatch]],
+        schema: str,
+        datasets: Container[int] | None = None,
+    ) -> DataFrame:
+        """The rows that ``work`` makes of each block of ``datasets``, or of all."""
         changes, row_type = list(self._changes), self.row_type
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             _settle_worker()
-            for batch in batches:
-                for dataset, number, x, y, weight in zip(*batch.columns, strict=True):
-                    x = np.frombuffer(x.as_buffer(), row_type)
-                    y, weight = np.frombuffer(y.as_buffer()), np.frombuffer(weight.as_buffer())
-                    block = Block(dataset.as_py(), number.as_py(), x, y, weight)
+            for block in _from_rows(batches, row_type):
+                if datasets is None or block.dataset in datasets:
                     for change in changes:
                         block = change(block)
                     yield from work(block)

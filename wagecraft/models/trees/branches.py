@@ -68,7 +68,7 @@ def grow_branches(blocks: Blocks, specs: Sequence[TreeSpec], trunks: Trunks) ->
 
     tasks = min(frontier.slots, max(blocks.cores, int(weights.sum()) // _ROWS_PER_TASK))
     return (
-        blocks.map(scatter, "key int, x binary, y binary, weight binary")
+        blocks.map(scatter, "key int, x binary, y binary, weight binary", frontier.datasets)
         .repartitionById(max(tasks, 1), "key")
         .groupBy("key")
         .applyInArrow(finish, BRANCH_SCHEMA)

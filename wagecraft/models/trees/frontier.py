@@ -75,6 +75,7 @@ class Frontier:
             for tree, own in enumerate(leaves)
             if len(own)
         ]
+        self.datasets = {front.spec.dataset for front in self.fronts}
 
     def route(self, block: Block) -> Iterator[Arrivals]:
         """Send the block's rows down each tree of its dataset."""

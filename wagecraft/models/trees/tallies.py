@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Container, Iterable
 from typing import NamedTuple, TypeVar
 
 import numpy as np
@@ -41,12 +41,13 @@ class Tally(NamedTuple):
 
 def tally_blocks(
     blocks: Blocks,
+    datasets: Container[int],
     count: Callable[[Block], Iterable[Tally]],
     conclude: Callable[[Tally], Columns],
     at_most: int,
     span: int,
 ) -> Columns:
-    """Tally each block with ``count``, add the tallies up, and ``conclude`` from the sums.
+    """Tally each block of ``datasets`` with ``count``, and ``conclude`` from the tallies' sum.
 
     ``conclude`` gives a named tuple of columns, which are fetched in the order of the first. It
     runs in tasks, on ``span`` consecutive cells at a time, unless the ``at_most`` cells that the
@@ -59,7 +60,7 @@ def tally_blocks(
     def concluded(sums: pa.Table) -> Columns:
         return conclude(Tally.of(*(sums[name].to_numpy() for name in Tally._fields)))
 
-    partials = blocks.map(rows, "cell bigint, weight double, total double")
+    partials = blocks.map(rows, "cell bigint, weight double, total double", datasets)
     if at_most <= MAX_FETCHED_CELLS:
         return concluded(partials.toArrow())
 

@@ -83,7 +83,7 @@ def _feature_ranges(blocks: Blocks, frontier: Frontier) -> np.ndarray:
             yield pa.record_batch(list(columns), ["slot", "feature", "low", "high"])
 
     found = (
-        blocks.map(extremes, "slot bigint, feature bigint, low float, high float")
+        blocks.map(extremes, "slot bigint, feature bigint, low float, high float", frontier.datasets)
         .groupBy("slot", "feature")
         .agg(F.min("low"), F.max("high"))
         .toArrow()
@@ -107,6 +107,7 @@ def _best_splits(
 
     return tally_blocks(
         blocks,
+        frontier.datasets,
         histograms,
         partial(splits.from_histogram, blocks.width, bins),
         at_most=frontier.slots * slot_cells * blocks.most_per_dataset,
@@ -131,7 +132,7 @@ def _set_huber_leaves(blocks: Blocks, specs: Sequence[TreeSpec], trunks: Trunks)
         return residuals.leaf_values(cut_of_slot[residuals.slot])
 
     span = _SLOTS_PER_GROUP * huber.BUCKETS
-    slots, values = tally_blocks(blocks, sketches, leaf_values, blocks.rows, span)
+    found = tally_blocks(blocks, frontier.datasets, sketches, leaf_values, blocks.rows, span)
     for front in frontier.fronts:
-        part = front.own(slots)
-        front.trunk.value[front.leaves[slots[part] - front.first_slot]] = values[part]
+        part = front.own(found.slot)
+        front.trunk.value[front.leaves[found.slot[part] - front.first_slot]] = found.value[part]

@@ -46,15 +46,19 @@ class Encoding(Fitted):
     def columns(self) -> list[str]:
         return [name + self.suffix for name in self.features]
 
-    def _transform(self, frame: DataFrame) -> DataFrame:
+    def attach(self, frame: DataFrame, probe: DataFrame) -> DataFrame:
+        """Add the codes to ``frame``, with ``probe`` as a cheaper source of the same values."""
         texts = {f"_text_{no}": as_text(name) for no, name in enumerate(self.features)}
-        rows = probe = frame.withColumns(texts)
+        rows, probe = frame.withColumns(texts), probe.withColumns(texts)
         for name, text, column in zip(self.features, texts, self.columns, strict=True):
             own = self.table.where(F.col(FEATURE) == name)
             codes = own.selectExpr(f"{FEATURE_VALUE} AS {text}", f"{CODE} AS {quoted(column)}")
             rows = join_lookup(rows, codes, self.sizes[name], [text], probe=probe)
         return rows.select(*frame.columns, *self.columns)
 
+    def _transform(self, frame: DataFrame) -> DataFrame:
+        return self.attach(frame, frame)
+
 
 @dataclass(eq=False)
 class TargetMeanEncoder(Learner):

@@ -59,13 +59,9 @@ class GroupStatisticsModel(Fitted):
         """The mean of each statistic over the rows that it was learned from."""
         return measure(self.table, {s: weighted_mean(F.col(s), F.col("n")) for s in STATISTICS})
 
-    def attach(self, frame: DataFrame, probe: DataFrame | None = None) -> DataFrame:
-        """Transform ``frame``, with ``probe`` as a cheaper source of its keys."""
-        joined = join_lookup(frame, self.table.drop("n"), self.size, self.keys, probe=probe)
-        return joined.select(*frame.columns, *STATISTICS)
-
     def _transform(self, frame: DataFrame) -> DataFrame:
-        return self.attach(frame)
+        joined = join_lookup(frame, self.table.drop("n"), self.size, self.keys)
+        return joined.select(*frame.columns, *STATISTICS)
 
 
 @dataclass(eq=False)
@@ -92,8 +88,10 @@ class FeatureModel(Fitted):
 
     def look_up(self, frame: DataFrame) -> DataFrame:
         """Add the features and leave unseen ones null. That is all the training rows need."""
-        probe = frame if set(self.statistics.keys) <= set(frame.columns) else None
-        return self.statistics.attach(self.encoding.transform(frame), probe)
+        if set(self.statistics.keys) & set(self.encoding.columns):
+            return self.statistics.transform(self.encoding.transform(frame))
+        # The largest lookup comes first, so that a shuffle moves the rows while they are narrow.
+        return self.encoding.attach(self.statistics.transform(frame), probe=frame)
 
     def _transform(self, frame: DataFrame) -> DataFrame:
         rows = self.look_up(frame).withColumn(FILLED, any_null(self.columns))

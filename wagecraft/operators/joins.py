@@ -47,7 +47,7 @@ def join_lookup(
     how: str = "left",
     probe: DataFrame | None = None,
 ) -> DataFrame:
-    """Join ``rows`` to a ``table`` of ``size`` bytes that has few rows per key.
+    """Join ``rows`` to a materialized ``table`` of ``size`` bytes.
 
     Hot keys are sought in ``rows``, or in ``probe`` if that has the same keys at less cost. A
     stream cannot be searched beforehand, so there adaptive execution has to split them.
@@ -55,8 +55,10 @@ def join_lookup(
     limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
     if size <= limit:
         return rows.join(F.broadcast(table), list(keys), how)
-    [hot] = [{}] if rows.isStreaming else hot_keys([rows if probe is None else probe], keys)
-    return salted_join(rows, table, keys, hot, {}, how)
+    if rows.isStreaming:
+        return salted_join(rows, table, keys, {}, {}, how)
+    hot_rows, hot_entries = hot_keys([rows if probe is None else probe, table], keys)
+    return salted_join(rows, table, keys, hot_rows, hot_entries if how == "inner" else {}, how)
 
 
 def attach_labels(features: DataFrame, labels: DataFrame, key: str) -> DataFrame:
