@@ -14,7 +14,6 @@ from wagecraft.runtime import local_frame
 SMALL_DATA_SETTINGS = {
     "spark.driver.memory": "6g",
     "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xms2g -Xmn600m -XX:MetaspaceSize=400m",
-    "spark.buffer.pageSize": "2m",
 }
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wagecraft.functions.numbers import any_null, count_where, nan_to_null
@@ -45,28 +45,34 @@ def usable(frame: DataFrame, rules: Sequence[Minimum]) -> DataFrame:
     return drop_invalid(drop_nulls(frame.drop(COPIES)), rules)
 
 
+def _distinct_by_key(frame: DataFrame, key: str, order: str) -> DataFrame:
+    """``drop_duplicates`` by the very shuffle and sort that a join on ``key`` will need."""
+    others = [name for name in frame.columns if name not in (key, order)]
+    equal_rows = Window.partitionBy(DIGEST, key, *others).orderBy(order)
+    all_of_them = equal_rows.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    marks = {COPIES: F.count("*").over(all_of_them), "_earlier": F.lag(DIGEST).over(equal_rows)}
+    by_key = frame.withColumn(DIGEST, digest([key])).repartition(DIGEST, key)
+    return by_key.withColumns(marks).where("_earlier IS NULL").drop("_earlier")
+
+
 def join_distinct(features: DataFrame, labels: DataFrame, key: str, order: str) -> DataFrame:
     """The distinct rows of an inner join, with the ``order`` of ``features`` and their ``copies``.
 
     Each side loses its repeats first: m copies of a row that meet k copies of its label make one
-    row, never m times k. For ordinary keys, one shuffle by key serves both that and the join. The
-    rows of a hot key merge where they are read, and what is left of them is joined with salt.
+    row, never m times k. For ordinary keys that costs no shuffle beyond the join's own. The rows
+    of a hot key merge where they are read, and what is left of them is joined with salt.
     """
     sides = [side.where(F.col(key).isNotNull()) for side in (features, labels)]
     hot = [found for of_side in hot_keys(sides, [key]) for found in of_side]
     is_hot = digest([key]).isin(hot)
 
-    def ordinary_rows(side: DataFrame) -> DataFrame:
-        by_key = side.where(~is_hot).withColumn(DIGEST, digest([key])).repartition(DIGEST, key)
-        return drop_duplicates(by_key, order)
-
     def hot_rows(side: DataFrame) -> DataFrame:
         return materialize(drop_duplicates(side.where(is_hot), order))
 
     def as_labels(side: DataFrame) -> DataFrame:
         return side.drop(order).withColumnRenamed(COPIES, "_label_copies")
 
-    left, right = map(ordinary_rows, sides)
+    left, right = (_distinct_by_key(side.where(~is_hot), key, order) for side in sides)
     pairs = left.join(as_labels(right).hint("merge"), [DIGEST, key]).drop(DIGEST)
     if hot:
         left, right = concurrently(features.sparkSession, hot_rows, sides)

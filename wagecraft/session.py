@@ -28,6 +28,8 @@ _SETTINGS = {
 
 _LOCAL_SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
+    # Every sort and aggregate of every task takes a page, by default of up to 64 MB.
+    "spark.buffer.pageSize": "2m",
     # Training runs many short Python stages, and over TCP each waits for a delayed acknowledgement.
     "spark.python.unix.domain.socket.enabled": "true",
 }
