@@ -1,8 +1,8 @@
-"""Where intermediate tables go, and what removing them may touch."""
+"""Where intermediate tables go, what removing them may touch, and how shuffles are sized."""
 
 import pytest
 
-from wagecraft import runtime
+from wagecraft import runtime, session
 
 
 @pytest.fixture
@@ -33,3 +33,15 @@ def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         runtime.shared_folder(spark)
+
+
+def test_shuffles_follow_the_input_size_unless_they_were_set(spark, setting, monkeypatch, tmp_path):
+    partitions = "spark.sql.shuffle.partitions"
+    (tmp_path / "input").write_bytes(bytes(3_000))
+    monkeypatch.setattr(session, "INPUT_BYTES_PER_PARTITION", 3)
+    setting(partitions, 5)
+    session.size_shuffles(spark, [str(tmp_path)])
+    assert spark.conf.get(partitions) == "5"
+    spark.conf.unset(partitions)
+    session.size_shuffles(spark, [str(tmp_path), str(tmp_path / "absent")])
+    assert spark.conf.get(partitions) == "1000"

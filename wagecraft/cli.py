@@ -24,7 +24,7 @@ from wagecraft.plans import (
     streams,
 )
 from wagecraft.runtime import clear_scratch
-from wagecraft.session import build_session
+from wagecraft.session import build_session, size_shuffles
 from wagecraft.sources.csv_lines import read_lines
 from wagecraft.sources.output import Output
 from wagecraft.sources.tables import Inputs
@@ -142,10 +142,15 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _carry_out(spark: SparkSession, given: argparse.Namespace) -> None:
+    paths = map(vars(given).get, (*_INPUTS, "deliveries", "data_dir"))
+    size_shuffles(spark, filter(None, paths))
+    given.run(spark, given)
+
+
 def run(spark: SparkSession, arguments: Sequence[str]) -> None:
     """Carry out a command line in a session that is already there."""
-    given = _parser().parse_args(arguments)
-    given.run(spark, given)
+    _carry_out(spark, _parser().parse_args(arguments))
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -154,6 +159,6 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("wagecraft").setLevel(logging.INFO)
     spark = build_session(given.master)
     try:
-        given.run(spark, given)
+        _carry_out(spark, given)
     finally:
         clear_scratch(spark)

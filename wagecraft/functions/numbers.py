@@ -37,6 +37,11 @@ def count_where(condition: Column, weight: Column) -> Column:
     return F.coalesce(F.sum(F.when(condition, weight)), F.lit(0))
 
 
+def sketch_shard() -> Column:
+    """A grouping key under which no task merges the sketches of over a thousand others."""
+    return F.expr("spark_partition_id() div 1000")
+
+
 def any_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.or_, conditions, F.lit(False))
 

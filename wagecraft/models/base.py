@@ -116,12 +116,16 @@ def distinct_frames(frames: Sequence[DataFrame]) -> tuple[list[DataFrame], list[
 def with_prediction(
     frame: DataFrame, features: Sequence[str], predict: Callable[[np.ndarray], np.ndarray]
 ) -> DataFrame:
-    """Apply ``predict`` to batches of rows. Only the features leave the JVM; nothing is shuffled."""
+    """Apply ``predict``, a model whose settings bound its size, to batches of rows.
+
+    Only the features leave the JVM, and nothing is shuffled.
+    """
+    model = frame.sparkSession.sparkContext.broadcast(predict)
 
     @F.arrow_udf("double")
     def prediction(*columns: pa.Array) -> pa.Array:
         x = as_matrix(columns)
-        return pa.array(predict(np.nan_to_num(x)), pa.float64(), mask=np.isnan(x).any(axis=1))
+        return pa.array(model.value(np.nan_to_num(x)), pa.float64(), mask=np.isnan(x).any(axis=1))
 
     ship_package(frame.sparkSession)
     return frame.withColumn(PREDICTION, prediction(*features))

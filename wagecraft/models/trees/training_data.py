@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
@@ -9,6 +10,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wagecraft.functions.numbers import sketch_shard
 from wagecraft.models.base import DATASET, NothingToFit, distinct_frames, stack
 from wagecraft.models.blocks import Block, Blocks
 from wagecraft.models.trees.splits import BINS
@@ -17,6 +19,8 @@ from wagecraft.operators.cleaning import drop_nulls
 # Bin edges for each feature, ascending; None where trees split on the values themselves.
 Edges = Sequence[Sequence[float]] | None
 
+# Edges lie midway between the distinct quantiles at these shares.
+_SHARES = np.linspace(0, 1, BINS)
 _EDGE_ACCURACY = 4 * BINS
 
 
@@ -82,20 +86,33 @@ def prepare(
 
 
 def _profiles(rows: DataFrame, binned: Sequence[str], target: str) -> dict[int, Profile]:
-    shares = F.expr(f"array({', '.join(f'{i / (BINS - 1)}D' for i in range(BINS))})")
-    found = rows.groupBy(DATASET).agg(
+    shares = F.expr(f"array({', '.join(f'{share}D' for share in _SHARES)})")
+    quantiles = [F.percentile_approx(name, shares, _EDGE_ACCURACY) for name in binned]
+    in_shards = rows.withColumn("_shard", sketch_shard())
+    per_shard = in_shards.groupBy(DATASET, "_shard").agg(
         F.count("*"),
         F.avg(target),
         F.percentile_approx(target, 0.5),
-        F.array(F.min(target), F.max(target)),
-        *(F.percentile_approx(name, shares, _EDGE_ACCURACY).alias(name) for name in binned),
+        F.min(target),
+        F.max(target),
+        *quantiles,
     )
-    return {
-        row[0]: Profile(*row[1:5], [_midpoints(row[name]) for name in binned] or None)
-        for row in found.collect()
-    }
+    shards = defaultdict(list)
+    for dataset, _, *figures in per_shard.collect():
+        shards[dataset].append(figures)
+    return {dataset: _merged(*zip(*own, strict=True)) for dataset, own in shards.items()}
 
 
-def _midpoints(quantiles: Sequence[float]) -> list[float]:
-    values = np.unique(quantiles)
-    return ((values[1:] + values[:-1]) / 2).tolist()
+def _merged(
+    sizes: tuple, means: tuple, medians: tuple, lows: tuple, highs: tuple, *quantiles: tuple
+) -> Profile:
+    """The profile of a dataset, from the figures of each of its shards."""
+
+    def quantile(values: Sequence, share: np.ndarray | float) -> np.ndarray:
+        weights = np.repeat(sizes, np.size(values[0]))
+        return np.quantile(np.ravel(values), share, weights=weights, method="inverted_cdf")
+
+    steps = [np.unique(quantile(of_feature, _SHARES)) for of_feature in quantiles]
+    edges = [((values[1:] + values[:-1]) / 2).tolist() for values in steps]
+    mean, median = float(np.average(means, weights=sizes)), float(quantile(medians, 0.5))
+    return Profile(sum(sizes), mean, median, [min(lows), max(highs)], edges or None)

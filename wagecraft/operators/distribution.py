@@ -27,6 +27,9 @@ MAX_SORTED_VALUES = 1_000_000
 # A wider group is cut into this many runs of values, of which at most eight are kept apart.
 _RUNS = 64
 
+# Ranks to within 0.1%, in sketches of a few kilobytes.
+_SKETCH_ACCURACY = 1_000
+
 # A hash of the keys. It sorts faster than they do, and stands in for them where there are none.
 _GROUP = "_group"
 
@@ -224,7 +227,8 @@ def _narrow_wide_groups(counts: DataFrame, keys: list[str], limit: int) -> DataF
 def _merge_runs(counts: DataFrame, keys: list[str]) -> DataFrame:
     """Cut each group into runs of values, and make one row of each run that holds no quartile."""
     shares = [i / _RUNS for i in range(1, _RUNS)]
-    pivots = counts.groupBy(*keys).agg(F.percentile_approx("_value", shares).alias("_pivots"))
+    sketched = F.percentile_approx("_value", shares, _SKETCH_ACCURACY)
+    pivots = counts.groupBy(*keys).agg(sketched.alias("_pivots"))
     run = F.size(F.filter("_pivots", lambda pivot: pivot < F.col("_value")))
     in_runs = materialize(_join_wide(counts, pivots, keys).withColumn("_run", run).drop("_pivots"))
     runs = in_runs.groupBy(*keys, "_run").agg(
@@ -240,7 +244,7 @@ def _merge_runs(counts: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def approximate_quartiles(
-    frame: DataFrame, value: str, keys: Sequence[str], accuracy: int = 10_000
+    frame: DataFrame, value: str, keys: Sequence[str], accuracy: int = _SKETCH_ACCURACY
 ) -> DataFrame:
     """``n``, quartiles and upper fence per group from a mergeable sketch, in one shuffle.
 

@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wagecraft.functions.numbers import any_null, count_where, quoted, weighted_mean
+from wagecraft.functions.numbers import any_null, count_where, quoted, sketch_shard, weighted_mean
 from wagecraft.operators.ordering import number_rows
 
 FEATURE = "feature"
@@ -86,13 +86,17 @@ def distinct_values(frame: DataFrame, features: Sequence[str], order: str) -> Da
 
 def approximate_cardinality(frame: DataFrame, keys: Mapping[str, Sequence[str]]) -> DataFrame:
     """For each named set of columns: its complete rows, and about how many of them differ."""
-
-    def figures(columns: Sequence[str]) -> list[Column]:
+    per_shard, figures = [], {}
+    for no, (name, columns) in enumerate(keys.items()):
         digest = F.when(~any_null(columns), F.xxhash64(*columns))
-        estimate = F.hll_sketch_estimate(F.hll_sketch_agg(digest, _SKETCH_BITS))
-        return [F.count(digest).alias("non_null"), estimate.alias("approx_distinct")]
-
-    return _row_per_label(frame, FEATURE, {name: figures(keys[name]) for name in keys})
+        per_shard.append(F.count(digest).alias(f"rows{no}"))
+        per_shard.append(F.hll_sketch_agg(digest, _SKETCH_BITS).alias(f"sketch{no}"))
+        figures[name] = [
+            F.zeroifnull(F.sum(f"rows{no}")).alias("non_null"),
+            F.hll_sketch_estimate(F.hll_union_agg(f"sketch{no}")).alias("approx_distinct"),
+        ]
+    shards = frame.withColumn("_shard", sketch_shard()).groupBy("_shard").agg(*per_shard)
+    return _row_per_label(shards, FEATURE, figures)
 
 
 def unseen_values(

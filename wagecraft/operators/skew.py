@@ -20,7 +20,10 @@ DIGEST = "_digest"
 # Keys are counted on this share of the rows. That decides the layout of a join, never its result.
 SAMPLED_SHARE = 0.02
 MIN_HOT_ROWS = 500
-MIN_SPREAD = 50
+MIN_PARTITIONS = 50
+
+# Beyond so many, a key has under 0.01% of the rows, and its task merely spills or is split later.
+MAX_HOT_KEYS = 10_000
 
 # The digest of each hot key, with the number of parts, a power of two, to deal its rows over.
 HotKeys = Mapping[int, int]
@@ -31,26 +34,21 @@ def digest(keys: Sequence[str]) -> Column:
 
 
 def hot_keys(frames: Sequence[DataFrame], keys: Sequence[str]) -> list[HotKeys]:
-    """For each side of a join, the keys that alone would fill a shuffle partition or more.
-
-    So there are never more hot keys than partitions, however large the frames are.
-    """
-    partitions = int(frames[0].sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = max(MIN_SPREAD, partitions)
-    sampled = union(
-        frame.sample(SAMPLED_SHARE, side).select(
-            F.lit(side).alias("side"), digest(keys).alias(DIGEST)
-        )
+    """For each side of a join, the keys that alone would fill a shuffle partition or more."""
+    configured = int(frames[0].sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = max(MIN_PARTITIONS, configured)
+    digests = union(
+        frame.sample(SAMPLED_SHARE, side).select(F.lit(side).alias("side"), digest(keys).alias("key"))
         for side, frame in enumerate(frames)
     )
-    counts = sampled.groupingSets([["side", DIGEST], []], "side", DIGEST).count()
-    largest = counts.orderBy(F.desc("count")).take(spread + 1)
+    counts = digests.groupBy("side", "key").count()
+    total, largest = counts.agg(F.sum("count"), F.max("count")).first()
 
     found = [{} for _ in frames]
-    fair_share = max((count for _, _, count in largest), default=0) / spread
-    for side, key, count in largest:
-        if side is not None and count >= max(fair_share, MIN_HOT_ROWS * SAMPLED_SHARE):
-            found[side][key] = 2 ** math.ceil(math.log2(min(count, 4 * count / fair_share)))
+    threshold = max((total or 0) / min(partitions, MAX_HOT_KEYS), MIN_HOT_ROWS * SAMPLED_SHARE)
+    if total and largest >= threshold:
+        for side, key, count in counts.where(F.col("count") >= threshold).collect():
+            found[side][key] = 2 ** math.ceil(math.log2(min(count, 4 * partitions * count / total)))
     return found
 
 

@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import SparkSession
 
+from wagecraft.sources import files
+
+# Stored input swells several times in a sort, which at this much per partition still fits a task.
+INPUT_BYTES_PER_PARTITION = 128 * 2**20
+MAX_SHUFFLE_PARTITIONS = 200_000
+
 _SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -45,3 +51,15 @@ def build_session(
         if master.startswith("local"):
             builder = builder.config(map=_LOCAL_SETTINGS)
     return builder.config(map=dict(settings or {})).getOrCreate()
+
+
+def size_shuffles(spark: SparkSession, paths: Iterable[str]) -> None:
+    """Fit the number of shuffle partitions to the inputs at ``paths``, unless it has been set.
+
+    Adaptive execution merges partitions that turn out small, but never adds any.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    if spark.conf.get(setting, None) is None:
+        needed = sum(files.total_bytes(spark, path) for path in paths) // INPUT_BYTES_PER_PARTITION
+        fewest = max(int(spark.conf.get(setting)), 2 * spark.sparkContext.defaultParallelism)
+        spark.conf.set(setting, max(fewest, min(needed, MAX_SHUFFLE_PARTITIONS)))

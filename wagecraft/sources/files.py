@@ -28,6 +28,13 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(location) or [])
 
 
+def total_bytes(spark: SparkSession, pattern: str) -> int:
+    """The size of everything in the files and folders that match a glob."""
+    system, location = _locate(spark, pattern)
+    matches = system.globStatus(location) or []
+    return sum(system.getContentSummary(status.getPath()).getLength() for status in matches)
+
+
 def publish(spark: SparkSession, path: str, content: bytes) -> bool:
     """Write a file so that it appears whole or not at all; false if it exists and so stays as is."""
     system, location = _locate(spark, path)
