@@ -1,4 +1,4 @@
-"""Running the queries of the selected tests side by side, since each mostly waits for small jobs."""
+"""Running the selected tests' queries side by side, since each mostly waits for small jobs."""
 
 from __future__ import annotations
 

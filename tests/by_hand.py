@@ -23,8 +23,8 @@ def sample(rows: int, seed: int = 0) -> tuple[np.ndarray, np.ndarray]:
 
 def as_table(spark: SparkSession, x: np.ndarray, y: np.ndarray) -> DataFrame:
     """``(id, fold, a, b, c, y)`` in three partitions."""
-    ids = np.arange(len(y))
-    columns = {"id": ids, "fold": ids * 5 // len(y), **dict(zip(FEATURES, x.T, strict=True)), "y": y}
+    ids, features = np.arange(len(y)), dict(zip(FEATURES, x.T, strict=True))
+    columns = {"id": ids, "fold": ids * 5 // len(y), **features, "y": y}
     return materialize(spark.createDataFrame(pa.table(columns)).repartition(3))
 
 

@@ -33,7 +33,10 @@ LINE = pa.schema(
 POSTING_HEADER = "jobId,companyId,jobType,degree,major,industry,yearsExperience,milesFromMetropolis"
 
 # Texts that differ only in case, spacing or Unicode form, or that look like something else.
-ODD_TEXTS = ("", " ", "all", "NA", "web", "WEB ", "a,b", 'a"b', "\u00e9", "e\u0301", "\uff5e", "\U0001f600")
+ODD_TEXTS = (
+    *("", " ", "all", "NA", "web", "WEB ", "a,b", 'a"b'),
+    *("é", "é", "～", "\U0001f600"),
+)
 
 DELIVERED_FILES = {
     (1, "train_features.csv"): [
@@ -103,7 +106,8 @@ def odd_tables() -> dict[str, pa.Table]:
         train.append([f"E{i}", company, "CEO", "NONE", "NONE", "OIL", 3, 12])
         salaries.append((f"E{i}", salary))
     train += [*train[:20], [None] * 8, [None] * 8, *(_posting(rng, "HOT") for _ in range(1100))]
-    salaries += [*salaries[:10], ("HOT", 70), ("HOT", 70), ("HOT", 75), ("NOBODY", 50), (None, None)]
+    salaries += [*salaries[:10], ("HOT", 70), ("HOT", 70), ("HOT", 75)]
+    salaries += [("NOBODY", 50), (None, None)]
 
     ids = [f"T{i}" for i in range(150)] + [*ODD_TEXTS, "jobId", "#1", "two\nlines", "back\\slash"]
     test = [_posting(rng, job_id) for job_id in ids]

@@ -57,7 +57,8 @@ def test_a_row_that_breaks_two_rules_is_removed_once(frame):
 
 
 def test_prices_are_rounded_half_to_even_in_binary(frame):
-    rounded = frame("x double", zip([0.5015, 0.0625, 0.1875, None])).select(round_half_even(F.col("x")))
+    prices = frame("x double", zip([0.5015, 0.0625, 0.1875, None]))
+    rounded = prices.select(round_half_even(F.col("x")))
     assert_rows(rounded, zip([0.501, 0.062, 0.188, None]))
 
 

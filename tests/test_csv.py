@@ -62,7 +62,8 @@ def test_typed_values(frame, data_type, expected):
 def test_lines_are_numbered_across_splits_and_files(spark, setting, tmp_path):
     setting("spark.sql.files.maxPartitionBytes", 500)
     setting("spark.sql.files.openCostInBytes", 0)
-    files = {name: [f"{name}-{i}" for i in range(n)] for name, n in [("a", 700), ("b", 3), ("c", 9)]}
+    sizes = {"a": 700, "b": 3, "c": 9}
+    files = {name: [f"{name}-{i}" for i in range(size)] for name, size in sizes.items()}
     for name, lines in files.items():
         (tmp_path / name).write_text("\r\n".join(lines))
     in_order = [(name, no, text) for name in files for no, text in enumerate(files[name], 1)]
@@ -74,7 +75,8 @@ def test_columns_are_found_by_header_and_bad_lines_keep_their_place(spark, tmp_p
     path = tmp_path / "pay.csv.gz"
     path.write_bytes(gzip.compress(b'salary,note,jobId\n7,x,A\n\n8,"y,B\nNA,,C\n'))
     table = read_table(spark, str(path), POSTINGS.label_schema, "row_ord")
-    assert rows_of(table.orderBy("row_ord").drop("row_ord")) == [("A", 7), (None, None), ("C", None)]
+    in_order = rows_of(table.orderBy("row_ord").drop("row_ord"))
+    assert in_order == [("A", 7), (None, None), ("C", None)]
     assert "1 malformed lines" in caplog.text
 
 

@@ -15,7 +15,11 @@ POSTING = "level string, sector string, years long"
 
 @pytest.fixture(scope="module")
 def train(frame):
-    pays = {("CEO", "OIL"): [100, 110, 120, 130, 290], ("JUNIOR", "WEB"): [50, 70], ("CEO", "WEB"): [150]}
+    pays = {
+        ("CEO", "OIL"): [100, 110, 120, 130, 290],
+        ("JUNIOR", "WEB"): [50, 70],
+        ("CEO", "WEB"): [150],
+    }
     rows = [(*key, 10 if pay > 100 else 2, pay) for key in pays for pay in pays[key]]
     return frame(f"row_ord long, {POSTING}, pay long", [(i, *row) for i, row in enumerate(rows)])
 

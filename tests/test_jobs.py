@@ -18,7 +18,7 @@ COLUMNS = (
 HEADER = "flatId,town,kind,floorArea"
 FLATS = [(f"F{i}", "AB"[i % 2], "xyz"[i % 3], 20.5 + i % 7) for i in range(84)]
 RENTS = [(flat, 100 * (town == "B") + 2 * area) for flat, town, _, area in FLATS]
-TO_PRICE = [("T1", "A", "x", 20.5), ("T1", "A", "x", 20.5), ("T2", "B", "y", 24.5), ("T3", "A", "", 1)]
+TO_PRICE = 2 * [("T1", "A", "x", 20.5)] + [("T2", "B", "y", 24.5), ("T3", "A", "", 1)]
 
 
 def write_csv(path: Path, header: str, rows) -> None:

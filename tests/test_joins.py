@@ -30,6 +30,11 @@ def test_a_hot_key_on_either_side_is_spread_and_every_pair_meets_once(spark, pla
     assert largest_share(joined) < 0.25 < largest_share(left.join(right, "key"))
 
 
+def test_the_many_pairs_of_a_small_input_are_not_merged_back_into_one_task(spark):
+    left, right = with_hot_key(spark, "a", "x"), with_hot_key(spark, "b", "x", 100)
+    assert largest_share(joins.attach_labels(left, right, "key")) < 0.25
+
+
 def test_a_key_that_is_hot_on_both_sides_gives_every_pair_once(spark):
     left, right = with_hot_key(spark, "a", "x", 40), with_hot_key(spark, "b", "x", 30)
     [[digest]] = rows_of(spark.range(1).select(F.hash(F.lit("x"))))
@@ -61,5 +66,6 @@ def test_pairing_by_position_ignores_ids_and_surplus_labels(frame):
     features = frame("at long, id string", [(50, "b"), (10, "a"), (70, None)])
     labels = [(1, "z", 100), (2, "a", None), (3, "b", 300), (4, "c", 400)]
     for given, last in [(labels, 300), (labels[:2], None)]:
-        paired = joins.attach_by_position(features, frame("at long, id string, y long", given), "y", "at")
+        label_file = frame("at long, id string, y long", given)
+        paired = joins.attach_by_position(features, label_file, "y", "at")
         assert_rows(paired, [(10, 0, "a", 100), (50, 1, "b", None), (70, 2, None, last)])

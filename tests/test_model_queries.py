@@ -48,8 +48,9 @@ class Known:
 
     def __init__(self, data_dir):
         self.connection = database(data_dir)
+        in_file_order = "JOIN splits USING (row_ord, salary) ORDER BY pos"
         self.clean, self.training, self.study = (
-            self.sql(f"{WITH_FEATURES} FROM {name} JOIN splits USING (row_ord, salary) ORDER BY pos")
+            self.sql(f"{WITH_FEATURES} FROM {name} {in_file_order}")
             for name in ("clean", "training", "study")
         )
         self.y, self.fold = self.clean.salary.to_numpy(float), self.clean.fold.to_numpy()
@@ -99,7 +100,8 @@ def test_sketched_quartiles_lie_at_the_right_ranks(result, known):
     for company, values in salaries:
         for name, share in [("q1", 0.25), ("median", 0.5), ("q3", 0.75)]:
             estimate = found[name][company]
-            assert (values < estimate).mean() - 0.001 <= share <= (values <= estimate).mean() + 0.001
+            below, up_to = (values < estimate).mean(), (values <= estimate).mean()
+            assert below - 0.001 <= share <= up_to + 0.001
     assert found.upper_fence.equals(found.q3 + 1.5 * (found.q3 - found.q1))
 
 
@@ -194,7 +196,8 @@ def test_held_out_accuracy(result, known, query, share_of_variance):
     ordered, held_out = known.in_order(result), known.clean.held_out.to_numpy()
     assert ordered.held_out.tolist() == held_out.tolist()
     for rows in (held_out, ~held_out):
-        assert mse(ordered.prediction[rows], known.y[rows]) < share_of_variance * known.y[rows].var()
+        salaries = known.y[rows]
+        assert mse(ordered.prediction[rows], salaries) < share_of_variance * salaries.var()
     if query is not regression.adaboost_regression:
         x, y = known.study_x[~held_out], known.y[~held_out]
         assert mse(ordered.prediction[~held_out], y) < mse(by_hand.line(x, y)(x), y)

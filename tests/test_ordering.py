@@ -22,14 +22,16 @@ def test_positions_ignore_gaps_and_storage_order(frame):
 
 
 def test_numbering_starts_afresh_for_each_label(frame):
-    rows = [(label, 7 * i) for label, size in [("a", 200), ("b", 1), ("c", 90)] for i in range(size)]
+    sizes = {"a": 200, "b": 1, "c": 90}
+    rows = [(label, 7 * i) for label, size in sizes.items() for i in range(size)]
     numbered = ordering.number_rows(frame("label string, at long", rows), ["at"], per="label")
     assert_rows(numbered.rows, [(label, at, at // 7) for label, at in rows])
 
 
 def test_a_tie_across_many_partitions_shares_one_rank(frame):
     values = [9.0, 9.0, *[5.0] * 25_000, 1.0, None]
-    ranked = ordering.rank_descending(frame("id long, x double", enumerate(values)), "x", ["id"], "r")
+    rows = frame("id long, x double", enumerate(values))
+    ranked = ordering.rank_descending(rows, "x", ["id"], "r")
     expected = [(9.0, 1, 2), (5.0, 3, 25_000), (1.0, 25_003, 1), (None, None, 1)]
     assert_rows(ranked.groupBy("x", "r").count(), expected)
 
@@ -56,7 +58,8 @@ def test_a_sample_keeps_whole_categories_whatever_their_size_or_storage(frame):
     rows = frame("kind long", [(kind,) for kind in range(30) for _ in range(kind + 1)])
 
     def picked(source, seed):
-        return Counter(kind for (kind,) in rows_of(sampling.sample_categories(source, "kind", 10, seed)))
+        sample = sampling.sample_categories(source, "kind", 10, seed)
+        return Counter(kind for (kind,) in rows_of(sample))
 
     samples = [picked(rows, seed) for seed in range(6)]
     assert all(len(s) == 10 and all(n == kind + 1 for kind, n in s.items()) for s in samples)

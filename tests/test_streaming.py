@@ -41,8 +41,9 @@ def results(request, spark, folders):
         made_up.write_tables(folder, tables)
         for piece in range(PIECES):
             for name, table in arriving.items():
-                (folder / f"{name}.parquet").mkdir(exist_ok=True)
-                pq.write_table(table[piece::PIECES], folder / f"{name}.parquet" / f"{piece}.parquet")
+                landing = folder / f"{name}.parquet"
+                landing.mkdir(exist_ok=True)
+                pq.write_table(table[piece::PIECES], landing / f"{piece}.parquet")
             query(spark, str(folder), str(folder / "output"))
             if piece == 1:
                 forget_last_commit(folder / "output")

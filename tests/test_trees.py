@@ -4,6 +4,9 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.ml import Pipeline
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import functions as F
 
 from tests import by_hand
@@ -12,7 +15,7 @@ from wagecraft.models import blocks, forest
 from wagecraft.models.adaboost import AdaBoost
 from wagecraft.models.boosting import GradientBoosting
 from wagecraft.models.forest import FETCH_SETTING, DecisionTree, ExtraTrees, RandomForest
-from wagecraft.models.trees import stored, tallies
+from wagecraft.models.trees import stored, tallies, training_data
 from wagecraft.models.trees.branches import grafted
 from wagecraft.models.trees.ensemble import TreeEnsemble
 from wagecraft.models.trees.tree import from_table
@@ -46,6 +49,22 @@ def test_a_tree_equals_the_one_found_by_trying_every_split(table, branch_rows):
     assert predictions(model, table) == pytest.approx(by_hand.tree(X, Y, 5))
 
 
+def test_a_tree_and_its_importances_equal_those_of_mllib(table):
+    assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
+    stages = [assembler, DecisionTreeRegressor(labelCol="y", maxDepth=4)]
+    theirs = Pipeline(stages=stages).fit(table)
+    ours = DecisionTree(FEATURES, "y", max_depth=4).fit(table)
+    assert predictions(ours, table) == pytest.approx(predictions(theirs, table))
+    importances = theirs.stages[-1].featureImportances.toArray()
+    assert list(ours.importances().values()) == pytest.approx(importances)
+
+
+def test_bin_edges_merged_from_several_shards_give_the_same_tree(table, monkeypatch):
+    monkeypatch.setattr(training_data, "sketch_shard", F.spark_partition_id)
+    model = DecisionTree(FEATURES, "y", max_depth=5).fit(table)
+    assert predictions(model, table) == pytest.approx(by_hand.tree(X, Y, 5))
+
+
 def test_a_fully_grown_tree_separates_all_rows_that_differ(table):
     _, same = np.unique(X, axis=0, return_inverse=True)
     means = (np.bincount(same, Y) / np.bincount(same))[same]
@@ -129,7 +148,8 @@ def test_a_short_model_read_off_a_long_one_equals_its_own_fit(table):
 
 def test_a_shallow_tree_read_off_a_deep_one_equals_its_own_fit(table):
     shallow = DecisionTree(FEATURES, "y", max_depth=2)
-    shared, _ = DecisionTree.fit_together([(shallow, table), (replace(shallow, max_depth=9), table)])
+    deep = replace(shallow, max_depth=9)
+    shared, _ = DecisionTree.fit_together([(shallow, table), (deep, table)])
     assert predictions(shared, table) == pytest.approx(by_hand.tree(X, Y, 2))
     assert shared.importances() == pytest.approx(shallow.fit(table).importances())
 

@@ -60,8 +60,8 @@ STREAMS = _queries_in(streams)
 
 
 def _layout(given: argparse.Namespace) -> Layout:
-    features = tuple(given.categories), tuple(given.numbers)
-    return Layout(given.id, given.target, *features, given.baseline_key, fractional=given.fractional)
+    roles = given.id, given.target, tuple(given.categories), tuple(given.numbers)
+    return Layout(*roles, given.baseline_key, fractional=given.fractional)
 
 
 def _run_job(job: Callable, spark: SparkSession, given: argparse.Namespace) -> None:
@@ -112,6 +112,13 @@ def _add_inputs(command: argparse.ArgumentParser, *names: str) -> argparse.Argum
     return command
 
 
+def _add_group(commands, name: str, summary: str, members: dict, run: Callable) -> None:
+    group = commands.add_parser(name, help=summary).add_subparsers(required=True, metavar="NAME")
+    for member_name, member in members.items():
+        command = _add_command(group, member_name, member, run)
+        command.add_argument("--data-dir", required=True, help="folder of the input tables")
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("wagecraft", description="Salary regression on Spark.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -130,15 +137,8 @@ def _parser() -> argparse.ArgumentParser:
         "--checkpoint", dest="saved", required=True, help="a Parquet table of network units"
     )
 
-    for group, summary, members, run in [
-        ("query", "Write and show the result of one query.", QUERIES, _run_query),
-        ("stream", "Bring a table up to date with the files that have arrived.", STREAMS, _run_stream),
-    ]:
-        names = commands.add_parser(group, help=summary).add_subparsers(required=True, metavar="NAME")
-        for name, member in members.items():
-            _add_command(names, name, member, run).add_argument(
-                "--data-dir", required=True, help="folder of the input tables"
-            )
+    _add_group(commands, "query", "Write and show the result of one query.", QUERIES, _run_query)
+    _add_group(commands, "stream", "Work off the files that have arrived.", STREAMS, _run_stream)
     return parser
 
 

@@ -58,8 +58,11 @@ class Layout:
 
     @property
     def feature_rules(self) -> tuple[Minimum, ...]:
-        """One rule per number, named after the first word of its column."""
-        return tuple(Minimum(name.split("_")[0], name, self.lowest_number) for name in self.numbers)
+        """One rule per number, named after the first word of its column if those all differ."""
+        words = [column.split("_")[0] for column in self.numbers]
+        names = words if len(set(words)) == len(words) else self.numbers
+        pairs = zip(names, self.numbers, strict=True)
+        return tuple(Minimum(name, column, self.lowest_number) for name, column in pairs)
 
     @property
     def target_rule(self) -> Minimum:

@@ -129,7 +129,7 @@ def _tree_specs(family: list[RandomForest], dataset: int, mean: float) -> list[T
 def _grow(
     blocks: Blocks, specs: list[TreeSpec], rows: int, branch_rows: int
 ) -> list[Tree] | TreeTable:
-    """The trees on up to ``rows`` rows each: in memory if they are small enough, else in a table."""
+    """The trees on up to ``rows`` rows each: in memory if they are shallow, else in a table."""
     spark, depth = blocks.spark, max(spec.max_depth for spec in specs)
     limit = int(spark.conf.get(FETCH_SETTING, str(DEFAULT_FETCH_BYTES)))
     if len(specs) * 2 ** (depth + 1) * NODE_BYTES <= limit:

@@ -17,7 +17,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wagecraft.functions.numbers import quoted
-from wagecraft.models.base import DATASET, NothingToFit, Predictor, Regressor, distinct_frames, stack
+from wagecraft.models.base import (
+    DATASET,
+    NothingToFit,
+    Predictor,
+    Regressor,
+    distinct_frames,
+    stack,
+)
 from wagecraft.operators.cleaning import drop_nulls
 from wagecraft.operators.metrics import PREDICTION
 from wagecraft.operators.moments import Moments, moments_by

@@ -41,7 +41,8 @@ def grafted(trunks: Sequence[Tree], branches: DataFrame) -> list[Tree]:
 
 def grow_branches(blocks: Blocks, specs: Sequence[TreeSpec], trunks: Trunks) -> DataFrame:
     """The branch of every bud, as rows of ``BRANCH_SCHEMA``."""
-    frontier, row_type = Frontier(specs, trunks.trees, list(map(list, trunks.buds))), blocks.row_type
+    frontier = Frontier(specs, trunks.trees, [list(buds) for buds in trunks.buds])
+    row_type = blocks.row_type
     # Keys count down from the heaviest bud, so dealing them out in turn balances the tasks.
     weights = np.array([weight for buds in trunks.buds for weight in buds.values()])
     slot_of_key = np.argsort(-weights, kind="stable")

@@ -36,7 +36,7 @@ TRUNK = -1
 ROWS_PER_BRANCH_COPY = 2**20
 
 _PLACE = ["tree", "node"]
-_ARRIVAL_SCHEMA = "node int, row binary, x binary, tree int, max_depth int, fallback double"
+_ARRIVAL_SCHEMA = "tree int, node int, max_depth int, fallback double, row binary, x binary"
 
 
 def trunk_rows(spark: SparkSession, trunks: Sequence[Tree]) -> DataFrame:
@@ -67,7 +67,7 @@ class TreeTable(Saved):
 
 @dataclass(eq=False)
 class StoredForest(Predictor):
-    """Predicts the mean of ``n_trees`` trees of a table from ``first_tree`` on, to ``max_depth``."""
+    """Predicts the mean of a run of trees in a table, each read down to ``max_depth``."""
 
     edges: Edges = field(repr=False)
     table: TreeTable = field(repr=False)
@@ -84,8 +84,8 @@ class StoredForest(Predictor):
         """Each feature's share of the squared error that the splits of all trees remove."""
         is_own = F.col("tree").between(self.trees[0], self.trees[-1])
         own = self.table.gains.where(is_own & (F.col("depth") < self.max_depth))
-        gains = dict(own.groupBy("feature").sum("gain").collect())
-        return importance_shares(self.features, [gains.get(i, 0) for i in range(len(self.features))])
+        used = dict(own.groupBy("feature").sum("gain").collect())
+        return importance_shares(self.features, [used.get(i, 0) for i in range(len(self.features))])
 
     def _transform(self, frame: DataFrame) -> DataFrame:
         return predict_together([self], [frame], frame.columns).drop(DATASET)
@@ -160,16 +160,23 @@ def _route(forests: Sequence[StoredForest], trunk_table: pa.Table, inputs: DataF
             x = to_bins(features, edges)
             for tree in trunks.keys() & trees:
                 bundles = bundle(trunks[tree].descend(x, max_depth), row=row, x=x)
-                same = [np.full(len(bundles), value, np.int32) for value in (tree, max_depth)]
-                columns = [*bundles.columns, *same, trunks[tree].value[bundles["key"]]]
-                yield pa.record_batch(columns, ["node", "row", "x", "tree", "max_depth", "fallback"])
+                yield pa.record_batch(
+                    {
+                        "tree": np.full(len(bundles), tree, np.int32),
+                        "node": bundles["key"],
+                        "max_depth": np.full(len(bundles), max_depth, np.int32),
+                        "fallback": trunks[tree].value[bundles["key"]],
+                        "row": bundles["row"],
+                        "x": bundles["x"],
+                    }
+                )
 
     ship_package(inputs.sparkSession)
     return inputs.mapInArrow(route, _ARRIVAL_SCHEMA)
 
 
 def _spread_crowds(arrivals: DataFrame, branches: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Give each branch a ``copy`` per share of the rows that reach it, and deal those among them."""
+    """Make as many copies of each branch as its rows call for, and deal the rows among them."""
     needed = F.ceil(F.sum(F.length("row") / 8) / ROWS_PER_BRANCH_COPY).cast("int").alias("copies")
     crowded = materialize_lookup(arrivals.groupBy(*_PLACE).agg(needed).where("copies > 1"))
     arrivals, branches = (join_lookup(side, *crowded, _PLACE) for side in (arrivals, branches))

@@ -82,12 +82,9 @@ def _feature_ranges(blocks: Blocks, frontier: Frontier) -> np.ndarray:
             columns = (rows.front.first_slot + leaf, feature, low[reached], high[reached])
             yield pa.record_batch(list(columns), ["slot", "feature", "low", "high"])
 
-    found = (
-        blocks.map(extremes, "slot bigint, feature bigint, low float, high float", frontier.datasets)
-        .groupBy("slot", "feature")
-        .agg(F.min("low"), F.max("high"))
-        .toArrow()
-    )
+    schema = "slot bigint, feature bigint, low float, high float"
+    per_block = blocks.map(extremes, schema, frontier.datasets)
+    found = per_block.groupBy("slot", "feature").agg(F.min("low"), F.max("high")).toArrow()
     slot, feature, *limits = (column.to_numpy() for column in found.columns)
     ranges = np.zeros((2, frontier.slots, blocks.width), np.float32)
     ranges[:, slot, feature] = limits

@@ -213,7 +213,7 @@ def _join_wide(
 
 
 def _narrow_wide_groups(counts: DataFrame, keys: list[str], limit: int) -> DataFrame:
-    """Shrink every group to ``limit`` rows, leaving its mean, extremes and quartiles as they are."""
+    """Shrink every group to ``limit`` rows without changing its mean, extremes or quartiles."""
     narrow = []
     while True:
         widths = counts.groupBy(*keys).agg(F.count("*").alias("_width"))

@@ -21,7 +21,7 @@ def sample_categories(frame: DataFrame, column: str, count: int, seed: int = 0)
 
 
 def select_values(frame: DataFrame, column: str, values: Sequence) -> DataFrame:
-    """The rows of each entry of ``values`` under its ``list_pos``; a repeated entry repeats them."""
+    """The rows of each of ``values`` under its ``list_pos``; a repeated value repeats them."""
     schema = f"list_pos int, {column} {frame.schema[column].dataType.simpleString()}"
     entries = local_frame(frame.sparkSession, enumerate(values), schema)
     listed = frame.where(F.col(column).isin(*values))

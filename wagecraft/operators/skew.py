@@ -22,7 +22,7 @@ SAMPLED_SHARE = 0.02
 MIN_HOT_ROWS = 500
 MIN_PARTITIONS = 50
 
-# Beyond so many, a key has under 0.01% of the rows, and its task merely spills or is split later.
+# However many partitions there are, a key with under 0.01% of the rows stays in one.
 MAX_HOT_KEYS = 10_000
 
 # The digest of each hot key, with the number of parts, a power of two, to deal its rows over.
@@ -35,13 +35,12 @@ def digest(keys: Sequence[str]) -> Column:
 
 def hot_keys(frames: Sequence[DataFrame], keys: Sequence[str]) -> list[HotKeys]:
     """For each side of a join, the keys that alone would fill a shuffle partition or more."""
-    configured = int(frames[0].sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    partitions = max(MIN_PARTITIONS, configured)
-    digests = union(
-        frame.sample(SAMPLED_SHARE, side).select(F.lit(side).alias("side"), digest(keys).alias("key"))
+    partitions = max(MIN_PARTITIONS, _shuffle_partitions(frames[0]))
+    sampled = union(
+        frame.select(*keys).sample(SAMPLED_SHARE, seed=side).withColumn("_side", F.lit(side))
         for side, frame in enumerate(frames)
     )
-    counts = digests.groupBy("side", "key").count()
+    counts = sampled.groupBy("_side", digest(keys)).count()
     total, largest = counts.agg(F.sum("count"), F.max("count")).first()
 
     found = [{} for _ in frames]
@@ -67,21 +66,28 @@ def salted_join(
     """
     if hot_right and how != "inner":
         raise ValueError("Only an inner join can copy the rows of its left side")
-    salts = [DIGEST, "_left", "_right"] if hot_left or hot_right else [DIGEST]
+    left, right = (side.withColumn(DIGEST, digest(keys)) for side in (left, right))
+    if not hot_left and not hot_right:
+        return left.join(right.hint("merge"), [DIGEST, *keys], how).drop(DIGEST)
+
+    salts = [DIGEST, "_left", "_right"]
 
     def salted(side: DataFrame, own: str, hot: HotKeys, other: str, facing: HotKeys) -> DataFrame:
-        rows = side.withColumn(DIGEST, digest(keys))
-        if own not in salts:
-            return rows
         dealt = F.pmod(F.hash(*side.columns), _parts(hot))
         copied = F.explode(F.sequence(F.lit(0), _parts(facing) - 1))
-        return rows.select("*", dealt.alias(own), copied.alias(other))
+        rows = side.select("*", dealt.alias(own), copied.alias(other))
+        # A fixed count, or parts that are small but make many pairs would be merged again.
+        return rows.repartition(_shuffle_partitions(side), *salts, *keys)
 
     left = salted(left, "_left", hot_left, "_right", hot_right)
     right = salted(right, "_right", hot_right, "_left", hot_left)
     return left.join(right.hint("merge"), [*salts, *keys], how).drop(*salts)
 
 
+def _shuffle_partitions(frame: DataFrame) -> int:
+    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _parts(hot: HotKeys) -> Column:
     """The number of parts of a row's key."""
     parts = F.lit(1)

@@ -3,6 +3,7 @@
 from wagecraft.plans.postings_sql import CATEGORIES
 
 _FIELD = '("([^"]|"")*"|[^",]*)'
+_DECIMAL = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
 
 # Each non-empty line with its unquoted fields, and the same with null tokens as nulls.
 _WITH_FIELDS = f"""
@@ -66,8 +67,7 @@ cells AS (
 SELECT delivery_id, file_name, column_no, column_name,
     CASE
         WHEN bool_and(regexp_full_match(cell, ' *[+-]?[0-9]{{1,18}} *')) THEN 'bigint'
-        WHEN bool_and(regexp_full_match(cell, ' *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *'))
-            THEN 'double'
+        WHEN bool_and(regexp_full_match(cell, ' *{_DECIMAL} *')) THEN 'double'
         ELSE 'string'
     END AS inferred_type,
     count(cell) AS n_present, count(line_id) - count(cell) AS n_missing

@@ -34,7 +34,7 @@ def one_hot_encode(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def label_encode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All raw postings with their categories as sorted codes; unseen values are logged as errors."""
+    """All raw postings with their categories as sorted codes; logs unseen values as errors."""
     inputs = Inputs.in_folder(spark, data_dir)
     encoding = encoders.LabelEncoder(POSTINGS.categories).fit(inputs.train)
     in_test = profiling.value_counts(inputs.test, POSTINGS.categories)

@@ -79,7 +79,8 @@ encoded AS (
         dense_rank() OVER (PARTITION BY feature ORDER BY feature_value) - 1, salary
     FROM by_value
     UNION ALL
-    SELECT 'target_mean', feature, '', avg(salary) OVER (PARTITION BY feature, feature_value), salary
+    SELECT 'target_mean', feature, '',
+        avg(salary) OVER (PARTITION BY feature, feature_value), salary
     FROM by_value
     UNION ALL
     SELECT 'none', feature, '', feature_value::DOUBLE, salary

@@ -111,7 +111,8 @@ STEPPED_VALUE_DESCRIPTIONS = f"""
 SELECT feature, feature_value::BIGINT AS feature_value, {DESCRIPTION}, {SKEWNESS} AS skewness
 FROM fenced
 WHERE feature = 'years_experience' AND list_contains(range(0, 25, 3)::VARCHAR[], feature_value)
-    OR feature = 'miles_from_metropolis' AND list_contains(range(0, 100, 12)::VARCHAR[], feature_value)
+    OR feature = 'miles_from_metropolis'
+        AND list_contains(range(0, 100, 12)::VARCHAR[], feature_value)
 GROUP BY feature, feature_value
 """
 

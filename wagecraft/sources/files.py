@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -36,7 +36,7 @@ def total_bytes(spark: SparkSession, pattern: str) -> int:
 
 
 def publish(spark: SparkSession, path: str, content: bytes) -> bool:
-    """Write a file so that it appears whole or not at all; false if it exists and so stays as is."""
+    """Write a new file so that it appears whole or not at all; false if there is one already."""
     system, location = _locate(spark, path)
     if system.exists(location):
         return False

@@ -77,7 +77,8 @@ class _FieldWriter(MLWriter):
                 contents["parts"][name] = _class_name(value)
             else:
                 contents["values"][name] = value
-        if not files.publish(self.sparkSession, f"{path}/{_METADATA}", json.dumps(contents).encode()):
+        metadata = json.dumps(contents).encode()
+        if not files.publish(self.sparkSession, f"{path}/{_METADATA}", metadata):
             raise FileExistsError(f"{path} already holds a model")
 
 

@@ -75,7 +75,8 @@ class KeyedTable(BatchTable):
         """The rows that match the distinct rows ``wanted``, which have some or all of the keys."""
         versions = self._versions(before)
         if self._finished(before):
-            versions = join_lookup(versions, *materialize_lookup(wanted), wanted.columns, "left_semi")
+            table, size = materialize_lookup(wanted)
+            versions = join_lookup(versions, table, size, wanted.columns, "left_semi")
         return self._latest(versions)
 
     def _versions(self, before: float) -> DataFrame:
