@@ -18,7 +18,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wagecraft.functions.arrays import as_matrix
@@ -70,6 +70,12 @@ def gather(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
     yield from flush()
 
 
+def task_count(spark: SparkSession, rows: int, most_per_task: int) -> int:
+    """Enough tasks to keep every core busy that ``rows`` are worth, and never only one."""
+    busy_cores = min(spark.sparkContext.defaultParallelism, rows // MIN_TASK_ROWS)
+    return max(2, busy_cores, math.ceil(rows / most_per_task))
+
+
 def _deal(rows: DataFrame, tasks: int, shares: int) -> DataFrame:
     """Deal each dataset's rows evenly to ``shares`` of the ``tasks``, however many are equal.
 
@@ -126,12 +132,10 @@ class Blocks:
                     yield from _as_row(block)
 
         self.spark = rows.sparkSession
-        self.cores = self.spark.sparkContext.defaultParallelism
         self.width = len(rows.columns) - 2
         self.row_type = np.dtype((feature_type, (self.width,)))
         self.rows = sum(sizes)
-        busy_cores = min(self.cores, self.rows // MIN_TASK_ROWS)
-        self._tasks = max(2, busy_cores, math.ceil(self.rows / (4 * BLOCK_ROWS)))
+        self._tasks = task_count(self.spark, self.rows, 4 * BLOCK_ROWS)
         shares = min(self._tasks, max(2, max(sizes) // MIN_TASK_ROWS))
         self.most_per_dataset = shares + self.rows // BLOCK_ROWS
         ship_package(self.spark)

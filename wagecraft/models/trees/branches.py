@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from wagecraft.functions.arrays import bundle, unbundle
-from wagecraft.models.blocks import Block, Blocks
+from wagecraft.models.blocks import Block, Blocks, task_count
 from wagecraft.models.trees import huber, splits
 from wagecraft.models.trees.frontier import BRANCH_DRAWS, Frontier, TreeSpec
 from wagecraft.models.trees.tree import TREE_COLUMNS, Tree, from_table, to_table
@@ -67,7 +67,7 @@ def grow_branches(blocks: Blocks, specs: Sequence[TreeSpec], trunks: Trunks) ->
         )
         return to_table([branch], tree=[front.tree], node=[node])
 
-    tasks = min(frontier.slots, max(blocks.cores, int(weights.sum()) // _ROWS_PER_TASK))
+    tasks = min(frontier.slots, task_count(blocks.spark, int(weights.sum()), _ROWS_PER_TASK))
     return (
         blocks.map(scatter, "key int, x binary, y binary, weight binary", frontier.datasets)
         .repartitionById(max(tasks, 1), "key")

@@ -16,6 +16,9 @@ from wagecraft.models.trees.tree import Tree
 
 BINS = 256
 
+# Features are sorted a few at a time, in arrays of about this size.
+_CELLS_IN_CACHE = 2**14
+
 # Two means or gains closer than this, relative to their size, differ by rounding error only.
 _SAME_MEAN, _SAME_GAIN = 1e-10, 1e-9
 
@@ -133,17 +136,22 @@ def from_sorted_rows(
     binned, sizes, total = choices.binned(slot, x), np.bincount(slot, weight), weight * y
     # Around their slot's mean, the targets' running sum is back at zero where each slot ends.
     centred = total - weight * (np.bincount(slot, total) / sizes)[slot]
-    slot_at, row_bits = np.sort(slot), len(slot).bit_length()
+    # Sorted by slot and then by bin, each place belongs to the same slot for every candidate.
+    slot_at = np.sort(slot)
     starts, end = run_starts(slot_at), sizes.cumsum()[slot_at]
-    start, tag = end - sizes[slot_at], slot * BINS << row_bits | np.arange(len(slot))
+    start = end - sizes[slot_at]
+    # Slot, bin and row number share one integer, which sorts much faster than three keys.
+    row_bits = len(slot).bit_length()
+    tag = (slot * BINS) << row_bits | np.arange(len(slot))
 
     gain, bin_at = np.zeros(binned.shape), np.empty(binned.shape, np.uint8)
-    for candidate, bins in enumerate(binned):
-        ordered = np.sort(bins.astype(np.int64) << row_bits | tag)
-        row, bin_at[candidate] = ordered & (1 << row_bits) - 1, ordered >> row_bits
-        through, is_edge = weight[row].cumsum(), bin_at[candidate, 1:] != bin_at[candidate, :-1]
-        found = centred[row].cumsum() ** 2 / np.maximum((through - start) * (end - through), 1)
-        np.multiply(found[:-1], is_edge, out=gain[candidate, :-1])
+    step = max(1, _CELLS_IN_CACHE // len(slot))
+    for some in (slice(first, first + step) for first in range(0, len(binned), step)):
+        ordered = np.sort(binned[some].astype(np.int64, order="C") << row_bits | tag)
+        row, bin_at[some] = ordered & (2**row_bits - 1), ordered >> row_bits
+        through, excess = weight[row].cumsum(axis=1), centred[row].cumsum(axis=1)
+        found = excess**2 / np.maximum((through - start) * (end - through), 1)
+        gain[some, :-1] = found[:, :-1] * (bin_at[some, 1:] != bin_at[some, :-1])
 
     top = gain.max(axis=0)
     tied = np.flatnonzero(top >= np.maximum.reduceat(top, starts)[slot_at] * (1 - _SAME_GAIN))
