@@ -93,6 +93,11 @@ def test_cardinalities_are_close(result, known):
         assert estimate == pytest.approx(len(values.drop_duplicates()), rel=0.03)
 
 
+def test_an_empty_table_has_no_distinct_values(spark, empty_dir):
+    found = quality.approx_feature_cardinality(spark, empty_dir).collect()
+    assert [(row.non_null, row.approx_distinct) for row in found] == [(0, 0)] * 9
+
+
 @of(exploration.approx_group_quartiles)
 def test_sketched_quartiles_lie_at_the_right_ranks(result, known):
     salaries, found = known.clean.groupby("company_id").salary, result.set_index("company_id")

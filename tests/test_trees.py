@@ -187,7 +187,7 @@ def test_tallies_added_up_by_spark_give_the_same_trees(table, monkeypatch, loss)
     regressor = GradientBoosting(FEATURES, "y", 2, 3, loss=loss, branch_rows=100)
     expected = predictions(regressor.fit(table), table)
     monkeypatch.setattr(tallies, "MAX_FETCHED_CELLS", 0)
-    monkeypatch.setattr(blocks, "_MAX_PENDING_COST", 0)
+    monkeypatch.setattr(blocks, "_MAX_REDONE_ROWS", 0)
     assert predictions(regressor.fit(table), table) == pytest.approx(expected)
 
 
@@ -199,7 +199,7 @@ def test_boosting_is_unchanged_by_losing_the_cache_at_every_pass(spark, table, m
         spark.catalog.clearCache()
         return one_pass(*given)
 
-    monkeypatch.setattr(blocks, "_MAX_PENDING_COST", 0)
+    monkeypatch.setattr(blocks, "_MAX_REDONE_ROWS", 0)
     monkeypatch.setattr(blocks.Blocks, "map", without_cache)
     assert predictions(regressor.fit(table), table) == pytest.approx(expected)
 

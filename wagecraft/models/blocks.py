@@ -17,7 +17,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,9 +29,9 @@ BLOCK_ROWS = 2**19
 # Fewer rows than this are not worth a task of their own.
 MIN_TASK_ROWS = 4_000
 
-# Changes are redone on each pass until there are this many, or they cost a task this many steps.
-_MAX_PENDING_CHANGES = 20
-_MAX_PENDING_COST = 400_000
+# Changes are redone on each pass until there are this many, or a task redoes this many rows.
+_MAX_PENDING_CHANGES = 10
+_MAX_REDONE_ROWS = 400_000
 
 _BLOCK_SCHEMA = "dataset bigint, number bigint, x binary, y binary, weight binary"
 
@@ -139,13 +139,15 @@ class Blocks:
         shares = min(self._tasks, max(2, max(sizes) // MIN_TASK_ROWS))
         self.most_per_dataset = shares + self.rows // BLOCK_ROWS
         ship_package(self.spark)
-        self._store(_deal(rows, self._tasks, shares).mapInArrow(pack, _BLOCK_SCHEMA))
+        dealt = _deal(rows, self._tasks, shares)
+        self._table = _cached_table(dealt.mapInArrow(pack, _BLOCK_SCHEMA))
+        self._changes: list[Broadcast] = []
 
     def __enter__(self) -> Blocks:
         return self
 
     def __exit__(self, *_) -> None:
-        self._table.drop()
+        self._release()
 
     def map(
         self,
@@ -161,26 +163,31 @@ class Blocks:
             for block in _from_rows(batches, row_type):
                 if datasets is None or block.dataset in datasets:
                     for change in changes:
-                        block = change(block)
+                        block = change.value(block)
                     yield from work(block)
 
         return self._table.rows.mapInArrow(run, schema)
 
-    def update(self, change: Callable[[Block], Block], size: int) -> None:
-        """Apply ``change``, which carries ``size`` values to each task, to all blocks from now on.
+    def update(self, change: Callable[[Block], Block]) -> None:
+        """Apply ``change`` to every block from now on.
 
         Large tables are rewritten at once. For small ones a job costs more than redoing the
         change, so several changes are gathered first.
         """
-        self._changes.append(change)
-        self._pending_cost += self.rows / self._tasks + size
-        if len(self._changes) >= _MAX_PENDING_CHANGES or self._pending_cost >= _MAX_PENDING_COST:
-            replaced = self._table
-            self._store(self.map(_as_row, _BLOCK_SCHEMA))
-            replaced.drop()
-
-    def _store(self, blocks: DataFrame) -> None:
-        self._table = ScratchTable(blocks, LARGE_ROWS)
-        self._table.rows.persist()
-        self._changes: list[Callable[[Block], Block]] = []
-        self._pending_cost = 0.0
+        self._changes.append(self.spark.sparkContext.broadcast(change))
+        redone_rows = len(self._changes) * self.rows / self._tasks
+        if len(self._changes) >= _MAX_PENDING_CHANGES or redone_rows >= _MAX_REDONE_ROWS:
+            rewritten = _cached_table(self.map(_as_row, _BLOCK_SCHEMA))
+            self._release()
+            self._table = rewritten
+
+    def _release(self) -> None:
+        self._table.drop()
+        while self._changes:
+            self._changes.pop().destroy()
+
+
+def _cached_table(blocks: DataFrame) -> ScratchTable:
+    table = ScratchTable(blocks, LARGE_ROWS)
+    table.rows.persist()
+    return table

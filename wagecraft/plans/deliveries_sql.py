@@ -36,7 +36,7 @@ def _number(field: str) -> str:
 
 PARSED_LINES = f"""
 {_WITH_FIELDS},
-judged AS (
+checked AS (
     SELECT *, file_name = 'train_salaries.csv' AS is_label,
         fields IS NULL OR len(fields) > CASE WHEN is_label THEN 2 ELSE 8 END AS malformed,
         CASE WHEN NOT malformed AND NOT is_label THEN present END AS posting,
@@ -48,7 +48,7 @@ SELECT line_id, file_name, malformed, coalesce(posting[1], pay[1]) AS job_id,
     {_number("posting[7]")} AS years_experience,
     {_number("posting[8]")} AS miles_from_metropolis,
     {_number("pay[2]")} AS salary
-FROM judged
+FROM checked
 """
 
 INFERRED_SCHEMAS = rf"""

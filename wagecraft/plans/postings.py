@@ -1,4 +1,9 @@
-"""The tables that most queries and jobs start from: clean rows, their splits and their features."""
+"""The tables that most queries and jobs start from: clean rows, their splits and their features.
+
+The *training table* has every feature as the mean salary of its value, and the salary statistics of
+the row's combination of categories. The *study table* leaves the numbers as they are, and forms its
+groups on the encoded categories.
+"""
 
 from __future__ import annotations
 
