@@ -64,6 +64,7 @@ def test_features_do_not_depend_on_whether_lookups_are_broadcast(train, batch, s
     broadcast = rows_of(model.transform(batch))
     setting(BROADCAST_SETTING, 0)
     assert_rows(model.transform(batch), broadcast)
+    assert_rows(model.look_up(batch, probe=train), rows_of(model.look_up(batch)))
 
 
 def test_label_codes_follow_code_points_and_numeric_order(frame):

@@ -8,6 +8,7 @@ import pytest
 from tests import made_up
 from tests.ahead import compute_all, selected_parameters
 from tests.compare import assert_matches_sql, assert_rows
+from wagecraft.operators.joins import BROADCAST_SETTING
 from wagecraft.plans import encoding_sql, exploration_sql, quality_sql, streams, streams_sql
 from wagecraft.streaming.batch_tables import KeyedTable
 
@@ -57,6 +58,18 @@ def test_pieces_and_restarts_do_not_change_the_result(results, folders, query):
     assert_matches_sql(results[query].result(), STREAMS[query][1], str(folders[query]))
 
 
+def test_a_hot_group_is_priced_in_many_tasks_when_lookups_are_shuffled(spark, setting, tmp_path):
+    posting = ("CO1", "CEO", "NONE", "NONE", "OIL", 3, 4)
+    crowd = [(f"T{i}", *posting) for i in range(4_000)]
+    tables = made_up.tables([("A", *posting)], [("A", 90)], crowd, [])
+    folder = made_up.write_tables(tmp_path, tables)
+    setting(BROADCAST_SETTING, 0)
+    prices = streams.stream_score_postings(spark, folder, str(tmp_path / "output"))
+    assert_matches_sql(prices, streams_sql.PRICES_ON_ARRIVAL, folder)
+    parts = tmp_path.glob("output/prices/table/*.parquet")
+    assert max(pq.read_metadata(part).num_rows for part in parts) < len(crowd) / 4
+
+
 def test_a_keyed_table_writes_only_changes_between_full_copies(spark, frame, tmp_path):
     schema = "key string, value long"
     table = KeyedTable(spark, str(tmp_path), schema, ["key"], full_every=3)

@@ -59,10 +59,14 @@ class GroupStatisticsModel(Fitted):
         """The mean of each statistic over the rows that it was learned from."""
         return measure(self.table, {s: weighted_mean(F.col(s), F.col("n")) for s in STATISTICS})
 
-    def _transform(self, frame: DataFrame) -> DataFrame:
-        joined = join_lookup(frame, self.table.drop("n"), self.size, self.keys)
+    def attach(self, frame: DataFrame, probe: DataFrame) -> DataFrame:
+        """Add the statistics to ``frame``, seeking its hot groups in ``probe``."""
+        joined = join_lookup(frame, self.table.drop("n"), self.size, self.keys, probe=probe)
         return joined.select(*frame.columns, *STATISTICS)
 
+    def _transform(self, frame: DataFrame) -> DataFrame:
+        return self.attach(frame, frame)
+
 
 @dataclass(eq=False)
 class GroupStatistics(Learner):
@@ -86,12 +90,26 @@ class FeatureModel(Fitted):
     training_means: dict[str, float | None]
     fill: Fill
 
-    def look_up(self, frame: DataFrame) -> DataFrame:
-        """Add the features and leave unseen ones null. That is all the training rows need."""
+    def look_up(self, frame: DataFrame, probe: DataFrame | None = None) -> DataFrame:
+        """Add the features and leave unseen ones null. That is all the training rows need.
+
+        Hot keys are sought in ``probe``, if one is given, instead of in ``frame``.
+        """
         if set(self.statistics.keys) & set(self.encoding.columns):
-            return self.statistics.transform(self.encoding.transform(frame))
+            if probe is None:
+                return self.statistics.transform(self.encoding.transform(frame))
+            encoded = self.encoding.attach(frame, probe)
+            return self.statistics.attach(encoded, self.encoding.transform(probe))
+        probe = frame if probe is None else probe
         # The largest lookup comes first, so that a shuffle moves the rows while they are narrow.
-        return self.encoding.attach(self.statistics.transform(frame), probe=frame)
+        return self.encoding.attach(self.statistics.attach(frame, probe), probe)
+
+    def transform_stream(self, stream: DataFrame, arrived: DataFrame) -> DataFrame:
+        """Add filled features to a stream, with its rows so far, ``arrived``, showing hot keys."""
+        if self.fill != "training":
+            raise ValueError("A stream can only be filled from the training rows")
+        rows = self.look_up(stream, arrived).withColumn(FILLED, any_null(self.columns))
+        return fill_with(rows, self.training_means)
 
     def _transform(self, frame: DataFrame) -> DataFrame:
         rows = self.look_up(frame).withColumn(FILLED, any_null(self.columns))

@@ -50,14 +50,15 @@ def join_lookup(
     """Join ``rows`` to a materialized ``table`` of ``size`` bytes.
 
     Hot keys are sought in ``rows``, or in ``probe`` if that has the same keys at less cost. A
-    stream cannot be searched beforehand, so there adaptive execution has to split them.
+    stream cannot be searched beforehand, so it gets salt only if it comes with a ``probe``.
     """
     limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
     if size <= limit:
         return rows.join(F.broadcast(table), list(keys), how)
-    if rows.isStreaming:
+    probe = rows if probe is None else probe
+    if probe.isStreaming:
         return salted_join(rows, table, keys, {}, {}, how)
-    hot_rows, hot_entries = hot_keys([rows if probe is None else probe, table], keys)
+    hot_rows, hot_entries = hot_keys([probe, table], keys)
     return salted_join(rows, table, keys, hot_rows, hot_entries if how == "inner" else {}, how)
 
 

@@ -91,6 +91,6 @@ def stream_score_postings(
     network = load_network(spark, f"{data_dir}/{CHECKPOINT_TABLE}")
     features = FeatureBuilder(POSTINGS, fill="training").fit(materialize(clean_training(inputs)))
     valid = usable(_arriving_postings(spark, inputs.test_path), POSTINGS.feature_rules)
-    priced = network.transform(features.transform(valid))
+    priced = network.transform(features.transform_stream(valid, inputs.test))
     prices = priced.select(ORDER, ID, F.col(PREDICTION).alias(SALARY))
     return append_to_table(prices, Output(spark, output_dir).path("prices"))
