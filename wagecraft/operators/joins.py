@@ -8,13 +8,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wagecraft.functions.numbers import count_where, quoted
 from wagecraft.operators.ordering import POSITION, number_rows
 from wagecraft.operators.skew import balanced_join, hot_keys, salted_join
-from wagecraft.runtime import concurrently, materialize, measure
+from wagecraft.runtime import concurrently, materialize_measured
 
 BROADCAST_SETTING = "spark.wagecraft.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 2**20
@@ -26,7 +26,7 @@ def row_bytes(table: DataFrame) -> Column:
     """The memory that a row of texts, numbers and lists of numbers takes in a hash table."""
     sizes = [str(_HASH_ENTRY_BYTES + 8 * len(table.columns))]
     for name, kind in table.dtypes:
-        if kind == "string":
+        if kind in ("string", "binary"):
             sizes.append(f"zeroifnull(octet_length({quoted(name)}))")
         elif kind.startswith("array"):
             sizes.append(f"zeroifnull(8 * array_size({quoted(name)}))")
@@ -35,8 +35,19 @@ def row_bytes(table: DataFrame) -> Column:
 
 def materialize_lookup(table: DataFrame) -> tuple[DataFrame, int]:
     """Store a lookup table, and return it with its size in bytes."""
-    stored = materialize(table)
-    return stored, measure(stored, {"size": F.sum(row_bytes(stored))})["size"] or 0
+    stored, measured = materialize_measured(table, {"size": F.sum(row_bytes(table))})
+    return stored, measured["size"] or 0
+
+
+def fits_broadcast(spark: SparkSession, size: int) -> bool:
+    """Whether a lookup table of ``size`` bytes may be sent to every executor."""
+    return size <= int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Store and measure a lookup table for rows without hot keys, and broadcast it if it fits."""
+    stored, size = materialize_lookup(table)
+    return F.broadcast(stored) if fits_broadcast(table.sparkSession, size) else stored
 
 
 def join_lookup(
@@ -52,8 +63,7 @@ def join_lookup(
     Hot keys are sought in ``rows``, or in ``probe`` if that has the same keys at less cost. A
     stream cannot be searched beforehand, so it gets salt only if it comes with a ``probe``.
     """
-    limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    if size <= limit:
+    if fits_broadcast(rows.sparkSession, size):
         return rows.join(F.broadcast(table), list(keys), how)
     probe = rows if probe is None else probe
     if probe.isStreaming:

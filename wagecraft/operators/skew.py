@@ -100,3 +100,11 @@ def _parts(hot: HotKeys) -> Column:
 def balanced_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """An inner join that finds and salts the hot keys of both sides."""
     return salted_join(left, right, keys, *hot_keys([left, right], keys))
+
+
+def spread_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join ``rows`` to a large ``table`` that has one row per key, salting their hot keys."""
+    (hot,) = hot_keys([rows], keys)
+    return salted_join(rows, table, keys, hot, {}, how)

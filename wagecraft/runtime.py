@@ -6,15 +6,17 @@ import tempfile
 import threading
 import uuid
 import zipfile
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from functools import cache, reduce
 from pathlib import Path
 from typing import Any, TypeVar
 
 import pyarrow as pa
 from pyspark import SparkFiles, inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -35,6 +37,9 @@ LARGE_ROWS = {
 # This process's own subfolder for intermediate tables.
 _SCRATCH = f"scratch-{uuid.uuid4().hex}"
 
+# The scratch paths that the innermost open ``scratch_scope`` will remove.
+_scoped_paths: ContextVar[list[str] | None] = ContextVar("scoped_paths", default=None)
+
 _setup_lock = threading.Lock()
 
 
@@ -63,6 +68,27 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def scratch_path(spark: SparkSession) -> str:
+    """An unused path for intermediate files, which go when the open ``scratch_scope`` ends."""
+    path = f"{shared_folder(spark)}/{_SCRATCH}/{uuid.uuid4().hex}"
+    if (paths := _scoped_paths.get()) is not None:
+        paths.append(path)
+    return path
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """On leaving, remove the scratch tables made inside. Frames that read them go stale."""
+    paths: list[str] = []
+    token = _scoped_paths.set(paths)
+    try:
+        yield
+    finally:
+        _scoped_paths.reset(token)
+        for path in paths:
+            files.remove(spark, path)
+
+
 class ScratchTable:
     """A frame computed once into shared storage, where it outlasts the loss of any executor.
 
@@ -70,21 +96,57 @@ class ScratchTable:
     """
 
     def __init__(self, frame: DataFrame, options: Mapping[str, Any] | None = None) -> None:
-        spark = frame.sparkSession
-        self._path = f"{shared_folder(spark)}/{_SCRATCH}/{uuid.uuid4().hex}"
-        frame.write.options(**options or {}).parquet(self._path)
-        self.rows = spark.read.schema(frame.schema).parquet(self._path)
+        self._path = scratch_path(frame.sparkSession)
+        self.rows = _store(frame, self._path, options)
 
     def drop(self) -> None:
         """Remove the table from the cache and from storage."""
         files.remove(self.rows.unpersist().sparkSession, self._path)
 
 
+def _store(frame: DataFrame, path: str, options: Mapping[str, Any] | None = None) -> DataFrame:
+    frame.write.options(**options or {}).parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """The rows of ``frame``, read from a ``ScratchTable`` and so cut from their lineage."""
     return ScratchTable(frame).rows
 
 
+def materialize_measured(
+    frame: DataFrame, aggregates: Mapping[str, Column]
+) -> tuple[DataFrame, dict[str, Any]]:
+    """``materialize`` a frame, and take named aggregates of its rows as they are written."""
+    seen = Observation()
+    named = (column.alias(f"figure{number}") for number, column in enumerate(aggregates.values()))
+    stored = materialize(frame.observe(seen, *named))
+    return stored, {name: seen.get[f"figure{number}"] for number, name in enumerate(aggregates)}
+
+
+def materialize_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """``materialize`` what ``build`` returns, and remove the scratch tables that led to it."""
+    path = scratch_path(spark)
+    with scratch_scope(spark):
+        return _store(build(), path)
+
+
+@contextmanager
+def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the actions inside, and restore them afterwards."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def clear_scratch(spark: SparkSession) -> None:
     """Remove all the scratch tables that this process has made. Frames that read them go stale."""
     files.remove(spark, f"{shared_folder(spark)}/{_SCRATCH}")
@@ -113,7 +175,10 @@ def concurrently(
 ) -> list[Result]:
     """Run ``action`` on each item from its own thread, so that the Spark jobs overlap."""
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
+            for item in items
+        ]
         return [future.result() for future in futures]
 
 
