@@ -12,17 +12,13 @@ import duckdb
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-TABLES = ("train_features", "train_salaries", "test_features", "csv_lines", "network_weights")
-
 
 def database(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each table in ``data_dir``."""
     connection = duckdb.connect()
-    for name in TABLES:
-        path = Path(data_dir, f"{name}.parquet")
-        if path.exists():
-            source = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{source}')")
+    for path in Path(data_dir).glob("*.parquet"):
+        source = path / "*.parquet" if path.is_dir() else path
+        connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{source}')")
     return connection
 
 
