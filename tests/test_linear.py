@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from tests import by_hand
 from tests.by_hand import FEATURES, as_table, predictions
+from wagecraft.models import linear
 from wagecraft.models.linear import LinearModel, LinearRegressor
 
 
@@ -38,3 +39,10 @@ def test_one_row_fits_and_none_is_an_error(spark):
     assert predictions(LinearRegressor(FEATURES, "y", l1=1).fit(table), table) == [7.0]
     with pytest.raises(ValueError, match="no complete rows"):
         LinearRegressor(FEATURES, "y").fit(table.where("id < 0"))
+
+
+def test_a_lasso_that_does_not_converge_is_an_error(spark, monkeypatch):
+    monkeypatch.setattr(linear, "_MAX_CHECKS", 2)
+    monkeypatch.setattr(linear, "_OPTIMALITY_TOLERANCE", -1)
+    with pytest.raises(ArithmeticError, match="unsettled after 100 sweeps"):
+        LinearRegressor(FEATURES, "y", l1=1).fit(as_table(spark, *by_hand.sample(50)))

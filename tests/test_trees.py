@@ -4,6 +4,7 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import DecisionTreeRegressor
@@ -11,13 +12,14 @@ from pyspark.sql import functions as F
 
 from tests import by_hand
 from tests.by_hand import FEATURES, as_table, mse, predictions
-from wagecraft.models import blocks, forest
+from tests.compare import plan_of
+from wagecraft.models import blocks, boosting, forest
 from wagecraft.models.adaboost import AdaBoost
 from wagecraft.models.boosting import GradientBoosting
 from wagecraft.models.forest import FETCH_SETTING, DecisionTree, ExtraTrees, RandomForest
-from wagecraft.models.trees import stored, tallies, training_data
+from wagecraft.models.trees import draws, stored, tallies, training_data
 from wagecraft.models.trees.branches import grafted
-from wagecraft.models.trees.ensemble import TreeEnsemble
+from wagecraft.models.trees.ensemble import SENT_SETTING, TreeEnsemble
 from wagecraft.models.trees.tree import from_table
 
 X, Y = by_hand.sample(600)
@@ -40,7 +42,7 @@ def trees_of(model):
     """The whole trees of a forest that is kept in a table."""
     parts, is_trunk = model.table.parts, F.col("node") == stored.TRUNK
     trunks = list(from_table(parts.where(is_trunk).toArrow().sort_by("tree")))
-    return grafted(trunks, parts.where(~is_trunk))[model.trees.start : model.trees.stop]
+    return grafted(trunks, parts.where(~is_trunk).toArrow())[model.trees.start : model.trees.stop]
 
 
 @GROWTHS
@@ -59,10 +61,36 @@ def test_a_tree_and_its_importances_equal_those_of_mllib(table):
     assert list(ours.importances().values()) == pytest.approx(importances)
 
 
-def test_bin_edges_merged_from_several_shards_give_the_same_tree(table, monkeypatch):
-    monkeypatch.setattr(training_data, "sketch_shard", F.spark_partition_id)
-    model = DecisionTree(FEATURES, "y", max_depth=5).fit(table)
-    assert predictions(model, table) == pytest.approx(by_hand.tree(X, Y, 5))
+def test_huber_boosting_starts_from_the_median_of_all_partitions(spark):
+    # Two of the three partitions have a median of 10.
+    y = F.when((F.col("id") < 200) & (F.col("id") % 100 < 51), 10.0).otherwise(100.0)
+    rows = spark.range(0, 300, 1, 3).withColumns({"y": y, **dict.fromkeys(FEATURES, F.col("id"))})
+    model = GradientBoosting(FEATURES, "y", 1, 0, loss="huber").fit(rows)
+    assert model.base == 100
+    steps = np.unique(np.quantile(np.arange(300), np.arange(256) / 255, method="inverted_cdf"))
+    assert model.edges[0] == pytest.approx((steps[1:] + steps[:-1]) / 2, abs=0.5)
+
+
+@pytest.mark.parametrize(
+    "regressor",
+    [
+        RandomForest(FEATURES, "y", 2, max_depth=12, max_features=2),
+        ExtraTrees(FEATURES, "y", 2, max_depth=5),
+        GradientBoosting(FEATURES, "y", 2, 4, loss="huber"),
+    ],
+    ids=["forest", "extra", "huber"],
+)
+def test_neither_cores_nor_sizes_change_a_model(spark, new_table, monkeypatch, regressor):
+    x, y = by_hand.sample(5_000)
+    table = as_table(spark, x + np.random.default_rng(0).normal(size=x.shape), y)
+    monkeypatch.setattr(blocks, "MIN_TASK_ROWS", 500)
+
+    def fitted(cores, branch_rows):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        model = replace(regressor, branch_rows=branch_rows).fit(table.repartition(cores))
+        return predictions(model, new_table)
+
+    assert fitted(32, 400) == pytest.approx(fitted(2, 10**6), rel=1e-9)
 
 
 def test_a_fully_grown_tree_separates_all_rows_that_differ(table):
@@ -133,6 +161,48 @@ def test_adaboost_improves_on_its_first_tree(table, new_table):
     assert mse(predictions(many, new_table), NEW_Y) < 0.8 * mse(predictions(one, new_table), NEW_Y)
 
 
+def test_adaboost_reweights_and_votes_as_defined(table):
+    model, weight, values = AdaBoost(FEATURES, "y", 4).fit(table), np.ones(len(Y)), []
+    for tree, say in zip(model.trees, model.weights, strict=True):
+        values.append(tree.predict(training_data.to_bins(X, model.edges)))
+        loss = np.abs(Y - values[-1]) / np.abs(Y - values[-1]).max()
+        mean_loss = np.average(loss, weights=weight)
+        assert say == pytest.approx(np.log((1 - mean_loss) / mean_loss))
+        weight *= (mean_loss / (1 - mean_loss)) ** (1 - loss)
+    medians = np.quantile(values, 0.5, axis=0, weights=model.weights, method="inverted_cdf")
+    assert len(values) == 4 and predictions(model, table) == pytest.approx(medians)
+
+
+@pytest.mark.parametrize("mean", [0.01, 1, 7.5])
+def test_resamples_are_poisson_counts(mean):
+    keys = draws.row_keys(np.zeros((100_000, 1), np.uint8), np.arange(100_000.0))
+    counts = draws.resample(keys, (1, 2), np.array([mean]))
+    assert [counts.mean(), counts.var()] == pytest.approx([mean, mean], rel=0.02, abs=0.001)
+
+
+def test_boosting_writes_its_features_once_and_stores_only_residuals(table, monkeypatch):
+    regressor = GradientBoosting(FEATURES, "y", 4)
+    expected, written, store = predictions(regressor.fit(table), table), [], blocks.ScratchTable
+
+    def record(frame, options):
+        written.append(("x" in frame.columns, plan_of(frame)))
+        return store(frame, options)
+
+    monkeypatch.setattr(blocks, "ScratchTable", record)
+    monkeypatch.setattr(blocks, "CHANGES_PER_CHECKPOINT", 2)
+    monkeypatch.setattr(boosting, "MAX_FORESEEING_BUDS", 0)
+    assert predictions(regressor.fit(table), table) == pytest.approx(expected)
+    assert [has_features for has_features, _ in written] == [True, False, False]
+    assert "ShuffledHashJoin" in written[-1][1] and "ENSURE_REQUIREMENTS" not in written[-1][1]
+
+
+def test_a_model_too_large_to_send_whole_is_applied_in_parts(table, setting):
+    model = GradientBoosting(FEATURES, "y", 3).fit(table)
+    expected = predictions(model, table)
+    setting(SENT_SETTING, 1)
+    assert predictions(model, table) == pytest.approx(expected)
+
+
 def test_adaboost_stops_at_a_perfect_fit(spark):
     table = as_table(spark, X, 10.0 * (X[:, 0] > 5))
     model = AdaBoost(FEATURES, "y").fit(table)
@@ -187,7 +257,7 @@ def test_tallies_added_up_by_spark_give_the_same_trees(table, monkeypatch, loss)
     regressor = GradientBoosting(FEATURES, "y", 2, 3, loss=loss, branch_rows=100)
     expected = predictions(regressor.fit(table), table)
     monkeypatch.setattr(tallies, "MAX_FETCHED_CELLS", 0)
-    monkeypatch.setattr(blocks, "_MAX_REDONE_ROWS", 0)
+    monkeypatch.setattr(blocks, "CHANGES_PER_CHECKPOINT", 1)
     assert predictions(regressor.fit(table), table) == pytest.approx(expected)
 
 
@@ -199,7 +269,7 @@ def test_boosting_is_unchanged_by_losing_the_cache_at_every_pass(spark, table, m
         spark.catalog.clearCache()
         return one_pass(*given)
 
-    monkeypatch.setattr(blocks, "_MAX_REDONE_ROWS", 0)
+    monkeypatch.setattr(blocks, "CHANGES_PER_CHECKPOINT", 1)
     monkeypatch.setattr(blocks.Blocks, "map", without_cache)
     assert predictions(regressor.fit(table), table) == pytest.approx(expected)
 

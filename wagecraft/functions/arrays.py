@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -35,9 +37,19 @@ def bundle(keys: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
         return pa.Array.from_buffers(pa.binary(), len(starts), buffers)
 
     bundled = {name: cut_at_starts(values) for name, values in columns.items()}
-    return pa.record_batch({"key": keys[order[starts]].astype(np.int32), **bundled})
+    return pa.record_batch({"key": keys[order[starts]], **bundled})
 
 
 def unbundle(column: pa.ChunkedArray, dtype: np.typing.DTypeLike) -> np.ndarray:
     """The rows of all the bundles in ``column``."""
     return np.frombuffer(b"".join(column.to_pylist()), dtype)
+
+
+def sorted_groups(batches: Iterable[pa.RecordBatch], *keys: str) -> Iterator[tuple]:
+    """The values of ``keys`` and the rows, one at a time, of each group of a sorted partition."""
+    return groupby((row for batch in batches for row in batch.to_pylist()), itemgetter(*keys))
+
+
+def joined(bundles: Iterable[dict], name: str, dtype: np.typing.DTypeLike) -> np.ndarray:
+    """The rows that some bundles from ``sorted_groups`` have in their column ``name``."""
+    return np.frombuffer(b"".join(each[name] for each in bundles), dtype)

@@ -3,11 +3,21 @@
 from __future__ import annotations
 
 import re
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import (
+    DoubleType,
+    IntegralType,
+    LongType,
+    NumericType,
+    StringType,
+    StructField,
+    StructType,
+)
 
 from wagecraft.functions.numbers import quoted
 
@@ -18,55 +28,101 @@ class Minimum:
 
     name: str
     column: str
-    lowest: float
+    lowest: float | None
     strict: bool = False
 
     def holds(self) -> Column:
         """True unless the value is too low. A missing value breaks no minimum."""
+        if self.lowest is None:
+            return F.lit(True)
         value, above = quoted(self.column), ">" if self.strict else ">="
         return F.expr(f"{value} IS NULL OR {value} {above} {self.lowest}")
 
 
+class Grouping(NamedTuple):
+    """The target's statistics per combination of ``keys``, named ``<prefix>_mean`` and so on."""
+
+    prefix: str
+    keys: tuple[str, ...]
+
+
 @dataclass(frozen=True)
 class Layout:
     """The column roles of a regression problem.
 
     ``order`` holds the file order of the rows. ``baseline_key`` is the category whose mean target
     is the estimate that a model has to beat. Numbers are integers unless ``fractional`` is set.
+
+    ``minimums`` gives some columns a lowest valid value of their own, or None for no limit.
+    ``groups`` replaces the one set of statistics over all categories.
     """
 
     id: str
     target: str
     categories: tuple[str, ...]
     numbers: tuple[str, ...]
-    baseline_key: str
+    baseline_key: str | None
     order: str = "row_ord"
     lowest_number: float = 0
     lowest_target: float = 1
     fractional: bool = False
+    minimums: Mapping[str, float | None] = field(default_factory=dict, hash=False)
+    groups: tuple[Grouping, ...] | None = None
+    folds: int = 5
+
+    @classmethod
+    def of_columns(cls, schema: StructType, id_column: str, target: str, **settings) -> Layout:
+        """Every other column of ``schema`` is a feature: a number, or else a category.
+
+        Only the columns of the postings are known to have a minimum, unless ``settings`` say so.
+        """
+        if absent := {id_column, target} - set(schema.names):
+            raise ValueError(f"The input lacks the columns {sorted(absent)}; it has {schema.names}")
+        features = [each for each in schema if each.name not in (cls.order, id_column, target)]
+        numbers = tuple(each.name for each in features if isinstance(each.dataType, NumericType))
+        categories = tuple(each.name for each in features if each.name not in numbers)
+        own = {*numbers, target} - {*POSTINGS.numbers, POSTINGS.target}
+        minimums = dict.fromkeys(own) | dict(settings.pop("minimums", {}))
+        is_whole = all(isinstance(schema[n].dataType, IntegralType) for n in (*numbers, target))
+        found = {"baseline_key": categories[-1] if categories else None, "fractional": not is_whole}
+        return cls(id_column, target, categories, numbers, minimums=minimums, **found | settings)
 
     def __post_init__(self) -> None:
         columns = [self.order, self.id, *self.features, self.target]
         if len(set(columns)) < len(columns):
             raise ValueError(f"A column can have only one role, but the roles name {columns}")
-        if self.baseline_key not in self.categories:
+        if self.baseline_key not in (self.categories or [None]):
             raise ValueError(f"The baseline key {self.baseline_key} is none of {self.categories}")
+        keys = {key for grouping in self.groupings for key in grouping.keys}
+        if unknown := (keys - {*self.features}) | ({*self.minimums} - {*self.numbers, self.target}):
+            raise ValueError(f"Groups or minimums name the unfit columns {sorted(unknown)}")
+        if self.folds < 2:
+            raise ValueError("Cross-validation needs two folds or more")
 
     @property
     def features(self) -> tuple[str, ...]:
         return self.categories + self.numbers
 
+    @property
+    def groupings(self) -> tuple[Grouping, ...]:
+        if self.groups is None and self.categories:
+            return (Grouping("group", self.categories),)
+        return self.groups or ()
+
     @property
     def feature_rules(self) -> tuple[Minimum, ...]:
         """One rule per number, named after the first word of its column if those all differ."""
         words = [column.split("_")[0] for column in self.numbers]
         names = words if len(set(words)) == len(words) else self.numbers
         pairs = zip(names, self.numbers, strict=True)
-        return tuple(Minimum(name, column, self.lowest_number) for name, column in pairs)
+        return tuple(
+            Minimum(name, column, self.minimums.get(column, self.lowest_number))
+            for name, column in pairs
+        )
 
     @property
     def target_rule(self) -> Minimum:
-        return Minimum(self.target, self.target, self.lowest_target)
+        return Minimum(self.target, self.target, self.minimums.get(self.target, self.lowest_target))
 
     @property
     def positive_target_rule(self) -> Minimum:

@@ -29,18 +29,23 @@ class NothingToFit(ValueError):
 
 
 class Attempt(NamedTuple):
-    """An estimator, the rows to fit it to, and the rows to measure it on, if any."""
+    """An estimator, the rows to fit it to, and the rows to measure it on, if any.
+
+    If it ``only_explains``, its importances are wanted and the model itself may be left out.
+    """
 
     estimator: Estimator
     train: DataFrame
     test: DataFrame | None = None
+    only_explains: bool = False
 
 
 class Outcome(NamedTuple):
-    """The error of an attempt that has test rows, or else its model."""
+    """The error of an attempt that has test rows, or else its model or its importances."""
 
     mse: float | None = None
     model: Transformer | None = None
+    importances: dict[str, float] | None = None
 
 
 @dataclass(eq=False)
@@ -69,23 +74,16 @@ class Regressor(Learner):
     @classmethod
     def try_together(cls, attempts: Sequence[Attempt]) -> list[Outcome]:
         """Fit regressors of one ``kind`` together, and measure those that have test rows."""
-        models = cls.fit_together([(regressor, train) for regressor, train, _ in attempts])
-        outcomes = [Outcome(model=model) for model in models]
-        tested = [i for i, attempt in enumerate(attempts) if attempt.test is not None]
-        if tested:
-            tests, target = [attempts[i].test for i in tested], attempts[0].estimator.target
-            errors = cls.measure_together([models[i] for i in tested], tests, target)
-            for i, mse in zip(tested, errors, strict=True):
-                outcomes[i] = Outcome(mse)
-        return outcomes
+        models = cls.fit_together([(regressor, train) for regressor, train, *_ in attempts])
 
-    @classmethod
-    def measure_together(
-        cls, models: Sequence[Predictor], tests: Sequence[DataFrame], target: str
-    ) -> list[float | None]:
-        """The mean squared error of models that were fitted together, each on its own rows."""
-        cases = zip(models, tests, strict=True)
-        return concurrently(tests[0].sparkSession, lambda case: mse_on(*case, target), cases)
+        def outcome(case: tuple[Attempt, Predictor]) -> Outcome:
+            (regressor, _, test, _), model = case
+            if test is None:
+                return Outcome(model=model)
+            return Outcome(mse_on(model, test, regressor.target))
+
+        spark = attempts[0].train.sparkSession
+        return concurrently(spark, outcome, zip(attempts, models, strict=True))
 
     def _fit(self, frame: DataFrame) -> Predictor:
         return self.fit_together([(self, frame)])[0]

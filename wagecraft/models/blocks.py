@@ -12,7 +12,7 @@ import gc
 import math
 from collections import defaultdict
 from collections.abc import Callable, Container, Iterable, Iterator, Sequence
-from functools import cache
+from functools import cache, partial
 from typing import NamedTuple
 
 import numpy as np
@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wagecraft.functions.arrays import as_matrix
 from wagecraft.runtime import LARGE_ROWS, ScratchTable, ship_package
@@ -29,11 +30,12 @@ BLOCK_ROWS = 2**19
 # Fewer rows than this are not worth a task of their own.
 MIN_TASK_ROWS = 4_000
 
-# Changes are redone on each pass until there are this many, or a task redoes this many rows.
-_MAX_PENDING_CHANGES = 10
-_MAX_REDONE_ROWS = 400_000
+# Changes are redone on each pass until there are this many. Then their result is stored.
+CHANGES_PER_CHECKPOINT = 6
 
-_BLOCK_SCHEMA = "dataset bigint, number bigint, x binary, y binary, weight binary"
+SCHEMA = "dataset bigint, number bigint, x binary, y binary, weight binary"
+_STATE_SCHEMA = "dataset bigint, number bigint, y binary, weight binary"
+_KEY = ["dataset", "number"]
 
 
 class Block(NamedTuple):
@@ -48,10 +50,15 @@ class Block(NamedTuple):
     y: np.ndarray
     weight: np.ndarray = np.ones(1)
 
+    @property
+    def row_numbers(self) -> np.ndarray:
+        """Numbers that no row of another block of the dataset has."""
+        return self.number * 2 * BLOCK_ROWS + np.arange(len(self.y))
+
 
 def gather(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
     """Gather a task's rows of ``(dataset, y, *features)`` into blocks of bounded size."""
-    waiting, rows, number = defaultdict(list), 0, TaskContext.get().partitionId() << 24
+    waiting, rows, number = defaultdict(list), 0, TaskContext.get().partitionId() << 16
 
     def flush() -> Iterator[Block]:
         for dataset, pieces in sorted(waiting.items()):
@@ -90,17 +97,20 @@ def _deal(rows: DataFrame, tasks: int, shares: int) -> DataFrame:
 
 
 @cache
-def _settle_worker() -> None:
-    """Keep loaded modules out of the garbage collection that follows each of the many tasks."""
+def settle_worker() -> None:
+    """Prepare a Python worker for many short tasks."""
+    # Loaded modules stay out of the garbage collection that follows each task.
     gc.freeze()
+    # Once it has freed so large a block, the C allocator reuses memory instead of remapping it.
+    np.empty(30 * 2**20, np.uint8)
 
 
-def _as_row(block: Block) -> Iterator[pa.RecordBatch]:
-    arrays = {name: [getattr(block, name).tobytes()] for name in ("x", "y", "weight")}
+def as_row(block: Block, parts: Sequence[str] = ("x", "y", "weight")) -> Iterator[pa.RecordBatch]:
+    arrays = {name: [getattr(block, name).tobytes()] for name in parts}
     yield pa.record_batch({"dataset": [block.dataset], "number": [block.number], **arrays})
 
 
-def _from_rows(batches: Iterable[pa.RecordBatch], row_type: np.dtype) -> Iterator[Block]:
+def from_rows(batches: Iterable[pa.RecordBatch], row_type: np.dtype) -> Iterator[Block]:
     for batch in batches:
         for dataset, number, x, y, weight in zip(*batch.columns, strict=True):
             yield Block(
@@ -129,7 +139,7 @@ class Blocks:
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for gathered in gather(batches):
                 for block in prepare(gathered):
-                    yield from _as_row(block)
+                    yield from as_row(block)
 
         self.spark = rows.sparkSession
         self.width = len(rows.columns) - 2
@@ -140,14 +150,19 @@ class Blocks:
         self.most_per_dataset = shares + self.rows // BLOCK_ROWS
         ship_package(self.spark)
         dealt = _deal(rows, self._tasks, shares)
-        self._table = _cached_table(dealt.mapInArrow(pack, _BLOCK_SCHEMA))
+        self.typed = cache(StructType.fromDDL)
+        self._table = ScratchTable(dealt.mapInArrow(pack, SCHEMA), LARGE_ROWS)
+        self._features = self._current = self._table.rows.persist()
+        self._state: tuple[ScratchTable, DataFrame] | None = None
         self._changes: list[Broadcast] = []
 
     def __enter__(self) -> Blocks:
         return self
 
     def __exit__(self, *_) -> None:
-        self._release()
+        self._forget_state()
+        self._features.unpersist()
+        self._table.drop()
 
     def map(
         self,
@@ -159,35 +174,39 @@ class Blocks:
         changes, row_type = list(self._changes), self.row_type
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            _settle_worker()
-            for block in _from_rows(batches, row_type):
+            settle_worker()
+            for block in from_rows(batches, row_type):
                 if datasets is None or block.dataset in datasets:
                     for change in changes:
                         block = change.value(block)
                     yield from work(block)
 
-        return self._table.rows.mapInArrow(run, schema)
+        return self._current.mapInArrow(run, self.typed(schema))
 
     def update(self, change: Callable[[Block], Block]) -> None:
-        """Apply ``change`` to every block from now on.
+        """Apply ``change``, which leaves the features alone, to every block from now on.
 
-        Large tables are rewritten at once. For small ones a job costs more than redoing the
-        change, so several changes are gathered first.
+        Only targets and weights are ever written again. They are cached in the same partitions as
+        the features, so the two meet without a shuffle.
         """
         self._changes.append(self.spark.sparkContext.broadcast(change))
-        redone_rows = len(self._changes) * self.rows / self._tasks
-        if len(self._changes) >= _MAX_PENDING_CHANGES or redone_rows >= _MAX_REDONE_ROWS:
-            rewritten = _cached_table(self.map(_as_row, _BLOCK_SCHEMA))
-            self._release()
-            self._table = rewritten
-
-    def _release(self) -> None:
-        self._table.drop()
+        if len(self._changes) < CHANGES_PER_CHECKPOINT:
+            return
+        changed = self.map(partial(as_row, parts=("y", "weight")), _STATE_SCHEMA)
+        table = ScratchTable(changed, LARGE_ROWS)
+        if self._state is None:
+            self._features = self._by_block(self._features.unpersist().select(*_KEY, "x"))
+        self._forget_state()
+        self._state = table, self._by_block(table.rows)
+        self._current = self._features.join(self._state[1].hint("shuffle_hash"), _KEY)
+
+    def _by_block(self, rows: DataFrame) -> DataFrame:
+        return rows.repartition(self._tasks, *_KEY).persist()
+
+    def _forget_state(self) -> None:
+        if self._state:
+            table, cached = self._state
+            cached.unpersist()
+            table.drop()
         while self._changes:
             self._changes.pop().destroy()
-
-
-def _cached_table(blocks: DataFrame) -> ScratchTable:
-    table = ScratchTable(blocks, LARGE_ROWS)
-    table.rows.persist()
-    return table

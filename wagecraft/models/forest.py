@@ -9,16 +9,15 @@ from typing import ClassVar
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wagecraft.models.base import DATASET, Predictor, Regressor
-from wagecraft.models.blocks import Blocks
+from wagecraft.models.base import Attempt, Outcome, Predictor, Regressor
 from wagecraft.models.trees import training_data
 from wagecraft.models.trees.branches import grow_branches, grow_trees
-from wagecraft.models.trees.ensemble import TreeEnsemble
+from wagecraft.models.trees.ensemble import TreeEnsemble, importance_shares
 from wagecraft.models.trees.frontier import TreeSpec
-from wagecraft.models.trees.stored import StoredForest, TreeTable, predict_together, trunk_rows
+from wagecraft.models.trees.stored import StoredForest, TreeTable, trunk_rows
 from wagecraft.models.trees.tree import MAX_DEPTH, NODE_BYTES, Tree
+from wagecraft.models.trees.trials import Family, try_forests
 from wagecraft.models.trees.trunks import BRANCH_ROWS, grow_trunks, most_nodes
-from wagecraft.operators.metrics import squared_error
 from wagecraft.runtime import LARGE_ROWS, ScratchTable, union
 
 # A forest whose depth keeps it within this size is fetched, so that predicting needs no shuffle.
@@ -28,6 +27,11 @@ DEFAULT_FETCH_BYTES = 320 * 2**20
 # Trunks travel to every task, so trees grow in waves whose trunks stay within this many nodes.
 MAX_WAVE_NODES = 2**24
 
+# Each tree shuffles the rows once. A wave holds as many trees as fit this, and at least one.
+SHUFFLE_SETTING = "spark.wagecraft.forestShuffleBytes"
+SHUFFLE_BYTES_PER_CORE = 2**30
+_TARGET_AND_WEIGHT_BYTES = 12
+
 
 @dataclass(eq=False)
 class RandomForest(Regressor):
@@ -52,45 +56,29 @@ class RandomForest(Regressor):
 
     @classmethod
     def fit_together(cls, fits: Sequence[tuple[RandomForest, DataFrame]]) -> list[Predictor]:
-        """Forests that differ only in size or depth are read off one set of trees."""
-        families: dict[tuple, list[tuple[RandomForest, DataFrame]]] = {}
-        for forest, frame in fits:
-            families.setdefault(forest._family(frame), []).append((forest, frame))
-        first, frames = fits[0][0], [members[0][1] for members in families.values()]
-        blocks, profiles = training_data.prepare(
-            frames, first.features, first.target, binned=not cls.random_cuts
-        )
-        specs, placed = [], {}
-        for dataset, (family, members) in enumerate(families.items()):
-            placed[family] = len(specs), profiles[dataset]
-            specs += _tree_specs([forest for forest, _ in members], dataset, profiles[dataset].mean)
-        branch_rows = min(forest.branch_rows for forest, _ in fits)
-        with blocks:
-            grown = _grow(blocks, specs, max(profile.rows for profile in profiles), branch_rows)
-
-        def model(forest: RandomForest, frame: DataFrame) -> Predictor:
-            start, profile = placed[forest._family(frame)]
+        plot = _Plot([Attempt(*fit) for fit in fits])
+        with plot.blocks:
+            grown = plot.grow()
+
+        def model(forest: RandomForest, dataset: int) -> Predictor:
+            profile, start = plot.profiles[dataset], plot.first_tree(dataset)
             given, count, depth = (forest.features, profile.edges), forest.n_trees, forest.max_depth
             if isinstance(grown, TreeTable):
                 return StoredForest(*given, grown, start, count, depth, profile.target_range)
             trees = grown[start : start + count]
             return TreeEnsemble(*given, trees, "mean", [1.0] * count, max_depth=depth)
 
-        return [model(forest, frame) for forest, frame in fits]
+        return [model(fit[0], dataset) for fit, dataset in zip(fits, plot.datasets, strict=True)]
 
     @classmethod
-    def measure_together(
-        cls, models: Sequence[Predictor], tests: Sequence[DataFrame], target: str
-    ) -> list[float | None]:
-        """Forests that share a table of trees are applied in one pass over it."""
-        if not isinstance(models[0], StoredForest):
-            return super().measure_together(models, tests, target)
-        scored = predict_together(models, tests, [target])
-        errors = dict(scored.groupBy(DATASET).agg(squared_error(target)).collect())
-        return [errors.get(dataset) for dataset in range(len(models))]
-
-    def _family(self, frame: DataFrame) -> tuple:
-        return id(frame), self.max_features, self.bootstrap, self.seed
+    def try_together(cls, attempts: Sequence[Attempt]) -> list[Outcome]:
+        """Only the forests that are wanted as models are kept."""
+        is_kept = [each.test is None and not each.only_explains for each in attempts]
+        kept = [each[:2] for each, keep in zip(attempts, is_kept, strict=True) if keep]
+        others = [each for each, keep in zip(attempts, is_kept, strict=True) if not keep]
+        models = iter(cls.fit_together(kept) if kept else ())
+        figures = iter(_tried(others) if others else ())
+        return [Outcome(model=next(models)) if keep else next(figures) for keep in is_kept]
 
 
 @dataclass(eq=False)
@@ -110,35 +98,89 @@ class DecisionTree(RandomForest):
     bootstrap: bool = False
 
 
-def _tree_specs(family: list[RandomForest], dataset: int, mean: float) -> list[TreeSpec]:
-    like = family[0]
-    return [
-        TreeSpec(
-            dataset,
-            seed=(like.seed, tree),
-            max_depth=max(forest.max_depth for forest in family),
-            fallback=mean,
-            max_features=like.max_features,
-            resample=like.bootstrap,
-            random_cuts=like.random_cuts,
+class _Plot:
+    """The blocks and trees of some attempts. Forests that differ only in size or depth share theirs."""
+
+    def __init__(self, attempts: Sequence[Attempt]) -> None:
+        keys = [
+            (id(train), id(test), forest.max_features, forest.bootstrap, forest.seed)
+            for forest, train, test, _ in attempts
+        ]
+        grouped: dict[tuple, list[Attempt]] = {}
+        for key, attempt in zip(keys, attempts, strict=True):
+            grouped.setdefault(key, []).append(attempt)
+        self.datasets = [list(grouped).index(key) for key in keys]
+        forests, trains, tests, _ = zip(*(members[0] for members in grouped.values()), strict=True)
+        self.families = [
+            Family(
+                sorted({member.estimator.n_trees for member in members}),
+                sorted({member.estimator.max_depth for member in members}),
+                is_tested=members[0].test is not None,
+            )
+            for members in grouped.values()
+        ]
+        like = forests[0]
+        self.blocks, self.profiles = training_data.prepare(
+            trains, like.features, like.target, not like.random_cuts, tests
         )
-        for tree in range(max(forest.n_trees for forest in family))
-    ]
-
-
-def _grow(
-    blocks: Blocks, specs: list[TreeSpec], rows: int, branch_rows: int
-) -> list[Tree] | TreeTable:
-    """The trees on up to ``rows`` rows each: in memory if they are shallow, else in a table."""
-    spark, depth = blocks.spark, max(spec.max_depth for spec in specs)
-    limit = int(spark.conf.get(FETCH_SETTING, str(DEFAULT_FETCH_BYTES)))
-    if len(specs) * 2 ** (depth + 1) * NODE_BYTES <= limit:
-        return grow_trees(blocks, specs, branch_rows)
-
-    per_wave, parts = max(1, MAX_WAVE_NODES // most_nodes(rows, depth, branch_rows)), []
-    for first in range(0, len(specs), per_wave):
-        wave = specs[first : first + per_wave]
-        trunks = grow_trunks(blocks, wave, branch_rows)
-        trees = grow_branches(blocks, wave, trunks).unionByName(trunk_rows(spark, trunks.trees))
-        parts.append(ScratchTable(trees.withColumn("tree", F.col("tree") + first), LARGE_ROWS).rows)
-    return TreeTable(union(parts), len(specs), per_wave)
+        self.branch_rows = min(attempt.estimator.branch_rows for attempt in attempts)
+        self._specs = [
+            TreeSpec(
+                dataset,
+                seed=(forest.seed, tree),
+                max_depth=self.families[dataset].depths[-1],
+                fallback=self.profiles[dataset].mean,
+                max_features=forest.max_features,
+                resample=forest.bootstrap,
+                random_cuts=forest.random_cuts,
+            )
+            for dataset, forest in enumerate(forests)
+            for tree in range(self.families[dataset].sizes[-1])
+        ]
+        self._depth = max(spec.max_depth for spec in self._specs)
+
+    def first_tree(self, dataset: int) -> int:
+        return sum(family.sizes[-1] for family in self.families[:dataset])
+
+    def waves(self) -> list[list[TreeSpec]]:
+        """The trees in groups whose trunks fit every task and whose rows fit one shuffle."""
+        spark, rows = self.blocks.spark, max(profile.rows for profile in self.profiles)
+        usual = SHUFFLE_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+        tree_bytes = rows * (self.blocks.row_type.itemsize + _TARGET_AND_WEIGHT_BYTES)
+        by_bytes = int(spark.conf.get(SHUFFLE_SETTING, str(usual))) // tree_bytes
+        by_nodes = MAX_WAVE_NODES // most_nodes(rows, self._depth, self.branch_rows)
+        size = max(1, min(by_bytes, by_nodes))
+        return [self._specs[first : first + size] for first in range(0, len(self._specs), size)]
+
+    def grow(self) -> list[Tree] | TreeTable:
+        """All trees: in memory if they are shallow, else in a table."""
+        blocks, waves = self.blocks, self.waves()
+        limit = int(blocks.spark.conf.get(FETCH_SETTING, str(DEFAULT_FETCH_BYTES)))
+        if len(self._specs) * 2 ** (self._depth + 1) * NODE_BYTES <= limit:
+            return [tree for wave in waves for tree in grow_trees(blocks, wave, self.branch_rows)]
+        parts, per_wave = [], len(waves[0])
+        for wave in waves:
+            trunks = grow_trunks(blocks, wave, self.branch_rows)
+            tops = trunk_rows(blocks.spark, trunks.trees)
+            trees = grow_branches(blocks, wave, trunks).unionByName(tops)
+            numbered = trees.withColumn("tree", F.col("tree") + len(parts) * per_wave)
+            parts.append(ScratchTable(numbered, LARGE_ROWS).rows)
+        return TreeTable(union(parts), len(self._specs), per_wave)
+
+
+def _tried(attempts: Sequence[Attempt]) -> list[Outcome]:
+    """The error of each attempt that has test rows, and the importances of the others."""
+    plot = _Plot(attempts)
+    with plot.blocks:
+        figures = try_forests(plot.blocks, plot.families, plot.waves(), plot.branch_rows)
+
+    def outcome(forest: RandomForest, dataset: int) -> Outcome:
+        if dataset not in figures:
+            return Outcome()
+        sizes, depths, is_tested = plot.families[dataset]
+        own = figures[dataset][sizes.index(forest.n_trees), depths.index(forest.max_depth)]
+        if is_tested:
+            return Outcome(float(own))
+        return Outcome(importances=importance_shares(forest.features, own))
+
+    return [outcome(each.estimator, no) for each, no in zip(attempts, plot.datasets, strict=True)]

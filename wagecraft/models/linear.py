@@ -7,13 +7,12 @@ data. Collinear features, which the group statistics always are, cause no troubl
 
 from __future__ import annotations
 
-import logging
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wagecraft.functions.numbers import quoted
@@ -29,8 +28,6 @@ from wagecraft.operators.cleaning import drop_nulls
 from wagecraft.operators.metrics import PREDICTION
 from wagecraft.operators.moments import Moments, moments_by
 
-log = logging.getLogger(__name__)
-
 # Directions with less than this share of the largest variance count as exactly collinear.
 _RANK_CUTOFF = 1e-11
 _OPTIMALITY_TOLERANCE = 1e-10
@@ -43,10 +40,13 @@ class LinearModel(Predictor):
     coefficients: Sequence[float]
     intercept: float
 
-    def _transform(self, frame: DataFrame) -> DataFrame:
+    def formula(self) -> Column:
         terms = zip(self.features, self.coefficients, strict=True)
-        formula = " + ".join([f"{self.intercept}D", *(f"{w}D * {quoted(x)}" for x, w in terms)])
-        return frame.withColumn(PREDICTION, F.expr(formula))
+        products = (f"{weight}D * {quoted(feature)}" for feature, weight in terms)
+        return F.expr(" + ".join([f"{self.intercept}D", *products]))
+
+    def _transform(self, frame: DataFrame) -> DataFrame:
+        return frame.withColumn(PREDICTION, self.formula())
 
     def mse(self, moments: Moments) -> float:
         """The mean squared error over the rows that ``moments`` of features and target describe."""
@@ -110,5 +110,4 @@ def _lasso(gram: np.ndarray, cross: np.ndarray, penalty: float) -> np.ndarray:
         for candidate in (direct, weights):
             if is_optimal(candidate):
                 return candidate
-    log.warning("The L1 fit stopped short of its tolerance")
-    return weights
+    raise ArithmeticError(f"The L1 fit is unsettled after {_MAX_CHECKS * _SWEEPS_PER_CHECK} sweeps")

@@ -46,14 +46,14 @@ def fold_errors(spark: SparkSession, trials: Sequence[Trial]) -> DataFrame:
 
 
 def grid_results(spark: SparkSession, trials: Sequence[Trial], settings: str) -> DataFrame:
-    """A row per refitted grid point; ``settings`` is the schema of the trials' names."""
+    """A row per explained grid point; ``settings`` is the schema of the trials' names."""
     best = best_trial(trials)
     rows = [
         (
             *trial.name,
             trial.fold_mse,
             trial.mean_mse,
-            list(trial.model.stages[-1].importances().values()),
+            list(trial.importances.values()),
             trial is best,
         )
         for trial in trials

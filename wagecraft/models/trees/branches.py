@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import islice
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from wagecraft.functions.arrays import bundle, unbundle
-from wagecraft.models.blocks import Block, Blocks, task_count
-from wagecraft.models.trees import huber, splits
-from wagecraft.models.trees.frontier import BRANCH_DRAWS, Frontier, TreeSpec
+from wagecraft.functions.arrays import bundle, joined, sorted_groups
+from wagecraft.models.blocks import Block, Blocks, settle_worker, task_count
+from wagecraft.models.trees.frontier import Frontier, TreeSpec
+from wagecraft.models.trees.sprouting import grow_branch
 from wagecraft.models.trees.tree import TREE_COLUMNS, Tree, from_table, to_table
 from wagecraft.models.trees.trunks import Trunks, grow_trunks
 
@@ -20,6 +22,36 @@ from wagecraft.models.trees.trunks import Trunks, grow_trunks
 BRANCH_SCHEMA = f"tree int, node int, {TREE_COLUMNS}"
 
 _ROWS_PER_TASK = 2**20
+_VISITING_BUNDLES = 16
+
+_BUNDLE_SCHEMA = "key int, x binary, y binary, weight binary, visits boolean"
+
+
+class Grown(NamedTuple):
+    """The ``branch`` at a ``node`` of a trunk, with its rows and the ``leaf`` that each reaches."""
+
+    tree: int
+    node: int
+    spec: TreeSpec
+    branch: Tree
+    x: np.ndarray
+    y: np.ndarray
+    leaf: np.ndarray
+
+    def as_row(self) -> pa.RecordBatch:
+        """The branch as a row of ``BRANCH_SCHEMA``."""
+        return to_table([self.branch], tree=[self.tree], node=[self.node]).to_batches()[0]
+
+
+class Visitors(NamedTuple):
+    """Rows that go to the branches only to be predicted, so that no branch need be stored.
+
+    Those of the dataset ``first_dataset + i`` visit the trees of the dataset ``i``. ``receive``
+    gets a branch, and the features and ``Block.row_numbers`` of some rows that reach it.
+    """
+
+    first_dataset: int
+    receive: Callable[[Grown, np.ndarray, np.ndarray], pa.RecordBatch]
 
 
 def grow_trees(blocks: Blocks, specs: Sequence[TreeSpec], branch_rows: int) -> list[Tree]:
@@ -27,84 +59,71 @@ def grow_trees(blocks: Blocks, specs: Sequence[TreeSpec], branch_rows: int) -> l
     trunks = grow_trunks(blocks, specs, branch_rows)
     if not any(trunks.buds):
         return trunks.trees
-    return grafted(trunks.trees, grow_branches(blocks, specs, trunks))
+    return grafted(trunks.trees, grow_branches(blocks, specs, trunks).toArrow())
 
 
-def grafted(trunks: Sequence[Tree], branches: DataFrame) -> list[Tree]:
-    """Fetch a table of ``BRANCH_SCHEMA`` and join its branches to their trunks."""
-    by_tree, fetched = defaultdict(dict), branches.toArrow()
-    places = fetched.select(["tree", "node"]).to_pylist()
-    for place, branch in zip(places, from_table(fetched), strict=True):
+def grafted(trunks: Sequence[Tree], branches: pa.Table) -> list[Tree]:
+    """Join the branches in a table of ``BRANCH_SCHEMA`` to their trunks."""
+    by_tree, places = defaultdict(dict), branches.select(["tree", "node"]).to_pylist()
+    for place, branch in zip(places, from_table(branches), strict=True):
         by_tree[place["tree"]][place["node"]] = branch
     return [trunk.graft(by_tree[tree]) for tree, trunk in enumerate(trunks)]
 
 
 def grow_branches(blocks: Blocks, specs: Sequence[TreeSpec], trunks: Trunks) -> DataFrame:
     """The branch of every bud, as rows of ``BRANCH_SCHEMA``."""
+    return map_branches(blocks, specs, trunks, lambda grown: [grown.as_row()], BRANCH_SCHEMA)
+
+
+def map_branches(
+    blocks: Blocks,
+    specs: Sequence[TreeSpec],
+    trunks: Trunks,
+    use: Callable[[Grown], Iterable[pa.RecordBatch]],
+    schema: str,
+    visitors: Visitors | None = None,
+) -> DataFrame:
+    """Grow the branch of every bud, and give the rows that ``use`` and ``visitors`` make of it."""
     frontier = Frontier(specs, trunks.trees, [list(buds) for buds in trunks.buds])
-    row_type = blocks.row_type
-    # Keys count down from the heaviest bud, so dealing them out in turn balances the tasks.
+    row_type, node_keys = blocks.row_type, frontier.by_slot(trunks.keys)
+    # Keys count down from the bud with the most work, so dealing them out balances the tasks.
     weights = np.array([weight for buds in trunks.buds for weight in buds.values()])
-    slot_of_key = np.argsort(-weights, kind="stable")
-    key_of_slot = np.argsort(slot_of_key)
+    depths = np.repeat([spec.max_depth for spec in specs], list(map(len, trunks.buds)))
+    slot_of_key = np.argsort(-weights * depths, kind="stable")
+    key_of_slot = np.argsort(slot_of_key).astype(np.int32)
     first_slots = np.array([front.first_slot for front in frontier.fronts])
 
     def scatter(block: Block) -> Iterator[pa.RecordBatch]:
-        for front, leaf, x, y, weight in frontier.route(block):
-            yield bundle(key_of_slot[front.first_slot + leaf], x=x, y=y, weight=np.float32(weight))
-
-    def finish(group: pa.Table) -> pa.Table:
-        slot = slot_of_key[group["key"][0].as_py()]
+        if visits := block.dataset not in frontier.datasets:
+            visited = block.dataset - visitors.first_dataset
+            block = block._replace(dataset=visited, y=block.row_numbers)
+        for front, leaf, x, y, weight in frontier.route(block, may_resample=not visits):
+            bundles = bundle(key_of_slot[front.first_slot + leaf], x=x, y=y, weight=np.int32(weight))
+            yield bundles.append_column("visits", pa.repeat(visits, len(bundles)))
+
+    def grow(slot: int, bundles: list[dict]) -> Grown:
         front = frontier.fronts[first_slots.searchsorted(slot, "right") - 1]
-        node = front.leaves[slot - front.first_slot]
-        branch = _grow_branch(
-            Tree.of_leaves([front.trunk.value[node]], front.trunk.depth[node]),
-            unbundle(group["x"], row_type),
-            unbundle(group["y"], np.float64),
-            unbundle(group["weight"], np.float32).astype(np.float64),
-            front.spec,
-            front.spec.rng(BRANCH_DRAWS, node),
-        )
-        return to_table([branch], tree=[front.tree], node=[node])
-
+        node, spec = front.leaves[slot - front.first_slot], front.spec
+        x, y = joined(bundles, "x", row_type), joined(bundles, "y", np.float64)
+        if spec.resample:
+            copies = joined(bundles, "weight", np.int32)
+            x, y = x.repeat(copies, axis=0), y.repeat(copies)
+        bud = Tree.of_leaves([front.trunk.value[node]], front.trunk.depth[node])
+        branch, leaf = grow_branch(bud, node_keys[slot], x, y, spec)
+        return Grown(front.tree, node, spec, branch, x, y, leaf)
+
+    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        settle_worker()
+        for (key, visits), bundles in sorted_groups(batches, "key", "visits"):
+            if not visits:
+                grown = grow(slot_of_key[key], list(bundles))
+                yield from use(grown)
+            while some := list(islice(bundles, _VISITING_BUNDLES)):
+                yield visitors.receive(grown, joined(some, "x", row_type), joined(some, "y", "i8"))
+
+    datasets = set(frontier.datasets)
+    if visitors:
+        datasets |= {visitors.first_dataset + dataset for dataset in frontier.datasets}
     tasks = min(frontier.slots, task_count(blocks.spark, int(weights.sum()), _ROWS_PER_TASK))
-    return (
-        blocks.map(scatter, "key int, x binary, y binary, weight binary", frontier.datasets)
-        .repartitionById(max(tasks, 1), "key")
-        .groupBy("key")
-        .applyInArrow(finish, BRANCH_SCHEMA)
-    )
-
-
-def _grow_branch(
-    tree: Tree,
-    features: np.ndarray,
-    target: np.ndarray,
-    weight: np.ndarray,
-    spec: TreeSpec,
-    rng: np.random.Generator,
-) -> Tree:
-    """Split the one leaf of ``tree`` level by level, in the same way as a trunk."""
-    x, y, width = features, spec.split_target(target), features.shape[1]
-    nodes, slot = np.zeros(1, np.intp), np.zeros(len(x), np.intp)
-    while len(nodes) and tree.depth[-1] < spec.max_depth:
-        ranges = splits.feature_ranges(slot, x, len(nodes)) if spec.random_cuts else None
-        choices = splits.Choices.draw(rng, (len(nodes), width), spec.max_features, ranges)
-        if spec.random_cuts or len(x) >= len(nodes) * splits.BINS:
-            counted = splits.histogram(slot, x, y, weight, choices)
-            found = splits.from_histogram(width, choices.bins, counted)
-        else:
-            found = splits.from_sorted_rows(slot, x, y, weight, choices)
-        first_child, tree = tree.size, found.applied_to(tree, nodes, choices)
-
-        reached = tree.step(nodes[slot], x)
-        divisible = np.bincount(reached, minlength=tree.size) > 1
-        divisible[:first_child] = False
-        nodes, kept = np.flatnonzero(divisible), np.flatnonzero(divisible[reached])
-        slot = (divisible.cumsum() - 1)[reached[kept]]
-        x, y, weight = x.take(kept, axis=0), y[kept], weight[kept]
-    if spec.huber_cut is not None:
-        residuals = huber.Residuals(tree.descend(features), target, np.ones(len(target)))
-        leaves, values = residuals.leaf_values(spec.huber_cut)
-        tree.value[leaves] = values
-    return tree
+    scattered = blocks.map(scatter, _BUNDLE_SCHEMA, datasets).repartitionById(max(tasks, 1), "key")
+    return scattered.sortWithinPartitions("key", "visits").mapInArrow(finish, blocks.typed(schema))

@@ -3,16 +3,23 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import partial
 from typing import Any, Literal
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wagecraft.models.base import Predictor, with_prediction
 from wagecraft.models.trees.training_data import Edges, to_bins
-from wagecraft.models.trees.tree import MAX_DEPTH, Tree, from_table, to_table
+from wagecraft.models.trees.tree import MAX_DEPTH, NODE_BYTES, Tree, from_table, to_table
+from wagecraft.operators.metrics import PREDICTION
+from wagecraft.runtime import materialize
+
+# No more than this much of a model is sent to the tasks at a time.
+SENT_SETTING = "spark.wagecraft.modelBroadcastBytes"
+DEFAULT_SENT_BYTES = 320 * 2**20
 
 Vote = Literal["mean", "sum", "median"]
 
@@ -41,9 +48,26 @@ class TreeEnsemble(Predictor):
         return importance_shares(self.features, gains)
 
     def _transform(self, frame: DataFrame) -> DataFrame:
+        limit = int(frame.sparkSession.conf.get(SENT_SETTING, str(DEFAULT_SENT_BYTES)))
+        if sum(tree.size for tree in self.trees) * NODE_BYTES > limit and len(self.trees) > 1:
+            return self._in_halves(frame)
         settings = (self.edges, self.trees, self.vote, self.weights, self.base, self.max_depth)
         return with_prediction(frame, self.features, partial(_predict, *settings))
 
+    def _in_halves(self, frame: DataFrame) -> DataFrame:
+        """Add up the trees in two passes, so that no task holds more than half of them."""
+        if self.vote == "median":
+            raise ValueError(f"A median needs all its trees at once; raise {SENT_SETTING}")
+        weights = np.divide(self.weights, sum(self.weights) if self.vote == "mean" else 1)
+        middle, so_far = len(self.trees) // 2, f"_sum_of_{len(self.trees)}"
+        first, second = (
+            replace(self, trees=self.trees[part], vote="sum", weights=weights[part], base=base)
+            for part, base in ((slice(middle), self.base), (slice(middle, None), 0.0))
+        )
+        halfway = materialize(first.transform(frame).withColumnRenamed(PREDICTION, so_far))
+        summed = second.transform(halfway)
+        return summed.withColumn(PREDICTION, F.col(so_far) + F.col(PREDICTION)).drop(so_far)
+
     def stored_fields(self) -> dict[str, Any]:
         """The trees are stored as a table with a row per tree and an array per node attribute."""
         table = to_table(self.trees, tree=range(len(self.trees)))

@@ -8,11 +8,9 @@ from typing import NamedTuple
 import numpy as np
 
 from wagecraft.models.blocks import Block
+from wagecraft.models.trees import draws
 from wagecraft.models.trees.tree import Tree
 
-# Keep the random draws of a tree's three stages apart.
-RESAMPLING, TRUNK_DRAWS, BRANCH_DRAWS = range(3)
-
 
 class TreeSpec(NamedTuple):
     """How to grow one tree on the blocks of ``dataset``.
@@ -31,9 +29,9 @@ class TreeSpec(NamedTuple):
     random_cuts: bool = False
     huber_cut: float | None = None
 
-    def rng(self, stage: int, place: int) -> np.random.Generator:
-        """Every pass and every retried task gets the same draws for a ``stage`` and ``place``."""
-        return np.random.default_rng([*self.seed, stage, place])
+    def n_candidates(self, width: int) -> int:
+        """How many of ``width`` features each node may split on."""
+        return min(self.max_features or width, width)
 
     def split_target(self, y: np.ndarray) -> np.ndarray:
         return y if self.huber_cut is None else y.clip(-self.huber_cut, self.huber_cut)
@@ -77,17 +75,25 @@ class Frontier:
         ]
         self.datasets = {front.spec.dataset for front in self.fronts}
 
-    def route(self, block: Block) -> Iterator[Arrivals]:
+    def by_slot(self, by_node: Sequence[np.ndarray]) -> np.ndarray:
+        """Each slot's entry in arrays that have one entry per node of each tree."""
+        chosen = [by_node[front.tree][front.leaves] for front in self.fronts]
+        return np.concatenate([by_node[0][:0], *chosen])
+
+    def route(self, block: Block, may_resample: bool = True) -> Iterator[Arrivals]:
         """Send the block's rows down each tree of its dataset."""
-        for front in self.fronts:
-            if front.spec.dataset != block.dataset:
-                continue
+        own = [front for front in self.fronts if front.spec.dataset == block.dataset]
+        may_resample = may_resample and any(front.spec.resample for front in own)
+        row_keys = draws.row_keys(block.x, block.y) if may_resample else None
+        for front in own:
             index_of = np.full(front.trunk.size, -1)
             index_of[front.leaves] = np.arange(len(front.leaves))
             leaf, weight = index_of[front.trunk.descend(block.x)], np.ones(len(block.y))
-            if front.spec.resample:
-                weight *= front.spec.rng(RESAMPLING, block.number).poisson(block.weight, len(leaf))
+            if may_resample and front.spec.resample:
+                weight = draws.resample(row_keys, front.spec.seed, block.weight)
             kept = np.flatnonzero((leaf >= 0) & (weight > 0))
-            if len(kept):
-                columns = (leaf, block.x, block.y, weight)
+            columns = (leaf, block.x, block.y, weight)
+            if len(kept) == len(leaf):
+                yield Arrivals(front, *columns)
+            elif len(kept):
                 yield Arrivals(front, *(column.take(kept, axis=0) for column in columns))

@@ -1,7 +1,8 @@
 """The quantiles and leaf values of Huber boosting (Friedman, 2001).
 
-They are taken from a sketch of the residuals: a tally with one cell per slot and bucket of nearly
-equal values. Sketches of different rows add up, and a bucket stands for its rows at their mean.
+They are always taken from a sketch of the residuals: a tally with one cell per slot and bucket of
+nearly equal values. Sketches of different rows add up, and a bucket stands for its rows at their
+mean. So a leaf gets the same value whether one task holds its rows or thousands do.
 """
 
 from __future__ import annotations
@@ -22,34 +23,26 @@ class BySlot(NamedTuple):
     value: np.ndarray
 
 
-class Residuals(NamedTuple):
-    """Residuals in numbered slots, each standing for ``weight`` rows."""
-
-    slot: np.ndarray
-    value: np.ndarray
-    weight: np.ndarray
-
-    @classmethod
-    def from_sketch(cls, sketched: Tally) -> Residuals:
-        return cls(sketched.cell // BUCKETS, sketched.total / sketched.weight, sketched.weight)
+def sketch(slot: np.ndarray | int, values: np.ndarray) -> Tally:
+    """Its cells ascend with the slot and then with the value."""
+    bits = (values.astype(np.float32).view(np.int32) >> 16).astype(np.int64)
+    bucket = np.where(bits < 0, ~bits, bits + BUCKETS // 2)
+    return Tally.of(slot * BUCKETS + bucket, np.ones(len(values)), values)
 
-    def quantiles(self, share: float) -> BySlot:
-        """The lowest value in each slot that reaches ``share`` of the slot's weight."""
-        order = np.lexsort((self.value, self.slot))
-        slot, value, weight = (column[order] for column in self)
-        starts, through = run_starts(slot), weight.cumsum()
-        wanted = through[starts] - weight[starts] + share * np.add.reduceat(weight, starts)
-        return BySlot(slot[starts], value[np.searchsorted(through, wanted)])
 
-    def leaf_values(self, cut: np.ndarray | float) -> BySlot:
-        """Each slot's median, plus the mean distance from it after clipping that to ``cut``."""
-        slots, medians = self.quantiles(0.5)
-        place = np.searchsorted(slots, self.slot)
-        distance = np.clip(self.value - medians[place], -cut, cut)
-        shift = np.bincount(place, self.weight * distance) / np.bincount(place, self.weight)
-        return BySlot(slots, medians + shift)
+def quantiles(sketched: Tally, share: float) -> BySlot:
+    """The lowest value in each slot that reaches ``share`` of the slot's weight."""
+    slot, weight = sketched.cell // BUCKETS, sketched.weight
+    starts, through = run_starts(slot), weight.cumsum()
+    wanted = through[starts] - weight[starts] + share * np.add.reduceat(weight, starts)
+    found = np.searchsorted(through, wanted)
+    return BySlot(slot[starts], sketched.total[found] / weight[found])
 
 
-def sketch(slot: np.ndarray | int, values: np.ndarray) -> Tally:
-    bucket = (values.astype(np.float32).view(np.uint32) >> 16).astype(np.int64)
-    return Tally.of(slot * BUCKETS + bucket, np.ones(len(values)), values)
+def leaf_values(sketched: Tally, cut: np.ndarray | float) -> BySlot:
+    """Each slot's median, plus the mean distance from it after clipping that to ``cut``."""
+    (slots, medians), weight = quantiles(sketched, 0.5), sketched.weight
+    place = np.searchsorted(slots, sketched.cell // BUCKETS)
+    distance = np.clip(sketched.total / weight - medians[place], -cut, cut)
+    shift = np.bincount(place, weight * distance) / np.bincount(place, weight)
+    return BySlot(slots, medians + shift)

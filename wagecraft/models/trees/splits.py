@@ -1,7 +1,10 @@
 """Choosing squared-error splits for many nodes at once, which are numbered by their *slot*.
 
-A histogram is a tally with one cell per slot, candidate feature and bin. Histograms of different
-rows add up, so Spark can build them in parallel.
+A histogram is a tally with one cell per slot, feature and bin. Histograms of different rows add up,
+so Spark can build them in parallel.
+
+Every search here breaks ties alike: the lighter left side wins, then the feature with the lower
+lot, then the lower threshold. So it does not matter which of them finds a node's split.
 """
 
 from __future__ import annotations
@@ -12,85 +15,47 @@ import numpy as np
 
 from wagecraft.functions.arrays import run_starts
 from wagecraft.models.trees.tallies import Tally
-from wagecraft.models.trees.tree import Tree
 
 BINS = 256
 
-# Features are sorted a few at a time, in arrays of about this size.
-_CELLS_IN_CACHE = 2**14
+# ``from_sorted_rows`` takes nodes of up to this many rows, and fewer than 2**14 of them.
+MAX_SORTED_ROWS = 2**10
 
 # Two means or gains closer than this, relative to their size, differ by rounding error only.
-_SAME_MEAN, _SAME_GAIN = 1e-10, 1e-9
-
-
-class Choices(NamedTuple):
-    """What each node may split on, one row per slot.
-
-    ``features`` lists its candidates, if not all are. ``cuts`` gives it one threshold for each
-    feature; if that is None, the features are bin numbers and every bin edge is a threshold.
-    """
-
-    features: np.ndarray | None
-    cuts: np.ndarray | None
-
-    @classmethod
-    def draw(
-        cls,
-        rng: np.random.Generator,
-        shape: tuple[int, int],
-        max_features: int | None,
-        ranges: tuple[np.ndarray, np.ndarray] | None,
-    ) -> Choices:
-        """``max_features`` random features per slot, and a uniform cut in each of ``ranges``."""
-        features = cuts = None
-        if max_features is not None and max_features < shape[1]:
-            features = rng.random(shape).argsort(axis=1)[:, :max_features].astype(np.int16)
-        if ranges is not None:
-            low, high = ranges
-            cuts = low + (high - low) * rng.random(shape, np.float32)
-            cuts = np.where(cuts < high, cuts, low)
-        return cls(features, cuts)
-
-    @property
-    def bins(self) -> int:
-        return BINS if self.cuts is None else 2
-
-    def binned(self, slot: np.ndarray, x: np.ndarray) -> np.ndarray:
-        """The bin of each row, by candidate."""
-        if self.cuts is not None:
-            x = (x > self.cuts.take(slot, axis=0)).view(np.uint8)
-        if self.features is not None:
-            x = x.take(self.features.take(slot, axis=0) + np.arange(0, x.size, x.shape[1])[:, None])
-        return x.T
+_SAME_MEAN, _SAME_GAIN = 1e-10, 1e-7
 
 
 class Splits(NamedTuple):
-    """Splits by ascending slot. Rows in the bins of ``candidate`` up to ``bin`` go left."""
+    """Splits by ascending slot. Rows in the bins of ``feature`` up to ``bin`` go left."""
 
     slot: np.ndarray
-    candidate: np.ndarray
+    feature: np.ndarray
     bin: np.ndarray
     left_weight: np.ndarray
     right_weight: np.ndarray
     left_mean: np.ndarray
     right_mean: np.ndarray
 
-    @classmethod
-    def useful(cls, *places: np.ndarray, weights: np.ndarray, totals: np.ndarray) -> Splits:
-        """Those whose two sides, which have these ``weights`` and ``totals``, differ in mean."""
-        means = totals / np.maximum(weights, 1)
-        differ = weights.all(axis=0) & (np.abs(means[0] - means[1]) > _SAME_MEAN * np.abs(means[0]))
-        return cls(*(column[differ] for column in (*places, *weights, *means)))
+    @property
+    def weights(self) -> np.ndarray:
+        """The weights of all children, each left one before its right one."""
+        return np.array([self.left_weight, self.right_weight]).T.ravel()
+
+    @property
+    def means(self) -> np.ndarray:
+        return np.array([self.left_mean, self.right_mean]).T.ravel()
+
+    @property
+    def gain(self) -> np.ndarray:
+        left, right = self.left_weight, self.right_weight
+        return (self.left_mean - self.right_mean) ** 2 * left * right / (left + right)
+
+    def where(self, chosen: np.ndarray | slice) -> Splits:
+        return Splits(*[column[chosen] for column in self])
 
-    def applied_to(self, tree: Tree, nodes: np.ndarray, choices: Choices) -> Tree:
-        """``tree`` after these splits, where slot ``i`` stands for ``nodes[i]``."""
-        slot, feature, threshold, left, right, *means = self
-        if choices.features is not None:
-            feature = choices.features[slot, feature]
-        if choices.cuts is not None:
-            threshold = choices.cuts[slot, feature]
-        gain = (means[0] - means[1]) ** 2 * left * right / (left + right)
-        return tree.split(nodes[slot], feature, threshold, gain, np.column_stack(means))
+    def differ(self) -> np.ndarray:
+        """Whether each split's two sides have different means."""
+        return np.abs(self.left_mean - self.right_mean) > _SAME_MEAN * np.abs(self.left_mean)
 
 
 def feature_ranges(slot: np.ndarray, x: np.ndarray, slots: int) -> tuple[np.ndarray, np.ndarray]:
@@ -102,68 +67,107 @@ def feature_ranges(slot: np.ndarray, x: np.ndarray, slots: int) -> tuple[np.ndar
     return low.T, high.T
 
 
-def histogram(
-    slot: np.ndarray, x: np.ndarray, y: np.ndarray, weight: np.ndarray, choices: Choices
-) -> Tally:
-    """The rows tallied in the cells ``(slot * bins + bin) * width + candidate``."""
-    first_key, total, parts = slot * choices.bins, weight * y, []
-    for candidate, bins in enumerate(choices.binned(slot, x)):
-        own = Tally.of(first_key + bins, weight, total)
-        parts.append(own._replace(cell=own.cell * x.shape[1] + candidate))
+def histogram(slot: np.ndarray, x: np.ndarray, y: np.ndarray, weight: np.ndarray, bins: int) -> Tally:
+    """Binned rows tallied in the cells ``(slot * width + feature) * bins + bin``."""
+    first_key, total, parts = slot * bins, weight * y, []
+    for feature, values in enumerate(x.T):
+        own = Tally.of(first_key + values, weight, total)
+        slots, own_bins = np.divmod(own.cell, bins)
+        parts.append(own._replace(cell=(slots * x.shape[1] + feature) * bins + own_bins))
     return Tally(*map(np.concatenate, zip(*parts, strict=True)))
 
 
-def from_histogram(width: int, bins: int, counted: Tally) -> Splits:
-    """The best split of each slot in a histogram of neighbouring slots."""
-    occupied = counted.cell // (bins * width)
-    slots = np.arange(occupied.min(), occupied.max() + 1) if len(occupied) else np.arange(1)
-    sums = np.zeros((2, len(slots) * bins * width))
-    sums[:, counted.cell - slots[0] * bins * width] = counted.weight, counted.total
-    left = sums.reshape(2, len(slots), bins, width).cumsum(axis=2)
-    left, right = left[:, :, :-1], left[:, :, -1:] - left[:, :, :-1]
+def node_histogram(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """The counts and the totals of one node's rows, each by feature and bin."""
+    sums = np.empty((2, x.shape[1], BINS))
+    for feature, values in enumerate(x.T):
+        values = values.astype(np.intp)
+        sums[0, feature] = np.bincount(values, minlength=BINS)
+        sums[1, feature] = np.bincount(values, y, BINS)
+    return sums
 
-    gain = (left[1] * right[0] - right[1] * left[0]) ** 2 / np.maximum(left[0] * right[0], 1)
-    place, candidate = np.arange(len(slots)), _best_candidate(gain.max(axis=1), slots)
-    edge = gain[place, :, candidate].argmax(axis=1)
-    weights, totals = np.stack([side[:, place, edge, candidate] for side in (left, right)], axis=1)
-    return Splits.useful(slots, candidate, edge, weights=weights, totals=totals)
 
+def from_histograms(sums: np.ndarray, lots: np.ndarray, n_candidates: np.ndarray | int) -> Splits:
+    """The best splits, from weights and totals that are each by slot, feature and bin."""
+    left = sums.cumsum(axis=3)
+    return from_left_sides(left[..., :-1], left[:, :, 0, -1], lots, n_candidates)
 
-def from_sorted_rows(
-    slot: np.ndarray, x: np.ndarray, y: np.ndarray, weight: np.ndarray, choices: Choices
+
+def from_left_sides(
+    left: np.ndarray, whole: np.ndarray, lots: np.ndarray, n_candidates: np.ndarray | int
 ) -> Splits:
-    """The same splits without a histogram, which is quicker for nodes with fewer rows than bins."""
-    binned, sizes, total = choices.binned(slot, x), np.bincount(slot, weight), weight * y
-    # Around their slot's mean, the targets' running sum is back at zero where each slot ends.
-    centred = total - weight * (np.bincount(slot, total) / sizes)[slot]
-    # Sorted by slot and then by bin, each place belongs to the same slot for every candidate.
-    slot_at = np.sort(slot)
-    starts, end = run_starts(slot_at), sizes.cumsum()[slot_at]
-    start = end - sizes[slot_at]
-    # Slot, bin and row number share one integer, which sorts much faster than three keys.
-    row_bits = len(slot).bit_length()
-    tag = (slot * BINS) << row_bits | np.arange(len(slot))
-
-    gain, bin_at = np.zeros(binned.shape), np.empty(binned.shape, np.uint8)
-    step = max(1, _CELLS_IN_CACHE // len(slot))
-    for some in (slice(first, first + step) for first in range(0, len(binned), step)):
-        ordered = np.sort(binned[some].astype(np.int64, order="C") << row_bits | tag)
-        row, bin_at[some] = ordered & (2**row_bits - 1), ordered >> row_bits
-        through, excess = weight[row].cumsum(axis=1), centred[row].cumsum(axis=1)
-        found = excess**2 / np.maximum((through - start) * (end - through), 1)
-        gain[some, :-1] = found[:, :-1] * (bin_at[some, 1:] != bin_at[some, :-1])
-
-    top = gain.max(axis=0)
-    tied = np.flatnonzero(top >= np.maximum.reduceat(top, starts)[slot_at] * (1 - _SAME_GAIN))
-    slots, place = np.arange(len(sizes)), tied[tied.searchsorted(starts)]
-    candidate = _best_candidate(gain[:, place].T, slots)
-    edge = bin_at[candidate, place]
-    side = slot + len(slots) * (binned[candidate[slot], np.arange(len(slot))] > edge[slot])
-    weights, totals = (np.bincount(side, v, 2 * len(slots)).reshape(2, -1) for v in (weight, total))
-    return Splits.useful(slots, candidate, edge, weights=weights, totals=totals)
-
-
-def _best_candidate(gain: np.ndarray, slots: np.ndarray) -> np.ndarray:
-    """The largest gain in each slot's row. Ties rotate with the slot, so no feature is favoured."""
-    turn = (slots[:, None] + np.arange(gain.shape[1])) % gain.shape[1] + 1
-    return (turn * (gain >= gain.max(axis=1, keepdims=True) * (1 - _SAME_GAIN))).argmax(axis=1)
+    """The best splits, from the weights and totals ``left`` of each threshold and of the ``whole``."""
+    (weight, total), (all_weight, all_total) = left, whole
+    gain = total - weight * (all_total / np.maximum(all_weight, 1))[:, None, None]
+    gain *= gain
+    spread = weight * (all_weight[:, None, None] - weight)
+    spread[spread == 0] = np.inf
+    gain /= spread
+    if np.min(n_candidates) < lots.shape[1]:
+        gain[lots > np.sort(lots)[np.arange(len(lots)), n_candidates - 1, None]] = 0
+    tied = np.flatnonzero(gain > gain.max(axis=(1, 2), keepdims=True) * (1 - _SAME_GAIN))
+    _, width, edges = gain.shape
+    tied = _lowest(tied, weight.take(tied), width * edges)
+    tied = _lowest(tied, lots.take(tied // edges), width * edges)
+    slot, _, _ = best = np.unravel_index(tied[run_starts(tied // (width * edges))], gain.shape)
+    rest = all_weight[slot] - weight[best]
+    means = total[best] / weight[best], (all_total[slot] - total[best]) / rest
+    found = Splits(*best, weight[best], rest, *means)
+    return found.where(found.differ())
+
+
+def _lowest(cells: np.ndarray, ranks: np.ndarray, per_slot: int) -> np.ndarray:
+    """Those of the ascending ``cells`` that have the lowest of their slot's ``ranks``."""
+    starts = run_starts(cells // per_slot)
+    lowest = np.minimum.reduceat(ranks, starts).repeat(np.diff(starts, append=len(cells)))
+    return cells.compress(ranks == lowest)
+
+
+def from_sorted_rows(
+    x: np.ndarray, y: np.ndarray, sizes: np.ndarray, lots: np.ndarray, n_candidates: int
+) -> tuple[Splits, np.ndarray]:
+    """The same splits without histograms, which is quicker for nodes with few rows.
+
+    The nodes have the next ``sizes`` rows each. Also gives an order of the rows in which each
+    node's left side comes before its right.
+    """
+    places, slots, ends = np.arange(len(y)), np.arange(len(sizes)), sizes.cumsum()
+    starts = ends - sizes
+    slot_at, start_at = slots.repeat(sizes), starts.repeat(sizes)
+    within, totals = places - start_at, np.add.reduceat(y, starts)
+    candidates, binned = None, x.T
+    if n_candidates < x.shape[1]:
+        candidates = lots.argsort()[:, :n_candidates]
+        binned = x.take(candidates.repeat(sizes, axis=0) + (places * x.shape[1])[:, None]).T
+
+    # Slot, bin and row share one 32-bit integer, which sorts much faster than three keys.
+    keys = np.multiply(binned, MAX_SORTED_ROWS, dtype=np.uint32, order="C")
+    keys += (slot_at * (BINS * MAX_SORTED_ROWS) + within).astype(np.uint32)
+    keys.sort()
+    rows = (keys & (MAX_SORTED_ROWS - 1)).astype(np.intp)
+    rows += start_at
+    # Around their node's mean, the targets' running sum is back at zero where each node ends.
+    gain = (y - (totals / sizes)[slot_at]).take(rows).cumsum(axis=1)
+    gain *= gain
+    gain[:, :-1] *= (keys[:, 1:] ^ keys[:, :-1]) >= MAX_SORTED_ROWS
+    n_right = sizes[slot_at] - within - 1
+    scale = (n_right > 0) / np.maximum((within + 1) * n_right, 1)
+
+    top = gain.max(axis=0) * scale
+    enough = np.maximum.reduceat(top, starts) * (1 - _SAME_GAIN)
+    tied = np.flatnonzero(top >= enough[slot_at])
+    last = tied[tied.searchsorted(starts)]
+    reaching = (gain.take(last, axis=1) * scale[last] >= enough).T
+    if candidates is None:
+        feature = chosen = (~lots * reaching).argmax(axis=1)
+    else:
+        chosen = reaching.argmax(axis=1)
+        feature = candidates[slots, chosen]
+
+    order = rows.take((chosen * len(y))[slot_at] + places)
+    n_left = np.minimum(last + 1 - starts, sizes - 1)
+    sides = np.add.reduceat(y[order], np.array([starts, starts + n_left]).T.ravel())
+    edge = keys[chosen, last] // MAX_SORTED_ROWS % BINS
+    means = sides[::2] / n_left, sides[1::2] / (sizes - n_left)
+    found = Splits(slots, feature, edge, n_left, sizes - n_left, *means)
+    return found.where((enough > 0) & found.differ()), order

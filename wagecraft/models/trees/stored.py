@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from wagecraft.functions.arrays import bundle, unbundle
 from wagecraft.models import blocks
-from wagecraft.models.base import DATASET, Predictor, stack
+from wagecraft.models.base import DATASET, Predictor
 from wagecraft.models.trees.branches import BRANCH_SCHEMA
 from wagecraft.models.trees.ensemble import importance_shares
 from wagecraft.models.trees.training_data import Edges, feature_type, to_bins
@@ -26,7 +26,14 @@ from wagecraft.models.trees.tree import Tree, from_table, to_table
 from wagecraft.operators.cleaning import drop_nulls
 from wagecraft.operators.joins import join_lookup, materialize_lookup
 from wagecraft.operators.metrics import PREDICTION
-from wagecraft.runtime import materialize, ship_package, union
+from wagecraft.runtime import (
+    LARGE_ROWS,
+    ScratchTable,
+    materialize,
+    materialize_measured,
+    ship_package,
+    union,
+)
 from wagecraft.stages import Saved
 
 # The ``node`` of the row that holds a tree's trunk.
@@ -36,7 +43,7 @@ TRUNK = -1
 ROWS_PER_BRANCH_COPY = 2**20
 
 _PLACE = ["tree", "node"]
-_ARRIVAL_SCHEMA = "tree int, node int, max_depth int, fallback double, row binary, x binary"
+_ARRIVAL_SCHEMA = "tree int, node int, fallback double, row binary, x binary"
 
 
 def trunk_rows(spark: SparkSession, trunks: Sequence[Tree]) -> DataFrame:
@@ -88,60 +95,46 @@ class StoredForest(Predictor):
         return importance_shares(self.features, [used.get(i, 0) for i in range(len(self.features))])
 
     def _transform(self, frame: DataFrame) -> DataFrame:
-        return predict_together([self], [frame], frame.columns).drop(DATASET)
-
-
-def predict_together(
-    forests: Sequence[StoredForest], frames: Sequence[DataFrame], kept: Sequence[str]
-) -> DataFrame:
-    """Apply forests of one table each to its frame, with one pass over the branches for all.
-
-    Gives the ``kept`` columns, the prediction, and the number of the frame in ``DATASET``.
-    """
-    features = list(forests[0].features)
-    stacked = stack(frames, list(dict.fromkeys([*kept, *features])))
-    rows = materialize(stacked.withColumn("_row", F.monotonically_increasing_id()))
-    inputs = drop_nulls(rows.select(DATASET, "_row", *features))
-    may_crowd = rows.count() > ROWS_PER_BRANCH_COPY
-    if not may_crowd:
-        # So few rows can lie in a single file, and yet each is work for every tree.
-        inputs = inputs.repartition(rows.sparkSession.sparkContext.defaultParallelism, "_row")
-
-    def added_by_row(values: DataFrame) -> DataFrame:
-        return values.groupBy("_row").agg(F.sum("_total").alias("_total"))
-
-    per_wave = [
-        materialize(added_by_row(_tree_values(forests, wave, inputs, may_crowd)))
-        for wave in forests[0].table.waves()
-    ]
-    joined = rows.join(added_by_row(union(per_wave)).hint("merge"), "_row", "left")
-    settings = zip(*((forest.n_trees, *forest.target_range) for forest in forests), strict=True)
-    n_trees, lowest, highest = (F.get(F.lit(list(values)), DATASET) for values in settings)
-    # Rounding must not carry a mean outside the targets that it is a mean of.
-    mean = F.col("_total") / n_trees
-    prediction = F.when(mean < lowest, lowest).when(mean > highest, highest).otherwise(mean)
-    return joined.select(DATASET, *kept, prediction.alias(PREDICTION))
+        rows, measured = materialize_measured(
+            frame.withColumn("_row", F.monotonically_increasing_id()), {"rows": F.count("*")}
+        )
+        inputs = drop_nulls(rows.select(F.lit(0).alias(DATASET), "_row", *self.features))
+        may_crowd = measured["rows"] > ROWS_PER_BRANCH_COPY
+        if not may_crowd:
+            # So few rows can lie in a single file, and yet each is work for every tree.
+            inputs = inputs.repartition(rows.sparkSession.sparkContext.defaultParallelism, "_row")
+
+        def added_by_row(values: DataFrame) -> DataFrame:
+            return values.groupBy("_row").agg(F.sum("_total").alias("_total"))
+
+        per_wave = [
+            materialize(added_by_row(_tree_values(self, wave, inputs, may_crowd)))
+            for wave in self.table.waves()
+        ]
+        joined = rows.join(added_by_row(union(per_wave)).hint("merge"), "_row", "left")
+        # Rounding must not carry a mean outside the targets that it is a mean of.
+        mean, (lowest, highest) = F.col("_total") / self.n_trees, self.target_range
+        prediction = F.when(mean < lowest, lowest).when(mean > highest, highest).otherwise(mean)
+        return joined.select(*frame.columns, prediction.alias(PREDICTION))
 
 
 def _tree_values(
-    forests: Sequence[StoredForest], parts: DataFrame, inputs: DataFrame, may_crowd: bool
+    forest: StoredForest, parts: DataFrame, inputs: DataFrame, may_crowd: bool
 ) -> DataFrame:
-    """``(_row, _total)`` for each row of ``inputs`` and each of its forest's trees in ``parts``."""
-    row_type = np.dtype((feature_type(forests[0].edges), (len(forests[0].features),)))
+    """``(_row, _total)`` for each row of ``inputs`` and each of the forest's trees in ``parts``."""
+    row_type = np.dtype((feature_type(forest.edges), (len(forest.features),)))
     # Multiples of this add up without rounding, so equal rows get equal sums in any order.
-    unit = 2 * math.ulp(max(f.n_trees * abs(end) for f in forests for end in f.target_range) or 1.0)
+    unit = 2 * math.ulp(forest.n_trees * max(map(abs, forest.target_range)) or 1.0)
+    max_depth = forest.max_depth
 
     def evaluate(arrived: pa.Table, branch: pa.Table) -> pa.Table:
-        found = [(np.zeros(0, np.int64), np.zeros(0))]
-        depths = arrived["max_depth"].to_numpy()
-        for max_depth in np.unique(depths).tolist():
-            own = arrived.filter(depths == max_depth)
-            tree = next(from_table(branch), None) or Tree.of_leaves([own["fallback"][0].as_py()])
-            values = tree.predict(unbundle(own["x"], row_type), max_depth)
-            found.append((unbundle(own["row"], np.int64), np.rint(values / unit) * unit))
-        return pa.table(list(map(np.concatenate, zip(*found, strict=True))), ["_row", "_total"])
-
-    arrivals = _route(forests, parts.where(F.col("node") == TRUNK).toArrow(), inputs)
+        values = np.zeros(0)
+        if len(arrived):
+            tree = next(from_table(branch), None) or Tree.of_leaves([arrived["fallback"][0].as_py()])
+            values = np.rint(tree.predict(unbundle(arrived["x"], row_type), max_depth) / unit) * unit
+        return pa.table({"_row": unbundle(arrived["row"], np.int64), "_total": values})
+
+    arrivals = _route(forest, parts.where(F.col("node") == TRUNK).toArrow(), inputs)
     branches, keys = parts.where(F.col("node") != TRUNK), _PLACE
     if may_crowd:
         (arrivals, branches), keys = _spread_crowds(arrivals, branches), [*_PLACE, "copy"]
@@ -149,22 +142,20 @@ def _tree_values(
     return together.applyInArrow(evaluate, "_row bigint, _total double")
 
 
-def _route(forests: Sequence[StoredForest], trunk_table: pa.Table, inputs: DataFrame) -> DataFrame:
+def _route(forest: StoredForest, trunk_table: pa.Table, inputs: DataFrame) -> DataFrame:
     """Bundles of the rows that leave a trunk at the same node, with that node's own value."""
     trunks = dict(zip(trunk_table["tree"].to_pylist(), from_table(trunk_table), strict=True))
-    routes = [(forest.edges, forest.trees, forest.max_depth) for forest in forests]
+    edges, trees, max_depth = forest.edges, forest.trees, forest.max_depth
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for dataset, _, features, row, _ in blocks.gather(batches):
-            edges, trees, max_depth = routes[dataset]
+        for _, _, features, row, _ in blocks.gather(batches):
             x = to_bins(features, edges)
             for tree in trunks.keys() & trees:
-                bundles = bundle(trunks[tree].descend(x, max_depth), row=row, x=x)
+                bundles = bundle(np.int32(trunks[tree].descend(x, max_depth)), row=row, x=x)
                 yield pa.record_batch(
                     {
                         "tree": np.full(len(bundles), tree, np.int32),
                         "node": bundles["key"],
-                        "max_depth": np.full(len(bundles), max_depth, np.int32),
                         "fallback": trunks[tree].value[bundles["key"]],
                         "row": bundles["row"],
                         "x": bundles["x"],
@@ -177,6 +168,7 @@ def _route(forests: Sequence[StoredForest], trunk_table: pa.Table, inputs: DataF
 
 def _spread_crowds(arrivals: DataFrame, branches: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Make as many copies of each branch as its rows call for, and deal the rows among them."""
+    arrivals = ScratchTable(arrivals, LARGE_ROWS).rows
     needed = F.ceil(F.sum(F.length("row") / 8) / ROWS_PER_BRANCH_COPY).cast("int").alias("copies")
     crowded = materialize_lookup(arrivals.groupBy(*_PLACE).agg(needed).where("copies > 1"))
     arrivals, branches = (join_lookup(side, *crowded, _PLACE) for side in (arrivals, branches))

@@ -3,26 +3,23 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wagecraft.functions.numbers import sketch_shard
 from wagecraft.models.base import DATASET, NothingToFit, distinct_frames, stack
 from wagecraft.models.blocks import Block, Blocks
 from wagecraft.models.trees.splits import BINS
 from wagecraft.operators.cleaning import drop_nulls
+from wagecraft.runtime import side_by_side
 
-# Bin edges for each feature, ascending; None where trees split on the values themselves.
+# Bin edges for each feature, midway between its quantiles; None where trees split on the values.
 Edges = Sequence[Sequence[float]] | None
 
-# Edges lie midway between the distinct quantiles at these shares.
-_SHARES = np.linspace(0, 1, BINS)
-_EDGE_ACCURACY = 4 * BINS
-
 
 class Profile(NamedTuple):
     """What a learner needs to know about its rows before the first tree."""
@@ -86,33 +83,52 @@ def prepare(
 
 
 def _profiles(rows: DataFrame, binned: Sequence[str], target: str) -> dict[int, Profile]:
-    shares = F.expr(f"array({', '.join(f'{share}D' for share in _SHARES)})")
-    quantiles = [F.percentile_approx(name, shares, _EDGE_ACCURACY) for name in binned]
-    in_shards = rows.withColumn("_shard", sketch_shard())
-    per_shard = in_shards.groupBy(DATASET, "_shard").agg(
-        F.count("*"),
-        F.avg(target),
-        F.percentile_approx(target, 0.5),
-        F.min(target),
-        F.max(target),
-        *quantiles,
+    figures = [F.count("*"), F.avg(target), F.min(target), F.max(target)]
+    summaries, steps = side_by_side(
+        rows.sparkSession,
+        rows.groupBy(DATASET).agg(*figures).collect,
+        lambda: _quantiles(rows, {target: 2, **dict.fromkeys(binned, BINS - 1)}),
     )
-    shards = defaultdict(list)
-    for dataset, _, *figures in per_shard.collect():
-        shards[dataset].append(figures)
-    return {dataset: _merged(*zip(*own, strict=True)) for dataset, own in shards.items()}
-
+    profiles = {}
+    for dataset, size, mean, *extremes in summaries:
+        of_target, *of_features = steps[dataset]
+        median = next(value for value, parts_passed in of_target if parts_passed)
+        edges = [[(a + b) / 2 for (a, _), (b, _) in pairwise(own)] for own in of_features]
+        profiles[dataset] = Profile(size, mean, median, extremes, edges or None)
+    return profiles
 
-def _merged(
-    sizes: tuple, means: tuple, medians: tuple, lows: tuple, highs: tuple, *quantiles: tuple
-) -> Profile:
-    """The profile of a dataset, from the figures of each of its shards."""
 
-    def quantile(values: Sequence, share: np.ndarray | float) -> np.ndarray:
-        weights = np.repeat(sizes, np.size(values[0]))
-        return np.quantile(np.ravel(values), share, weights=weights, method="inverted_cdf")
+def _quantiles(rows: DataFrame, parts: Mapping[str, int]) -> dict[int, list[list[tuple]]]:
+    """By dataset and column: its least value and those that complete one of its equal ``parts``.
 
-    steps = [np.unique(quantile(of_feature, _SHARES)) for of_feature in quantiles]
-    edges = [((values[1:] + values[:-1]) / 2).tolist() for values in steps]
-    mean, median = float(np.average(means, weights=sizes)), float(quantile(medians, 0.5))
-    return Profile(sum(sizes), mean, median, [min(lows), max(highs)], edges or None)
+    Each comes with the number of parts that are complete with it. They are exact to single
+    precision, so they do not depend on how the rows are partitioned. Values are ranked within narrow
+    bands: there are under 2**17 bands, and under 2**17 single-precision values in each.
+    """
+    value, n, column = F.col("value"), F.col("n"), [DATASET, "pos"]
+    band = F.signum(value) * (F.floor(128 * F.log2(F.abs(value))) + 2**18)
+    counts = (
+        rows.select(DATASET, F.posexplode(F.array(*parts)))
+        .groupBy(*column, F.col("col").cast("float").alias("rounded"))
+        .agg(F.min("col").alias("value"), F.count("*").alias("n"))
+        .select(*column, F.zeroifnull(band).alias("band"), value, n)
+    )
+    whole = Window.partitionBy(*column)
+    bands = counts.groupBy(*column, "band").agg(
+        (F.sum(F.sum(n)).over(whole.orderBy("band")) - F.sum(n)).alias("below"),
+        F.sum(F.sum(n)).over(whole).alias("total"),
+        F.min(value).alias("least"),
+    )
+    ranked = counts.join(bands, [*column, "band"]).withColumns(
+        {
+            "rank": F.col("below") + F.sum(n).over(Window.partitionBy(*column, "band").orderBy(value)),
+            "parts": F.get(F.lit(list(parts.values())), "pos"),
+        }
+    )
+    chosen = ranked.withColumn("passed", F.expr("rank * parts div total")).where(
+        "passed > (rank - n) * parts div total OR (below = 0 AND value = least)"
+    )
+    found = defaultdict(lambda: [[] for _ in parts])
+    for dataset, place, *step in sorted(chosen.select(*column, value, "passed").collect()):
+        found[dataset][place].append(tuple(step))
+    return found

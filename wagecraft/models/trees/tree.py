@@ -33,7 +33,7 @@ class Tree(NamedTuple):
     depth: np.ndarray
 
     @classmethod
-    def of_leaves(cls, values: Sequence[float], depth: int = 0, first: int = 0) -> Tree:
+    def of_leaves(cls, values: Sequence[float], depth: np.ndarray | int = 0, first: int = 0) -> Tree:
         """Unconnected leaves, numbered from ``first``."""
         count = len(values)
         return cls(
@@ -53,17 +53,24 @@ class Tree(NamedTuple):
     def leaves(self) -> np.ndarray:
         return np.flatnonzero(self.left == np.arange(self.size))
 
-    def step(self, node: np.ndarray, x: np.ndarray) -> np.ndarray:
-        """The child of its ``node`` that each row of ``x`` goes to."""
-        value = x.take(np.arange(0, x.size, x.shape[1]) + self.feature[node])
-        return np.add(self.left[node], value > self.threshold[node], dtype=np.intp)
+    def descents(self, x: np.ndarray, depths: Sequence[int]) -> np.ndarray:
+        """The node of each row of ``x`` at each of the ascending ``depths``, from one descent."""
+        node, firsts = np.zeros(len(x), np.intp), np.arange(0, x.size, x.shape[1])
+        feature, left = self.feature.astype(np.intp), self.left.astype(np.intp)
+        threshold = self.threshold
+        if x.dtype == np.uint8:
+            threshold = np.minimum(threshold, 255).astype(np.uint8)
+        reached, level, deepest = [], int(self.depth[0]), self.depth.max()
+        for depth in depths:
+            while level < min(depth, deepest):
+                goes_right = x.take(firsts + feature.take(node)) > threshold.take(node)
+                node, level = left.take(node) + goes_right, level + 1
+            reached.append(node)
+        return np.array(reached).T
 
     def descend(self, x: np.ndarray, max_depth: int = MAX_DEPTH) -> np.ndarray:
         """The node at which each row of ``x`` ends."""
-        node = np.zeros(len(x), np.intp)
-        for _ in range(self.depth[0], min(self.depth.max(), max_depth)):
-            node = self.step(node, x)
-        return node
+        return self.descents(x, [max_depth])[:, 0]
 
     def predict(self, x: np.ndarray, max_depth: int = MAX_DEPTH) -> np.ndarray:
         return self.value[self.descend(x, max_depth)]
@@ -75,11 +82,10 @@ class Tree(NamedTuple):
         threshold: np.ndarray,
         gain: np.ndarray,
         means: np.ndarray,
+        depth: np.ndarray | int,
     ) -> Tree:
-        """Split leaves of one level. Their children, valued at ``means``, are appended in pairs."""
-        if not len(nodes):
-            return self
-        children = Tree.of_leaves(means.ravel(), self.depth[nodes[0]] + 1, self.size)
+        """Split ``nodes``. Their children, with ``means`` and ``depth``, are appended in pairs."""
+        children = Tree.of_leaves(means, depth, self.size)
         grown = _concatenated([self, children])
         grown.feature[nodes], grown.threshold[nodes], grown.gain[nodes] = feature, threshold, gain
         grown.left[nodes] = children.left[::2]

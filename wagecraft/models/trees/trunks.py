@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -11,8 +10,8 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from wagecraft.models.blocks import Block, Blocks
-from wagecraft.models.trees import huber, splits
-from wagecraft.models.trees.frontier import TRUNK_DRAWS, Frontier, TreeSpec
+from wagecraft.models.trees import draws, huber, splits
+from wagecraft.models.trees.frontier import Frontier, TreeSpec
 from wagecraft.models.trees.tallies import Tally, tally_blocks
 from wagecraft.models.trees.tree import Tree
 
@@ -23,10 +22,19 @@ _SLOTS_PER_GROUP = 64
 
 
 class Trunks(NamedTuple):
-    """The trunks, and for each its *buds*: the leaves that are to become branches, with weights."""
+    """The trunks, and for each its *buds*: the leaves that are to become branches, with weights.
+
+    ``keys`` has each node's key, from which its random draws follow.
+    """
 
     trees: list[Tree]
     buds: list[dict[int, float]]
+    keys: list[np.ndarray]
+
+    def finished_leaves(self) -> list[list[int]]:
+        """For each trunk, the leaves that are no buds."""
+        pairs = zip(self.trees, self.buds, strict=True)
+        return [[leaf for leaf in tree.leaves.tolist() if leaf not in buds] for tree, buds in pairs]
 
 
 def most_nodes(rows: int, max_depth: int, branch_rows: int) -> int:
@@ -35,43 +43,39 @@ def most_nodes(rows: int, max_depth: int, branch_rows: int) -> int:
     return 1 + 2 * sum(min(2**depth, per_level) for depth in range(max_depth))
 
 
-def grow_trunks(blocks: Blocks, specs: Sequence[TreeSpec], branch_rows: int) -> Trunks:
-    """Split every root, and go on until no open node has more than ``branch_rows`` rows."""
+def grow_trunks(
+    blocks: Blocks, specs: Sequence[TreeSpec], branch_rows: int, roots: np.ndarray | None = None
+) -> Trunks:
+    """Split every root, and go on until no open node has more than ``branch_rows`` rows.
+
+    ``roots`` spares the first pass: the weights and totals of all rows, by tree, feature and bin.
+    """
     trees = [Tree.of_leaves([spec.fallback]) for spec in specs]
+    keys = [draws.root_key(spec.seed) for spec in specs]
     buds: list[dict[int, float]] = [{} for _ in specs]
-    large = [[0] if spec.max_depth else [] for spec in specs]
+    large, depth = [[0] if spec.max_depth else [] for spec in specs], 0
     while (frontier := Frontier(specs, trees, large)).slots:
-        choices = _draw_choices(blocks, frontier)
-        found = _best_splits(blocks, frontier, choices)
+        found, threshold = _best_splits(blocks, frontier, frontier.by_slot(keys), roots)
+        roots, depth = None, depth + 1
         for front in frontier.fronts:
             tree, part = front.tree, front.own(found.slot)
-            own = splits.Splits(found.slot[part] - front.first_slot, *(c[part] for c in found[1:]))
-            trees[tree] = own.applied_to(front.trunk, front.leaves, choices[tree])
-
-            children = np.arange(front.trunk.size, trees[tree].size)
-            weight = np.column_stack([own.left_weight, own.right_weight]).ravel()
-            growing = trees[tree].depth[children] < front.spec.max_depth
+            own = found.where(part)
+            nodes = front.leaves[own.slot - front.first_slot]
+            rule = own.feature, threshold[part], own.gain
+            trees[tree] = front.trunk.split(nodes, *rule, own.means, depth)
+            keys[tree] = np.append(keys[tree], draws.child_keys(keys[tree][nodes]))
+
+            children, weight = np.arange(front.trunk.size, trees[tree].size), own.weights
+            growing = depth < front.spec.max_depth
             small = growing & (weight <= branch_rows)
             buds[tree].update(zip(children[small].tolist(), weight[small].tolist(), strict=True))
             large[tree] = children[growing & ~small]
-    trunks = Trunks(trees, buds)
+    trunks = Trunks(trees, buds, keys)
     if any(spec.huber_cut is not None for spec in specs):
         _set_huber_leaves(blocks, specs, trunks)
     return trunks
 
 
-def _draw_choices(blocks: Blocks, frontier: Frontier) -> dict[int, splits.Choices]:
-    """Each tree's random features and thresholds for this level."""
-    needs_ranges = any(front.spec.random_cuts for front in frontier.fronts)
-    ranges = _feature_ranges(blocks, frontier) if needs_ranges else None
-    choices = {}
-    for tree, spec, trunk, leaves, first_slot in frontier.fronts:
-        own = ranges[:, first_slot : first_slot + len(leaves)] if spec.random_cuts else None
-        rng, shape = spec.rng(TRUNK_DRAWS, trunk.size), (len(leaves), blocks.width)
-        choices[tree] = splits.Choices.draw(rng, shape, spec.max_features, own)
-    return choices
-
-
 def _feature_ranges(blocks: Blocks, frontier: Frontier) -> np.ndarray:
     """The lowest and the highest value by slot and feature."""
 
@@ -92,29 +96,44 @@ def _feature_ranges(blocks: Blocks, frontier: Frontier) -> np.ndarray:
 
 
 def _best_splits(
-    blocks: Blocks, frontier: Frontier, choices: dict[int, splits.Choices]
-) -> splits.Splits:
-    [bins] = {own.bins for own in choices.values()}
-    slot_cells = blocks.width * bins
+    blocks: Blocks, frontier: Frontier, keys: np.ndarray, known: np.ndarray | None
+) -> tuple[splits.Splits, np.ndarray]:
+    """The splits of the frontier's nodes, which have these ``keys``, and their thresholds."""
+    width, fronts = blocks.width, frontier.fronts
+    n_candidates = np.repeat(
+        [front.spec.n_candidates(width) for front in fronts], [len(front.leaves) for front in fronts]
+    )
+    if known is not None:
+        found = splits.from_histograms(known, draws.lots(keys, width), n_candidates)
+        return found, found.bin
+    is_random = fronts[0].spec.random_cuts
+    cuts = draws.cuts(keys, *_feature_ranges(blocks, frontier)) if is_random else None
+    bins = 2 if is_random else splits.BINS
+    slot_cells = width * bins
 
     def histograms(block: Block) -> Iterator[Tally]:
         for front, leaf, x, y, weight in frontier.route(block):
-            own = splits.histogram(leaf, x, front.spec.split_target(y), weight, choices[front.tree])
+            binned = x > cuts.take(front.first_slot + leaf, axis=0) if is_random else x
+            own = splits.histogram(leaf, binned, front.spec.split_target(y), weight, bins)
             yield own._replace(cell=own.cell + front.first_slot * slot_cells)
 
-    return tally_blocks(
-        blocks,
-        frontier.datasets,
-        histograms,
-        partial(splits.from_histogram, blocks.width, bins),
-        at_most=frontier.slots * slot_cells * blocks.most_per_dataset,
-        span=_SLOTS_PER_GROUP * slot_cells,
-    )
+    def best(counted: Tally) -> splits.Splits:
+        first, last = counted.cell[[0, -1]] // slot_cells if len(counted.cell) else (0, 0)
+        slots = slice(first, last + 1)
+        sums = np.zeros((2, last + 1 - first, width, bins))
+        sums.reshape(2, -1)[:, counted.cell - first * slot_cells] = counted.weight, counted.total
+        own = splits.from_histograms(sums, draws.lots(keys[slots], width), n_candidates[slots])
+        return own._replace(slot=own.slot + first)
+
+    at_most = frontier.slots * slot_cells * blocks.most_per_dataset
+    span = _SLOTS_PER_GROUP * slot_cells
+    found = tally_blocks(blocks, frontier.datasets, histograms, best, at_most, span)
+    return found, cuts[found.slot, found.feature] if is_random else found.bin
 
 
 def _set_huber_leaves(blocks: Blocks, specs: Sequence[TreeSpec], trunks: Trunks) -> None:
     """Give Huber values, from sketches of their residuals, to the leaves that are no buds."""
-    final = [np.setdiff1d(tree.leaves, list(buds)) for tree, buds in zip(*trunks, strict=True)]
+    final = trunks.finished_leaves()
     frontier = Frontier(specs, trunks.trees, final)
     if not frontier.slots:
         return
@@ -125,8 +144,7 @@ def _set_huber_leaves(blocks: Blocks, specs: Sequence[TreeSpec], trunks: Trunks)
             yield huber.sketch(rows.front.first_slot + rows.leaf, rows.y)
 
     def leaf_values(sketched: Tally) -> huber.BySlot:
-        residuals = huber.Residuals.from_sketch(sketched)
-        return residuals.leaf_values(cut_of_slot[residuals.slot])
+        return huber.leaf_values(sketched, cut_of_slot[sketched.cell // huber.BUCKETS])
 
     span = _SLOTS_PER_GROUP * huber.BUCKETS
     found = tally_blocks(blocks, frontier.datasets, sketches, leaf_values, blocks.rows, span)

@@ -52,6 +52,11 @@ class Moments:
         squares, products = (x * x).T @ present - sums * means, x.T @ x - sums * means.T
         return cls(counts, origin[:, None] + means, squares, products)
 
+    def of_columns(self, columns: Sequence[int]) -> Moments:
+        """The moments of some of the columns alone."""
+        matrices = self.counts, self.means, self.squares, self.products
+        return Moments(*(matrix[np.ix_(columns, columns)] for matrix in matrices))
+
     def __add__(self, other: Moments) -> Moments:
         counts, gap = self.counts + other.counts, other.means - self.means
         share = other.counts / np.maximum(counts, 1)

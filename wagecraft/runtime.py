@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import tempfile
 import threading
 import uuid
@@ -22,6 +23,8 @@ from pyspark.sql.types import StructType
 
 from wagecraft.sources import files
 
+log = logging.getLogger(__name__)
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -48,14 +51,18 @@ def shared_folder(spark: SparkSession) -> str:
 
     Only a session on a single machine may go without the setting.
     """
+    with _setup_lock:
+        return _configured_folder(spark) or _single_machine_folder().name
+
+
+def _configured_folder(spark: SparkSession) -> str | None:
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
     if not context.master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-    with _setup_lock:
-        return _single_machine_folder().name
+    return None
 
 
 @cache
@@ -64,8 +71,11 @@ def _single_machine_folder() -> tempfile.TemporaryDirectory:
 
 
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the shared folder, for something that is to be kept."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    """An unused path for something that is to outlast the process; it is logged."""
+    parent = _configured_folder(spark) or tempfile.gettempdir()
+    folder = f"{parent}/{purpose}-{uuid.uuid4().hex}"
+    log.warning("No folder was named, so the %s goes to %s", purpose, folder)
+    return folder
 
 
 def scratch_path(spark: SparkSession) -> str:
@@ -95,20 +105,21 @@ class ScratchTable:
     Unlike a checkpoint, Parquet is compressed and lets each reader skip the columns it can spare.
     """
 
-    def __init__(self, frame: DataFrame, options: Mapping[str, Any] | None = None) -> None:
+    def __init__(
+        self,
+        frame: DataFrame,
+        options: Mapping[str, Any] | None = None,
+        partition_by: list[str] | None = None,
+    ) -> None:
         self._path = scratch_path(frame.sparkSession)
-        self.rows = _store(frame, self._path, options)
+        frame.write.options(**options or {}).parquet(self._path, partitionBy=partition_by)
+        self.rows = frame.sparkSession.read.schema(frame.schema).parquet(self._path)
 
     def drop(self) -> None:
         """Remove the table from the cache and from storage."""
         files.remove(self.rows.unpersist().sparkSession, self._path)
 
 
-def _store(frame: DataFrame, path: str, options: Mapping[str, Any] | None = None) -> DataFrame:
-    frame.write.options(**options or {}).parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
-
-
 def materialize(frame: DataFrame) -> DataFrame:
     """The rows of ``frame``, read from a ``ScratchTable`` and so cut from their lineage."""
     return ScratchTable(frame).rows
@@ -128,7 +139,9 @@ def materialize_result(spark: SparkSession, build: Callable[[], DataFrame]) -> D
     """``materialize`` what ``build`` returns, and remove the scratch tables that led to it."""
     path = scratch_path(spark)
     with scratch_scope(spark):
-        return _store(build(), path)
+        result = build()
+        result.write.parquet(path)
+    return spark.read.schema(result.schema).parquet(path)
 
 
 @contextmanager
