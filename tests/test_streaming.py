@@ -58,6 +58,26 @@ def test_pieces_and_restarts_do_not_change_the_result(results, folders, query):
     assert_matches_sql(results[query].result(), STREAMS[query][1], str(folders[query]))
 
 
+@pytest.mark.parametrize("query", [streams.stream_clean_postings, streams.stream_target_means])
+def test_state_is_kept_on_disk_without_any_setting(spark, results, folders, query):
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+    (first_batch,) = folders[query].glob("output/*/progress/offsets/0")
+    assert "RocksDBStateStoreProvider" in first_batch.read_text()
+
+
+def test_an_id_that_turns_hot_later_is_joined_in_many_tasks(spark, tmp_path):
+    posting = ("CO1", "CEO", "NONE", "NONE", "OIL", 3, 4)
+    tables = made_up.tables([("A", *posting)] * 6_001, [("A", 90), ("B", 80)], [], [])
+    for delivery, rows in enumerate([slice(1), slice(1, None)]):
+        for name in ("train_features", "train_salaries"):
+            (tmp_path / f"{name}.parquet").mkdir(exist_ok=True)
+            pq.write_table(tables[name][rows], tmp_path / f"{name}.parquet/{delivery}.parquet")
+        pairs = streams.stream_attach_labels(spark, str(tmp_path), str(tmp_path / "output"))
+    assert_matches_sql(pairs, quality_sql.LABELS_BY_ID, str(tmp_path))
+    parts = tmp_path.glob("output/labelled/table/*/*.parquet")
+    assert max(pq.read_metadata(part).num_rows for part in parts) < 6_000 / 4
+
+
 def test_a_hot_group_is_priced_in_many_tasks_when_lookups_are_shuffled(spark, setting, tmp_path):
     posting = ("CO1", "CEO", "NONE", "NONE", "OIL", 3, 4)
     crowd = [(f"T{i}", *posting) for i in range(4_000)]

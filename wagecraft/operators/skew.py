@@ -22,9 +22,6 @@ SAMPLED_SHARE = 0.02
 MIN_HOT_ROWS = 500
 MIN_PARTITIONS = 50
 
-# However many partitions there are, a key with under 0.01% of the rows stays in one.
-MAX_HOT_KEYS = 10_000
-
 # The digest of each hot key, with the number of parts, a power of two, to deal its rows over.
 HotKeys = Mapping[int, int]
 
@@ -34,7 +31,10 @@ def digest(keys: Sequence[str]) -> Column:
 
 
 def hot_keys(frames: Sequence[DataFrame], keys: Sequence[str]) -> list[HotKeys]:
-    """For each side of a join, the keys that alone would fill a shuffle partition or more."""
+    """For each side of a join, the keys that alone would fill a shuffle partition or more.
+
+    So there are no more of them than partitions, and no key that stays whole is larger than one.
+    """
     partitions = max(MIN_PARTITIONS, _shuffle_partitions(frames[0]))
     sampled = union(
         frame.select(*keys).sample(SAMPLED_SHARE, seed=side).withColumn("_side", F.lit(side))
@@ -44,7 +44,7 @@ def hot_keys(frames: Sequence[DataFrame], keys: Sequence[str]) -> list[HotKeys]:
     total, largest = counts.agg(F.sum("count"), F.max("count")).first()
 
     found = [{} for _ in frames]
-    threshold = max((total or 0) / min(partitions, MAX_HOT_KEYS), MIN_HOT_ROWS * SAMPLED_SHARE)
+    threshold = max((total or 0) / partitions, MIN_HOT_ROWS * SAMPLED_SHARE)
     if total and largest >= threshold:
         for side, key, count in counts.where(F.col("count") >= threshold).collect():
             found[side][key] = 2 ** math.ceil(math.log2(min(count, 4 * partitions * count / total)))

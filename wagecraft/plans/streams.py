@@ -14,7 +14,7 @@ from wagecraft.operators.cleaning import usable
 from wagecraft.operators.features import FeatureBuilder
 from wagecraft.operators.metrics import PREDICTION
 from wagecraft.plans.networks import CHECKPOINT_TABLE, load_network
-from wagecraft.plans.postings import clean_postings, clean_training
+from wagecraft.plans.postings import clean_training
 from wagecraft.plans.quality import LABELLED_COLUMNS, SALARY_ORDER
 from wagecraft.runtime import materialize
 from wagecraft.sources.output import Output
@@ -22,7 +22,7 @@ from wagecraft.sources.tables import Inputs
 from wagecraft.streaming import lookups
 from wagecraft.streaming.arrivals import append_to_table, read_arrivals
 from wagecraft.streaming.distinct import keep_distinct_table
-from wagecraft.streaming.joins import join_streams
+from wagecraft.streaming.joins import keep_joined_table
 
 ORDER, ID, SALARY = POSTINGS.order, POSTINGS.id, POSTINGS.target
 
@@ -36,8 +36,8 @@ def _arriving_salaries(inputs: Inputs) -> DataFrame:
 
 
 def _postings_and_valid_salaries(inputs: Inputs) -> tuple[DataFrame, DataFrame]:
-    """The clean training postings in full, and the stream of their complete, valid salaries."""
-    postings = materialize(clean_postings(inputs.train, POSTINGS).drop(ORDER))
+    """The complete and valid training postings, and the stream of such salaries."""
+    postings = usable(inputs.train.drop(ORDER), POSTINGS.feature_rules)
     return postings, usable(_arriving_salaries(inputs).drop(ORDER), [POSTINGS.target_rule])
 
 
@@ -57,8 +57,7 @@ def stream_attach_labels(
     inputs, folder = Inputs.in_folder(spark, data_dir), Output(spark, output_dir).path("labelled")
     postings = _arriving_postings(spark, inputs.train_path)
     salaries = _arriving_salaries(inputs).withColumnRenamed(ORDER, SALARY_ORDER)
-    pairs = join_streams(postings, salaries, ID, [inputs.train, inputs.labels], folder)
-    return append_to_table(pairs.select(*LABELLED_COLUMNS), folder)
+    return keep_joined_table(postings, salaries, ID, folder).select(*LABELLED_COLUMNS)
 
 
 def stream_target_means(

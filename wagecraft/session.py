@@ -21,11 +21,6 @@ _SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Each boosting stage shuffles the rows. Its files go once the plan has been garbage-collected.
     "spark.cleaner.periodicGC.interval": "2min",
-    # Streams never forget a row, so their state belongs on disk.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import re
+import threading
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from wagecraft.functions.numbers import nan_to_null
+from wagecraft.runtime import overridden
 from wagecraft.sources import files
 from wagecraft.sources.tables import ordered
 
@@ -16,6 +18,16 @@ from wagecraft.sources.tables import ordered
 BATCH_SETTING = "spark.wagecraft.streamBatchBytes"
 DEFAULT_BATCH_BYTES = 256 * 2**30
 
+_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+# A stream copies the session's settings as it starts.
+_starting = threading.Lock()
+
 
 def read_arrivals(spark: SparkSession, path: str, schema: StructType, order: str) -> DataFrame:
     """Stream the Parquet files that land in the folder ``path``, or the single file it names."""
@@ -30,11 +42,15 @@ def read_arrivals(spark: SparkSession, path: str, schema: StructType, order: str
 def catch_up(spark: SparkSession, writer: DataStreamWriter, folder: str) -> None:
     """Process all that has arrived since the last run that used ``folder``, then stop.
 
-    No column holds a time, so state never expires. The session should keep it on disk, as those of
-    ``build_session`` do.
+    No column holds a time, so state never expires. It is kept on disk, unless the session says
+    otherwise.
     """
     writer = writer.option("checkpointLocation", f"{folder}/progress")
-    writer.trigger(availableNow=True).start().awaitTermination()
+    with _starting:
+        unset = {name: value for name, value in _ON_DISK.items() if not spark.conf.get(name, None)}
+        with overridden(spark, unset):
+            query = writer.trigger(availableNow=True).start()
+    query.awaitTermination()
 
 
 def append_to_table(stream: DataFrame, folder: str) -> DataFrame:

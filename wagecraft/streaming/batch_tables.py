@@ -36,6 +36,9 @@ class BatchTable:
         """The table as it stood before the batch ``before``."""
         return self._scan(self._finished(before)).drop(_BATCH)
 
+    def read_batch(self, batch_no: int) -> DataFrame:
+        return self._scan([batch_no]).drop(_BATCH)
+
     def _path(self, batch_no: int | str) -> str:
         return f"{self.folder}/{_BATCH}={batch_no}"
 

@@ -1,28 +1,46 @@
-"""Joining two streams on a key that may be very frequent in either."""
+"""Joining two streams on a key that may turn very frequent in either, at any time."""
 
 from __future__ import annotations
 
-import json
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from wagecraft.operators.skew import hot_keys, salted_join
-from wagecraft.sources import files
+from wagecraft.operators.joins import fits_broadcast, materialize_lookup
+from wagecraft.operators.skew import balanced_join
+from wagecraft.runtime import scratch_scope, union
+from wagecraft.streaming.arrivals import catch_up
+from wagecraft.streaming.batch_tables import BatchTable
 
 
-def join_streams(
-    left: DataFrame, right: DataFrame, key: str, arrived: Sequence[DataFrame], folder: str
-) -> DataFrame:
-    """An inner join on ``key``, however far apart the two rows arrive.
+def keep_joined_table(left: DataFrame, right: DataFrame, key: str, folder: str) -> DataFrame:
+    """Catch up with an inner join, however far apart its rows arrive; gives all pairs so far.
 
-    ``arrived`` holds each side's rows so far, in which the first run looks for hot keys to salt.
-    Salting decides where the join keeps its state, so it is stored in ``folder`` for all later
-    runs. A key that turns hot afterwards is still joined correctly, only in a single task.
+    Spark's own stream join keeps a key's rows in one partition for good. Here the earlier rows lie
+    in tables, so each batch can look for the keys that are hot now, and salt those.
     """
-    spark, path = left.sparkSession, f"{folder}/salting.json"
-    if not files.exists(spark, path):
-        found = [list(of_side.items()) for of_side in hot_keys(arrived, [key])]
-        files.publish(spark, path, json.dumps(found).encode())
-    hot_left, hot_right = map(dict, json.loads(files.read(spark, path)))
-    return salted_join(left, right, [key], hot_left, hot_right)
+    spark, sides = left.sparkSession, {"left": left, "right": right}
+    seen = {name: BatchTable(spark, f"{folder}/{name}", sides[name].schema.toDDL()) for name in sides}
+    pairs = BatchTable(spark, f"{folder}/table", left.join(right, key).schema.toDDL())
+
+    def matching(earlier: DataFrame, new: DataFrame) -> DataFrame:
+        """Spare the shuffle the earlier rows that a small batch has no partner for."""
+        keys, size = materialize_lookup(new.select(key).distinct())
+        return earlier.join(F.broadcast(keys), key, "semi") if fits_broadcast(spark, size) else earlier
+
+    def handle(batch: DataFrame, batch_no: int) -> None:
+        for name, table in seen.items():
+            table.write(batch.where(F.col(name).isNotNull()).select(f"{name}.*"), batch_no)
+        new_left, new_right = (table.read_batch(batch_no) for table in seen.values())
+        meetings = [(new_left, new_right)]
+        with scratch_scope(spark):
+            if batch_no:
+                meetings = [
+                    (new_left, matching(seen["right"].read(before=batch_no + 1), new_left)),
+                    (matching(seen["left"].read(before=batch_no), new_right), new_right),
+                ]
+            pairs.write(union(balanced_join(*rows, [key]) for rows in meetings), batch_no)
+
+    tagged = [side.select(F.struct("*").alias(name)) for name, side in sides.items()]
+    both = tagged[0].unionByName(tagged[1], allowMissingColumns=True)
+    catch_up(spark, both.writeStream.foreachBatch(handle), folder)
+    return pairs.read()

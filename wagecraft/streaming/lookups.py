@@ -12,7 +12,7 @@ from wagecraft.operators.distribution import Distribution
 from wagecraft.operators.features import STATISTICS, statistics_table
 from wagecraft.operators.joins import join_lookup, materialize_lookup
 from wagecraft.operators.profiling import BY_VALUE, value_means
-from wagecraft.runtime import materialize
+from wagecraft.runtime import materialize, scratch_scope
 from wagecraft.streaming.batch_tables import KeyedTable
 from wagecraft.streaming.distinct import for_new_rows
 
@@ -25,7 +25,9 @@ def _for_newly_labelled(
     folder: str,
 ) -> None:
     def handle(new_labels: DataFrame, batch_no: int) -> None:
-        merge(join_lookup(rows, *materialize_lookup(new_labels), [key], "inner"), batch_no)
+        with scratch_scope(rows.sparkSession):
+            labelled = join_lookup(rows, *materialize_lookup(new_labels), [key], "inner")
+            merge(labelled.distinct(), batch_no)
 
     for_new_rows(labels, handle, folder)
 
@@ -33,7 +35,7 @@ def _for_newly_labelled(
 def keep_target_means(rows: DataFrame, labels: DataFrame, layout: Layout, folder: str) -> DataFrame:
     """Catch up with the stream ``labels``; gives ``n`` and ``mean`` for each value of each feature.
 
-    ``rows`` are distinct and materialized. A label that comes again counts once.
+    A row or a label that comes again counts once.
     """
     schema = "feature string, feature_value string, n bigint, total double"
     totals = KeyedTable(rows.sparkSession, f"{folder}/table", schema, BY_VALUE)
