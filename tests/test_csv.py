@@ -1,5 +1,6 @@
 """Reading and writing CSV. All lines here, the corrupted ones too, are made up."""
 
+import csv
 import gzip
 import itertools
 from pathlib import Path
@@ -13,6 +14,8 @@ from pyspark.sql.types import DoubleType, LongType, StringType
 from tests.compare import assert_rows, rows_of
 from wagecraft import POSTINGS
 from wagecraft.functions import csv_fields
+from wagecraft.operators.joins import attach_by_position
+from wagecraft.sources import csv_records
 from wagecraft.sources.csv_lines import read_lines
 from wagecraft.sources.output import Output
 from wagecraft.sources.tables import read_table
@@ -80,6 +83,25 @@ def test_columns_are_found_by_header_and_bad_lines_keep_their_place(spark, tmp_p
     assert "1 malformed lines" in caplog.text
 
 
+def test_quoted_line_breaks_start_no_record(spark, setting, monkeypatch, tmp_path):
+    setting("spark.sql.files.maxPartitionBytes", 300)
+    monkeypatch.setattr(csv_records, "_STRETCH_LINES", 7)
+    ids = ["plain", "two\nlines", "\n", 'a "b"\r\n\nc,', 'x\n"y"\nz', "cr\ralone"]
+    rows = [(ids[at % len(ids)], at) for at in range(120)]
+    with open(tmp_path / "pay.csv", "w", newline="") as file:
+        csv.writer(file).writerows([("jobId", "salary"), *rows])
+    table = read_table(spark, str(tmp_path / "pay.csv"), POSTINGS.label_schema, "row_ord")
+    paired = attach_by_position(table.drop("salary"), table, "salary", "row_ord")
+    assert_rows(paired.drop("row_ord"), [(at, job_id, at) for job_id, at in rows])
+
+
+def test_records_torn_by_a_stray_quote_are_not_paired_by_position(spark, tmp_path):
+    (tmp_path / "pay.csv").write_text('jobId,salary\n"A,1\n"two\nlines",2\nC,3\n')
+    table = read_table(spark, str(tmp_path / "pay.csv"), POSTINGS.label_schema, "row_ord")
+    with pytest.raises(ValueError, match="positions of records in doubt"):
+        attach_by_position(table.drop("salary"), table, "salary", "row_ord")
+
+
 def test_a_missing_column_is_an_error(spark, tmp_path):
     (tmp_path / "pay.csv").write_text("jobId,wage\nA,1\n")
     with pytest.raises(ValueError, match=r"lacks the columns \['salary'\]"):

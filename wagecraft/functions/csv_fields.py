@@ -32,6 +32,11 @@ def split_fields(line: Column) -> Column:
     return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_LINE), unquoted)
 
 
+def ends_a_field(line: Column) -> Column:
+    """Whether ``line`` reads as the rest of a quoted field that an earlier line began."""
+    return line.rlike(rf'\A(?:[^"]++|"")*+"(?:,(?:{_FIELD}))*+\z')
+
+
 def _unquote(field: Column) -> Column:
     inner = field.substr(F.lit(2), F.length(field) - 2)
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)

@@ -19,6 +19,9 @@ from wagecraft.runtime import concurrently, materialize_measured
 BROADCAST_SETTING = "spark.wagecraft.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 2**20
 
+# In an order column's metadata: how many records stray quotes have torn into several rows.
+TORN_RECORDS = "torn_records"
+
 _HASH_ENTRY_BYTES = 32
 
 
@@ -79,6 +82,8 @@ def attach_labels(features: DataFrame, labels: DataFrame, key: str) -> DataFrame
 
 
 def _number_both(features: DataFrame, labels: DataFrame, order: str) -> list[DataFrame]:
+    if any(side.schema[order].metadata.get(TORN_RECORDS) for side in (features, labels)):
+        raise ValueError("Stray quotes leave the positions of records in doubt; pair them by id")
     return concurrently(
         features.sparkSession, lambda side: number_rows(side, [order]).rows, [features, labels]
     )

@@ -2,33 +2,34 @@
 
 A table of lines has a unique ``line_id``, ``line_no`` counted from 1 in each file, and
 ``line_text``. Any other columns say where the line came from and are carried along, so that a bad
-line can be traced to its file. A record is one line: a quoted field cannot hold a line break.
+line can be traced to its file. Each row is parsed as one record; ``csv_records`` joins the lines
+of records that have several.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from wagecraft.functions import csv_fields
 from wagecraft.layout import column_name
-from wagecraft.runtime import local_frame, materialize
+from wagecraft.operators.joins import broadcast_if_small
+from wagecraft.runtime import materialize
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_lines(spark: SparkSession, path: str, keep_returns: bool = False) -> DataFrame:
     """The text files at ``path`` as ``(line_id, file_path, file_name, line_no, line_text)``.
 
     ``line_id`` numbers all lines from 0, with files in the order of their paths. Lines are
-    numbered from the size of each input split, so the text is not shuffled, and what is fetched and
-    broadcast is one row per task's share of a file.
+    numbered from the size of each input split, so the text is not shuffled while these sizes fit a
+    broadcast. With ``keep_returns``, only a line feed ends a line and carriage returns are text.
     """
     split = ["file_path", "file_block_start"]
     lines = materialize(
-        spark.read.text(path).select(
+        spark.read.text(path, lineSep="\n" if keep_returns else None).select(
             "_metadata.file_path",
             "_metadata.file_name",
             "_metadata.file_block_start",
@@ -36,14 +37,13 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
             F.col("value").alias("line_text"),
         )
     )
-    sizes = lines.groupBy(*split).agg(F.min("serial"), F.count("*")).collect()
-    shifts, in_file, overall = [], Counter(), 0
-    for file_path, start, first_serial, size in sorted(sizes):
-        shifts.append((file_path, start, overall - first_serial, in_file[file_path] - first_serial))
-        in_file[file_path] += size
-        overall += size
-    schema = "file_path string, file_block_start bigint, overall bigint, in_file bigint"
-    return lines.join(F.broadcast(local_frame(spark, shifts, schema)), split).select(
+    size, first = F.count("*"), F.min("serial")
+    in_file = Window.partitionBy("file_path").orderBy("file_block_start")
+    shifts = lines.groupBy(*split).agg(
+        (F.sum(size).over(Window.orderBy(*split)) - size - first).alias("overall"),
+        (F.sum(size).over(in_file) - size - first).alias("in_file"),
+    )
+    return lines.join(broadcast_if_small(shifts), split).select(
         (F.col("serial") + F.col("overall")).alias("line_id"),
         "file_path",
         "file_name",
@@ -105,6 +105,23 @@ def shared_header(lines: DataFrame) -> list[str] | None:
     return [column_name(name) for name in found[0][0]]
 
 
+def _generality(text: Column) -> Column:
+    """0 for an integer, 1 for a decimal, 2 for any other text, and null for a missing value."""
+    narrow = F.when(csv_fields.is_integer(text), 0).when(csv_fields.is_decimal(text), 1)
+    return F.when(csv_fields.is_present(text), narrow.otherwise(2))
+
+
+def shared_schema(lines: DataFrame) -> StructType:
+    """The columns that head all the files, each with the narrowest type for all its values."""
+    names, kinds = shared_header(lines) or [], {0: LongType(), 1: DoubleType()}
+    readable = _data_lines(lines).where(F.array_size("_fields") <= len(names))
+    fields = readable.select(F.posexplode("_fields"))
+    found = dict(fields.groupBy("pos").agg(F.max(_generality(F.col("col")))).collect())
+    return StructType(
+        [StructField(name, kinds.get(found.get(at), StringType())) for at, name in enumerate(names)]
+    )
+
+
 def infer_schema(lines: DataFrame, file_keys: Sequence[str]) -> DataFrame:
     """The name, narrowest type and number of missing values of each column of each file.
 
@@ -113,16 +130,14 @@ def infer_schema(lines: DataFrame, file_keys: Sequence[str]) -> DataFrame:
     """
     keys = list(file_keys)
     text = F.col("col")
-    present = csv_fields.is_present(text)
-    generality = F.when(csv_fields.is_integer(text), 0).when(csv_fields.is_decimal(text), 1)
     tallies = (
         _data_lines(lines)
         .select(*keys, F.array_size("_fields").alias("width"), F.posexplode_outer("_fields"))
         .groupBy(*keys, "width", F.col("pos").alias("field"))
         .agg(
             F.count("*").alias("lines"),
-            F.count_if(present).alias("present"),
-            F.max(F.when(present, generality.otherwise(2))).alias("generality"),
+            F.count_if(csv_fields.is_present(text)).alias("present"),
+            F.max(_generality(text)).alias("generality"),
         )
     )
     headers = _headers(lines).groupBy(*keys).agg(F.min_by("_names", "line_id").alias("_names"))

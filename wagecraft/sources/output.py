@@ -14,7 +14,7 @@ from wagecraft.runtime import fresh_folder
 log = logging.getLogger(__name__)
 
 # RFC 4180 quoting, with text left exactly as it is.
-_CSV_DIALECT = {
+CSV_DIALECT = {
     "header": True,
     "escape": '"',
     "lineSep": "\n",
@@ -34,7 +34,7 @@ def log_report(name: str, report: DataFrame) -> DataFrame:
 class Output:
     """Writes each result to a subfolder of its own, replacing that result from an earlier run.
 
-    Nothing else in ``folder`` is touched. Without a folder, a new one is taken in shared storage.
+    Nothing else in ``folder`` is touched. Without a folder, a new one is taken and logged.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
@@ -65,7 +65,7 @@ class Output:
         """Write the id and target columns as headered CSV parts under ``predictions/``."""
         columns = [F.col(name).alias(header_name(name)) for name in (layout.id, layout.target)]
         path = self.path("predictions")
-        predictions.select(*columns).write.csv(path, mode="overwrite", **_CSV_DIALECT)
+        predictions.select(*columns).write.csv(path, mode="overwrite", **CSV_DIALECT)
         log.info("wrote %s", path)
 
     def exported_predictions(self, layout: Layout) -> DataFrame:
@@ -77,5 +77,5 @@ class Output:
             multiLine=True,
             nullValue="\uffff\uffff",
             mode="FAILFAST",
-            **_CSV_DIALECT,
+            **CSV_DIALECT,
         ).toDF(layout.id, layout.target)

@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from wagecraft.functions.csv_fields import ends_a_field
 from wagecraft.functions.numbers import nan_to_null
 from wagecraft.layout import POSTINGS, Layout
-from wagecraft.runtime import materialize
+from wagecraft.operators.joins import TORN_RECORDS
+from wagecraft.runtime import materialize_measured
 from wagecraft.sources import csv_lines, files
+from wagecraft.sources.csv_records import read_records
 
 log = logging.getLogger(__name__)
 
@@ -25,39 +28,70 @@ def ordered(schema: StructType, order: str) -> StructType:
     return StructType([StructField(order, LongType()), *schema])
 
 
-def read_table(spark: SparkSession, path: str, schema: StructType, order: str) -> DataFrame:
-    """The columns ``order`` and ``schema``. A path is Parquet unless its suffix says CSV."""
-    if _is_csv(path):
-        return _read_csv(spark, path, schema, order)
-    return nan_to_null(spark.read.schema(ordered(schema, order)).parquet(path))
-
+class TableFile:
+    """A table at ``path``, which is Parquet unless its suffix says CSV."""
 
-def _is_csv(path: str) -> bool:
-    return path.rstrip("/").endswith(CSV_SUFFIXES)
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._spark, self._path = spark, path
+        self._is_csv = path.rstrip("/").endswith(CSV_SUFFIXES)
 
+    @cached_property
+    def schema(self) -> StructType:
+        """The file's own columns. For CSV, every record has a say in their types."""
+        if self._is_csv:
+            return csv_lines.shared_schema(self._records)
+        return self._spark.read.parquet(self._path).schema
+
+    def check(self, schema: StructType, order: str) -> None:
+        """Fail if a column is absent, which Parquet would otherwise read as all null."""
+        found = [order, *(self._header or schema.names)] if self._is_csv else self.schema.names
+        if absent := [name for name in (order, *schema.names) if name not in found]:
+            raise ValueError(f"{self._path} lacks the columns {absent}; it has {found}")
+
+    def read(self, schema: StructType, order: str) -> DataFrame:
+        """The columns ``order`` and ``schema``."""
+        if self._is_csv:
+            return self._read_csv(schema, order)
+        wanted = ordered(schema, order)
+        if "schema" not in vars(self):
+            return nan_to_null(self._spark.read.schema(wanted).parquet(self._path))
+        # The file's own types are known by now, and may be narrower or an id may be a number.
+        stored = self._spark.read.schema(self.schema).parquet(self._path)
+        return nan_to_null(stored.select(*(stored[f.name].cast(f.dataType) for f in wanted)))
+
+    def read_whole(self, order: str) -> DataFrame:
+        """All columns with their own types; CSV gains the column ``order``."""
+        return self.read(self.schema, order) if self._is_csv else self._spark.read.parquet(self._path)
 
-def _require_columns(path: str, wanted: list[str], found: list[str]) -> None:
-    absent = [name for name in wanted if name not in found]
-    if absent:
-        raise ValueError(f"{path} lacks the columns {absent}; it has {found}")
+    @cached_property
+    def _records(self) -> DataFrame:
+        return read_records(self._spark, self._path)
 
+    @cached_property
+    def _header(self) -> list[str] | None:
+        return csv_lines.shared_header(self._records)
 
-def _read_csv(spark: SparkSession, path: str, schema: StructType, order: str) -> DataFrame:
-    """Match columns by header. A malformed line keeps its position, as a row of nulls."""
-    lines = csv_lines.read_lines(spark, path)
-    header = csv_lines.shared_header(lines) or schema.names
-    _require_columns(path, schema.names, header)
-    in_file = StructType(
-        [
+    def _read_csv(self, schema: StructType, order: str) -> DataFrame:
+        """Match columns by header. A malformed line keeps its position, as a row of nulls."""
+        self.check(schema, order)
+        in_file = [
             schema[name] if name in schema.names else StructField(f"_unused{i}", StringType())
-            for i, name in enumerate(header)
+            for i, name in enumerate(self._header or schema.names)
         ]
-    )
-    parsed = csv_lines.parse_lines(lines, in_file)
-    rows = materialize(parsed.select(F.col("line_id").alias(order), *schema.names, "malformed"))
-    if malformed := rows.where("malformed").count():
-        log.warning("%s: %d malformed lines were read as missing", path, malformed)
-    return rows.drop("malformed")
+        parsed = csv_lines.parse_lines(self._records, StructType(in_file))
+        torn = F.when(F.col("malformed"), ends_a_field(F.col("line_text"))).alias("_torn")
+        rows, found = materialize_measured(
+            parsed.select(F.col("line_id").alias(order), *schema.names, torn),
+            {"malformed": F.count("_torn"), TORN_RECORDS: F.count_if("_torn")},
+        )
+        if found["malformed"]:
+            log.warning("%s: %d malformed lines were read as missing", self._path, found["malformed"])
+        return rows.drop("_torn").withMetadata(order, {TORN_RECORDS: found[TORN_RECORDS]})
+
+
+def read_table(spark: SparkSession, path: str, schema: StructType, order: str) -> DataFrame:
+    """The columns ``order`` and ``schema`` of a Parquet or CSV table."""
+    return TableFile(spark, path).read(schema, order)
 
 
 def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
@@ -75,6 +109,21 @@ class Inputs:
     labels_path: str | None
     test_path: str
     layout: Layout = POSTINGS
+    _opened: dict[str, TableFile] = field(default_factory=dict, compare=False, repr=False)
+
+    @classmethod
+    def discover(
+        cls, spark: SparkSession, *paths: str | None, id_column: str, target: str, **settings
+    ) -> Inputs:
+        """The three inputs at ``paths``, with every column but the id and the target as a feature."""
+        inputs = cls(spark, *paths)
+        columns = inputs._file(inputs.train_path or inputs.test_path).schema.fields
+        if inputs.labels_path:
+            labels = inputs._file(inputs.labels_path).schema
+        else:
+            labels = [StructField(target, LongType())]
+        schema = StructType([*columns, *(each for each in labels if each.name == target)])
+        return replace(inputs, layout=Layout.of_columns(schema, id_column, target, **settings))
 
     @classmethod
     def in_folder(cls, spark: SparkSession, data_dir: str) -> Inputs:
@@ -94,13 +143,15 @@ class Inputs:
         return self._read(self.test_path, self.layout.feature_schema)
 
     def check_columns(self) -> None:
-        """Fail if a Parquet input lacks a column, which would otherwise be read as all null."""
+        """Fail if an input lacks a column."""
         features, labels = self.layout.feature_schema, self.layout.label_schema
         schemas = {self.train_path: features, self.labels_path: labels, self.test_path: features}
         for path, schema in schemas.items():
-            if path and not _is_csv(path):
-                wanted = [self.layout.order, *schema.names]
-                _require_columns(path, wanted, self.spark.read.parquet(path).columns)
+            if path:
+                self._file(path).check(schema, self.layout.order)
+
+    def _file(self, path: str) -> TableFile:
+        return self._opened.setdefault(path, TableFile(self.spark, path))
 
     def _read(self, path: str, schema: StructType) -> DataFrame:
-        return read_table(self.spark, path, schema, self.layout.order)
+        return self._file(path).read(schema, self.layout.order)
