@@ -55,7 +55,7 @@ def test_an_unseen_group_is_filled(train, batch, fill, among_known, alone):
 def test_values_with_equal_means_merge_only_when_grouped_on_encodings(frame, on_encoded, groups):
     rows = frame(f"{POSTING}, pay long", [("A", "x", 1, 10), ("A", "x", 1, 30), ("B", "x", 1, 20)])
     model = FeatureBuilder(LAYOUT, group_on_encoded=on_encoded).fit(rows)
-    assert model.statistics.table.count() == groups
+    assert model.statistics[0].table.count() == groups
 
 
 @pytest.mark.parametrize("on_encoded", [False, True])

@@ -17,7 +17,7 @@ from pyspark.sql.types import IntegralType
 from wagecraft.functions.numbers import count_where, lower_fence, upper_fence, weighted_mean
 from wagecraft.operators.cleaning import drop_nulls
 from wagecraft.operators.joins import join_lookup, materialize_lookup
-from wagecraft.runtime import materialize, measure, union
+from wagecraft.runtime import materialize, materialize_measured, union
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
@@ -55,8 +55,10 @@ class Distribution:
         weight = (F.col(copies) if copies else F.lit(1)).alias("_copies")
         rows = drop_nulls(frame.select(*keys, F.col(value).alias("_value"), weight))
         counts = rows.groupBy(*keys, "_value").agg(F.sum("_copies").alias("_copies"))
-        self._counts = materialize(counts.withColumn(_GROUP, F.hash(F.lit(0), *keys)))
-        found = measure(self._counts, {"values": F.approx_count_distinct("_value", 0.2)})
+        self._counts, found = materialize_measured(
+            counts.withColumn(_GROUP, F.hash(F.lit(0), *keys)),
+            {"values": F.approx_count_distinct("_value", 0.2)},
+        )
         self._may_be_wide = found["values"] > self._limit
 
     def quartiles(self) -> DataFrame:

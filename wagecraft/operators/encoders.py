@@ -17,7 +17,7 @@ from wagecraft.operators import profiling
 from wagecraft.operators.joins import join_lookup, row_bytes
 from wagecraft.operators.ordering import number_rows
 from wagecraft.operators.profiling import BY_VALUE, FEATURE, FEATURE_VALUE, as_text
-from wagecraft.runtime import materialize, union
+from wagecraft.runtime import local_frame, materialize, union
 from wagecraft.stages import Fitted, Learner
 
 CODE = "code"
@@ -68,6 +68,9 @@ class TargetMeanEncoder(Learner):
     target: str
 
     def _fit(self, frame: DataFrame) -> Encoding:
+        if not self.features:
+            nothing = local_frame(frame.sparkSession, [], f"{FEATURE} string")
+            return Encoding((), "_enc", nothing, {})
         means = profiling.value_means(frame, self.features, self.target)
         table = means.select(*BY_VALUE, "n", F.col("mean").alias(CODE))
         return Encoding.from_table(self.features, "_enc", table)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Literal
 
@@ -15,21 +15,27 @@ from wagecraft.operators.cleaning import column_means, fill_with
 from wagecraft.operators.distribution import Distribution
 from wagecraft.operators.encoders import Encoding, TargetMeanEncoder
 from wagecraft.operators.joins import join_lookup, materialize_lookup
-from wagecraft.runtime import materialize, measure, side_by_side
+from wagecraft.runtime import concurrently, materialize_measured, measure, side_by_side
 from wagecraft.stages import Fitted, Learner
 
 FILLED = "filled"
 
 _STATISTIC_SOURCES = {
-    "group_mean": "mean",
-    "group_min": "min",
-    "group_q1": "q1",
-    "group_median": "median",
-    "group_q3": "q3",
-    "group_upper": "upper_fence",
-    "group_max": "max",
+    "mean": "mean",
+    "min": "min",
+    "q1": "q1",
+    "median": "median",
+    "q3": "q3",
+    "upper": "upper_fence",
+    "max": "max",
 }
-STATISTICS = tuple(_STATISTIC_SOURCES)
+
+
+def statistic_names(prefix: str) -> tuple[str, ...]:
+    return tuple(f"{prefix}_{name}" for name in _STATISTIC_SOURCES)
+
+
+STATISTICS = statistic_names("group")
 
 # Where the mean that fills a missing feature comes from.
 Fill = Literal["batch", "training", "batch_or_training"]
@@ -37,32 +43,39 @@ Fill = Literal["batch", "training", "batch_or_training"]
 
 def statistics_table(distribution: Distribution, keys: Sequence[str]) -> DataFrame:
     """One row per group, with its size ``n`` and the seven ``STATISTICS``."""
-    statistics = [F.col(old).cast("double").alias(new) for new, old in _STATISTIC_SOURCES.items()]
+    sources = zip(STATISTICS, _STATISTIC_SOURCES.values(), strict=True)
+    statistics = [F.col(old).cast("double").alias(new) for new, old in sources]
     return distribution.quartiles().select(*keys, "n", *statistics)
 
 
 def fill_from_batch(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Fill ``columns`` with their means over ``frame``, which is computed only once for that."""
-    stored = materialize(frame)
-    return fill_with(stored, column_means(stored, columns))
+    return fill_with(*materialize_measured(frame, {name: F.avg(name) for name in columns}))
 
 
 @dataclass(eq=False)
 class GroupStatisticsModel(Fitted):
-    """Adds the ``STATISTICS`` of each row's group, or nulls for a group it has not seen."""
+    """Adds the statistics of each row's group under ``prefix``, or nulls for an unseen group."""
 
     keys: Sequence[str]
     table: DataFrame
     size: int
+    prefix: str = "group"
 
     def training_means(self) -> dict[str, float | None]:
         """The mean of each statistic over the rows that it was learned from."""
-        return measure(self.table, {s: weighted_mean(F.col(s), F.col("n")) for s in STATISTICS})
+        means = {new: weighted_mean(F.col(old), F.col("n")) for old, new in self._names.items()}
+        return measure(self.table, means)
 
     def attach(self, frame: DataFrame, probe: DataFrame) -> DataFrame:
         """Add the statistics to ``frame``, seeking its hot groups in ``probe``."""
-        joined = join_lookup(frame, self.table.drop("n"), self.size, self.keys, probe=probe)
-        return joined.select(*frame.columns, *STATISTICS)
+        table = self.table.drop("n").withColumnsRenamed(self._names)
+        joined = join_lookup(frame, table, self.size, self.keys, probe=probe)
+        return joined.select(*frame.columns, *self._names.values())
+
+    @property
+    def _names(self) -> dict[str, str]:
+        return dict(zip(STATISTICS, statistic_names(self.prefix), strict=True))
 
     def _transform(self, frame: DataFrame) -> DataFrame:
         return self.attach(frame, frame)
@@ -74,10 +87,11 @@ class GroupStatistics(Learner):
 
     keys: Sequence[str]
     target: str
+    prefix: str = "group"
 
     def _fit(self, frame: DataFrame) -> GroupStatisticsModel:
         table = statistics_table(Distribution(frame, self.target, self.keys), self.keys)
-        return GroupStatisticsModel(self.keys, *materialize_lookup(table))
+        return GroupStatisticsModel(self.keys, *materialize_lookup(table), self.prefix)
 
 
 @dataclass(eq=False)
@@ -85,7 +99,7 @@ class FeatureModel(Fitted):
     """Adds the feature ``columns``, and ``filled`` where any of them had to be filled."""
 
     encoding: Encoding
-    statistics: GroupStatisticsModel
+    statistics: Sequence[GroupStatisticsModel]
     columns: Sequence[str]
     training_means: dict[str, float | None]
     fill: Fill
@@ -95,14 +109,19 @@ class FeatureModel(Fitted):
 
         Hot keys are sought in ``probe``, if one is given, instead of in ``frame``.
         """
-        if set(self.statistics.keys) & set(self.encoding.columns):
-            if probe is None:
-                return self.statistics.transform(self.encoding.transform(frame))
-            encoded = self.encoding.attach(frame, probe)
-            return self.statistics.attach(encoded, self.encoding.transform(probe))
         probe = frame if probe is None else probe
-        # The largest lookup comes first, so that a shuffle moves the rows while they are narrow.
-        return self.encoding.attach(self.statistics.attach(frame, probe), probe)
+        if any(set(each.keys) & set(self.encoding.columns) for each in self.statistics):
+            encoded = self.encoding.attach(frame, probe)
+            return self._with_statistics(
+                encoded, encoded if probe is frame else self.encoding.transform(probe)
+            )
+        # The largest lookups come first, so that a shuffle moves the rows while they are narrow.
+        return self.encoding.attach(self._with_statistics(frame, probe), probe)
+
+    def _with_statistics(self, frame: DataFrame, probe: DataFrame) -> DataFrame:
+        for statistics in self.statistics:
+            frame = statistics.attach(frame, probe)
+        return frame
 
     def transform_stream(self, stream: DataFrame, arrived: DataFrame) -> DataFrame:
         """Add filled features to a stream, with its rows so far, ``arrived``, showing hot keys."""
@@ -140,29 +159,39 @@ class FeatureBuilder(Learner):
     @property
     def columns(self) -> tuple[str, ...]:
         """The feature columns, in the order in which a model takes them."""
-        own = (f"{name}_enc" if name in self._encoded else name for name in self.layout.features)
-        return (*own, *STATISTICS)
+        statistics = (name for prefix, _ in self.layout.groupings for name in statistic_names(prefix))
+        return (*map(self._column_of, self.layout.features), *statistics)
 
     @property
     def _encoded(self) -> tuple[str, ...]:
         return self.layout.features if self.encode_numbers else self.layout.categories
 
+    def _column_of(self, feature: str) -> str:
+        return f"{feature}_enc" if feature in self._encoded else feature
+
     def _fit(self, frame: DataFrame) -> FeatureModel:
-        categories, target = self.layout.categories, self.layout.target
+        spark, target = frame.sparkSession, self.layout.target
+
+        def fit_statistics(rows: DataFrame, column_of: Callable[[str], str]) -> list:
+            learners = [
+                GroupStatistics(list(map(column_of, keys)), target, prefix)
+                for prefix, keys in self.layout.groupings
+            ]
+            return concurrently(spark, lambda learner: learner.fit(rows), learners)
+
         encoder = TargetMeanEncoder(self._encoded, target)
         if self.group_on_encoded:
             encoding = encoder.fit(frame)
-            keys = encoding.columns[: len(categories)]
-            statistics = GroupStatistics(keys, target).fit(encoding.transform(frame))
+            statistics = fit_statistics(encoding.transform(frame), self._column_of)
         else:
             encoding, statistics = side_by_side(
-                frame.sparkSession,
-                lambda: encoder.fit(frame),
-                lambda: GroupStatistics(categories, target).fit(frame),
+                spark, lambda: encoder.fit(frame), lambda: fit_statistics(frame, str)
             )
         means = {}
         if self.fill != "batch":
-            means = self._means_of_own_features(frame) | statistics.training_means()
+            means = self._means_of_own_features(frame)
+            for each in statistics:
+                means |= each.training_means()
         return FeatureModel(encoding, statistics, self.columns, means, self.fill)
 
     def _means_of_own_features(self, frame: DataFrame) -> dict[str, float | None]:

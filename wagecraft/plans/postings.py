@@ -65,7 +65,7 @@ def with_splits(clean: DataFrame, layout: Layout) -> DataFrame:
     rows, total = number_rows(clean, [layout.order, layout.target])
     return rows.withColumns(
         {
-            splits.FOLD: splits.contiguous_fold(F.col(POSITION), total),
+            splits.FOLD: splits.contiguous_fold(F.col(POSITION), total, layout.folds),
             splits.HELD_OUT: splits.in_tail(F.col(POSITION), total),
         }
     )
@@ -73,7 +73,8 @@ def with_splits(clean: DataFrame, layout: Layout) -> DataFrame:
 
 def baseline_errors(clean: DataFrame, layout: Layout) -> DataFrame:
     """``(n, mse, mae)`` of estimating each target by the mean of its baseline category."""
-    return Distribution(clean, layout.target, [layout.baseline_key]).errors_around_means()
+    keys = [layout.baseline_key] if layout.baseline_key else []
+    return Distribution(clean, layout.target, keys).errors_around_means()
 
 
 def study_features(layout: Layout, fill: Fill = "batch") -> FeatureBuilder:

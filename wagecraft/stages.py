@@ -72,6 +72,10 @@ class _FieldWriter(MLWriter):
             if isinstance(value, DataFrame):
                 value.write.options(**LARGE_ROWS).parquet(f"{path}/{name}")
                 contents["tables"].append(name)
+            elif isinstance(value, list) and value and isinstance(value[0], Saved):
+                for number, part in enumerate(value):
+                    part.save(f"{path}/{name}/{number}")
+                contents["parts"][name] = list(map(_class_name, value))
             elif isinstance(value, Saved):
                 value.save(f"{path}/{name}")
                 contents["parts"][name] = _class_name(value)
@@ -94,5 +98,11 @@ class _FieldReader(MLReader):
         for name in contents["tables"]:
             stored[name] = spark.read.parquet(f"{path}/{name}")
         for name, class_name in contents["parts"].items():
-            stored[name] = resolve_name(class_name).load(f"{path}/{name}")
+            stored[name] = _load_part(class_name, f"{path}/{name}")
         return self.saved_type.from_stored_fields(stored)
+
+
+def _load_part(class_name: str | list[str], path: str) -> Saved | list[Saved]:
+    if isinstance(class_name, list):
+        return [_load_part(name, f"{path}/{number}") for number, name in enumerate(class_name)]
+    return resolve_name(class_name).load(path)
