@@ -12,7 +12,7 @@ import pyarrow.parquet as pq
 from wagecraft import POSTINGS
 from wagecraft.models import dense
 from wagecraft.models.network import Network
-from wagecraft.operators.features import FeatureBuilder
+from wagecraft.operators.features import STATISTICS, FeatureBuilder
 
 POSTING = pa.schema(
     [("row_ord", pa.int64())]
@@ -73,8 +73,37 @@ def _table(rows: Sequence[Sequence], schema: pa.Schema) -> pa.Table:
     return pa.Table.from_pylist([dict(zip(schema.names, r, strict=True)) for r in numbered], schema)
 
 
+def leaf(value: float) -> tuple:
+    return None, None, None, None, value
+
+
+def trees(*node_lists: list[tuple]) -> pa.Table:
+    """Stored trees from their nodes. The first has the weight 1, and the others a tenth."""
+    positions = [("left_node", pa.int32()), ("right_node", pa.int32())]
+    rule = [("feature", pa.string()), ("threshold", pa.float64()), *positions]
+    nodes = pa.array(node_lists, pa.list_(pa.struct([*rule, ("leaf_value", pa.float64())])))
+    weights = [1.0] + [0.1] * (len(nodes) - 1)
+    return pa.table({"tree_no": range(len(nodes)), "weight": weights, "nodes": nodes})
+
+
+def _stored_model() -> dict[str, pa.Table]:
+    """Lookups that know only some values, and trees whose thresholds equal stored figures."""
+    group = dict(zip(POSTINGS.categories, ("CO1", "CEO", "NONE", "NONE", "OIL"), strict=True))
+    known = [*group.items(), ("company_id", "CO2"), *((name, "3") for name in POSTINGS.numbers)]
+    encodings = [
+        {"feature": feature, "feature_value": value, "mean_salary": 60.0 + at}
+        for at, (feature, value) in enumerate(known)
+    ]
+    uneven = [("company_id_enc", 60.0, 4, 1, None), ("group_q1", 50.0, 2, 3, None)]
+    return {
+        "saved_encodings": pa.Table.from_pylist(encodings),
+        "saved_group_stats": pa.Table.from_pylist([group | dict.fromkeys(STATISTICS, 50.0)]),
+        "saved_trees": trees([leaf(65)], [*uneven, leaf(-31), leaf(7), leaf(42)]),
+    }
+
+
 def tables(train: Sequence, salaries: Sequence, test: Sequence, lines: Sequence) -> dict:
-    """All five tables, from rows without their order column."""
+    """All tables, from rows without their order column."""
     features, hidden = FeatureBuilder(POSTINGS).columns, (128, 256)
     network = Network(features, hidden, dense.initial_parameters((len(features), *hidden, 1), 7))
     return {
@@ -83,6 +112,7 @@ def tables(train: Sequence, salaries: Sequence, test: Sequence, lines: Sequence)
         "test_features": _table(test, POSTING),
         "csv_lines": _table(lines, LINE),
         "network_weights": network.units(),
+        **_stored_model(),
     }
 
 

@@ -63,6 +63,22 @@ def test_the_winner_is_reported_exported_and_usable_without_the_training_files(
     assert exported(later) == exported(first)
 
 
+def test_a_job_takes_its_features_from_the_file(spark, inputs, tmp_path):
+    roles = ["--id=flatId", "--target=rent"]
+    cli.run(spark, ["training-table", *inputs, *roles, f"--output={tmp_path}"])
+    table = pd.read_parquet(tmp_path / "training_table")
+    assert list(table)[2:5] == ["town_enc", "kind_enc", "floor_area_enc"]
+    assert len(table) == len(FLATS) + 1
+
+
+def test_deployment_pairs_salaries_by_position(spark, inputs, tmp_path, monkeypatch):
+    monkeypatch.setattr(catalogue, "tuned_boosting", LinearRegressor)
+    write_csv(tmp_path / "rents.csv", "flatId,rent", [("unknown", rent) for _, rent in RENTS])
+    cli.run(spark, ["deploy", *inputs, *COLUMNS, f"--output={tmp_path}"])
+    assert pd.read_parquet(tmp_path / "reports/training_shape").values.tolist() == [[len(FLATS), 5]]
+    assert exported(tmp_path).items() >= {"T1": 41.0, "T2": 149.0}.items()
+
+
 def test_nothing_is_exported_if_no_model_matches_the_baseline(spark, inputs, tmp_path, monkeypatch):
     def candidates(*task):
         return {"flat": LinearRegressor(*task, l1=1e9)}

@@ -1,6 +1,9 @@
 """The queries that SQL cannot state, at full size: against plain NumPy or by held-out accuracy."""
 
+import inspect
+
 import numpy as np
+import pandas as pd
 import pytest
 
 from tests import by_hand
@@ -8,7 +11,7 @@ from tests.ahead import compute_all, selected_parameters
 from tests.by_hand import mse
 from tests.compare import database
 from wagecraft.jobs import runs
-from wagecraft.plans import evaluation, exploration, networks, quality, regression
+from wagecraft.plans import evaluation, exploration, feature_sets, networks, quality, regression
 from wagecraft.plans.exploration_sql import BASELINE_ERRORS
 from wagecraft.plans.networks_sql import STORED_NETWORK_ERRORS
 from wagecraft.plans.postings_sql import (
@@ -33,9 +36,23 @@ def of(*queries):
 
 
 @pytest.fixture(scope="module")
-def results(request, spark, small_dir):
-    queries = [given["query"] for given in selected_parameters(request)]
-    return compute_all(lambda query: query(spark, small_dir), reversed(queries))
+def outputs(tmp_path_factory):
+    return tmp_path_factory.mktemp("outputs")
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, small_dir, outputs):
+    def run(query):
+        writes = "output_dir" in inspect.signature(query).parameters
+        return query(spark, small_dir, *[str(outputs / query.__name__)] * writes)
+
+    return compute_all(run, reversed([given["query"] for given in selected_parameters(request)]))
+
+
+@pytest.fixture
+def written(result, outputs, query):
+    """Reads a table that the query wrote beside its result."""
+    return lambda name: pd.read_parquet(outputs / query.__name__ / name)
 
 
 @pytest.fixture
@@ -177,6 +194,27 @@ def test_fold_errors_with_relearned_features(result, known):
         assert fold.mse == pytest.approx(mse(line(x.fillna(x.mean()).to_numpy()), own.salary))
 
 
+@of(feature_sets.compare_feature_sets)
+def test_each_feature_set_is_learned_from_the_other_folds(result, known):
+    rows = known.clean.assign(pair=known.clean.major + "\n" + known.clean.industry)
+    other_categories = {"merged": [*CATEGORIES[:3], "pair"], "no_company": CATEGORIES[1:]}
+    assert len(result) == 25
+    for name, fold, n_fitted, n, error, mean_error in result.itertuples(index=False):
+        train, own = rows[known.fold != fold], rows[known.fold == fold]
+        if name == "no_outliers":
+            q1, q3 = train.salary.quantile([0.25, 0.75])
+            train = train[train.salary <= q3 + 1.5 * (q3 - q1)]
+        x = rows[list(FEATURES[5:])].astype(float)
+        for category in other_categories.get(name, CATEGORIES):
+            x[category] = rows[category].map(train.groupby(category).salary.mean())
+        if name == "statistics":
+            x = x.join(features_by_hand(train, rows).iloc[:, :7])
+        line, new = by_hand.line(x.loc[train.index].values, train.salary.values), x.loc[own.index]
+        assert (n_fitted, n) == (len(train), len(own))
+        assert error == pytest.approx(mse(line(new.fillna(new.mean()).values), own.salary))
+        assert mean_error == pytest.approx(result.mse[result.feature_set == name].mean())
+
+
 @of(evaluation.select_best_model)
 def test_the_best_linear_model_is_marked(result, known):
     errors = [np.mean(known.fold_errors(known.model_x, *given)) for given in PENALTIES.values()]
@@ -218,7 +256,8 @@ def test_group_statistics_matter_most(result):
 
 
 @of(networks.training_history)
-def test_the_history_marks_each_improvement(result):
+def test_the_history_marks_each_improvement(result, written):
+    assert written("history").equals(result)
     history = result.set_index("epoch").sort_index()
     assert history.index.tolist() == list(range(1, 101)) and history.loss[100] < history.loss[1]
     improved = history.val_loss < history.val_loss.cummin().shift(fill_value=np.inf)
@@ -271,6 +310,19 @@ def test_leaderboards(result, known, query):
         assert result.baseline_mse.tolist() == pytest.approx([known.baseline] * 40)
 
 
+@pytest.mark.parametrize(
+    ("query", "other"),
+    [
+        (evaluation.scaled_model_leaderboard, evaluation.model_leaderboard),
+        (evaluation.model_leaderboard, evaluation.scaled_model_leaderboard),
+    ],
+)
+def test_scaling_changes_no_error_by_much(result, results, other):
+    theirs = dict(results[other].result().select("model_name", "mean_mse").collect())
+    shared = result[result.model_name.isin(theirs)]
+    assert (shared.mean_mse / shared.model_name.map(theirs)).between(0.85, 1.15).sum() == 20
+
+
 @of(evaluation.forest_grid_search, evaluation.boosting_grid_search)
 def test_grids(result, known):
     assert len(result.iloc[:, :3].drop_duplicates()) == len(result) == 12
@@ -286,3 +338,28 @@ def test_each_raw_posting_is_priced(result, known):
     assert sorted(result.row_ord) == sorted(known.sql("FROM test_features").row_ord)
     assert result.salary.equals(result.salary.round(3))
     known.assert_near_linear_prices(result.set_index("row_ord").salary, 0.8)
+
+
+@of(runs.explore_tune_deploy_study)
+def test_the_study_compares_every_model_and_deploys_the_best(result, written):
+    errors = {}
+    for section, n_models in (("untuned", 8), ("scaled", 4)):
+        board = written(f"reports/{section}_leaderboard")
+        assert len(board) == 5 * n_models
+        errors |= dict(zip(f"{section}: " + board.model_name, board.mean_mse, strict=True))
+    for section in ("forest_grid", "boosting_grid"):
+        points = written(f"reports/{section}").itertuples(index=False)
+        errors |= {f"{section}: {point[:3]}": point.mean_mse for point in points}
+    (winner,) = set(result.model_name)
+    assert len(errors) == 8 + 4 + 12 + 12 and errors[winner] == min(errors.values())
+    for name in ("summary", "encoder_correlations", "feature_correlations", "reports/validity"):
+        assert len(written(name))
+
+
+@of(runs.select_model_and_score)
+def test_the_main_job_reports_each_step(result, written, known):
+    folds = written("reports/cross_validation")
+    assert len(folds) == 20 and result.model_name[0] in set(folds.model_name[folds.model_rank == 1])
+    assert written("reports/baseline").mse[0] == pytest.approx(known.baseline)
+    assert written("reports/filled").filled[0] == known.scoring.filled.sum()
+    assert written("reports/test_cleaning").remaining.min() == len(known.scoring)

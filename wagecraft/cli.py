@@ -11,26 +11,28 @@ from types import ModuleType
 
 from pyspark.sql import SparkSession
 
-from wagecraft.jobs import explore, ingest, prepare, price, study
-from wagecraft.layout import POSTINGS, Layout, column_name
+from wagecraft.jobs import explore, ingest, prepare, price, runs, study, validate
+from wagecraft.layout import POSTINGS, Grouping, Layout, column_name
 from wagecraft.plans import (
     deliveries,
     encoding,
     evaluation,
     exploration,
+    feature_sets,
     networks,
     quality,
     regression,
     streams,
 )
-from wagecraft.runtime import clear_scratch
+from wagecraft.runtime import clear_scratch, scratch_scope
 from wagecraft.session import build_session, size_shuffles
 from wagecraft.sources.csv_lines import read_lines
 from wagecraft.sources.output import Output
-from wagecraft.sources.tables import Inputs
+from wagecraft.sources.tables import Inputs, TableFile
 
 # Jobs of the three inputs and an output folder.
 TABLE_JOBS = {
+    "load": ingest.load_files,
     "explore": explore.describe_inputs,
     "training-table": prepare.training_table,
     "scoring-table": prepare.scoring_table,
@@ -55,24 +57,66 @@ def _queries_in(*modules: ModuleType) -> dict[str, Callable]:
     }
 
 
-QUERIES = _queries_in(deliveries, quality, exploration, encoding, regression, evaluation, networks)
+QUERIES = _queries_in(
+    deliveries, quality, exploration, encoding, regression, evaluation, feature_sets, networks, runs
+)
 STREAMS = _queries_in(streams)
 
 
-def _layout(given: argparse.Namespace) -> Layout:
-    roles = given.id, given.target, tuple(given.categories), tuple(given.numbers)
-    return Layout(*roles, given.baseline_key, fractional=given.fractional)
+def _minimum(text: str) -> tuple[str, float | None]:
+    column, lowest = text.split("=")
+    return column_name(column), None if lowest == "none" else float(lowest)
+
+
+def _grouping(text: str) -> Grouping:
+    prefix, keys = text.split("=")
+    return Grouping(prefix, tuple(map(column_name, keys.split(","))))
+
+
+def _settings(given: argparse.Namespace) -> dict:
+    """The settings of a layout that the command line gives."""
+    settings = {
+        "baseline_key": given.baseline_key,
+        "fractional": given.fractional,
+        "minimums": dict(given.minimum),
+        "groups": tuple(given.statistics),
+        "folds": given.folds,
+    }
+    return {name: value for name, value in settings.items() if value}
+
+
+def _listed_layout(given: argparse.Namespace) -> Layout:
+    """The layout with the features that are listed, or else with those of the postings."""
+    is_listed = given.categories or given.numbers
+    features = given if is_listed else POSTINGS
+    categories, numbers = tuple(features.categories), tuple(features.numbers)
+    settings = {"baseline_key": categories[-1] if categories else None} | _settings(given)
+    return Layout(given.id, given.target, categories, numbers, **settings)
 
 
 def _run_job(job: Callable, spark: SparkSession, given: argparse.Namespace) -> None:
-    inputs = Inputs(spark, *map(vars(given).get, _INPUTS), _layout(given))
+    paths = map(vars(given).get, _INPUTS)
+    if given.categories or given.numbers:
+        inputs = Inputs(spark, *paths, _listed_layout(given))
+    else:
+        roles = {"id_column": given.id, "target": given.target}
+        inputs = Inputs.discover(spark, *paths, **roles, **_settings(given))
     inputs.check_columns()
     saved = [given.saved] if "saved" in given else []
     job(inputs, Output(spark, given.output), *saved)
 
 
 def _run_ingest(job: Callable, spark: SparkSession, given: argparse.Namespace) -> None:
-    job(read_lines(spark, given.deliveries), _layout(given), Output(spark, given.output))
+    job(read_lines(spark, given.deliveries), _listed_layout(given), Output(spark, given.output))
+
+
+def _run_on_table(job: Callable, spark: SparkSession, given: argparse.Namespace) -> None:
+    table = TableFile(spark, given.table).read_whole(POSTINGS.order)
+    if given.categories or given.numbers:
+        layout = _listed_layout(given)
+    else:
+        layout = Layout.of_columns(table.schema, given.id, given.target, **_settings(given))
+    job(table, layout, Output(spark, given.output))
 
 
 def _run_query(query: Callable, spark: SparkSession, given: argparse.Namespace) -> None:
@@ -98,16 +142,16 @@ def _add_inputs(command: argparse.ArgumentParser, *names: str) -> argparse.Argum
     for name in names:
         option = f"--{name.replace('_', '-')}"
         command.add_argument(option, required=True, help="Parquet, or CSV by its suffix")
-    for role in ("id", "target", "baseline_key", "categories", "numbers"):
-        default = getattr(POSTINGS, role)
-        command.add_argument(
-            f"--{role.replace('_', '-')}",
-            type=column_name,
-            nargs="*" if isinstance(default, tuple) else None,
-            default=default,
-            metavar="COLUMN",
-            help="default: %(default)s",
-        )
+    column = partial(command.add_argument, type=column_name, metavar="COLUMN")
+    column("--id", default=POSTINGS.id, help="default: %(default)s")
+    column("--target", default=POSTINGS.target, help="default: %(default)s")
+    column("--baseline-key", help="default: the last category")
+    for option in ("--categories", "--numbers"):
+        column(option, nargs="+", default=(), help="without either, all other columns are features")
+    repeated = partial(command.add_argument, action="append", default=[])
+    repeated("--minimum", type=_minimum, metavar="COLUMN=VALUE", help="lowest valid value, or none")
+    repeated("--statistics", type=_grouping, metavar="PREFIX=KEY,...", help="default: all categories")
+    command.add_argument("--folds", type=int, default=POSTINGS.folds, help="default: %(default)s")
     command.add_argument("--fractional", action="store_true", help="numbers need not be whole")
     return command
 
@@ -137,15 +181,18 @@ def _parser() -> argparse.ArgumentParser:
         "--checkpoint", dest="saved", required=True, help="a Parquet table of network units"
     )
 
+    _add_inputs(_add_command(commands, "validate", validate.out_of_fold, _run_on_table), "table")
+
     _add_group(commands, "query", "Write and show the result of one query.", QUERIES, _run_query)
     _add_group(commands, "stream", "Work off the files that have arrived.", STREAMS, _run_stream)
     return parser
 
 
 def _carry_out(spark: SparkSession, given: argparse.Namespace) -> None:
-    paths = map(vars(given).get, (*_INPUTS, "deliveries", "data_dir"))
+    paths = map(vars(given).get, (*_INPUTS, "deliveries", "table", "data_dir"))
     size_shuffles(spark, filter(None, paths))
-    given.run(spark, given)
+    with scratch_scope(spark):
+        given.run(spark, given)
 
 
 def run(spark: SparkSession, arguments: Sequence[str]) -> None:

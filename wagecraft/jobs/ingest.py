@@ -1,4 +1,4 @@
-"""Loading raw CSV deliveries into clean tables."""
+"""Loading CSV files and raw deliveries into tables."""
 
 from __future__ import annotations
 
@@ -8,10 +8,30 @@ from pyspark.sql.types import StructType
 
 from wagecraft.layout import Layout
 from wagecraft.operators import cleaning
+from wagecraft.operators.joins import attach_by_position
+from wagecraft.operators.ordering import number_rows
 from wagecraft.plans import deliveries
 from wagecraft.plans.postings import audited, labelled_union
-from wagecraft.runtime import materialize
+from wagecraft.runtime import local_frame, materialize, side_by_side
 from wagecraft.sources.output import Output
+from wagecraft.sources.tables import Inputs
+
+
+def load_files(inputs: Inputs, output: Output) -> DataFrame:
+    """Write ``loaded``: every record with its position, and in training the target at that position.
+
+    Nothing is cleaned. The features and their types are reported.
+    """
+    layout = inputs.layout
+    found = [(each.name, each.dataType.simpleString()) for each in layout.feature_schema[1:]]
+    output.report("features", local_frame(inputs.spark, found, "feature string, type string"))
+    train, test = side_by_side(
+        inputs.spark,
+        lambda: attach_by_position(inputs.train, inputs.labels, layout.target, layout.order),
+        lambda: number_rows(inputs.test, [layout.order]).rows.withColumn(layout.target, F.lit(None)),
+    )
+    both = labelled_union("dataset", train=train, test=test)
+    return output.table("loaded", both.drop(layout.order))
 
 
 def load_deliveries(lines: DataFrame, layout: Layout, output: Output) -> DataFrame:
