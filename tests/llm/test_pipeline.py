@@ -8,7 +8,7 @@ import corpus_pipeline
 from tests.compare import assert_rows
 from tests.llm.samples import packed, prose, sha256
 from wagecraft.llm import queries
-from wagecraft.runtime import shared_folder
+from wagecraft.runtime import scratch_path
 
 DOCUMENTS = "doc_id long, text string, n_lines string, n_chars long"
 
@@ -47,7 +47,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, write, library_ids,
 
     stages = [(name, watched(stage)) for name, stage in corpus_pipeline.STAGES]
     monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
-    before = set(Path(shared_folder(spark)).glob("scratch-*/*"))
+    scratch = Path(scratch_path(spark)).parent
+    before = set(scratch.glob("*"))
     result = corpus_pipeline.run(spark, folder)
 
     kept = {0: own[0], 1: own[1], 2: f"{own[2]}\n{footer}", 3: own[3]}
@@ -57,7 +58,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, write, library_ids,
     for docs in inputs[1:]:
         assert list(docs) == list(inputs[0]) and set(docs["n_lines"]) == {None}
         assert docs["n_chars"] == [len(text) for text in docs["text"]]
-    assert len(set(Path(shared_folder(spark)).glob("scratch-*/*")) - before) == 1
+    assert len(set(scratch.glob("*")) - before) == 1
 
 
 @pytest.mark.parametrize(
