@@ -83,7 +83,7 @@ def test_huber_boosting_starts_from_the_median_of_all_partitions(spark):
 def test_neither_cores_nor_sizes_change_a_model(spark, new_table, monkeypatch, regressor):
     x, y = by_hand.sample(5_000)
     table = as_table(spark, x + np.random.default_rng(0).normal(size=x.shape), y)
-    monkeypatch.setattr(blocks, "MIN_TASK_ROWS", 500)
+    monkeypatch.setattr(blocks, "MIN_TASK_ROWS", 100)
 
     def fitted(cores, branch_rows):
         monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
@@ -257,6 +257,7 @@ def test_tallies_added_up_by_spark_give_the_same_trees(table, monkeypatch, loss)
     regressor = GradientBoosting(FEATURES, "y", 2, 3, loss=loss, branch_rows=100)
     expected = predictions(regressor.fit(table), table)
     monkeypatch.setattr(tallies, "MAX_FETCHED_CELLS", 0)
+    monkeypatch.setattr(tallies, "BLOCKS_PER_SUM", 1)
     monkeypatch.setattr(blocks, "CHANGES_PER_CHECKPOINT", 1)
     assert predictions(regressor.fit(table), table) == pytest.approx(expected)
 

@@ -27,9 +27,12 @@ from wagecraft.runtime import LARGE_ROWS, ScratchTable, ship_package
 
 BLOCK_ROWS = 2**19
 
-# Fewer rows than this are not worth a task of their own.
+# Growing branches from fewer rows than this is not worth a task of its own.
 MIN_TASK_ROWS = 4_000
 
+# Sending a row down so many trunks takes about as long as its part in growing a branch.
+_ROUTINGS = 16
+
 # Changes are redone on each pass until there are this many. Then their result is stored.
 CHANGES_PER_CHECKPOINT = 6
 
@@ -37,6 +40,15 @@ SCHEMA = "dataset bigint, number bigint, x binary, y binary, weight binary"
 _STATE_SCHEMA = "dataset bigint, number bigint, y binary, weight binary"
 _KEY = ["dataset", "number"]
 
+# A pass has a fixed plan and a few huge rows, so elaborate planning would be its main cost.
+_PASS_SETTINGS = {
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.codegen.wholeStage": "false",
+    "spark.sql.constraintPropagation.enabled": "false",
+    "spark.sql.inMemoryColumnarStorage.batchSize": "1",
+    "spark.sql.ui.explainMode": "simple",
+}
+
 
 class Block(NamedTuple):
     """Rows of one dataset, with a ``weight`` for each or one for all.
@@ -77,9 +89,9 @@ def gather(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
     yield from flush()
 
 
-def task_count(spark: SparkSession, rows: int, most_per_task: int) -> int:
-    """Enough tasks to keep every core busy that ``rows`` are worth, and never only one."""
-    busy_cores = min(spark.sparkContext.defaultParallelism, rows // MIN_TASK_ROWS)
+def task_count(spark: SparkSession, rows: int, most_per_task: int, effort: float = 1) -> int:
+    """Enough tasks for every core that ``rows`` of some ``effort`` keep busy; never only one."""
+    busy_cores = min(spark.sparkContext.defaultParallelism, int(rows * effort / MIN_TASK_ROWS))
     return max(2, busy_cores, math.ceil(rows / most_per_task))
 
 
@@ -96,6 +108,17 @@ def _deal(rows: DataFrame, tasks: int, shares: int) -> DataFrame:
     return dealt.repartitionById(tasks, "_task").drop("_task")
 
 
+def session_for_passes(spark: SparkSession) -> SparkSession:
+    """A copy of the session that spends little on planning, for hundreds of passes over blocks."""
+    copy = spark.newSession()
+    for name, value in spark.conf.getAll.items() - copy.conf.getAll.items():
+        if copy.conf.isModifiable(name) or name.startswith("spark.wagecraft."):
+            copy.conf.set(name, value)
+    for name, value in _PASS_SETTINGS.items():
+        copy.conf.set(name, value)
+    return copy
+
+
 @cache
 def settle_worker() -> None:
     """Prepare a Python worker for many short tasks."""
@@ -126,7 +149,8 @@ class Blocks:
     """Rows of ``(dataset, y, *features)``, held as blocks while the context is open.
 
     ``prepare`` turns each gathered block into the blocks that are kept. Their features are of
-    ``feature_type``, and their datasets have about ``sizes`` rows.
+    ``feature_type``, and their datasets have about ``sizes`` rows. A pass sends each row down
+    ``trees_per_row`` trees.
     """
 
     def __init__(
@@ -135,6 +159,7 @@ class Blocks:
         sizes: Sequence[int],
         prepare: Callable[[Block], Iterable[Block]] = lambda block: [block],
         feature_type: type = np.float32,
+        trees_per_row: int = 1,
     ) -> None:
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for gathered in gather(batches):
@@ -145,14 +170,16 @@ class Blocks:
         self.width = len(rows.columns) - 2
         self.row_type = np.dtype((feature_type, (self.width,)))
         self.rows = sum(sizes)
-        self._tasks = task_count(self.spark, self.rows, 4 * BLOCK_ROWS)
-        shares = min(self._tasks, max(2, max(sizes) // MIN_TASK_ROWS))
+        effort = min(1, trees_per_row / _ROUTINGS)
+        self.tasks = task_count(self.spark, self.rows, 4 * BLOCK_ROWS, effort)
+        shares = min(self.tasks, max(2, max(sizes) // MIN_TASK_ROWS))
         self.most_per_dataset = shares + self.rows // BLOCK_ROWS
         ship_package(self.spark)
-        dealt = _deal(rows, self._tasks, shares)
+        dealt = _deal(rows, self.tasks, shares)
         self.typed = cache(StructType.fromDDL)
         self._table = ScratchTable(dealt.mapInArrow(pack, SCHEMA), LARGE_ROWS)
-        self._features = self._current = self._table.rows.persist()
+        self._session = session_for_passes(self.spark)
+        self._features = self._current = self._table.read(self._session).persist()
         self._state: tuple[ScratchTable, DataFrame] | None = None
         self._changes: list[Broadcast] = []
 
@@ -197,11 +224,11 @@ class Blocks:
         if self._state is None:
             self._features = self._by_block(self._features.unpersist().select(*_KEY, "x"))
         self._forget_state()
-        self._state = table, self._by_block(table.rows)
+        self._state = table, self._by_block(table.read(self._session))
         self._current = self._features.join(self._state[1].hint("shuffle_hash"), _KEY)
 
     def _by_block(self, rows: DataFrame) -> DataFrame:
-        return rows.repartition(self._tasks, *_KEY).persist()
+        return rows.repartition(self.tasks, *_KEY).persist()
 
     def _forget_state(self) -> None:
         if self._state:

@@ -119,9 +119,9 @@ class _Plot:
             )
             for members in grouped.values()
         ]
-        like = forests[0]
+        like, most_trees = forests[0], max(family.sizes[-1] for family in self.families)
         self.blocks, self.profiles = training_data.prepare(
-            trains, like.features, like.target, not like.random_cuts, tests
+            trains, like.features, like.target, not like.random_cuts, tests, most_trees
         )
         self.branch_rows = min(attempt.estimator.branch_rows for attempt in attempts)
         self._specs = [

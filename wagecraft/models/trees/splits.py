@@ -147,9 +147,11 @@ def from_sorted_rows(
     rows = (keys & (MAX_SORTED_ROWS - 1)).astype(np.intp)
     rows += start_at
     # Around their node's mean, the targets' running sum is back at zero where each node ends.
-    gain = (y - (totals / sizes)[slot_at]).take(rows).cumsum(axis=1)
+    gain = (y - (totals / sizes)[slot_at]).take(rows, mode="wrap")
+    gain.cumsum(axis=1, out=gain)
     gain *= gain
-    gain[:, :-1] *= (keys[:, 1:] ^ keys[:, :-1]) >= MAX_SORTED_ROWS
+    in_line = keys.ravel()
+    gain.ravel()[:-1] *= (in_line[1:] ^ in_line[:-1]) >= MAX_SORTED_ROWS
     n_right = sizes[slot_at] - within - 1
     scale = (n_right > 0) / np.maximum((within + 1) * n_right, 1)
 

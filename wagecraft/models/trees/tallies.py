@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Container, Iterable
+import math
+from collections.abc import Callable, Container, Iterable, Iterator
+from itertools import islice
 from typing import NamedTuple, TypeVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from wagecraft.functions.arrays import run_starts
+from wagecraft.functions.arrays import bundle, joined, run_starts, sorted_groups
 from wagecraft.models.blocks import Block, Blocks
 
 Columns = TypeVar("Columns", bound=tuple)
@@ -18,6 +20,12 @@ Columns = TypeVar("Columns", bound=tuple)
 # Up to this many partial sums are fetched as they are, since a shuffle would take longer.
 MAX_FETCHED_CELLS = 500_000
 
+# With more blocks than this, their tallies are added up in two steps.
+BLOCKS_PER_SUM = 1_000
+_TALLIES_IN_MEMORY = 64
+
+PACKED_SCHEMA = "cell binary, weight binary, total binary"
+
 
 class Tally(NamedTuple):
     """For each occupied ``cell``, the ``weight`` of its rows and their weighted ``total``."""
@@ -29,15 +37,25 @@ class Tally(NamedTuple):
     @classmethod
     def of(cls, cell: np.ndarray, weight: np.ndarray, total: np.ndarray) -> Tally:
         """Add up the entries of equal cells, which come out in ascending order."""
-        if len(cell) and cell.max() < 4 * len(cell):
-            weights = np.bincount(cell, weight)
+        if len(cell) and cell.max() - (first := cell.min()) < 4 * len(cell):
+            weights, totals = (np.bincount(cell - first, values) for values in (weight, total))
             occupied = np.flatnonzero(weights > 0)
-            return cls(occupied, weights[occupied], np.bincount(cell, total)[occupied])
+            return cls(first + occupied, weights[occupied], totals[occupied])
         order = np.argsort(cell)
         ordered = cell[order]
         starts = run_starts(ordered)
         return cls(ordered[starts], *(np.add.reduceat(v[order], starts) for v in (weight, total)))
 
+    def packed(self) -> pa.RecordBatch:
+        """The whole tally as one row of ``PACKED_SCHEMA``."""
+        columns = [pa.array([column.tobytes()], pa.binary()) for column in self]
+        return pa.record_batch(columns, self._fields)
+
+    @classmethod
+    def of_packed(cls, rows: list[dict]) -> Tally:
+        sums = (joined(rows, name, np.float64) for name in ("weight", "total"))
+        return cls.of(joined(rows, "cell", np.int64), *sums)
+
 
 def tally_blocks(
     blocks: Blocks,
@@ -53,27 +71,41 @@ def tally_blocks(
     runs in tasks, on ``span`` consecutive cells at a time, unless the ``at_most`` cells that the
     blocks can give are few.
     """
-
-    def rows(block: Block) -> Iterable[pa.RecordBatch]:
-        return (pa.record_batch(tally._asdict()) for tally in count(block))
-
-    def concluded(sums: pa.Table) -> Columns:
-        return conclude(Tally.of(*(sums[name].to_numpy() for name in Tally._fields)))
-
-    partials = blocks.map(rows, "cell bigint, weight double, total double", datasets)
     if at_most <= MAX_FETCHED_CELLS:
-        return concluded(partials.toArrow())
-
-    nothing = conclude(Tally(np.zeros(0, np.int64), np.zeros(0), np.zeros(0)))
-    found = (
-        partials.groupBy("cell")
-        .agg(F.sum("weight").alias("weight"), F.sum("total").alias("total"))
-        .withColumn("span", F.expr(f"cell div {span}"))
-        .groupBy("span")
-        .applyInArrow(
-            lambda sums: pa.table(concluded(sums)._asdict()),
-            from_arrow_schema(pa.table(nothing._asdict()).schema),
-        )
-        .toArrow()
-    )
+        packed = blocks.map(lambda block: map(Tally.packed, count(block)), PACKED_SCHEMA, datasets)
+        return conclude(Tally.of_packed(packed.toArrow().to_pylist()))
+
+    def by_span(block: Block) -> Iterator[pa.RecordBatch]:
+        shard = hash((block.dataset, block.number)) % shards
+        for tally in count(block):
+            yield bundle(tally.cell // span * shards + shard, **tally._asdict())
+
+    def merged(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tally in _sums(batches):
+            yield bundle(tally.cell // span, **tally._asdict())
+
+    def concluded(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (pa.record_batch(conclude(tally)._asdict()) for tally in _sums(batches))
+
+    def by_key(bundles: DataFrame) -> DataFrame:
+        return bundles.repartition(blocks.tasks, "key").sortWithinPartitions("key")
+
+    shards = math.ceil(blocks.most_per_dataset / BLOCKS_PER_SUM)
+    schema = f"key bigint, {PACKED_SCHEMA}"
+    partials = by_key(blocks.map(by_span, schema, datasets))
+    if shards > 1:
+        partials = by_key(partials.mapInArrow(merged, schema))
+    nothing = conclude(Tally.of_packed([]))
+    columns = from_arrow_schema(pa.table(nothing._asdict()).schema)
+    found = partials.mapInArrow(concluded, columns).toArrow()
     return nothing._make(column.to_numpy() for column in found.sort_by(nothing._fields[0]).columns)
+
+
+def _sums(batches: Iterable[pa.RecordBatch]) -> Iterator[Tally]:
+    """The sum of the packed tallies of each key, taken a few at a time."""
+    for _, bundles in sorted_groups(batches, "key"):
+        so_far = []
+        while some := list(islice(bundles, _TALLIES_IN_MEMORY)):
+            tally = Tally.of_packed(so_far + some)
+            so_far = tally.packed().to_pylist()
+        yield tally

@@ -50,6 +50,7 @@ def prepare(
     target: str,
     binned: bool = True,
     tests: Sequence[DataFrame | None] = (),
+    trees_per_row: int = 1,
 ) -> tuple[Blocks, list[Profile]]:
     """Blocks with one dataset per frame, and its profile. A repeated frame is read only once.
 
@@ -79,7 +80,7 @@ def prepare(
                 yield block._replace(dataset=dataset, x=to_bins(block.x, edges))
 
     sizes, cell_type = [profile.rows for profile in profiles], feature_type(profiles[0].edges)
-    return Blocks(complete_rows(sources), sizes, for_each_use, cell_type), profiles
+    return Blocks(complete_rows(sources), sizes, for_each_use, cell_type, trees_per_row), profiles
 
 
 def _profiles(rows: DataFrame, binned: Sequence[str], target: str) -> dict[int, Profile]:

@@ -111,9 +111,13 @@ class ScratchTable:
         options: Mapping[str, Any] | None = None,
         partition_by: list[str] | None = None,
     ) -> None:
-        self._path = scratch_path(frame.sparkSession)
+        self._path, self._schema = scratch_path(frame.sparkSession), frame.schema
         frame.write.options(**options or {}).parquet(self._path, partitionBy=partition_by)
-        self.rows = frame.sparkSession.read.schema(frame.schema).parquet(self._path)
+        self.rows = self.read(frame.sparkSession)
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The rows, as a frame of any session."""
+        return spark.read.schema(self._schema).parquet(self._path)
 
     def drop(self) -> None:
         """Remove the table from the cache and from storage."""
