@@ -10,10 +10,13 @@ from tests import made_up
 from wagecraft import build_session
 from wagecraft.runtime import local_frame
 
-# The tables are tiny, so the suite is quickest when the JVM touches little memory.
+# The tables are tiny, so the suite is quickest when the JVM touches and compiles little.
 SMALL_DATA_SETTINGS = {
     "spark.driver.memory": "6g",
-    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xms2g -Xmn600m -XX:MetaspaceSize=400m",
+    "spark.driver.extraJavaOptions": (
+        "-XX:+UseParallelGC -Xms2g -Xmn600m -XX:MetaspaceSize=400m "
+        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+    ),
 }
 
 

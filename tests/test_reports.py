@@ -5,13 +5,22 @@ import subprocess
 import sys
 from pathlib import Path
 
+import numpy as np
 import pandas as pd
 import pytest
 
 from tests.compare import assert_matches_sql, database
 from wagecraft import runtime
 from wagecraft.jobs import runs
-from wagecraft.plans import encoding, encoding_sql, exploration_sql, quality, quality_sql, regression
+from wagecraft.plans import (
+    encoding,
+    encoding_sql,
+    exploration_sql,
+    quality,
+    quality_sql,
+    regression,
+)
+from wagecraft.plans.postings_sql import CLEAN_TRAINING_ROWS
 
 TRAIN = "(SELECT count(*) FROM train_features)"
 
@@ -61,7 +70,10 @@ def test_unseen_values_are_reported(spark, odd_dir, logged):
 
 @pytest.mark.parametrize(
     ("query", "report", "rows"),
-    [(regression.lasso_regression, "coefficients", 15), (regression.decision_tree, "importances", 14)],
+    [
+        (regression.lasso_regression, "coefficients", 15),
+        (regression.decision_tree, "importances", 14),
+    ],
 )
 def test_what_drives_a_model_is_reported(spark, odd_dir, logged, query, report, rows):
     query(spark, odd_dir)
@@ -81,9 +93,10 @@ def test_the_exploration_writes_its_charts_and_leaves_no_scratch_table(spark, od
     before = scratch_tables()
     summary = runs.exploration_report(spark, odd_dir, str(tmp_path))
     assert scratch_tables() == before and summary.count() > 0
-    charts = {"box_plots": exploration_sql.BOX_SUMMARY, "histogram": exploration_sql.SALARY_HISTOGRAM}
-    for name, sql in charts.items():
-        assert_matches_sql(spark.read.parquet(str(tmp_path / name)), sql, odd_dir)
+    box_plots = spark.read.parquet(str(tmp_path / "box_plots"))
+    assert_matches_sql(box_plots, exploration_sql.BOX_SUMMARY, odd_dir)
+    counts, _ = np.histogram(database(odd_dir).sql(CLEAN_TRAINING_ROWS).df().salary, 30)
+    assert pd.read_parquet(tmp_path / "histogram").sort_values("bin_no").n.tolist() == list(counts)
 
 
 def test_results_in_the_default_folder_outlast_the_process(tmp_path, monkeypatch):

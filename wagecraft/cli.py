@@ -150,7 +150,7 @@ def _add_inputs(command: argparse.ArgumentParser, *names: str) -> argparse.Argum
         column(option, nargs="+", default=(), help="without either, all other columns are features")
     repeated = partial(command.add_argument, action="append", default=[])
     repeated("--minimum", type=_minimum, metavar="COLUMN=VALUE", help="lowest valid value, or none")
-    repeated("--statistics", type=_grouping, metavar="PREFIX=KEY,...", help="default: all categories")
+    repeated("--statistics", type=_grouping, metavar="PREFIX=KEYS", help="a set of group features")
     command.add_argument("--folds", type=int, default=POSTINGS.folds, help="default: %(default)s")
     command.add_argument("--fractional", action="store_true", help="numbers need not be whole")
     return command

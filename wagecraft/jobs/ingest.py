@@ -18,7 +18,7 @@ from wagecraft.sources.tables import Inputs
 
 
 def load_files(inputs: Inputs, output: Output) -> DataFrame:
-    """Write ``loaded``: every record with its position, and in training the target at that position.
+    """Write ``loaded``: every record with its position, and with the target found there.
 
     Nothing is cleaned. The features and their types are reported.
     """
@@ -28,9 +28,9 @@ def load_files(inputs: Inputs, output: Output) -> DataFrame:
     train, test = side_by_side(
         inputs.spark,
         lambda: attach_by_position(inputs.train, inputs.labels, layout.target, layout.order),
-        lambda: number_rows(inputs.test, [layout.order]).rows.withColumn(layout.target, F.lit(None)),
+        lambda: number_rows(inputs.test, [layout.order]).rows,
     )
-    both = labelled_union("dataset", train=train, test=test)
+    both = labelled_union("dataset", train=train, test=test.withColumn(layout.target, F.lit(None)))
     return output.table("loaded", both.drop(layout.order))
 
 

@@ -23,7 +23,7 @@ def price_postings(inputs: Inputs, output: Output, model: PipelineModel) -> Data
 
 
 def audit_offers(inputs: Inputs, output: Output, model: PipelineModel) -> DataFrame:
-    """Write ``offers``, each with its estimate and gap, and ``audit``, the gaps by feature value."""
+    """Write ``offers``, with their estimates and gaps, and ``audit``, the gaps by feature value."""
     layout, target, gap = inputs.layout, F.col(inputs.layout.target), F.col("gap")
     estimated = model.transform(postings.clean_training(inputs)).select(
         layout.id,

@@ -99,7 +99,7 @@ class DecisionTree(RandomForest):
 
 
 class _Plot:
-    """The blocks and trees of some attempts. Forests that differ only in size or depth share theirs."""
+    """The trees of some attempts. Forests that differ only in size or depth share theirs."""
 
     def __init__(self, attempts: Sequence[Attempt]) -> None:
         keys = [

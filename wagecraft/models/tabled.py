@@ -3,7 +3,7 @@
 * encodings: ``feature``, ``feature_value`` as text, and the ``mean_salary`` it is encoded as
 * group statistics: the categories and their seven statistics
 * trees: ``tree_no``, ``weight`` and ``nodes``. A node has either a ``leaf_value``, or a ``feature``
-  whose values up to ``threshold`` go on to the position ``left_node``, and others to ``right_node``.
+  whose values up to ``threshold`` go to the position ``left_node``, and others to ``right_node``.
 """
 
 from __future__ import annotations

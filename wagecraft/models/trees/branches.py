@@ -98,7 +98,8 @@ def map_branches(
             visited = block.dataset - visitors.first_dataset
             block = block._replace(dataset=visited, y=block.row_numbers)
         for front, leaf, x, y, weight in frontier.route(block, may_resample=not visits):
-            bundles = bundle(key_of_slot[front.first_slot + leaf], x=x, y=y, weight=np.int32(weight))
+            keys = key_of_slot[front.first_slot + leaf]
+            bundles = bundle(keys, x=x, y=y, weight=np.int32(weight))
             yield bundles.append_column("visits", pa.repeat(visits, len(bundles)))
 
     def grow(slot: int, bundles: list[dict]) -> Grown:

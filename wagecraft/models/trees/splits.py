@@ -67,7 +67,9 @@ def feature_ranges(slot: np.ndarray, x: np.ndarray, slots: int) -> tuple[np.ndar
     return low.T, high.T
 
 
-def histogram(slot: np.ndarray, x: np.ndarray, y: np.ndarray, weight: np.ndarray, bins: int) -> Tally:
+def histogram(
+    slot: np.ndarray, x: np.ndarray, y: np.ndarray, weight: np.ndarray, bins: int
+) -> Tally:
     """Binned rows tallied in the cells ``(slot * width + feature) * bins + bin``."""
     first_key, total, parts = slot * bins, weight * y, []
     for feature, values in enumerate(x.T):
@@ -96,7 +98,7 @@ def from_histograms(sums: np.ndarray, lots: np.ndarray, n_candidates: np.ndarray
 def from_left_sides(
     left: np.ndarray, whole: np.ndarray, lots: np.ndarray, n_candidates: np.ndarray | int
 ) -> Splits:
-    """The best splits, from the weights and totals ``left`` of each threshold and of the ``whole``."""
+    """The best splits, from weights and totals ``left`` of each threshold and of the ``whole``."""
     (weight, total), (all_weight, all_total) = left, whole
     gain = total - weight * (all_total / np.maximum(all_weight, 1))[:, None, None]
     gain *= gain

@@ -51,8 +51,8 @@ class _Growth:
         self.leaf = np.zeros(len(y), np.intp)
 
     def run(self, bud: Tree, key: np.uint64) -> Tree:
-        n_rows = len(self._y)
-        root = _Nodes(np.arange(n_rows), np.array([n_rows]), np.array([0]), np.array([key]), bud.depth)
+        rows = np.arange(len(self._y))
+        root = _Nodes(rows, np.array([len(rows)]), np.array([0]), np.array([key]), bud.depth)
         root = root.where(self._may_grow(root))
         random = self._spec.random_cuts
         waiting = [root if random else self._split_large(root)]
@@ -137,7 +137,8 @@ class _Growth:
         y, ends = self._y[nodes.rows], nodes.size.cumsum()
         changes = np.zeros(len(y), np.intp)
         np.cumsum(y[1:] != y[:-1], out=changes[1:])
-        return (nodes.depth < self._spec.max_depth) & (changes[ends - 1] > changes[ends - nodes.size])
+        varies = changes[ends - 1] > changes[ends - nodes.size]
+        return varies & (nodes.depth < self._spec.max_depth)
 
     def _assembled(self, bud: Tree) -> Tree:
         if not self._steps:

@@ -130,8 +130,9 @@ def _tree_values(
     def evaluate(arrived: pa.Table, branch: pa.Table) -> pa.Table:
         values = np.zeros(0)
         if len(arrived):
-            tree = next(from_table(branch), None) or Tree.of_leaves([arrived["fallback"][0].as_py()])
-            values = np.rint(tree.predict(unbundle(arrived["x"], row_type), max_depth) / unit) * unit
+            fallback, x = arrived["fallback"][0].as_py(), unbundle(arrived["x"], row_type)
+            tree = next(from_table(branch), None) or Tree.of_leaves([fallback])
+            values = np.rint(tree.predict(x, max_depth) / unit) * unit
         return pa.table({"_row": unbundle(arrived["row"], np.int64), "_total": values})
 
     arrivals = _route(forest, parts.where(F.col("node") == TRUNK).toArrow(), inputs)

@@ -103,8 +103,8 @@ def _quantiles(rows: DataFrame, parts: Mapping[str, int]) -> dict[int, list[list
     """By dataset and column: its least value and those that complete one of its equal ``parts``.
 
     Each comes with the number of parts that are complete with it. They are exact to single
-    precision, so they do not depend on how the rows are partitioned. Values are ranked within narrow
-    bands: there are under 2**17 bands, and under 2**17 single-precision values in each.
+    precision, so they do not depend on how the rows are partitioned. Values are ranked within
+    narrow bands: there are under 2**17 bands, and under 2**17 single-precision values in each.
     """
     value, n, column = F.col("value"), F.col("n"), [DATASET, "pos"]
     band = F.signum(value) * (F.floor(128 * F.log2(F.abs(value))) + 2**18)
@@ -120,9 +120,10 @@ def _quantiles(rows: DataFrame, parts: Mapping[str, int]) -> dict[int, list[list
         F.sum(F.sum(n)).over(whole).alias("total"),
         F.min(value).alias("least"),
     )
+    in_band = Window.partitionBy(*column, "band").orderBy(value)
     ranked = counts.join(bands, [*column, "band"]).withColumns(
         {
-            "rank": F.col("below") + F.sum(n).over(Window.partitionBy(*column, "band").orderBy(value)),
+            "rank": F.col("below") + F.sum(n).over(in_band),
             "parts": F.get(F.lit(list(parts.values())), "pos"),
         }
     )

@@ -7,6 +7,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from numpy.typing import ArrayLike
 
 MAX_DEPTH = 30
 
@@ -33,7 +34,7 @@ class Tree(NamedTuple):
     depth: np.ndarray
 
     @classmethod
-    def of_leaves(cls, values: Sequence[float], depth: np.ndarray | int = 0, first: int = 0) -> Tree:
+    def of_leaves(cls, values: Sequence[float], depth: ArrayLike = 0, first: int = 0) -> Tree:
         """Unconnected leaves, numbered from ``first``."""
         count = len(values)
         return cls(
@@ -82,7 +83,7 @@ class Tree(NamedTuple):
         threshold: np.ndarray,
         gain: np.ndarray,
         means: np.ndarray,
-        depth: np.ndarray | int,
+        depth: ArrayLike,
     ) -> Tree:
         """Split ``nodes``. Their children, with ``means`` and ``depth``, are appended in pairs."""
         children = Tree.of_leaves(means, depth, self.size)

@@ -100,9 +100,8 @@ def _best_splits(
 ) -> tuple[splits.Splits, np.ndarray]:
     """The splits of the frontier's nodes, which have these ``keys``, and their thresholds."""
     width, fronts = blocks.width, frontier.fronts
-    n_candidates = np.repeat(
-        [front.spec.n_candidates(width) for front in fronts], [len(front.leaves) for front in fronts]
-    )
+    n_leaves = [len(front.leaves) for front in fronts]
+    n_candidates = np.repeat([front.spec.n_candidates(width) for front in fronts], n_leaves)
     if known is not None:
         found = splits.from_histograms(known, draws.lots(keys, width), n_candidates)
         return found, found.bin

@@ -159,7 +159,8 @@ class FeatureBuilder(Learner):
     @property
     def columns(self) -> tuple[str, ...]:
         """The feature columns, in the order in which a model takes them."""
-        statistics = (name for prefix, _ in self.layout.groupings for name in statistic_names(prefix))
+        prefixes = (grouping.prefix for grouping in self.layout.groupings)
+        statistics = (name for prefix in prefixes for name in statistic_names(prefix))
         return (*map(self._column_of, self.layout.features), *statistics)
 
     @property

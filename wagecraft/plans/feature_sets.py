@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from itertools import product
 from statistics import fmean
 
 from pyspark.sql import DataFrame, SparkSession
@@ -64,7 +65,7 @@ def compare_feature_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     with scratch_scope(spark):
         rows = TrainingData.of(Inputs.in_folder(spark, data_dir), split=True).clean
         clean = materialize(rows.withColumn(_PAIR, F.to_json(F.array("major", "industry"))))
-        cases = [(fold, trim) for fold in fold_sizes(clean, POSTINGS.folds) for trim in (False, True)]
+        cases = product(fold_sizes(clean, POSTINGS.folds), (False, True))
         found = [row for of_case in concurrently(spark, leave_out, cases) for row in of_case]
 
     known = [(name, mse) for name, *_, mse in found if mse is not None]
@@ -75,8 +76,8 @@ def compare_feature_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     return local_frame(spark, [(*row, means.get(row[0])) for row in found], schema)
 
 
-def _errors(data: TrainingData, sets: dict[str, list[str]], own: DataFrame, fold: int) -> list[tuple]:
-    """``(feature_set, fold, n_fitted, n, mse)`` of lines learned from ``data``, on the rows ``own``."""
+def _errors(data: TrainingData, sets: dict[str, list[str]], own: DataFrame, fold: int) -> list:
+    """``(feature_set, fold, n_fitted, n, mse)`` on ``own`` of the lines learned from ``data``."""
     columns = [*data.columns, SALARY]
     (moments,) = moments_by(data.rows, columns, F.lit(fold)).values()
     squared_errors = []

@@ -41,10 +41,12 @@ def _without_return(text: Column) -> Column:
 
 def _joined(lines: DataFrame) -> DataFrame:
     stretch, odd = ["file_path", "stretch"], F.col("odd")
-    marked = lines.withColumns({"odd": _is_odd(), "stretch": F.expr(f"line_no div {_STRETCH_LINES}")})
+    stretch_no = F.expr(f"line_no div {_STRETCH_LINES}")
+    marked = lines.withColumns({"odd": _is_odd(), "stretch": stretch_no})
     in_file = F.sum(F.sum(odd)).over(Window.partitionBy("file_path").orderBy("stretch"))
     offsets = marked.groupBy(*stretch).agg((in_file - F.sum(odd)).alias("earlier"))
-    before = F.col("earlier") + F.sum(odd).over(Window.partitionBy(*stretch).orderBy("line_no")) - odd
+    in_stretch = F.sum(odd).over(Window.partitionBy(*stretch).orderBy("line_no"))
+    before = F.col("earlier") + in_stretch - odd
     pair = F.when((odd == 1) | (before % 2 == 1), F.shiftright(before, 1))
     paired = marked.join(offsets, stretch).select(*lines.columns, pair.alias("pair"))
 

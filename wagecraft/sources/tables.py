@@ -61,7 +61,9 @@ class TableFile:
 
     def read_whole(self, order: str) -> DataFrame:
         """All columns with their own types; CSV gains the column ``order``."""
-        return self.read(self.schema, order) if self._is_csv else self._spark.read.parquet(self._path)
+        if self._is_csv:
+            return self.read(self.schema, order)
+        return self._spark.read.parquet(self._path)
 
     @cached_property
     def _records(self) -> DataFrame:
@@ -84,8 +86,8 @@ class TableFile:
             parsed.select(F.col("line_id").alias(order), *schema.names, torn),
             {"malformed": F.count("_torn"), TORN_RECORDS: F.count_if("_torn")},
         )
-        if found["malformed"]:
-            log.warning("%s: %d malformed lines were read as missing", self._path, found["malformed"])
+        if malformed := found["malformed"]:
+            log.warning("%s: %d malformed lines were read as missing", self._path, malformed)
         return rows.drop("_torn").withMetadata(order, {TORN_RECORDS: found[TORN_RECORDS]})
 
 
@@ -115,7 +117,7 @@ class Inputs:
     def discover(
         cls, spark: SparkSession, *paths: str | None, id_column: str, target: str, **settings
     ) -> Inputs:
-        """The three inputs at ``paths``, with every column but the id and the target as a feature."""
+        """The three inputs at ``paths``, whose features are all columns but the id and target."""
         inputs = cls(spark, *paths)
         columns = inputs._file(inputs.train_path or inputs.test_path).schema.fields
         if inputs.labels_path:

@@ -19,13 +19,18 @@ def keep_joined_table(left: DataFrame, right: DataFrame, key: str, folder: str)
     in tables, so each batch can look for the keys that are hot now, and salt those.
     """
     spark, sides = left.sparkSession, {"left": left, "right": right}
-    seen = {name: BatchTable(spark, f"{folder}/{name}", sides[name].schema.toDDL()) for name in sides}
+    seen = {
+        name: BatchTable(spark, f"{folder}/{name}", side.schema.toDDL())
+        for name, side in sides.items()
+    }
     pairs = BatchTable(spark, f"{folder}/table", left.join(right, key).schema.toDDL())
 
     def matching(earlier: DataFrame, new: DataFrame) -> DataFrame:
         """Spare the shuffle the earlier rows that a small batch has no partner for."""
         keys, size = materialize_lookup(new.select(key).distinct())
-        return earlier.join(F.broadcast(keys), key, "semi") if fits_broadcast(spark, size) else earlier
+        if fits_broadcast(spark, size):
+            return earlier.join(F.broadcast(keys), key, "left_semi")
+        return earlier
 
     def handle(batch: DataFrame, batch_no: int) -> None:
         for name, table in seen.items():
