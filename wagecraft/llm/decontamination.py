@@ -28,6 +28,7 @@ class Decontaminator:
     """Holds documents against a ``benchmark`` of ``(item_id, text)``, word by word.
 
     Case and punctuation are ignored.
+
     A document leaks an item if matching windows of ``window`` words cover ``min_coverage`` of the
     item, or if windows with unchanged words cover ``min_verbatim_words`` of it. A window with new
     values counts only in a consistent alignment: names correspond one to one, and the item's
