@@ -2,6 +2,7 @@
 
 import random
 from collections import defaultdict
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from tests.compare import rows_of
 from tests.llm.samples import prose
 from wagecraft.llm import chat_template
 from wagecraft.llm.chat_windows import ChatFormatter, loss_texts, new_turns
+from wagecraft.operators.joins import BROADCAST_SETTING
 
 TURNS = "conv_id long, turn long, role string, text string, pos string"
 BUDGET = 120
@@ -29,7 +31,7 @@ CONVERSATIONS = {
 
 
 @pytest.fixture(scope="module")
-def windows(frame, vocabulary):
+def turns(frame):
     rows = [
         (conv_id, 10 * at, *turn, "clash")
         for conv_id, turns in CONVERSATIONS.items()
@@ -37,8 +39,21 @@ def windows(frame, vocabulary):
     ]
     rows += [(6, None, "user", "last", None), *[(6, 0, "assistant", "twice", None)] * 2]
     random.Random(0).shuffle(rows)
-    formatter = ChatFormatter(vocabulary, BUDGET, history_tokens=60, stretch_turns=32)
-    read = formatter.windows(frame(TURNS, rows)).withColumns(
+    return frame(TURNS, rows)
+
+
+@pytest.fixture(scope="module")
+def formatter(vocabulary):
+    return ChatFormatter(vocabulary, BUDGET, history_tokens=60, stretch_turns=32)
+
+
+@pytest.fixture(scope="module")
+def windows(formatter, turns):
+    return by_conversation(formatter.windows(turns))
+
+
+def by_conversation(windows):
+    read = windows.withColumns(
         {"new": new_turns(), "loss": loss_texts(), "all": chat_template.parse(F.col("text"))}
     )
     grouped = defaultdict(list)
@@ -79,6 +94,24 @@ def test_repeated_rows_are_turns_and_unnumbered_ones_come_last(windows):
     assert pairs(windows[6][0]["new"]) == [*[("assistant", "twice")] * 2, ("user", "last")]
 
 
+def test_only_the_window_with_the_final_turn_is_last(windows):
+    for *earlier, final in windows.values():
+        assert final["is_last"] and not any(window["is_last"] for window in earlier)
+
+
+@pytest.mark.parametrize(("task_turns", "broadcast_bytes"), [(1, 2**20), (3, 0)])
+def test_a_conversation_sorted_by_many_tasks_has_the_same_windows(
+    formatter, turns, windows, setting, task_turns, broadcast_bytes
+):
+    setting(BROADCAST_SETTING, broadcast_bytes)
+    assert by_conversation(replace(formatter, task_turns=task_turns).windows(turns)) == windows
+
+
+def test_ordinary_conversations_are_shuffled_once(formatter, turns, capsys):
+    formatter.windows(turns).explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+
+
 def test_escaping_hides_every_control_string_and_can_be_undone(frame):
     parts = [*chat_template.CONTROL_STRINGS, "<", "[", "\\", "/", "s>", "INST]", "$1", "\n"]
     texts = [("".join(random.Random(seed).choices(parts, k=12)),) for seed in range(500)]

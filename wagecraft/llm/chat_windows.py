@@ -14,19 +14,21 @@ from itertools import accumulate, islice
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wagecraft.llm import chat_template
 from wagecraft.llm.columnar import annotate, whole_text
 from wagecraft.llm.vocabulary import ENCODED_SLICE_BYTES, Vocabulary
+from wagecraft.operators.joins import join_lookup, materialize_lookup
 from wagecraft.operators.ordering import POSITION, number_rows
 from wagecraft.operators.skew import spread_join
+from wagecraft.runtime import union
 
 _WINDOWS = """
     windows array<struct<
         first_turn: long, n_turns: int, n_repeated: int, n_tokens: long, over_budget: boolean,
-        text: string, loss_spans: array<struct<start: int, end: int>>
+        is_last: boolean, text: string, loss_spans: array<struct<start: int, end: int>>
     >>
 """
 
@@ -40,7 +42,8 @@ class ChatFormatter:
     window that is marked ``over_budget``; nothing is truncated.
 
     A new window also begins every ``stretch_turns`` turns. Stretches are formatted independently,
-    so that no task ever holds a whole conversation.
+    so that no task ever holds a whole conversation in memory. One of more than ``task_turns`` turns
+    is also sorted by many tasks, which takes further shuffles and gives the same windows.
     """
 
     vocabulary: Vocabulary
@@ -48,6 +51,7 @@ class ChatFormatter:
     history_turns: int = 2
     history_tokens: int = 512
     stretch_turns: int = 256
+    task_turns: int = 16_384
 
     def __post_init__(self) -> None:
         if not 0 <= self.history_turns < self.stretch_turns:
@@ -58,16 +62,39 @@ class ChatFormatter:
 
         A window has its ``conv_id``, formatted ``text``, ``n_tokens`` and ``over_budget``. Its
         first ``n_repeated`` turns are context. The ``n_turns`` others are new, and begin with the
-        conversation's ``first_turn``, from 0. ``loss_spans`` count code points, end exclusive.
+        conversation's ``first_turn``, from 0; ``is_last`` says that they end it. ``loss_spans``
+        count code points, end exclusive.
 
         Every row is a turn, also a repeated one. Turns are ordered by ``turn``, nulls last, and
         ties by role and content. The system turn is a first row with that role. A null role or text
         is empty, and the rows without a ``conv_id`` form one conversation.
         """
-        stretches = self._stretches(_numbered_turns(turns))
+        stretches = union(map(self._stretches, self._numbered(turns)))
         cut = annotate(stretches, F.col("turns"), self._cut, _WINDOWS, ENCODED_SLICE_BYTES)
         return cut.select("conversation.conv_id", F.inline("windows"))
 
+    def _numbered(self, turns: DataFrame) -> list[DataFrame]:
+        """Each turn with its ``number``, ``is_last``, and its conversation's ``system`` text."""
+        rows = turns.select(
+            # Inside a struct, a null id equals itself.
+            F.struct("conv_id").alias("conversation"),
+            "turn",
+            whole_text("role").alias("role"),
+            whole_text("text").alias("text"),
+        )
+        lengths = turns.groupBy("conv_id").agg(F.count("*").alias("length"))
+        long = lengths.where(F.col("length") > self.task_turns)
+        listed, size = materialize_lookup(
+            long.select(F.struct("conv_id").alias("conversation"), "length")
+        )
+        if not size:
+            return [_numbered_within_tasks(rows)]
+        marked = join_lookup(rows, listed, size, ["conversation"])
+        return [
+            _numbered_within_tasks(marked.where(F.col("length").isNull())),
+            _numbered_across_tasks(marked.where(F.col("length").isNotNull())),
+        ]
+
     def _stretches(self, numbered: DataFrame) -> DataFrame:
         """The ``turns`` of each stretch in order, after those that it may need as context."""
         own = F.expr(f"number div {self.stretch_turns}")
@@ -75,10 +102,11 @@ class ChatFormatter:
         placed = numbered.withColumn("stretch", F.explode(F.sequence(own, reached)))
         is_new, number = F.col("stretch") == own, F.col("number")
         is_system = (number == 0) & (F.col("role") == chat_template.SYSTEM)
-        turn = _marked(number, F.col("role"), F.col("text"), is_new)
+        turn = _marked(number, F.col("role"), F.col("text"), is_new, F.col("is_last"))
         # The first turn of each later stretch brings the system turn along.
         brings_system = is_new & (number > 0) & (number % self.stretch_turns == 0)
-        system = _marked(F.lit(0), F.lit(chat_template.SYSTEM), F.col("system"), F.lit(False))
+        never = F.lit(False)
+        system = _marked(F.lit(0), F.lit(chat_template.SYSTEM), F.col("system"), never, never)
         carried = F.array(
             F.when(is_new | ~is_system, turn),
             F.when(brings_system & F.col("system").isNotNull(), system),
@@ -120,6 +148,7 @@ class ChatFormatter:
                 "n_turns": stop - first,
                 "n_tokens": n_tokens,
                 "over_budget": n_tokens > self.budget,
+                "is_last": turns[stop - 1]["is_last"],
                 **_joined(shown, n_repeated=len(shown) - (stop - first)),
             }
             first = stop
@@ -139,30 +168,47 @@ def loss_texts() -> Column:
     return F.transform("loss_spans", covered)
 
 
-def _numbered_turns(turns: DataFrame) -> DataFrame:
-    """Each turn with its ``number`` in its ``conversation``, and that one's ``system`` text."""
-    rows = turns.select(
-        "conv_id", "turn", whole_text("role").alias("role"), whole_text("text").alias("text")
-    )
+def _turn_order() -> list[Column]:
     content = [F.left("text", F.lit(32)), F.xxhash64("text")]
-    numbered = number_rows(rows, ["conv_id", F.asc_nulls_last("turn"), "role", *content]).rows
-    # Inside a struct, a null id equals itself.
-    keyed = numbered.select(F.struct("conv_id").alias("conversation"), POSITION, "role", "text")
+    return [F.asc_nulls_last("turn"), F.col("role"), *content]
+
+
+def _numbered_within_tasks(rows: DataFrame) -> DataFrame:
+    """One shuffle by conversation, which also serves the grouping into stretches."""
+    in_order = Window.partitionBy("conversation").orderBy(*_turn_order())
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return rows.withColumns(
+        {
+            "number": F.row_number().over(in_order).cast("long") - 1,
+            "is_last": F.lead("role").over(in_order).isNull(),
+            "system": F.when(
+                F.first("role").over(so_far) == chat_template.SYSTEM, F.first("text").over(so_far)
+            ),
+        }
+    )
+
+
+def _numbered_across_tasks(rows: DataFrame) -> DataFrame:
+    """A range sort, which spreads a conversation of any ``length`` evenly."""
+    numbered = number_rows(rows, ["conversation.conv_id", *_turn_order()]).rows.drop("turn")
     system = F.when(F.col("role") == chat_template.SYSTEM, F.col("text"))
-    openings = keyed.groupBy("conversation").agg(
+    openings = numbered.groupBy("conversation").agg(
         F.min(POSITION).alias("origin"), F.min_by(system, POSITION).alias("system")
     )
-    joined = spread_join(keyed, openings, ["conversation"])
-    return joined.withColumn("number", F.col(POSITION) - F.col("origin"))
+    number = F.col(POSITION) - F.col("origin")
+    return spread_join(numbered, openings, ["conversation"]).withColumns(
+        {"number": number, "is_last": number == F.col("length") - 1}
+    )
 
 
-def _marked(number: Column, role: Column, text: Column, is_new: Column) -> Column:
+def _marked(number: Column, role: Column, text: Column, is_new: Column, is_last: Column) -> Column:
     """A turn between its markers, with the lengths of these."""
     opening, closing = chat_template.opening(role), chat_template.closing(role)
     return F.struct(
         number.cast("long").alias("number"),
         role.alias("role"),
         is_new.alias("is_new"),
+        is_last.alias("is_last"),
         F.concat(opening, chat_template.escape(text), closing).alias("text"),
         F.length(opening).alias("opening"),
         F.length(closing).alias("closing"),
