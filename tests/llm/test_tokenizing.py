@@ -11,7 +11,7 @@ import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from tests.compare import assert_rows, rows_of
 from tests.llm.samples import ODD_TEXTS, TRICKY_PARTS, packed, prose, sha256, tricky_texts
@@ -53,6 +53,24 @@ def test_cutting_texts_into_pieces_never_changes_their_ids(vocabulary, library_i
     assert ids.as_lists().to_pylist() == [library_ids(text) for text in batch]
 
 
+def test_new_pieces_get_their_own_ids_whatever_they_are_joined_with(library_ids, monkeypatch):
+    monkeypatch.setattr(encoders, "MAX_KNOWN_PIECE_BYTES", 0)
+    encoder = encoders.TokenizersEncoder(Tokenizer.from_file(path_of(queries.TOKENIZER_FILE)))
+    draw = random.Random(0)
+    for _ in range(500):
+        batch = ["".join(draw.choices(TRICKY_PARTS, k=draw.randrange(7))) for _ in range(30)]
+        ids = encoder.encode(pa.array(batch))
+        assert ids.as_lists().to_pylist() == [library_ids(text) for text in batch]
+
+
+def test_a_vocabulary_that_lacks_some_bytes_encodes_as_in_its_library():
+    tokenizer = Tokenizer(models.BPE({"a": 0, to_characters(b" "): 1}, []))
+    tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False)
+    batch = ["bb a", "a ab", "", "b"]
+    ids = encoders.TokenizersEncoder(tokenizer).encode(pa.array(batch))
+    assert ids.as_lists().to_pylist() == [tokenizer.encode(text).ids for text in batch]
+
+
 def test_ids_stay_right_when_pieces_are_forgotten(vocabulary, library_ids, monkeypatch):
     monkeypatch.setattr(encoders, "MAX_KNOWN_PIECES", 10)
     for seed in range(3):

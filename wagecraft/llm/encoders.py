@@ -7,7 +7,6 @@ from __future__ import annotations
 
 import os
 import string
-from array import array
 from functools import cached_property
 from itertools import chain, pairwise
 from typing import NamedTuple, Protocol
@@ -15,7 +14,7 @@ from typing import NamedTuple, Protocol
 import numpy as np
 import pyarrow as pa
 from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from wagecraft.functions.arrays import run_starts
 from wagecraft.llm.byte_table import to_bytes
@@ -23,9 +22,10 @@ from wagecraft.llm.columnar import Ragged
 
 # The remembered encodings of one Python worker take about 100 MB at most.
 MAX_KNOWN_PIECES = 600_000
-MAX_KNOWN_PIECE_CHARS = 32
+MAX_KNOWN_PIECE_BYTES = 48
 
 _PIECES_PER_CALL = 4096
+_PIECES_PER_STRING = 128
 
 # Texts are cut before one of these that follows an ASCII letter or digit.
 _PUNCTUATION = b",.;/"
@@ -73,17 +73,14 @@ class TokenizersEncoder:
         self.margin = 8 + max((len(token.content) for token in self._added.values()), default=0)
 
     def encode(self, texts: pa.Array) -> Ragged:
+        if not self._may_cut:
+            return self._ask_library(texts)
         content = Ragged.of_bytes(texts)
-        is_edge = np.zeros(len(content.values) + 1, bool)
-        if self._may_cut:
-            is_edge[self._cuts(content.values)] = True
-            # A blank at the end of a text does not stand before the first word of the next.
-            is_edge[content.bounds - 1] = False
+        is_edge = self._is_cut(content)
         is_edge[content.bounds] = True
         edges = np.flatnonzero(is_edge)
         pieces = Ragged(content.values, edges).as_binary().dictionary_encode()
-        distinct = pieces.dictionary.view(pa.large_string()).to_numpy(zero_copy_only=False)
-        packed = pa.array(self._packed_ids(distinct.tolist()), pa.large_binary())
+        packed = pa.array(self._packed_ids(_as_list(pieces.dictionary)), pa.large_binary())
         ids = Ragged.of_bytes(packed.take(pieces.indices))
         byte_bounds = ids.bounds[edges.searchsorted(content.bounds)]
         return Ragged(ids.values.view(np.uint32), byte_bounds // 4)
@@ -105,23 +102,48 @@ class TokenizersEncoder:
             table[number] = token.encode() if number in self._added else to_bytes(token)
         return pa.array(table, pa.large_binary())
 
-    def _packed_ids(self, pieces: list[str]) -> list[bytes]:
+    def _ask_library(self, texts: pa.Array) -> Ragged:
+        encodings = self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
+        return _as_ragged([encoding.ids for encoding in encodings])
+
+    def _packed_ids(self, pieces: list[bytes]) -> list[bytes]:
         packed = list(map(self._known.get, pieces))
         new = [place for place, ids in enumerate(packed) if ids is None]
         for start in range(0, len(new), _PIECES_PER_CALL):
             places = new[start : start + _PIECES_PER_CALL]
-            encodings = self._tokenizer.encode_batch_fast(
-                [pieces[place] for place in places], add_special_tokens=False
-            )
+            unknown = pa.array([pieces[place] for place in places], pa.large_binary())
+            encoded = self._encode_joined(unknown)
             # Frequent pieces were met early, so the latest are the ones to forget.
             while len(self._known) > MAX_KNOWN_PIECES:
                 self._known.popitem()
-            for place, encoding in zip(places, encodings, strict=True):
-                packed[place] = array("I", encoding.ids).tobytes()
-                if len(pieces[place]) <= MAX_KNOWN_PIECE_CHARS:
-                    self._known[pieces[place]] = packed[place]
+            for place, ids in zip(places, _as_list(encoded.as_binary()), strict=True):
+                packed[place] = ids
+                if len(pieces[place]) <= MAX_KNOWN_PIECE_BYTES:
+                    self._known[pieces[place]] = ids
         return packed
 
+    def _encode_joined(self, pieces: pa.Array) -> Ragged:
+        """The ids of each piece. The library is slow on short strings, so it gets many as one.
+
+        Two pieces are joined only if their seam is a cut, which no token spans. The tokens' lengths
+        then tell where the ids of each piece end.
+        """
+        content = Ragged.of_bytes(pieces)
+        stays_apart = ~self._is_cut(content)[content.bounds]
+        stays_apart[::_PIECES_PER_STRING] = True
+        strings = Ragged(content.values, content.bounds[stays_apart]).as_binary()
+        ids = self._ask_library(strings.view(pa.large_string())).values
+        token_bounds = Ragged.of_bytes(self.token_bytes.take(ids)).bounds
+        return Ragged(ids, token_bounds.searchsorted(content.bounds))
+
+    def _is_cut(self, content: Ragged) -> np.ndarray:
+        """A mask of the ``_cuts`` in the bytes of some texts, with a last entry for their end."""
+        mask = np.zeros(len(content.values) + 1, bool)
+        mask[self._cuts(content.values)] = True
+        # A blank at the end of a text does not stand before the first word of the next.
+        mask[content.bounds - 1] = False
+        return mask
+
     def _cuts(self, content: np.ndarray) -> np.ndarray:
         """Places where a match of the byte-level split pattern starts, whatever lies further off.
 
@@ -146,9 +168,13 @@ class TokenizersEncoder:
 
     @cached_property
     def _may_cut(self) -> bool:
-        splitter = self._tokenizer.pre_tokenizer
+        """Whether this is plain byte-level BPE, whose tokens spell out every byte of a text."""
+        splitter, model = self._tokenizer.pre_tokenizer, self._tokenizer.model
         return (
             self._tokenizer.normalizer is None
+            and isinstance(model, models.BPE)
+            and not (model.continuing_subword_prefix or model.end_of_word_suffix)
+            and None not in map(model.token_to_id, pre_tokenizers.ByteLevel.alphabet())
             and isinstance(splitter, pre_tokenizers.ByteLevel)
             and splitter.use_regex
             and not splitter.add_prefix_space
@@ -171,9 +197,7 @@ class SentencePieceEncoder:
         self._processor = SentencePieceProcessor(model_proto=model)
 
     def encode(self, texts: pa.Array) -> Ragged:
-        encoded = self._processor.encode(texts.to_pylist(), num_threads=1)
-        bounds = np.cumsum([0, *map(len, encoded)])
-        return Ragged(np.fromiter(chain.from_iterable(encoded), np.uint32, bounds[-1]), bounds)
+        return _as_ragged(self._processor.encode(texts.to_pylist(), num_threads=1))
 
     def boundaries(self, text: str) -> Boundaries:
         """The places between two characters that stand side by side in no piece of the model."""
@@ -196,3 +220,13 @@ class SentencePieceEncoder:
     @cached_property
     def _joined_characters(self) -> set[str]:
         return {left + right for piece in self._spellings for left, right in pairwise(piece)}
+
+
+def _as_ragged(ids: list[list[int]]) -> Ragged:
+    bounds = np.cumsum([0, *map(len, ids)])
+    return Ragged(np.fromiter(chain.from_iterable(ids), np.uint32, bounds[-1]), bounds)
+
+
+def _as_list(values: pa.Array) -> list[bytes]:
+    """Like ``to_pylist``, without making an Arrow scalar of each value."""
+    return values.to_numpy(zero_copy_only=False).tolist()
