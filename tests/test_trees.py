@@ -93,6 +93,12 @@ def test_neither_cores_nor_sizes_change_a_model(spark, new_table, monkeypatch, r
     assert fitted(32, 400) == pytest.approx(fitted(2, 10**6), rel=1e-9)
 
 
+@pytest.mark.parametrize(("millions", "tasks"), [(0, 2), (3, 8), (9, 16), (27, 32), (32, 32)])
+def test_tasks_fill_whole_waves_of_the_cores(spark, monkeypatch, millions, tasks):
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 8)
+    assert blocks.task_count(spark, millions * 10**6, most_per_task=10**6) == tasks
+
+
 def test_a_fully_grown_tree_separates_all_rows_that_differ(table):
     _, same = np.unique(X, axis=0, return_inverse=True)
     means = (np.bincount(same, Y) / np.bincount(same))[same]

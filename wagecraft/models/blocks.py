@@ -90,9 +90,14 @@ def gather(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
 
 
 def task_count(spark: SparkSession, rows: int, most_per_task: int, effort: float = 1) -> int:
-    """Enough tasks for every core that ``rows`` of some ``effort`` keep busy; never only one."""
-    busy_cores = min(spark.sparkContext.defaultParallelism, int(rows * effort / MIN_TASK_ROWS))
-    return max(2, busy_cores, math.ceil(rows / most_per_task))
+    """Enough tasks for every core that ``rows`` of some ``effort`` keep busy; never only one.
+
+    More tasks than cores come in whole waves, so that no core idles through the last.
+    """
+    cores, needed = spark.sparkContext.defaultParallelism, math.ceil(rows / most_per_task)
+    if needed > cores:
+        return math.ceil(needed / cores) * cores
+    return max(2, needed, min(cores, int(rows * effort / MIN_TASK_ROWS)))
 
 
 def _deal(rows: DataFrame, tasks: int, shares: int) -> DataFrame:
@@ -224,7 +229,7 @@ class Blocks:
         if self._state is None:
             self._features = self._by_block(self._features.unpersist().select(*_KEY, "x"))
         self._forget_state()
-        self._state = table, self._by_block(table.read(self._session))
+        self._state = table, self._by_block(table.rows)
         self._current = self._features.join(self._state[1].hint("shuffle_hash"), _KEY)
 
     def _by_block(self, rows: DataFrame) -> DataFrame:
