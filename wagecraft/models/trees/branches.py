@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import islice
+from itertools import groupby, islice
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -14,9 +15,9 @@ from pyspark.sql import DataFrame
 from wagecraft.functions.arrays import bundle, joined, sorted_groups
 from wagecraft.models.blocks import Block, Blocks, settle_worker, task_count
 from wagecraft.models.trees.frontier import Frontier, TreeSpec
-from wagecraft.models.trees.sprouting import grow_branch
+from wagecraft.models.trees.sprouting import Bud, grow_buds
 from wagecraft.models.trees.tree import TREE_COLUMNS, Tree, from_table, to_table
-from wagecraft.models.trees.trunks import Trunks, grow_trunks
+from wagecraft.models.trees.trunks import BRANCH_ROWS, Trunks, grow_trunks
 
 # A row is the branch that takes the place of one node in a tree's trunk.
 BRANCH_SCHEMA = f"tree int, node int, {TREE_COLUMNS}"
@@ -24,7 +25,10 @@ BRANCH_SCHEMA = f"tree int, node int, {TREE_COLUMNS}"
 _ROWS_PER_TASK = 2**20
 _VISITING_BUNDLES = 16
 
-_BUNDLE_SCHEMA = "key int, x binary, y binary, weight binary, visits boolean"
+# A task grows up to this many buds in one turn, while they have at most ``BRANCH_ROWS`` rows.
+_BUDS_PER_TURN = 16
+
+_BUNDLE_SCHEMA = "key int, x binary, y binary, weight binary, visits boolean, turn int"
 
 
 class Grown(NamedTuple):
@@ -92,6 +96,9 @@ def map_branches(
     slot_of_key = np.argsort(-weights * depths, kind="stable")
     key_of_slot = np.argsort(slot_of_key).astype(np.int32)
     first_slots = np.array([front.first_slot for front in frontier.fronts])
+    wanted_tasks = task_count(blocks.spark, int(weights.sum()), _ROWS_PER_TASK)
+    tasks = max(1, min(frontier.slots, wanted_tasks))
+    per_turn = int(np.clip(BRANCH_ROWS // weights.max(initial=1), 1, _BUDS_PER_TURN))
 
     def scatter(block: Block) -> Iterator[pa.RecordBatch]:
         if visits := block.dataset not in frontier.datasets:
@@ -100,31 +107,45 @@ def map_branches(
         for front, leaf, x, y, weight in frontier.route(block, may_resample=not visits):
             keys = key_of_slot[front.first_slot + leaf]
             bundles = bundle(keys, x=x, y=y, weight=np.int32(weight))
-            yield bundles.append_column("visits", pa.repeat(visits, len(bundles)))
+            turns = pa.array(bundles["key"].to_numpy() // (tasks * per_turn))
+            marked = bundles.append_column("visits", pa.repeat(visits, len(bundles)))
+            yield marked.append_column("turn", turns)
 
-    def grow(slot: int, bundles: list[dict]) -> Grown:
+    def unpack(slot: int, bundles: list[dict]) -> tuple[int, int, Bud]:
         front = frontier.fronts[first_slots.searchsorted(slot, "right") - 1]
-        node, spec = front.leaves[slot - front.first_slot], front.spec
+        node, spec, trunk = front.leaves[slot - front.first_slot], front.spec, front.trunk
         x, y = joined(bundles, "x", row_type), joined(bundles, "y", np.float64)
         if spec.resample:
             copies = joined(bundles, "weight", np.int32)
             x, y = x.repeat(copies, axis=0), y.repeat(copies)
-        bud = Tree.of_leaves([front.trunk.value[node]], front.trunk.depth[node])
-        branch, leaf = grow_branch(bud, node_keys[slot], x, y, spec)
-        return Grown(front.tree, node, spec, branch, x, y, leaf)
+        bud = Bud(spec, node_keys[slot], trunk.value[node], trunk.depth[node], x, y)
+        return front.tree, node, bud
+
+    def grow(by_key: Iterable[tuple[int, Iterable[dict]]]) -> dict[int, Grown]:
+        placed = {key: unpack(slot_of_key[key], list(bundles)) for key, bundles in by_key}
+        grown = zip(placed.items(), grow_buds([bud for *_, bud in placed.values()]), strict=True)
+        return {
+            key: Grown(tree, node, bud.spec, branch, bud.x, bud.y, leaf)
+            for (key, (tree, node, bud)), (branch, leaf) in grown
+        }
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         settle_worker()
-        for (key, visits), bundles in sorted_groups(batches, "key", "visits"):
+        for (_, visits), group in sorted_groups(batches, "turn", "visits"):
+            by_key = groupby(group, itemgetter("key"))
             if not visits:
-                grown = grow(slot_of_key[key], list(bundles))
-                yield from use(grown)
-            while some := list(islice(bundles, _VISITING_BUNDLES)):
-                yield visitors.receive(grown, joined(some, "x", row_type), joined(some, "y", "i8"))
+                grown = grow(by_key)
+                for branch in grown.values():
+                    yield from use(branch)
+                continue
+            for key, bundles in by_key:
+                while some := list(islice(bundles, _VISITING_BUNDLES)):
+                    x, rows = joined(some, "x", row_type), joined(some, "y", np.int64)
+                    yield visitors.receive(grown[key], x, rows)
 
     datasets = set(frontier.datasets)
     if visitors:
         datasets |= {visitors.first_dataset + dataset for dataset in frontier.datasets}
-    tasks = min(frontier.slots, task_count(blocks.spark, int(weights.sum()), _ROWS_PER_TASK))
-    scattered = blocks.map(scatter, _BUNDLE_SCHEMA, datasets).repartitionById(max(tasks, 1), "key")
-    return scattered.sortWithinPartitions("key", "visits").mapInArrow(finish, blocks.typed(schema))
+    scattered = blocks.map(scatter, _BUNDLE_SCHEMA, datasets).repartitionById(tasks, "key")
+    in_turns = scattered.sortWithinPartitions("turn", "visits", "key")
+    return in_turns.mapInArrow(finish, blocks.typed(schema))

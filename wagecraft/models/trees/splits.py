@@ -12,6 +12,7 @@ from __future__ import annotations
 from typing import NamedTuple
 
 import numpy as np
+from numpy.typing import ArrayLike
 
 from wagecraft.functions.arrays import run_starts
 from wagecraft.models.trees.tallies import Tally
@@ -58,6 +59,20 @@ class Splits(NamedTuple):
         return np.abs(self.left_mean - self.right_mean) > _SAME_MEAN * np.abs(self.left_mean)
 
 
+class Thresholds(NamedTuple):
+    """The thresholds of all features in one row, and the place of each feature's ``first``."""
+
+    feature: np.ndarray
+    bin: np.ndarray
+    first: np.ndarray
+
+    @classmethod
+    def of(cls, counts: ArrayLike) -> Thresholds:
+        """For each feature, the thresholds after its first ``counts`` bins."""
+        feature, first = np.arange(len(counts)).repeat(counts), np.cumsum(counts) - counts
+        return cls(feature, np.arange(len(feature)) - first[feature], first)
+
+
 def feature_ranges(slot: np.ndarray, x: np.ndarray, slots: int) -> tuple[np.ndarray, np.ndarray]:
     """The lowest and the highest value by slot and feature."""
     low, high = (np.full((x.shape[1], slots), start, x.dtype) for start in (np.inf, -np.inf))
@@ -89,32 +104,59 @@ def node_histogram(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     return sums
 
 
+def left_sides(
+    x: np.ndarray, y: np.ndarray, sizes: np.ndarray, thresholds: Thresholds
+) -> np.ndarray:
+    """The counts and the totals up to each threshold, for nodes of the next ``sizes`` rows each.
+
+    ``thresholds`` must cover every bin of ``x``, so the last one has a whole node on its left.
+    """
+    left = np.empty((2, len(sizes), len(thresholds.bin)))
+    firsts = np.arange(0, left[0].size, left.shape[2])[:, None] + thresholds.first
+    cell = (firsts.repeat(sizes, axis=0) + x).ravel()
+    targets, totals = y.repeat(x.shape[1]), np.add.reduceat(y, sizes.cumsum() - sizes)
+    for sums, values, whole in zip(left, (None, targets), (sizes, totals), strict=True):
+        tally = np.bincount(cell, values, sums.size).reshape(sums.shape)
+        # One running sum serves all features, if it falls back to zero where each begins.
+        tally[:, thresholds.first[1:]] -= whole[:, None]
+        sums[:] = tally.cumsum(axis=1)
+    return left
+
+
 def from_histograms(sums: np.ndarray, lots: np.ndarray, n_candidates: np.ndarray | int) -> Splits:
     """The best splits, from weights and totals that are each by slot, feature and bin."""
-    left = sums.cumsum(axis=3)
-    return from_left_sides(left[..., :-1], left[:, :, 0, -1], lots, n_candidates)
+    (_, slots, width, bins), through = sums.shape, sums.cumsum(axis=3)
+    left, whole = through[..., :-1].reshape(2, slots, width * (bins - 1)), through[:, :, 0, -1]
+    return from_left_sides(left, whole, Thresholds.of([bins - 1] * width), lots, n_candidates)
 
 
 def from_left_sides(
-    left: np.ndarray, whole: np.ndarray, lots: np.ndarray, n_candidates: np.ndarray | int
+    left: np.ndarray,
+    whole: np.ndarray,
+    thresholds: Thresholds,
+    lots: np.ndarray,
+    n_candidates: np.ndarray | int,
 ) -> Splits:
     """The best splits, from weights and totals ``left`` of each threshold and of the ``whole``."""
-    (weight, total), (all_weight, all_total) = left, whole
-    gain = total - weight * (all_total / np.maximum(all_weight, 1))[:, None, None]
+    (weight, total), (all_weight, all_total), per_slot = left, whole, len(thresholds.bin)
+    gain = weight * (all_total / np.maximum(all_weight, 1))[:, None]
+    gain -= total
     gain *= gain
-    spread = weight * (all_weight[:, None, None] - weight)
+    spread = all_weight[:, None] - weight
+    spread *= weight
     spread[spread == 0] = np.inf
     gain /= spread
     if np.min(n_candidates) < lots.shape[1]:
-        gain[lots > np.sort(lots)[np.arange(len(lots)), n_candidates - 1, None]] = 0
-    tied = np.flatnonzero(gain > gain.max(axis=(1, 2), keepdims=True) * (1 - _SAME_GAIN))
-    _, width, edges = gain.shape
-    tied = _lowest(tied, weight.take(tied), width * edges)
-    tied = _lowest(tied, lots.take(tied // edges), width * edges)
-    slot, _, _ = best = np.unravel_index(tied[run_starts(tied // (width * edges))], gain.shape)
+        is_candidate = lots <= np.sort(lots)[np.arange(len(lots)), n_candidates - 1, None]
+        gain *= is_candidate.take(thresholds.feature, axis=1)
+    tied = np.flatnonzero(gain > gain.max(axis=1, keepdims=True) * (1 - _SAME_GAIN))
+    tied = _lowest(tied, weight.take(tied), per_slot)
+    tied = _lowest(tied, lots[tied // per_slot, thresholds.feature[tied % per_slot]], per_slot)
+    slot, place = best = np.divmod(tied[run_starts(tied // per_slot)], per_slot)
     rest = all_weight[slot] - weight[best]
     means = total[best] / weight[best], (all_total[slot] - total[best]) / rest
-    found = Splits(*best, weight[best], rest, *means)
+    rule = thresholds.feature[place], thresholds.bin[place]
+    found = Splits(slot, *rule, weight[best], rest, *means)
     return found.where(found.differ())
 
 
@@ -130,14 +172,13 @@ def from_sorted_rows(
 ) -> tuple[Splits, np.ndarray]:
     """The same splits without histograms, which is quicker for nodes with few rows.
 
-    The nodes have the next ``sizes`` rows each. Also gives an order of the rows in which each
-    node's left side comes before its right.
+    The nodes have the next ``sizes`` rows each, whose targets are not all equal. Also gives an
+    order of the rows in which each node's left side comes before its right.
     """
     places, slots, ends = np.arange(len(y)), np.arange(len(sizes)), sizes.cumsum()
     starts = ends - sizes
     slot_at, start_at = slots.repeat(sizes), starts.repeat(sizes)
-    within, totals = places - start_at, np.add.reduceat(y, starts)
-    candidates, binned = None, x.T
+    within, candidates, binned = places - start_at, None, x.T
     if n_candidates < x.shape[1]:
         candidates = lots.argsort()[:, :n_candidates]
         binned = x.take(candidates.repeat(sizes, axis=0) + (places * x.shape[1])[:, None]).T
@@ -148,8 +189,7 @@ def from_sorted_rows(
     keys.sort()
     rows = (keys & (MAX_SORTED_ROWS - 1)).astype(np.intp)
     rows += start_at
-    # Around their node's mean, the targets' running sum is back at zero where each node ends.
-    gain = (y - (totals / sizes)[slot_at]).take(rows, mode="wrap")
+    gain = _balanced(y, starts, sizes).take(rows, mode="wrap")
     gain.cumsum(axis=1, out=gain)
     gain *= gain
     in_line = keys.ravel()
@@ -175,3 +215,14 @@ def from_sorted_rows(
     means = sides[::2] / n_left, sides[1::2] / (sizes - n_left)
     found = Splits(slots, feature, edge, n_left, sizes - n_left, *means)
     return found.where((enough > 0) & found.differ()), order
+
+
+def _balanced(y: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Each node's targets around its mean, scaled to whole numbers that add up to zero.
+
+    Their running sum is exact, so no rounding error passes from one node into the next.
+    """
+    centred = y - (np.add.reduceat(y, starts) / sizes).repeat(sizes)
+    whole = np.rint(centred / np.add.reduceat(np.abs(centred), starts).repeat(sizes) * 2**50)
+    whole[starts] -= np.add.reduceat(whole, starts)
+    return whole

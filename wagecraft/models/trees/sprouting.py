@@ -1,18 +1,39 @@
-"""Growing one branch from the rows of its bud, which one task holds."""
+"""Growing branches from the rows of their buds, which one task holds.
+
+Several buds share every array operation, so a level costs as much as its rows however many trees
+they belong to. A node's split depends only on its own rows and key, never on its company.
+"""
 
 from __future__ import annotations
 
-from itertools import compress
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 
+from wagecraft.functions.arrays import run_starts
 from wagecraft.models.trees import draws, huber, splits
 from wagecraft.models.trees.frontier import TreeSpec
 from wagecraft.models.trees.tree import Tree
 
-# Small nodes are finished in groups of up to this many rows, whose arrays stay in the CPU's cache.
-_ROWS_IN_CACHE = 8_000
+# Up to this size, sorting a node's rows is quicker than searching its histogram.
+SORTED_ROWS = 256
+
+# So many rows of small nodes, or so many histograms, stay in the CPU's cache.
+_ROWS_IN_CACHE, _HISTOGRAMS_IN_CACHE = 6_000, 32
+
+
+class Bud(NamedTuple):
+    """A leaf of a trunk that is to become a branch, with the rows that reach it."""
+
+    spec: TreeSpec
+    key: np.uint64
+    value: float
+    depth: int
+    x: np.ndarray
+    y: np.ndarray
 
 
 class _Nodes(NamedTuple):
@@ -23,131 +44,196 @@ class _Nodes(NamedTuple):
     number: np.ndarray
     key: np.ndarray
     depth: np.ndarray
+    bud: np.ndarray
+
+    @property
+    def starts(self) -> np.ndarray:
+        return self.size.cumsum() - self.size
 
     def where(self, chosen: np.ndarray) -> _Nodes:
         if chosen.all():
             return self
         return _Nodes(self.rows[chosen.repeat(self.size)], *[column[chosen] for column in self[1:]])
 
-
-def grow_branch(
-    bud: Tree, key: np.uint64, x: np.ndarray, y: np.ndarray, spec: TreeSpec
-) -> tuple[Tree, np.ndarray]:
-    """The branch that takes the place of the single leaf ``bud``, and the leaf of each row."""
-    growth = _Growth(x, spec.split_target(y), spec)
-    branch = growth.run(bud, key)
-    if spec.huber_cut is not None:
-        leaves, values = huber.leaf_values(huber.sketch(growth.leaf, y), spec.huber_cut)
-        branch.value[leaves] = values
-    return branch, growth.leaf
+    def in_groups(self, rows: int) -> Iterator[_Nodes]:
+        """Consecutive nodes with about so many ``rows`` together."""
+        bounds = np.append(self.starts, len(self.rows))
+        for first, end in pairwise([*run_starts(bounds[:-1] // rows), len(self.size)]):
+            columns = [column[first:end] for column in self[1:]]
+            yield _Nodes(self.rows[bounds[first] : bounds[end]], *columns)
+
+
+def grow_buds(buds: Sequence[Bud]) -> list[tuple[Tree, np.ndarray]]:
+    """For each bud, the branch that takes its place and the leaf of each of its rows."""
+    alike, grown = defaultdict(dict), {}
+    for place, bud in enumerate(buds):
+        alike[bud.spec.max_features, bud.spec.random_cuts][place] = bud
+    for group in alike.values():
+        grown.update(zip(group, _Growth(list(group.values())).run(), strict=True))
+    for place, bud in enumerate(buds):
+        if bud.spec.huber_cut is not None:
+            branch, leaf = grown[place]
+            leaves, values = huber.leaf_values(huber.sketch(leaf, bud.y), bud.spec.huber_cut)
+            branch.value[leaves] = values
+    return [grown[place] for place in range(len(buds))]
 
 
 class _Growth:
-    def __init__(self, x: np.ndarray, y: np.ndarray, spec: TreeSpec) -> None:
-        self._x, self._y, self._spec, self._width = x, y, spec, x.shape[1]
-        self._n_candidates = spec.n_candidates(self._width)
+    """Buds whose splits are searched in the same way. Their nodes are numbered through."""
+
+    def __init__(self, buds: Sequence[Bud]) -> None:
+        self._buds, like = buds, buds[0].spec
+        self._x = np.concatenate([bud.x for bud in buds])
+        self._y = np.concatenate([bud.spec.split_target(bud.y) for bud in buds])
+        self._max_depths = np.array([bud.spec.max_depth for bud in buds])
+        self._width, self._is_random = self._x.shape[1], like.random_cuts
+        self._n_candidates = like.n_candidates(self._width)
         self._steps: list[tuple[np.ndarray, ...]] = []
-        self._n_nodes = 1
-        self.leaf = np.zeros(len(y), np.intp)
-
-    def run(self, bud: Tree, key: np.uint64) -> Tree:
-        rows = np.arange(len(self._y))
-        root = _Nodes(rows, np.array([len(rows)]), np.array([0]), np.array([key]), bud.depth)
-        root = root.where(self._may_grow(root))
-        random = self._spec.random_cuts
-        waiting = [root if random else self._split_large(root)]
+        self._n_nodes, self._bud_of_node = len(buds), [np.arange(len(buds))]
+        self._sizes = np.array([len(bud.y) for bud in buds])
+        self._leaf = np.arange(len(buds)).repeat(self._sizes)
+
+    def run(self) -> Iterator[tuple[Tree, np.ndarray]]:
+        _, keys, values, depths, _, _ = zip(*self._buds, strict=True)
+        tops, numbers = Tree.of_leaves(values, depths), np.arange(len(keys))
+        rows, keys = np.arange(len(self._y)), np.array(keys, np.uint64)
+        roots = _Nodes(rows, self._sizes, numbers, keys, tops.depth, numbers)
+        roots = roots.where(self._may_grow(roots))
+        split = self._split_at_random if self._is_random else self._split_small
+        remaining = roots if self._is_random else self._split_large(roots)
+
+        # As nodes are finished, waiting ones take their room.
+        waiting = list(remaining.in_groups(_ROWS_IN_CACHE // 4))
         while waiting:
-            nodes = waiting.pop()
-            if len(nodes.rows) > _ROWS_IN_CACHE and len(nodes.size) > 1:
-                front = np.arange(len(nodes.size)) < len(nodes.size) // 2
-                waiting += nodes.where(front), nodes.where(~front)
-            elif len(nodes.size):
-                children = self._split_at_random(nodes) if random else self._split_small(nodes)
-                waiting.append(children.where(self._may_grow(children)))
-        return self._assembled(bud)
-
-    def _split_large(self, nodes: _Nodes) -> _Nodes:
+            taken = [waiting.pop()]
+            while waiting and sum(len(nodes.rows) for nodes in taken) < _ROWS_IN_CACHE:
+                taken.append(waiting.pop())
+            children = split(_united(taken))
+            if (growing := self._may_grow(children)).any():
+                waiting.append(children.where(growing))
+            if waiting and len(waiting[-1].rows) > 2 * _ROWS_IN_CACHE:
+                waiting += waiting.pop().in_groups(_ROWS_IN_CACHE)
+        return self._assembled(tops)
+
+    def _split_large(self, roots: _Nodes) -> _Nodes:
         """Split by histograms until all nodes are small, and give those that may still grow."""
-        small, sums = [], [self._histogram(nodes.rows)] * len(nodes.size)
-        while True:
-            growing, large = self._may_grow(nodes), nodes.size > splits.MAX_SORTED_ROWS
-            small.append(nodes.where(growing & ~large))
-            nodes, sums = nodes.where(growing & large), list(compress(sums, growing & large))
-            if not sums:
-                return _Nodes(*map(np.concatenate, zip(*small, strict=True)))
-            lots = draws.lots(nodes.key, self._width)
-            found = splits.from_histograms(np.stack(sums, axis=1), lots, self._n_candidates)
-            ends, sides, side_sums = nodes.size.cumsum(), [nodes.rows[:0]], []
-            for slot, feature, edge in zip(*found[:3], strict=True):
-                own = nodes.rows[ends[slot] - nodes.size[slot] : ends[slot]]
-                goes_right = self._x[:, feature][own] > edge
-                sides += own.compress(~goes_right), own.compress(goes_right)
-                is_last = nodes.depth[slot] + 1 == self._spec.max_depth
-                side_sums += [None, None] if is_last else self._parted(sums[slot], *sides[-2:])
-            nodes, sums = self._children(nodes, found, found.bin, np.concatenate(sides)), side_sums
-
-    def _parted(self, whole: np.ndarray, left: np.ndarray, right: np.ndarray) -> list:
-        """The histograms that two children need; the larger one's is what the smaller leaves."""
-        if max(len(left), len(right)) <= splits.MAX_SORTED_ROWS:
-            return [None, None]
-        counted = self._histogram(min(left, right, key=len))
-        return [counted, whole - counted] if len(left) <= len(right) else [whole - counted, counted]
-
-    def _histogram(self, rows: np.ndarray) -> np.ndarray:
-        return splits.node_histogram(self._x.take(rows, axis=0), self._y[rows])
+        large = roots.size > SORTED_ROWS
+        if not large.any():
+            return roots
+        thresholds = splits.Thresholds.of(self._x.max(axis=0).astype(np.intp) + 1)
+        small, nodes = [roots.where(~large)], roots.where(large)
+        waiting = [(nodes, self._left_sides(nodes, thresholds))]
+        while waiting:
+            nodes, left = waiting.pop()
+            if len(nodes.size) > _HISTOGRAMS_IN_CACHE:
+                half = len(nodes.size) // 2
+                front = np.arange(len(nodes.size)) < half
+                waiting.append((nodes.where(front), left[:, :half]))
+                waiting.append((nodes.where(~front), left[:, half:]))
+                continue
+            lots, whole = draws.lots(nodes.key, self._width), left[..., -1]
+            found = splits.from_left_sides(left, whole, thresholds, lots, self._n_candidates)
+            rows = self._parted(nodes, found, found.bin)
+            children = self._children(nodes, found, found.bin, rows)
+            growing, large = self._may_grow(children), children.size > SORTED_ROWS
+            small.append(children.where(growing & ~large))
+            if (wanted := growing & large).any():
+                sides = self._inherited(left, found, children, wanted, thresholds)
+                waiting.append((children.where(wanted), sides))
+        return _united(small)
+
+    def _inherited(
+        self,
+        of_parents: np.ndarray,
+        found: splits.Splits,
+        children: _Nodes,
+        wanted: np.ndarray,
+        thresholds: splits.Thresholds,
+    ) -> np.ndarray:
+        """The left sides of the ``wanted`` children. The larger has what the smaller one leaves."""
+        child = np.flatnonzero(wanted)
+        smaller = child - child % 2 + (found.right_weight < found.left_weight)[child // 2]
+        counted = np.zeros(len(wanted), bool)
+        counted[smaller] = True
+        sides = self._left_sides(children.where(counted), thresholds)
+        sides = sides.take(counted.cumsum()[smaller] - 1, axis=1)
+        for place in np.flatnonzero(child != smaller):
+            parent = of_parents[:, found.slot[child[place] // 2]]
+            np.subtract(parent, sides[:, place], out=sides[:, place])
+        return sides
+
+    def _left_sides(self, nodes: _Nodes, thresholds: splits.Thresholds) -> np.ndarray:
+        x, y = self._x.take(nodes.rows, axis=0), self._y[nodes.rows]
+        return splits.left_sides(x, y, nodes.size, thresholds)
 
     def _split_small(self, nodes: _Nodes) -> _Nodes:
         x, y = self._x.take(nodes.rows, axis=0), self._y[nodes.rows]
         lots = draws.lots(nodes.key, self._width)
         found, order = splits.from_sorted_rows(x, y, nodes.size, lots, self._n_candidates)
-        return self._children(nodes, found, found.bin, _rows_of_split(nodes, found, order))
+        rows = nodes.rows[order[_is_split(nodes, found).repeat(nodes.size)]]
+        return self._children(nodes, found, found.bin, rows)
 
     def _split_at_random(self, nodes: _Nodes) -> _Nodes:
-        x, y = self._x.take(nodes.rows, axis=0).T.copy(), self._y[nodes.rows]
-        starts = nodes.size.cumsum() - nodes.size
+        x, y, starts = self._x.take(nodes.rows, axis=0).T.copy(), self._y[nodes.rows], nodes.starts
         low, high = (extreme.reduceat(x, starts, axis=1).T for extreme in (np.minimum, np.maximum))
-        cuts, slot_at = draws.cuts(nodes.key, low, high), np.arange(len(starts)).repeat(nodes.size)
+        cuts = draws.cuts(nodes.key, low, high)
         goes_left = x <= cuts.repeat(nodes.size, axis=0).T
         # One pass adds up both the rows, as real parts, and their targets.
-        sums = np.add.reduceat(np.where(goes_left, 1 + 1j * y, 0), starts, axis=1).T[..., None]
+        sums = np.add.reduceat(np.where(goes_left, 1 + 1j * y, 0), starts, axis=1).T
         whole, lots = (nodes.size, np.add.reduceat(y, starts)), draws.lots(nodes.key, self._width)
-        found = splits.from_left_sides((sums.real, sums.imag), whole, lots, self._n_candidates)
-
-        feature = np.zeros(len(starts), np.intp)
-        feature[found.slot] = found.feature
-        child = 2 * slot_at + ~goes_left.take(feature[slot_at] * len(y) + np.arange(len(y)))
-        order = child.astype(np.min_scalar_type(2 * len(starts))).argsort(kind="stable")
-        rows = _rows_of_split(nodes, found, order)
-        return self._children(nodes, found, cuts[found.slot, found.feature], rows)
+        left, one_each = np.array([sums.real, sums.imag]), splits.Thresholds.of([1] * self._width)
+        found = splits.from_left_sides(left, whole, one_each, lots, self._n_candidates)
+        threshold = cuts[found.slot, found.feature]
+        return self._children(nodes, found, threshold, self._parted(nodes, found, threshold))
+
+    def _parted(self, nodes: _Nodes, found: splits.Splits, threshold: np.ndarray) -> np.ndarray:
+        """The rows of the nodes that are split, each node's left side before its right."""
+        rows, sizes = nodes.rows[_is_split(nodes, found).repeat(nodes.size)], nodes.size[found.slot]
+        values = self._x.take(rows * self._width + found.feature.repeat(sizes))
+        lefts = np.arange(0, 2 * len(sizes), 2, np.min_scalar_type(2 * len(sizes)))
+        child = lefts.repeat(sizes) + (values > threshold.repeat(sizes))
+        return rows[child.argsort(kind="stable")]
 
     def _children(
         self, nodes: _Nodes, found: splits.Splits, threshold: np.ndarray, rows: np.ndarray
     ) -> _Nodes:
         """Note the splits, and give the new nodes, whose ``rows`` are already in their order."""
-        size, depth = found.weights.astype(np.intp), (nodes.depth[found.slot] + 1).repeat(2)
-        number = np.arange(self._n_nodes, self._n_nodes + len(size))
+        size, parent = found.weights.astype(np.intp), found.slot.repeat(2)
+        number, depth = np.arange(self._n_nodes, self._n_nodes + len(size)), nodes.depth[parent] + 1
+        keys = draws.child_keys(nodes.key[found.slot])
+        children = _Nodes(rows, size, number, keys, depth, nodes.bud[parent])
+        # Taken from the rows, the means are free of the rounding that subtracted sums gather.
+        means = np.add.reduceat(self._y[rows], children.starts) / size
+        rule = found.feature, threshold, found.gain
+        self._steps.append((nodes.number[found.slot], *rule, means, depth))
+        self._bud_of_node.append(children.bud)
         self._n_nodes += len(size)
-        parents = nodes.number[found.slot]
-        self._steps.append((parents, found.feature, threshold, found.gain, found.means, depth))
-        self.leaf[rows] = number.repeat(size)
-        return _Nodes(rows, size, number, draws.child_keys(nodes.key[found.slot]), depth)
+        self._leaf[rows] = number.repeat(size)
+        return children
 
     def _may_grow(self, nodes: _Nodes) -> np.ndarray:
-        """Whether each node lies above the depth limit and has different targets."""
-        y, ends = self._y[nodes.rows], nodes.size.cumsum()
-        changes = np.zeros(len(y), np.intp)
-        np.cumsum(y[1:] != y[:-1], out=changes[1:])
-        varies = changes[ends - 1] > changes[ends - nodes.size]
-        return varies & (nodes.depth < self._spec.max_depth)
-
-    def _assembled(self, bud: Tree) -> Tree:
-        if not self._steps:
-            return bud
-        return bud.split(*map(np.concatenate, zip(*self._steps, strict=True)))
-
-
-def _rows_of_split(nodes: _Nodes, found: splits.Splits, order: np.ndarray) -> np.ndarray:
-    """The rows in the given ``order``, without those of nodes for which no split was found."""
-    is_split = np.zeros(len(nodes.size), bool)
-    is_split[found.slot] = True
-    return nodes.rows[order[is_split.repeat(nodes.size)]]
+        """Whether each node lies above its depth limit and has different targets."""
+        y, starts = self._y[nodes.rows], nodes.starts
+        varies = np.logical_or.reduceat(y != y[starts].repeat(nodes.size), starts)
+        return varies & (nodes.depth < self._max_depths[nodes.bud])
+
+    def _assembled(self, tops: Tree) -> Iterator[tuple[Tree, np.ndarray]]:
+        """Each bud's nodes as a tree of their own, and the leaf of each of its rows."""
+        steps = [np.concatenate(parts) for parts in zip(*self._steps, strict=True)]
+        together, bud_of = tops.split(*steps) if steps else tops, np.concatenate(self._bud_of_node)
+        renumbered = np.empty(together.size, np.int32)
+        for bud, leaf in enumerate(np.split(self._leaf, self._sizes.cumsum()[:-1])):
+            own = np.flatnonzero(bud_of == bud)
+            renumbered[own] = np.arange(len(own))
+            branch = Tree(*(column[own] for column in together))
+            yield branch._replace(left=renumbered[branch.left]), renumbered[leaf].astype(np.intp)
+
+
+def _united(parts: Sequence[_Nodes]) -> _Nodes:
+    return parts[0] if len(parts) == 1 else _Nodes(*map(np.concatenate, zip(*parts, strict=True)))
+
+
+def _is_split(nodes: _Nodes, found: splits.Splits) -> np.ndarray:
+    mask = np.zeros(len(nodes.size), bool)
+    mask[found.slot] = True
+    return mask
