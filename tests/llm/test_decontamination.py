@@ -62,6 +62,41 @@ def test_clean_rows_stay_unchanged_without_any_broadcast(frame, setting, deconta
     assert_rows(kept, [row for row in rows if row[2]])
 
 
+def test_questions_dense_in_slots_leak_with_new_values(frame, documents):
+    runs = (
+        "{0} ran {1} miles on Monday, {2} miles on Tuesday, {3} miles on Wednesday and {4} miles "
+        "on Friday. How many miles did {5} run?"
+    )
+    money = "{} has ${}, {} has ${}, {} has ${} and {} has ${}."
+    mean = "What is the mean of {} and {}?"
+    others = " ".join(map(str, range(500, 520)))
+    items = [
+        runs.format("Mara", 3, 5, 4, 6, "Mara"),
+        money.format("Tom", 12, "Ana", 15, "Raj", 9, "Lea", 20),
+        mean.format(" ".join(map(str, range(200, 220))), 1),
+        FIGURES,
+    ]
+    rerun, clean = runs.format("Ivo", 7, 2, 9, 8, "Ivo"), (None, 0.0, False)
+    cases = [
+        (runs.format("Mara", 7, 2, 9, 8, "Mara"), (0, 1.0, True)),
+        (runs.format("Mara", 7, 2, 9, 8, "Mara").lower(), (0, 1.0, True)),
+        (f"{prose(2, 30)} {rerun} {prose(3, 30)}", (0, 1.0, True)),
+        (rerun.replace("Tuesday,", "Tuesday, then"), (0, 1.0, True)),
+        (rerun.removeprefix("Ivo ran "), (0, 23 / 25, True)),
+        (rerun.partition(" How")[0], (0, 19 / 25, True)),
+        (money.format("Ivo", 1, "Zoë", 2, "Kim", 3, "Max", 4), (1, 1.0, True)),
+        (mean.format(others, 2), (2, 1.0, True)),
+        (runs.format("Ivo", 7, 2, 9, 8, "Zoë"), clean),
+        (money.format("Ivo", 1, "Ivo", 2, "Ivo", 3, "Ivo", 4), clean),
+        (f"see pages {others} and 2", clean),
+        (f"0 7 14 21 28 35 42 49 {others}", clean),
+    ]
+    decontaminator = Decontaminator(frame("item_id long, text string", enumerate(items)))
+    assessed = decontaminator.assess(documents([(at, text) for at, (text, _) in enumerate(cases)]))
+    columns = ["doc_id", "item_id", "coverage", "reparameterised"]
+    assert_rows(assessed.select(*columns), [(at, *found) for at, (_, found) in enumerate(cases)])
+
+
 def test_the_report_agrees_with_searching_for_thirteen_words(spark, corpus_dir, texts):
     def runs(text):
         words = re.findall(r"\w+", (text or "").lower())

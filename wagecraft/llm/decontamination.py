@@ -1,14 +1,16 @@
 """Finding benchmark items in training text, even with other numbers, names and units put in.
 
-Documents and items are turned into templates, and their windows are hash-joined. Windows that match
-at the same shift form an alignment, which says what the document has in each slot of the item. A
-question that was given new values fills its slots consistently, and a chance likeness does not.
+Documents and items are turned into templates, and their windows are hash-joined. A match aligns an
+item with a document, and at that shift the item's whole template is compared, which says what the
+document has in each slot. A question that was given new values fills its slots consistently, and a
+chance likeness does not.
 
 Only DataFrame functions are used, so no Python runs on the executors.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -16,11 +18,11 @@ from pyspark.sql import functions as F
 
 from wagecraft.functions.numbers import quoted
 from wagecraft.llm.findings import ROW_KEY, row_key, unused_name, with_findings
-from wagecraft.llm.templates import NAME, literal_key, window_key, window_words, with_template
+from wagecraft.llm.templates import NAME, literal_key, window_key, with_template
 from wagecraft.operators.joins import join_lookup, materialize_lookup
 from wagecraft.runtime import materialize_measured, materialize_result
 
-_ITEM = ["item_key", "item_id", "item_words"]
+_ITEM = ["item_key", "item_id", "item_words", "min_fixed"]
 
 
 @dataclass(frozen=True)
@@ -35,6 +37,10 @@ class Decontaminator:
     distinct values are at least ``min_consistency`` of the distinct replacements, which leaves
     room for two quantities that happened to be equal.
 
+    Slots alone match any table of figures or list of names. So new values count only if the covered
+    words include half a window of fixed ones, or all that the item has if those are fewer. An item
+    without any fixed word is found by its own values only.
+
     An item shorter than a window must match whole. One that is null or has under
     ``min_item_words`` words proves nothing, and matches nothing. Items with equal texts count once,
     under their smallest id. Each row is judged by its own text, so ids may be null or repeated, and
@@ -79,7 +85,7 @@ class Decontaminator:
     def _leaks(self, documents: DataFrame) -> DataFrame:
         def find() -> DataFrame:
             covered, verbatim = F.col("covered"), F.col("verbatim")
-            items = self._evidence(self._matching_windows(documents)).withColumns(
+            items = self._evidence(self._alignments(documents)).withColumns(
                 {"coverage": covered / F.col("item_words"), "reparameterised": covered > verbatim}
             )
             leaked = items.where(
@@ -94,12 +100,8 @@ class Decontaminator:
 
         return materialize_result(documents.sparkSession, find)
 
-    def _item_windows(self) -> tuple[DataFrame, list[int]]:
-        """The windows of all items by ``key``, and the widths that occur among them.
-
-        A window is listed under its template, under that of its lower case and under its words, so
-        that a copy is found however it was capitalised.
-        """
+    def _items(self) -> tuple[DataFrame, list[int]]:
+        """The templates of the usable items, and the widths that occur among their windows."""
         items = self.benchmark.groupBy("text").agg(F.min("item_id").alias("item_id"))
         lowered = with_template(items, F.lower("text"), ["item_id", "text"])
         lowered = lowered.withColumnRenamed("template", "lowered")
@@ -114,71 +116,76 @@ class Decontaminator:
         stored, measured = materialize_measured(
             both.drop("text"), {"widths": F.collect_set(F.when(usable, F.col("width")))}
         )
+        n_fixed = F.size(F.filter("template", lambda code: code < 0))
+        min_fixed = F.greatest(F.least(n_fixed, F.ceil(F.col("width") / 2)), F.lit(1))
         widths = sorted(measured["widths"]) or [self.window]
+        return stored.where(usable).withColumn("min_fixed", min_fixed), widths
 
-        start, width = F.col("start"), F.col("width")
-        windows = _with_starts(stored.where(usable)).select(
-            *_ITEM,
-            "words",
-            start,
-            width,
-            F.slice("template", start + 1, width).alias("kinds"),
-            F.explode(F.array("template", "lowered")).alias("template"),
+    def _alignments(self, documents: DataFrame) -> DataFrame:
+        """Each item beside a row, at every shift at which one of its windows matches.
+
+        ``aligned`` has an entry per word of the item: its ``kind`` and ``old`` spelling, and the
+        row's ``code`` and ``new`` spelling, which are null beyond the ends of the text.
+        """
+        items, widths = self._items()
+        texts = documents.select(
+            F.col(quoted(self.id_col)).alias("id"), F.col(quoted(self.text_col)).alias("text")
         )
-        keys = F.array(_key(widths), literal_key(start, width))
-        listed = windows.select(
-            *_ITEM,
-            start.alias("item_start"),
-            "kinds",
-            window_words(start, width).alias("expected"),
-            F.explode(keys).alias("key"),
+        # Texts with a match are read again, so that no window has to carry its whole text along.
+        seeded = with_findings(
+            texts, _seeds(texts, items, widths), "id", "text", lambda found: {"seeds": found.seeds}
         )
-        return listed.distinct(), widths
+        rows = seeded.where("seeds IS NOT NULL").select(*row_key("id", "text"), "seeds", "text")
+        templates = with_template(rows, F.col("text"), [*ROW_KEY, "seeds"])
+
+        def passage(name: str) -> Column:
+            shift = F.col("shift")
+            absent = F.greatest(-shift, F.lit(0))
+            present = F.slice(name, shift + absent + 1, F.col("item_words") - absent)
+            return F.concat(F.array_repeat(F.lit(None), absent), present)
 
-    def _matching_windows(self, documents: DataFrame) -> DataFrame:
-        """The hash join. While the benchmark can be broadcast, only matches leave the scan."""
-        listed, widths = self._item_windows()
-        rows = documents.select(
-            *row_key(self.id_col, self.text_col), F.col(quoted(self.text_col)).alias("text")
+        passages = templates.select(*ROW_KEY, "words", "template", F.inline("seeds")).select(
+            *ROW_KEY, "item_key", passage("template").alias("code"), passage("words").alias("new")
         )
-        templates = with_template(rows, F.col("text"), ROW_KEY)
-        windows = _with_starts(templates.withColumn("width", F.explode(F.lit(widths)))).select(
-            *ROW_KEY,
-            "start",
-            F.coalesce(_key(widths), F.lit(0)).alias("key"),
-            window_words(F.col("start"), F.col("width")).alias("found"),
+        whole = items.select(
+            *_ITEM, "width", F.col("template").alias("kind"), F.col("words").alias("old")
+        )
+        return join_lookup(passages, *materialize_lookup(whole), ["item_key"], "inner").select(
+            *ROW_KEY, *_ITEM, "width", F.arrays_zip("kind", "old", "code", "new").alias("aligned")
         )
-        return join_lookup(windows, *materialize_lookup(listed), ["key"], "inner")
 
-    def _evidence(self, matches: DataFrame) -> DataFrame:
+    def _evidence(self, alignments: DataFrame) -> DataFrame:
         """For each row and item, how many of the item's words are ``covered`` and ``verbatim``."""
-        aligned = F.arrays_zip(
-            F.col("kinds").alias("kind"),
-            F.split("expected", " ").alias("old"),
-            F.split("found", " ").alias("new"),
-        )
-        words = matches.select(
-            *ROW_KEY,
-            *_ITEM,
-            "item_start",
-            (F.col("start") - F.col("item_start")).alias("shift"),
-            (F.col("expected") == F.col("found")).alias("unchanged"),
-            F.posexplode(aligned).alias("step", "word"),
-        )
-        # An alignment has at most one entry per word of its item, however long the document is.
-        place = F.col("item_start") + F.col("step")
-        alignments = words.groupBy(*ROW_KEY, *_ITEM, "shift").agg(
-            F.collect_set(place).alias("places"),
-            F.collect_set(F.when(F.col("unchanged"), place)).alias("unchanged"),
-            F.collect_set(F.when(F.col("word.kind") > 0, F.col("word"))).alias("slots"),
+        aligned = F.col("aligned")
+
+        def filling(place: Column) -> Column:
+            return F.struct(*(aligned[place][name].alias(name) for name in ("kind", "old", "new")))
+
+        def described(place: Column) -> Column:
+            return F.struct(
+                place.alias("place"),
+                F.array_contains("unchanged", place).alias("same"),
+                (F.least(aligned[place].kind, aligned[place].code) < 0).alias("fixed"),
+            )
+
+        compared = alignments.withColumns(
+            {
+                "places": _covered(lambda word: (word.old == word.new) | (word.kind == word.code)),
+                "unchanged": _covered(lambda word: word.old == word.new),
+            }
         )
+        slots = F.filter(F.transform("places", filling), lambda word: word.kind > 0)
         counted = F.when(self._is_consistent(F.col("slots")), F.col("places"))
-        places = alignments.withColumn("place", F.explode(F.coalesce(counted, "unchanged")))
+        places = compared.withColumn("slots", F.array_distinct(slots)).select(
+            *ROW_KEY, *_ITEM, F.inline(F.transform(F.coalesce(counted, "unchanged"), described))
+        )
         distinct = places.groupBy(*ROW_KEY, *_ITEM, "place").agg(
-            F.bool_or(F.array_contains("unchanged", F.col("place"))).alias("unchanged")
+            F.bool_or("same").alias("same"), F.bool_or("fixed").alias("fixed")
         )
+        verbatim, worded = F.count_if("same"), F.count_if("fixed") >= F.col("min_fixed")
         return distinct.groupBy(*ROW_KEY, *_ITEM).agg(
-            F.count("*").alias("covered"), F.count_if("unchanged").alias("verbatim")
+            F.when(worded, F.count("*")).otherwise(verbatim).alias("covered"),
+            verbatim.alias("verbatim"),
         )
 
     def _is_consistent(self, slots: Column) -> Column:
@@ -195,6 +202,45 @@ class Decontaminator:
         )
 
 
+def _item_windows(items: DataFrame, widths: list[int]) -> DataFrame:
+    """The windows of all items by ``key``.
+
+    A window is listed under its template, under that of its lower case and under its words, so
+    that a copy is found however it was capitalised.
+    """
+    start, width = F.col("start"), F.col("width")
+    spellings = F.explode(F.array("template", "lowered")).alias("template")
+    windows = _with_starts(items).select("item_key", "item_words", "words", start, width, spellings)
+    keys = F.explode(F.array(_key(widths), literal_key(start, width))).alias("key")
+    return windows.select("item_key", "item_words", start.alias("item_start"), keys).distinct()
+
+
+def _seeds(texts: DataFrame, items: DataFrame, widths: list[int]) -> DataFrame:
+    """The hash join: for each row, the items and shifts at which a window matches.
+
+    While the benchmark can be broadcast, only matches leave the scan.
+    """
+    templates = with_template(texts.select(*row_key("id", "text"), "text"), F.col("text"), ROW_KEY)
+    windows = _with_starts(templates.withColumn("width", F.explode(F.lit(widths)))).select(
+        *ROW_KEY, "start", F.coalesce(_key(widths), F.lit(0)).alias("key")
+    )
+    listed = materialize_lookup(_item_windows(items, widths))
+    seed = F.struct("item_key", "item_words", (F.col("start") - F.col("item_start")).alias("shift"))
+    matches = join_lookup(windows, *listed, ["key"], "inner").select(*ROW_KEY, seed.alias("seed"))
+    return matches.distinct().groupBy(*ROW_KEY).agg(F.collect_list("seed").alias("seeds"))
+
+
+def _covered(agrees: Callable[[Column], Column]) -> Column:
+    """The places of ``aligned``, from 0, that lie in a window whose every word ``agrees``."""
+    width = F.col("width")
+    starts = F.filter(
+        F.sequence(F.lit(0), F.col("item_words") - width),
+        lambda start: F.forall(F.slice("aligned", start + 1, width), agrees),
+    )
+    windows = F.transform(starts, lambda start: F.sequence(start, start + width - 1))
+    return F.array_distinct(F.flatten(windows))
+
+
 def _with_starts(templates: DataFrame) -> DataFrame:
     """One row for each ``start`` at which a window of a row's ``width`` fits its template."""
     last = F.size("template") - F.col("width")

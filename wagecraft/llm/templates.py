@@ -86,9 +86,9 @@ def literal_key(start: Column, width: int | Column) -> Column:
 def window_key(start: Column, width: int) -> Column:
     """The hash of a window's template.
 
-    A window that is mostly slots would match any table of figures or list of names, so it is known
+    A window of nothing but slots would match any table of figures or list of names, so it is known
     by its words instead.
     """
     codes = [F.col("template")[start + step] for step in range(width)]
     n_fixed = sum(F.shiftrightunsigned(code, 63) for code in codes)
-    return F.when(2 * n_fixed >= width, F.xxhash64(*codes)).otherwise(literal_key(start, width))
+    return F.when(n_fixed > 0, F.xxhash64(*codes)).otherwise(literal_key(start, width))
