@@ -74,6 +74,37 @@ def test_nearly_all_random_keys_are_found_in_their_class(kind):
     assert sum(kind in kinds for kinds in found) >= 0.97 * len(keys)
 
 
+@pytest.mark.parametrize(
+    ("alphabet", "length", "share"),
+    [
+        *((string.ascii_letters + string.digits, length, 0.85) for length in range(20, 24)),
+        (string.ascii_letters, 20, 0.85),
+        (string.ascii_letters, 40, 0.97),
+        (string.ascii_lowercase, 40, 0.9),
+        (string.ascii_uppercase, 40, 0.9),
+    ],
+)
+def test_short_keys_and_keys_of_letters_are_found(alphabet, length, share):
+    keys = [made_up_key(seed, alphabet, length) for seed in range(300)]
+    assert sum(bool(SecretScanner().spans(f"use {key} here")) for key in keys) >= share * len(keys)
+
+
+def test_a_scan_reports_short_keys_and_keys_of_letters_but_no_long_names(documents):
+    # Both keys are made up for the test.
+    keys = ["q7ZrK2vXm9TbW4yHc8Ln", "QzXkVbJwRmYpFgTnHcLdWsKv"]
+    names = [
+        "AbstractSingletonProxyFactoryBean",
+        "getElementsByTagNameNS",
+        "DEFAULT_BROADCAST_TIMEOUT",
+        "Donaudampfschifffahrtsgesellschaft",
+        "usr/share/doc/packages",
+    ]
+    scanned = SecretScanner().scan(documents([(None, text) for text in keys + names]))
+    found = [(key, [{"kind": "entropy_base64", "start": 0, "end": len(key)}]) for key in keys]
+    expected = dict(found) | {name: [] for name in names}
+    assert dict(rows_of(scanned.select("text", "secrets"))) == expected
+
+
 def test_a_key_inside_a_dull_run_is_found_without_the_rest():
     key = made_up_key(2, ALPHABETS["entropy_base64"])
     (span,) = SecretScanner().spans("z" * 200 + key + "z" * 200)

@@ -2,13 +2,15 @@
 
 Three patterns find secrets of a known form. Keys of any other form give themselves away by looking
 random: a window slides over each long run of a character class, and is reported where its Shannon
-entropy is close to that of random characters of the class.
+entropy is close to that of random characters of the class. Long names reach that entropy too, so a
+run that is short or has no digit must also be spelled unlike words.
 """
 
 from __future__ import annotations
 
 import math
 import re
+import string
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -42,21 +44,51 @@ KNOWN_FORMS = (
 
 
 class CharacterClass(NamedTuple):
-    """Runs of ``characters``, written as in a regular expression, and when they look random."""
+    """Runs of ``characters``, written as in a regular expression, and when they look random.
+
+    Runs without a digit count only in a class with ``min_letter_bits``, which is their threshold.
+    """
 
     kind: str
     characters: str
     window: int
     min_bits: float
+    min_letter_bits: float | None = None
+
+    @property
+    def run_pattern(self) -> str:
+        return f"[{self.characters}]{{{min(self.window, MIN_KEY_CHARS)},}}"
 
 
 # From the narrowest class to the widest. Nine in ten random windows reach each threshold.
 CHARACTER_CLASSES = (
     CharacterClass("entropy_hex", "0-9a-fA-F", window=20, min_bits=3.0),
     CharacterClass("entropy_upper", "A-Z0-9", window=20, min_bits=3.6),
-    CharacterClass("entropy_base64", r"A-Za-z0-9+/_\-", window=24, min_bits=4.05),
+    CharacterClass(
+        "entropy_base64", r"A-Za-z0-9+/_\-", window=24, min_bits=4.05, min_letter_bits=3.6
+    ),
 )
 
+# From this length on, a run that is shorter than its class's window is scored as one window.
+MIN_KEY_CHARS = 20
+
+# How many of a thousand letters in English words are a, b, c and so on.
+_LETTERS_PER_THOUSAND = (
+    *(82, 15, 28, 43, 127, 22, 20, 61, 70, 2, 8, 40, 24),
+    *(67, 75, 19, 1, 60, 63, 91, 28, 10, 24, 2, 20, 1),
+)
+_LETTER_ODDS = {
+    letter: math.log2(1000 / 26 / count)
+    for letter, count in zip(string.ascii_lowercase, _LETTERS_PER_THOUSAND, strict=True)
+}
+
+# How often a letter is followed by a capital in names of mixed case.
+_CAPITAL_SHARE = 0.2
+
+# The ``_random_odds`` that a separator takes away, and those that a key without a digit must have.
+_SEPARATOR_ODDS = 3
+_MIN_RANDOM_ODDS = 8
+
 # Random-looking strings that are no secrets: UUIDs, digests that say what they are, embedded
 # files, spelled-out alphabets, placeholders, and names made of words.
 ALLOW_LIST = (
@@ -97,9 +129,21 @@ def window_entropies(text: str, window: int) -> Iterator[float]:
             yield most - weight / window
 
 
+def _random_odds(text: str) -> float:
+    """By how many bits ``text`` is likelier as random letters than as words written together."""
+    spelled = re.sub("[0-9]", "", text.lower())
+    odds = sum(_LETTER_ODDS.get(char, -_SEPARATOR_ODDS) for char in spelled)
+    for letters in re.findall("[A-Za-z]+", text):
+        if not (letters.islower() or letters.isupper()):
+            n_capitals = sum(map(str.isupper, letters[1:]))
+            odds += n_capitals * math.log2(0.5 / _CAPITAL_SHARE)
+            odds += (len(letters) - 1 - n_capitals) * math.log2(0.5 / (1 - _CAPITAL_SHARE))
+    return odds
+
+
 @dataclass(frozen=True)
 class SecretScanner:
-    """Finds ``KNOWN_FORMS``, and random-looking stretches in runs with a letter and a digit.
+    """Finds ``KNOWN_FORMS``, and random-looking stretches in runs with a letter.
 
     Such a stretch is left out if it lies within a match of the ``allow_list`` or within a span of
     a known form. Known forms are never left out. Each row is scanned on its own, so ids may be
@@ -148,16 +192,20 @@ class SecretScanner:
 
     @cached_property
     def _suspect(self) -> str:
-        """What any text with a span must hold. A digit has half a window on one of its sides."""
-        halves = [f"[{each.characters}]{{{each.window // 2}}}" for each in self.classes]
-        beside_digit = [f"{half}[0-9]|[0-9]{half}" for half in halves]
-        return "|".join([*(form.pattern for form in KNOWN_FORMS), *beside_digit])
+        """What any text with a span must hold."""
+        runs = [each.run_pattern for each in self.classes]
+        return "|".join([*(form.pattern for form in KNOWN_FORMS), *runs])
 
     def _random_stretches(self, text: str, character_class: CharacterClass) -> Iterator[Span]:
-        kind, characters, window, min_bits = character_class
-        for run in re.finditer(f"[{characters}]{{{window},}}", text):
-            if not (re.search("[0-9]", run[0]) and re.search("[A-Za-z]", run[0])):
+        kind, _, full_window, digit_bits, letter_bits = character_class
+        for run in re.finditer(character_class.run_pattern, text):
+            has_digit = re.search("[0-9]", run[0])
+            min_bits = digit_bits if has_digit else letter_bits
+            if min_bits is None or not re.search("[A-Za-z]", run[0]):
                 continue
+            window = min(full_window, len(run[0]))
+            if window < full_window:
+                min_bits *= math.log(window, full_window)
             stretches: list[list[int]] = []
             for start, bits in enumerate(window_entropies(run[0], window), run.start()):
                 if bits < min_bits:
@@ -166,6 +214,9 @@ class SecretScanner:
                     stretches[-1][1] = start + window
                 else:
                     stretches.append([start, start + window])
+            if window < full_window or not has_digit:
+                least = 0 if has_digit else _MIN_RANDOM_ODDS
+                stretches = [at for at in stretches if _random_odds(text[slice(*at)]) >= least]
             if stretches:
                 allowed = self._allowed(text, *run.span())
                 for start, end in stretches:
