@@ -74,6 +74,15 @@ def test_each_limit_rejects_what_the_others_let_pass(documents):
     assert rows_of(assessed.where("doc_id = 1").select("repeat_spans")) == [(spans,)]
 
 
+def test_a_repeated_paragraph_is_rejected_however_long_the_document(documents):
+    rows = [(n, f"{prose(2, n)} {prose(4, 1_000)} {prose(2, n)}") for n in (20, 50, 51, 90)]
+    assessed = RepetitionRules().assess(documents(rows))
+    assert_rows(
+        assessed.select("longest_repeat", "base_failed", "kept"),
+        [(20, False, True), (50, False, True), (51, False, False), (90, False, False)],
+    )
+
+
 def test_kept_rows_are_unchanged_whatever_their_ids_and_columns(frame):
     good = [(None, prose(6, 20), "no", None), *[(1, prose(7, 20), None, 3)] * 2]
     rows = frame("doc_id long, text string, kept string, row int", [*good, (2, None, "yes", 1)])

@@ -45,7 +45,7 @@ class RepetitionRules:
     min_words: int = 10
     max_repeat_word_percent: int = 20
     max_covered_fraction: float = 0.3
-    max_longest_repeat: int = 100
+    max_longest_repeat: int = 50
 
     def assess(self, documents: DataFrame, text_col: str = "text") -> DataFrame:
         """Add each document's measures and its verdict.
