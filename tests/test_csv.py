@@ -95,6 +95,27 @@ def test_quoted_line_breaks_start_no_record(spark, setting, monkeypatch, tmp_pat
     assert_rows(paired.drop("row_ord"), [(at, job_id, at) for job_id, at in rows])
 
 
+def test_a_record_may_have_any_number_of_lines(spark, tmp_path):
+    rows = [("A", 1), ('a "b",\r\n\n' * 35_000, 2), ("C", 3)]
+    with open(tmp_path / "pay.csv", "w", newline="") as file:
+        csv.writer(file).writerows([("jobId", "salary"), *rows])
+    table = read_table(spark, str(tmp_path / "pay.csv"), POSTINGS.label_schema, "row_ord")
+    assert table.count() == len(rows)
+    assert rows_of(table.orderBy("row_ord").drop("row_ord")) == rows
+
+
+def test_lines_are_joined_exactly_if_they_make_a_well_formed_record(spark, tmp_path):
+    short = ["".join(chars) for n in range(4) for chars in itertools.product('a,"', repeat=n)]
+    even, odd = ([line for line in short if line.count('"') % 2 == rest] for rest in (0, 1))
+    groups = [*itertools.product(odd, even, odd), ('"never', "closed")]
+    (tmp_path / "all.csv").write_text("\n".join(itertools.chain(*groups)))
+    expected = []
+    for group in groups:
+        expected += ["\n".join(group)] if split_by_hand("\n".join(group)) else group
+    records = csv_records.read_records(spark, str(tmp_path / "all.csv"))
+    assert rows_of(records.orderBy("line_id").select("line_text")) == list(zip(expected))
+
+
 def test_records_torn_by_a_stray_quote_are_not_paired_by_position(spark, tmp_path):
     (tmp_path / "pay.csv").write_text('jobId,salary\n"A,1\n"two\nlines",2\nC,3\n')
     table = read_table(spark, str(tmp_path / "pay.csv"), POSTINGS.label_schema, "row_ord")

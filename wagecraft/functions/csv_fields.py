@@ -25,6 +25,11 @@ def without_byte_order_mark(line: Column) -> Column:
     return F.regexp_replace(line, r"\A\uFEFF", "")
 
 
+def is_well_formed(line: Column) -> Column:
+    """Whether every quote in ``line`` belongs to a field that is quoted as a whole."""
+    return line.rlike(_LINE)
+
+
 def split_fields(line: Column) -> Column:
     """The unquoted fields of ``line``; null if a quote does not wrap a whole field."""
     as_written = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)

@@ -13,16 +13,14 @@ from wagecraft.functions import csv_fields
 from wagecraft.runtime import materialize
 from wagecraft.sources.csv_lines import read_lines
 
-# More lines than this between two quotes are taken for stray quotes, and not for one field.
-MAX_RECORD_LINES = 10_000
-
 _STRETCH_LINES = 2**16
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
     """The table of ``read_lines`` with one row per record, in the place of its first line.
 
-    Lines that do not join up to a well-formed record stay as they are.
+    A record may have any number of lines. Lines that do not join up to a well-formed record stay
+    as they are.
     """
     lines = read_lines(spark, path, keep_returns=True)
     if not lines.where(_is_odd() == 1).isEmpty():
@@ -39,6 +37,14 @@ def _without_return(text: Column) -> Column:
     return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
 
 
+def _fits_record(starts_quoted: Column, ends_quoted: Column) -> Column:
+    """Whether a line is well-formed once the fields that cross its ends have their other quote."""
+    text, quote = F.col("line_text"), F.lit('"')
+    closed = F.when(ends_quoted, F.concat(text, quote)).otherwise(_without_return(text))
+    opening = F.when(starts_quoted, quote).otherwise("")
+    return csv_fields.is_well_formed(F.concat(opening, closed))
+
+
 def _joined(lines: DataFrame) -> DataFrame:
     stretch, odd = ["file_path", "stretch"], F.col("odd")
     stretch_no = F.expr(f"line_no div {_STRETCH_LINES}")
@@ -48,21 +54,27 @@ def _joined(lines: DataFrame) -> DataFrame:
     in_stretch = F.sum(odd).over(Window.partitionBy(*stretch).orderBy("line_no"))
     before = F.col("earlier") + in_stretch - odd
     pair = F.when((odd == 1) | (before % 2 == 1), F.shiftright(before, 1))
-    paired = marked.join(offsets, stretch).select(*lines.columns, pair.alias("pair"))
+    starts_quoted, ends_quoted = before % 2 == 1, (before + odd) % 2 == 1
+    paired = marked.join(offsets, stretch).select(
+        *lines.columns,
+        pair.alias("pair"),
+        starts_quoted.alias("starts_quoted"),
+        ends_quoted.alias("ends_quoted"),
+    )
 
+    # Each line is judged alone, so the lines between two stray quotes are never gathered in a row.
     record = ["file_path", "pair"]
-    sizes = paired.where(F.col("pair").isNotNull()).groupBy(*record).count()
-    continued = paired.join(sizes, record)
-    fits = F.col("count") <= MAX_RECORD_LINES
+    fits = _fits_record(F.col("starts_quoted"), F.col("ends_quoted"))
+    is_record = (F.bool_and(fits) & ~F.bool_and("ends_quoted")).alias("is_record")
+    verdicts = paired.where(F.col("pair").isNotNull()).groupBy(*record).agg(is_record)
+    continued = paired.join(verdicts, record)
     parts = F.sort_array(F.collect_list(F.struct(*lines.columns))).alias("parts")
-    text = F.array_join("parts.line_text", "\n")
-    is_record = csv_fields.split_fields(_without_return(text)).isNotNull()
-    rows = F.when(is_record, F.array(F.col("parts")[0].withField("line_text", text)))
+    whole = F.col("parts")[0].withField("line_text", F.array_join("parts.line_text", "\n"))
     return (
-        continued.where(fits)
+        continued.where("is_record")
         .groupBy(*record)
         .agg(parts)
-        .select(F.inline(F.coalesce(rows, "parts")))
-        .unionByName(continued.where(~fits).select(*lines.columns))
-        .unionByName(paired.where(F.col("pair").isNull()).drop("pair"))
+        .select(F.inline(F.array(whole)))
+        .unionByName(continued.where("NOT is_record").select(*lines.columns))
+        .unionByName(paired.where(F.col("pair").isNull()).select(*lines.columns))
     )
