@@ -1,6 +1,7 @@
 """The tree learners. A small ``branch_rows`` makes a tree grow as it would on a huge table."""
 
 from dataclasses import replace
+from functools import partial
 
 import numpy as np
 import pytest
@@ -202,6 +203,35 @@ def test_boosting_writes_its_features_once_and_stores_only_residuals(table, monk
     assert "ShuffledHashJoin" in written[-1][1] and "ENSURE_REQUIREMENTS" not in written[-1][1]
 
 
+def raised_by_one(journal, block):
+    with open(journal, "a") as lines:
+        lines.write(f"{len(block.y)}\n")
+    return block._replace(y=block.y + 1)
+
+
+def test_a_change_is_made_once_for_all_the_passes_that_follow_it(table, tmp_path):
+    dealt, _ = training_data.prepare([table], FEATURES, "y")
+    with dealt:
+        for changes in range(4):
+            for _ in range(3):
+                rows = dealt.map(blocks.as_row, blocks.SCHEMA).collect()
+                total = sum(np.frombuffer(row.y).sum() for row in rows)
+                assert total == pytest.approx((Y + changes).sum())
+            dealt.update(partial(raised_by_one, tmp_path / "journal"))
+    assert np.loadtxt(tmp_path / "journal").sum() == 3 * len(Y)
+
+
+def test_blocks_stay_evenly_dealt_after_a_checkpoint(table, monkeypatch):
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 8)
+    monkeypatch.setattr(blocks, "MIN_TASK_ROWS", 1)
+    monkeypatch.setattr(blocks, "CHANGES_PER_CHECKPOINT", 1)
+    dealt, _ = training_data.prepare([table], FEATURES, "y")
+    with dealt:
+        dealt.update(blocks.Block._make)
+        tasks = dealt.map(blocks.as_row, blocks.SCHEMA).select(F.spark_partition_id()).collect()
+    assert sorted(task for (task,) in tasks) == list(range(8))
+
+
 def test_a_model_too_large_to_send_whole_is_applied_in_parts(table, setting):
     model = GradientBoosting(FEATURES, "y", 3).fit(table)
     expected = predictions(model, table)
