@@ -18,7 +18,7 @@ from wagecraft.models import blocks, boosting, forest
 from wagecraft.models.adaboost import AdaBoost
 from wagecraft.models.boosting import GradientBoosting
 from wagecraft.models.forest import FETCH_SETTING, DecisionTree, ExtraTrees, RandomForest
-from wagecraft.models.trees import draws, stored, tallies, training_data
+from wagecraft.models.trees import draws, stored, tallies, training_data, trunks
 from wagecraft.models.trees.branches import grafted
 from wagecraft.models.trees.ensemble import SENT_SETTING, TreeEnsemble
 from wagecraft.models.trees.tree import from_table
@@ -335,3 +335,19 @@ def test_bad_settings_and_empty_tables_are_errors(table):
         GradientBoosting(FEATURES, "y", loss="absolute")
     with pytest.raises(ValueError, match="no complete rows"):
         DecisionTree(FEATURES, "y").fit(table.where("id < 0"))
+
+
+def test_a_trunk_counts_only_the_lighter_side_of_each_split(spark, table, monkeypatch):
+    counted, histograms = spark.sparkContext.accumulator(0.0), trunks._histograms
+
+    def record(*given):
+        for tally in histograms(*given):
+            counted.add(float(tally.weight.sum()))
+            yield tally
+
+    regressor = RandomForest(FEATURES, "y", 3, max_depth=4, max_features=2, branch_rows=0)
+    monkeypatch.setattr(trunks, "_histograms", record)
+    subtracting, fewer = predictions(regressor.fit(table), table), counted.value
+    monkeypatch.setattr(trunks, "MAX_KEPT_CELLS", 0)
+    assert predictions(regressor.fit(table), table) == pytest.approx(subtracting, rel=1e-9)
+    assert 0 < fewer <= (1 + 3 / 2) / 4 * (counted.value - fewer)

@@ -22,6 +22,9 @@ BINS = 256
 # ``from_sorted_rows`` takes nodes of up to this many rows, and fewer than 2**14 of them.
 MAX_SORTED_ROWS = 2**10
 
+# So many rows stay in the CPU's cache while each of their features is tallied.
+_TALLIED_ROWS = 2**14
+
 # Two means or gains closer than this, relative to their size, differ by rounding error only.
 _SAME_MEAN, _SAME_GAIN = 1e-10, 1e-7
 
@@ -86,12 +89,17 @@ def histogram(
     slot: np.ndarray, x: np.ndarray, y: np.ndarray, weight: np.ndarray, bins: int
 ) -> Tally:
     """Binned rows tallied in the cells ``(slot * width + feature) * bins + bin``."""
-    first_key, total, parts = slot * bins, weight * y, []
-    for feature, values in enumerate(x.T):
-        own = Tally.of(first_key + values, weight, total)
-        slots, own_bins = np.divmod(own.cell, bins)
-        parts.append(own._replace(cell=(slots * x.shape[1] + feature) * bins + own_bins))
-    return Tally(*map(np.concatenate, zip(*parts, strict=True)))
+    # One pass adds up both the weights, as real parts, and the totals.
+    sums = np.zeros((x.shape[1], slot.max(initial=0) + 1, bins), complex)
+    for start in range(0, len(y), _TALLIED_ROWS):
+        rows = slice(start, start + _TALLIED_ROWS)
+        first_key, both = slot[rows] * bins, weight[rows].astype(complex)
+        both.imag = weight[rows] * y[rows]
+        for own, values in zip(sums, x[rows].T, strict=True):
+            np.add.at(own.ravel(), first_key + values, both)
+    sums = sums.swapaxes(0, 1).ravel()
+    occupied = np.flatnonzero(sums.real > 0)
+    return Tally(occupied, sums.real[occupied], sums.imag[occupied])
 
 
 def node_histogram(x: np.ndarray, y: np.ndarray) -> np.ndarray:

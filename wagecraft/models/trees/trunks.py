@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -18,8 +19,14 @@ from wagecraft.models.trees.tree import Tree
 # A node with this many rows or fewer leaves the trunk and becomes the root of a branch.
 BRANCH_ROWS = 2**17
 
+# Up to this many cells, the histograms of a level are fetched and kept for the next: 32 MB.
+MAX_KEPT_CELLS = 2**21
+
 _SLOTS_PER_GROUP = 64
 
+# What a subtraction leaves of a total is rounding error if it is a smaller share than this.
+_CANCELLED = 1e-12
+
 
 class Trunks(NamedTuple):
     """The trunks, and for each its *buds*: the leaves that are to become branches, with weights.
@@ -37,6 +44,13 @@ class Trunks(NamedTuple):
         return [[leaf for leaf in tree.leaves.tolist() if leaf not in buds] for tree, buds in pairs]
 
 
+class _Parent(NamedTuple):
+    """The histogram of a node that was split, and the one of its children that is ``lighter``."""
+
+    sums: np.ndarray
+    lighter: int
+
+
 def most_nodes(rows: int, max_depth: int, branch_rows: int) -> int:
     """A bound on a trunk's size: no level has more than ``rows / branch_rows`` nodes to split."""
     per_level = rows // max(branch_rows, 1) + 1
@@ -54,9 +68,14 @@ def grow_trunks(
     keys = [draws.root_key(spec.seed) for spec in specs]
     buds: list[dict[int, float]] = [{} for _ in specs]
     large, depth = [[0] if spec.max_depth else [] for spec in specs], 0
+    parents: dict[tuple[int, int], _Parent] = {}
+    may_keep = blocks.largest_dataset > branch_rows and not specs[0].random_cuts
     while (frontier := Frontier(specs, trees, large)).slots:
-        found, threshold = _best_splits(blocks, frontier, frontier.by_slot(keys), roots)
-        roots, depth = None, depth + 1
+        sums, cells = roots, frontier.slots * blocks.width * splits.BINS
+        if sums is None and may_keep and cells <= MAX_KEPT_CELLS:
+            sums = _level_histograms(blocks, specs, trees, large, parents)
+        found, threshold = _best_splits(blocks, frontier, frontier.by_slot(keys), sums)
+        roots, parents, depth = None, {}, depth + 1
         for front in frontier.fronts:
             tree, part = front.tree, front.own(found.slot)
             own = found.where(part)
@@ -70,12 +89,62 @@ def grow_trunks(
             small = growing & (weight <= branch_rows)
             buds[tree].update(zip(children[small].tolist(), weight[small].tolist(), strict=True))
             large[tree] = children[growing & ~small]
+            if sums is not None:
+                lighter = children[::2] + (own.right_weight < own.left_weight)
+                for child in large[tree]:
+                    split = (child - front.trunk.size) // 2
+                    parents[tree, child] = _Parent(sums[:, own.slot[split]], lighter[split])
     trunks = Trunks(trees, buds, keys)
     if any(spec.huber_cut is not None for spec in specs):
         _set_huber_leaves(blocks, specs, trunks)
     return trunks
 
 
+def _level_histograms(
+    blocks: Blocks,
+    specs: Sequence[TreeSpec],
+    trees: Sequence[Tree],
+    leaves: Sequence[Sequence[int]],
+    parents: Mapping[tuple[int, int], _Parent],
+) -> np.ndarray:
+    """The weights and totals of each tree's ``leaves``, by slot, feature and bin.
+
+    Of known ``parents``, only the lighter child is counted. The other has the rest.
+    """
+    wanted = [(tree, leaf) for tree, own in enumerate(leaves) for leaf in own]
+    if parents:
+        leaves = [
+            sorted({parents[tree, leaf].lighter for leaf in own}) for tree, own in enumerate(leaves)
+        ]
+    frontier, slot_cells = Frontier(specs, trees, leaves), blocks.width * splits.BINS
+    count = partial(_histograms, frontier, None)
+    at_most = frontier.slots * slot_cells * blocks.most_per_dataset
+    found = tally_blocks(blocks, frontier.datasets, count, lambda tally: tally, at_most, slot_cells)
+    sums = np.zeros((2, frontier.slots, blocks.width, splits.BINS))
+    sums.reshape(2, -1)[:, found.cell] = found.weight, found.total
+    nodes = [(tree, leaf) for tree, own in enumerate(leaves) for leaf in own]
+    counted = dict(zip(nodes, sums.swapaxes(0, 1), strict=True))
+
+    def of_leaf(tree: int, leaf: int) -> np.ndarray:
+        if (tree, leaf) in counted:
+            return counted[tree, leaf]
+        whole, lighter = parents[tree, leaf]
+        rest = whole - counted[tree, lighter]
+        rest[1] *= (rest[0] > 0) & (np.abs(rest[1]) > _CANCELLED * np.abs(whole[1]))
+        return rest
+
+    return np.stack([of_leaf(*node) for node in wanted], axis=1)
+
+
+def _histograms(frontier: Frontier, cuts: np.ndarray | None, block: Block) -> Iterator[Tally]:
+    """A block's rows by slot, feature and bin. With ``cuts``, their two sides are the bins."""
+    bins = splits.BINS if cuts is None else 2
+    for front, leaf, x, y, weight in frontier.route(block):
+        binned = x if cuts is None else x > cuts.take(front.first_slot + leaf, axis=0)
+        own = splits.histogram(leaf, binned, front.spec.split_target(y), weight, bins)
+        yield own._replace(cell=own.cell + front.first_slot * x.shape[1] * bins)
+
+
 def _feature_ranges(blocks: Blocks, frontier: Frontier) -> np.ndarray:
     """The lowest and the highest value by slot and feature."""
 
@@ -110,12 +179,6 @@ def _best_splits(
     bins = 2 if is_random else splits.BINS
     slot_cells = width * bins
 
-    def histograms(block: Block) -> Iterator[Tally]:
-        for front, leaf, x, y, weight in frontier.route(block):
-            binned = x > cuts.take(front.first_slot + leaf, axis=0) if is_random else x
-            own = splits.histogram(leaf, binned, front.spec.split_target(y), weight, bins)
-            yield own._replace(cell=own.cell + front.first_slot * slot_cells)
-
     def best(counted: Tally) -> splits.Splits:
         first, last = counted.cell[[0, -1]] // slot_cells if len(counted.cell) else (0, 0)
         slots = slice(first, last + 1)
@@ -125,7 +188,7 @@ def _best_splits(
         return own._replace(slot=own.slot + first)
 
     at_most = frontier.slots * slot_cells * blocks.most_per_dataset
-    span = _SLOTS_PER_GROUP * slot_cells
+    histograms, span = partial(_histograms, frontier, cuts), _SLOTS_PER_GROUP * slot_cells
     found = tally_blocks(blocks, frontier.datasets, histograms, best, at_most, span)
     return found, cuts[found.slot, found.feature] if is_random else found.bin
 
