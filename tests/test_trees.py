@@ -187,6 +187,14 @@ def test_resamples_are_poisson_counts(mean):
     assert [counts.mean(), counts.var()] == pytest.approx([mean, mean], rel=0.02, abs=0.001)
 
 
+@pytest.mark.parametrize("mean", [0.0, 0.01, 1.0, 64.0])
+def test_one_mean_for_all_rows_draws_what_a_mean_per_row_draws(mean):
+    keys = draws.row_keys(np.zeros((100_000, 1), np.uint8), np.arange(100_000.0))
+    drawn = draws._uniform(draws._mix(keys + draws.root_key((1, 2))))
+    expected = draws.resample(keys, (1, 2), np.full(len(keys), mean))
+    assert draws._counts_of_one_mean(drawn, mean).tolist() == expected.tolist()
+
+
 def test_boosting_writes_its_features_once_and_stores_only_residuals(table, monkeypatch):
     regressor = GradientBoosting(FEATURES, "y", 4)
     expected, written, store = predictions(regressor.fit(table), table), [], blocks.ScratchTable
