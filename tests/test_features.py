@@ -113,3 +113,15 @@ def test_fitted_stages_save_and_load_as_a_pipeline(train, batch, tmp_path):
     fitted.save(str(tmp_path / "model"))
     reloaded = PipelineModel.load(str(tmp_path / "model"))
     assert_rows(reloaded.transform(batch), rows_of(fitted.transform(batch)))
+
+
+def test_rows_of_common_groups_stay_in_place_when_the_statistics_are_large(spark, setting):
+    key = "CASE WHEN id % 10 > 0 THEN id % 7 WHEN id > 0 THEN id END AS key"
+    rows = spark.range(0, 4_000, 1, 4).selectExpr("id", key, "id % 13 AS pay")
+    model = GroupStatistics(["key"], "pay").fit(rows.where("id < 3500"))
+    expected = rows_of(model.transform(rows))
+    setting(BROADCAST_SETTING, model.size // 4)
+    attached = model.transform(rows)
+    assert_rows(attached, expected)
+    placed = rows_of(attached.selectExpr("id", "spark_partition_id()"))
+    assert all(partition == row // 1_000 for row, partition in placed if row % 10)
