@@ -64,6 +64,7 @@ def compare_feature_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 
     with scratch_scope(spark):
         rows = TrainingData.of(Inputs.in_folder(spark, data_dir), split=True).clean
+        rows = rows.select(*POSTINGS.features, SALARY, FOLD)
         clean = materialize(rows.withColumn(_PAIR, F.to_json(F.array("major", "industry"))))
         cases = product(fold_sizes(clean, POSTINGS.folds), (False, True))
         found = [row for of_case in concurrently(spark, leave_out, cases) for row in of_case]
@@ -79,7 +80,7 @@ def compare_feature_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 def _errors(data: TrainingData, sets: dict[str, list[str]], own: DataFrame, fold: int) -> list:
     """``(feature_set, fold, n_fitted, n, mse)`` on ``own`` of the lines learned from ``data``."""
     columns = [*data.columns, SALARY]
-    (moments,) = moments_by(data.rows, columns, F.lit(fold)).values()
+    (moments,) = moments_by(data.features.look_up(data.clean), columns, F.lit(fold)).values()
     squared_errors = []
     for features in sets.values():
         chosen = moments.of_columns([columns.index(name) for name in (*features, SALARY)])
