@@ -11,6 +11,7 @@ from wagecraft.operators.features import FILLED
 from wagecraft.operators.metrics import PREDICTION
 from wagecraft.operators.profiling import BY_VALUE, by_feature
 from wagecraft.plans import postings
+from wagecraft.runtime import materialize
 from wagecraft.sources.output import Output
 from wagecraft.sources.tables import Inputs
 
@@ -25,7 +26,7 @@ def price_postings(inputs: Inputs, output: Output, model: PipelineModel) -> Data
 def audit_offers(inputs: Inputs, output: Output, model: PipelineModel) -> DataFrame:
     """Write ``offers``, with their estimates and gaps, and ``audit``, the gaps by feature value."""
     layout, target, gap = inputs.layout, F.col(inputs.layout.target), F.col("gap")
-    estimated = model.transform(postings.clean_training(inputs)).select(
+    estimated = model.transform(materialize(postings.clean_training(inputs))).select(
         layout.id,
         *layout.features,
         target,
