@@ -114,7 +114,7 @@ def standard_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features of the clean test postings, standardised by those of the training rows."""
     inputs = Inputs.in_folder(spark, data_dir)
     data = TrainingData.of(inputs)
-    scoring = data.scoring_rows(clean_postings(inputs.test, POSTINGS))
+    scoring = data.scoring_rows(materialize(clean_postings(inputs.test, POSTINGS)))
     return Standardizer(data.columns).fit(data.rows).transform(scoring).drop(FILLED)
 
 
