@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType
 
-from tests.compare import assert_rows, rows_of
+from tests.compare import assert_rows, plan_of, rows_of
 from wagecraft import POSTINGS
 from wagecraft.functions import csv_fields
 from wagecraft.operators.joins import attach_by_position
@@ -95,6 +95,22 @@ def test_quoted_line_breaks_start_no_record(spark, setting, monkeypatch, tmp_pat
     assert_rows(paired.drop("row_ord"), [(at, job_id, at) for job_id, at in rows])
 
 
+def test_records_of_one_line_are_not_shuffled(spark, monkeypatch, tmp_path):
+    plans, store = [], csv_records.materialize
+
+    def record(frame):
+        stored = store(frame)
+        if stored.count() > 500:
+            plans.append(plan_of(frame))
+        return stored
+
+    monkeypatch.setattr(csv_records, "materialize", record)
+    (tmp_path / "pay.csv").write_text('jobId,salary\n"two\nlines",2\n' + "A,1\n" * 500)
+    records = csv_records.read_records(spark, str(tmp_path / "pay.csv"))
+    assert records.count() == 502
+    assert not any("hashpartitioning" in plan for plan in [*plans, plan_of(records)])
+
+
 def test_a_record_may_have_any_number_of_lines(spark, tmp_path):
     rows = [("A", 1), ('a "b",\r\n\n' * 35_000, 2), ("C", 3)]
     with open(tmp_path / "pay.csv", "w", newline="") as file:

@@ -69,3 +69,14 @@ def test_pairing_by_position_ignores_ids_and_surplus_labels(frame):
         label_file = frame("at long, id string, y long", given)
         paired = joins.attach_by_position(features, label_file, "y", "at")
         assert_rows(paired, [(10, 0, "a", 100), (50, 1, "b", None), (70, 2, None, last)])
+
+
+@pytest.mark.parametrize("repeated", [[], [63]])
+def test_line_numbers_need_no_sort_unless_they_repeat(frame, monkeypatch, repeated):
+    lines = [2**23 + 5, 2**22, 2**22 - 1, *range(300, 60, -1), 7, 0, *repeated]
+    rows = frame("at long", zip(lines)).withMetadata("at", {joins.LINE_NUMBERS: True})
+    if not repeated:
+        monkeypatch.delattr(joins, "number_rows")
+    expected = [(line, position) for position, line in enumerate(sorted(lines))]
+    assert_rows(joins.with_positions(rows, "at"), expected)
+    assert joins.with_positions(rows.where("at < 0"), "at").isEmpty()

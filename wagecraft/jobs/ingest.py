@@ -8,8 +8,7 @@ from pyspark.sql.types import StructType
 
 from wagecraft.layout import Layout
 from wagecraft.operators import cleaning
-from wagecraft.operators.joins import attach_by_position
-from wagecraft.operators.ordering import number_rows
+from wagecraft.operators.joins import attach_by_position, with_positions
 from wagecraft.plans import deliveries
 from wagecraft.plans.postings import audited, labelled_union
 from wagecraft.runtime import local_frame, materialize, side_by_side
@@ -28,7 +27,7 @@ def load_files(inputs: Inputs, output: Output) -> DataFrame:
     train, test = side_by_side(
         inputs.spark,
         lambda: attach_by_position(inputs.train, inputs.labels, layout.target, layout.order),
-        lambda: number_rows(inputs.test, [layout.order]).rows,
+        lambda: with_positions(inputs.test, layout.order),
     )
     both = labelled_union("dataset", train=train, test=test.withColumn(layout.target, F.lit(None)))
     return output.table("loaded", both.drop(layout.order))

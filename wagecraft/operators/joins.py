@@ -8,13 +8,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wagecraft.functions.numbers import count_where, quoted
 from wagecraft.operators.ordering import POSITION, number_rows
 from wagecraft.operators.skew import balanced_join, hot_keys, salted_join
-from wagecraft.runtime import concurrently, materialize_measured
+from wagecraft.runtime import concurrently, local_frame, materialize_measured
 
 BROADCAST_SETTING = "spark.wagecraft.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 2**20
@@ -22,6 +22,9 @@ DEFAULT_BROADCAST_BYTES = 64 * 2**20
 # In an order column's metadata: how many records stray quotes have torn into several rows.
 TORN_RECORDS = "torn_records"
 
+# In an order column's metadata: it holds the numbers of lines, so its values lie close together.
+LINE_NUMBERS = "line_numbers"
+
 _HASH_ENTRY_BYTES = 32
 
 # Entries are ranked by their uses in steps of this ratio, so some hundreds of steps at most.
@@ -118,11 +121,45 @@ def attach_labels(features: DataFrame, labels: DataFrame, key: str) -> DataFrame
     return pairs.select(*dict.fromkeys([*features.columns, *labels.columns]))
 
 
+def with_positions(frame: DataFrame, order: str) -> DataFrame:
+    """Add each row's ``POSITION`` by ``order``. Distinct ``LINE_NUMBERS`` need no sort for that.
+
+    The bits of one integer mark which of a run of 64 numbers are taken. A position is then the
+    count of the bits before the row's own, plus the sizes of the earlier runs.
+    """
+    if not frame.schema[order].metadata.get(LINE_NUMBERS):
+        return number_rows(frame, [order]).rows
+    place, size = f"int({quoted(order)} & 63)", F.col("_size")
+    rows = frame.withColumn("_run", F.shiftright(quoted(order), 6))
+    marked = rows.groupBy("_run").agg(
+        F.expr(f"bit_or(shiftleft(1L, {place})) AS _taken"), F.count("*").alias("_size")
+    )
+    runs, found = materialize_measured(
+        marked.withColumn("_stretch", F.shiftright("_run", 16)),
+        {"clashes": F.count_if(~F.bit_count("_taken").eqNullSafe(size))},
+    )
+    if found["clashes"]:
+        return number_rows(frame, [order]).rows
+
+    # One row comes back for every four million lines.
+    starts, total = [], 0
+    for stretch, n_rows in sorted(runs.groupBy("_stretch").agg(F.sum(size)).collect()):
+        starts.append((stretch, total))
+        total += n_rows
+    offsets = F.broadcast(local_frame(frame.sparkSession, starts, "_stretch long, _start long"))
+    in_stretch = F.sum(size).over(Window.partitionBy("_stretch").orderBy("_run")) - size
+    placed = runs.join(offsets, "_stretch").select(
+        "_run", "_taken", (F.col("_start") + in_stretch).alias("_start")
+    )
+    position = F.expr(f"_start + bit_count(_taken & ~shiftleft(-1L, {place}))").alias(POSITION)
+    return join_lookup(rows, *materialize_lookup(placed), ["_run"]).select(*frame.columns, position)
+
+
 def _number_both(features: DataFrame, labels: DataFrame, order: str) -> list[DataFrame]:
     if any(side.schema[order].metadata.get(TORN_RECORDS) for side in (features, labels)):
         raise ValueError("Stray quotes leave the positions of records in doubt; pair them by id")
     return concurrently(
-        features.sparkSession, lambda side: number_rows(side, [order]).rows, [features, labels]
+        features.sparkSession, lambda side: with_positions(side, order), [features, labels]
     )
 
 

@@ -13,7 +13,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from wagecraft.functions.csv_fields import ends_a_field
 from wagecraft.functions.numbers import nan_to_null
 from wagecraft.layout import POSTINGS, Layout
-from wagecraft.operators.joins import TORN_RECORDS
+from wagecraft.operators.joins import LINE_NUMBERS, TORN_RECORDS
 from wagecraft.runtime import materialize_measured
 from wagecraft.sources import csv_lines, files
 from wagecraft.sources.csv_records import read_records
@@ -88,7 +88,8 @@ class TableFile:
         )
         if malformed := found["malformed"]:
             log.warning("%s: %d malformed lines were read as missing", self._path, malformed)
-        return rows.drop("_torn").withMetadata(order, {TORN_RECORDS: found[TORN_RECORDS]})
+        described = {LINE_NUMBERS: True, TORN_RECORDS: found[TORN_RECORDS]}
+        return rows.drop("_torn").withMetadata(order, described)
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType, order: str) -> DataFrame:
