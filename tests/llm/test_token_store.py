@@ -11,6 +11,7 @@ from pyspark.errors import AnalysisException
 
 from tests.compare import assert_rows, rows_of
 from tests.llm.samples import packed, prose
+from wagecraft.llm import grammar as grammars
 from wagecraft.llm import queries
 from wagecraft.llm.grammar import Grammar
 from wagecraft.llm.token_store import TokenStore
@@ -31,6 +32,24 @@ def test_any_stretch_expands_to_the_ids_that_were_compressed(part, copies, data)
     assert grammar.expand(start, stop).tolist() == ids[start:stop]
 
 
+def test_sweeps_count_only_the_pairs_that_change(monkeypatch):
+    ids = np.minimum(np.random.default_rng(0).zipf(1.3, 50_000), 9_000)
+    counted, count, sweep = [], grammars._PairCounts.of, grammars._replace
+
+    def checked(sequence, pairs, frequent, first_symbol):
+        assert frequent.tolist() == count(pairs).frequent(2**16)[0].tolist()
+        return sweep(sequence, pairs, frequent, first_symbol)
+
+    def record(occurrences):
+        counted.append(len(occurrences))
+        return count(occurrences)
+
+    monkeypatch.setattr(grammars, "_replace", checked)
+    monkeypatch.setattr(grammars._PairCounts, "of", staticmethod(record))
+    assert stored(ids).expand(0, len(ids)).tolist() == ids.tolist()
+    assert len(counted) == 5 and sum(counted) < 2 * len(ids)
+
+
 def test_rules_build_on_rules():
     for ids in ([7] * 10_000, list(range(100)) * 100):
         grammar = stored(ids)

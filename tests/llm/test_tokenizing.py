@@ -15,7 +15,7 @@ from tokenizers import Tokenizer, models, pre_tokenizers
 
 from tests.compare import assert_rows, rows_of
 from tests.llm.samples import ODD_TEXTS, TRICKY_PARTS, packed, prose, sha256, tricky_texts
-from wagecraft.llm import encoders, queries
+from wagecraft.llm import encoders, known_pieces, queries
 from wagecraft.llm import vocabulary as vocabularies
 from wagecraft.llm.byte_bpe import ByteBpe
 from wagecraft.llm.byte_table import to_bytes, to_characters
@@ -71,6 +71,14 @@ def test_a_vocabulary_that_lacks_some_bytes_encodes_as_in_its_library():
     assert ids.as_lists().to_pylist() == [tokenizer.encode(text).ids for text in batch]
 
 
+def test_pieces_that_share_a_slot_keep_their_own_ids(library_ids, monkeypatch):
+    monkeypatch.setattr(known_pieces, "_SLOT_BITS", 3)
+    encoder = encoders.TokenizersEncoder(Tokenizer.from_file(path_of(queries.TOKENIZER_FILE)))
+    for seed in (0, 1, 0):
+        text = prose(seed, 500, vocabulary=300)
+        assert encoder.encode(pa.array([text])).values.tolist() == library_ids(text)
+
+
 def test_ids_stay_right_when_pieces_are_forgotten(vocabulary, library_ids, monkeypatch):
     monkeypatch.setattr(encoders, "MAX_KNOWN_PIECES", 10)
     for seed in range(3):

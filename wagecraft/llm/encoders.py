@@ -19,8 +19,9 @@ from tokenizers import Tokenizer, models, pre_tokenizers
 from wagecraft.functions.arrays import run_starts
 from wagecraft.llm.byte_table import to_bytes
 from wagecraft.llm.columnar import Ragged
+from wagecraft.llm.known_pieces import KnownPieces
 
-# The remembered encodings of one Python worker take about 100 MB at most.
+# The remembered encodings of one Python worker take about 40 MB for ordinary words.
 MAX_KNOWN_PIECES = 600_000
 MAX_KNOWN_PIECE_BYTES = 48
 
@@ -69,7 +70,7 @@ class TokenizersEncoder:
         tokenizer.no_padding()
         self._tokenizer = tokenizer
         self._added = tokenizer.get_added_tokens_decoder()
-        self._known: dict[str, bytes] = {}
+        self._known = KnownPieces()
         self.margin = 8 + max((len(token.content) for token in self._added.values()), default=0)
 
     def encode(self, texts: pa.Array) -> Ragged:
@@ -80,8 +81,7 @@ class TokenizersEncoder:
         is_edge[content.bounds] = True
         edges = np.flatnonzero(is_edge)
         pieces = Ragged(content.values, edges).as_binary().dictionary_encode()
-        packed = pa.array(self._packed_ids(_as_list(pieces.dictionary)), pa.large_binary())
-        ids = Ragged.of_bytes(packed.take(pieces.indices))
+        ids = Ragged.of_bytes(self._packed_ids(pieces.dictionary).take(pieces.indices))
         byte_bounds = ids.bounds[edges.searchsorted(content.bounds)]
         return Ragged(ids.values.view(np.uint32), byte_bounds // 4)
 
@@ -106,21 +106,21 @@ class TokenizersEncoder:
         encodings = self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
         return _as_ragged([encoding.ids for encoding in encodings])
 
-    def _packed_ids(self, pieces: list[bytes]) -> list[bytes]:
-        packed = list(map(self._known.get, pieces))
-        new = [place for place, ids in enumerate(packed) if ids is None]
-        for start in range(0, len(new), _PIECES_PER_CALL):
-            places = new[start : start + _PIECES_PER_CALL]
-            unknown = pa.array([pieces[place] for place in places], pa.large_binary())
-            encoded = self._encode_joined(unknown)
-            # Frequent pieces were met early, so the latest are the ones to forget.
-            while len(self._known) > MAX_KNOWN_PIECES:
-                self._known.popitem()
-            for place, ids in zip(places, _as_list(encoded.as_binary()), strict=True):
-                packed[place] = ids
-                if len(pieces[place]) <= MAX_KNOWN_PIECE_BYTES:
-                    self._known[pieces[place]] = ids
-        return packed
+    def _packed_ids(self, pieces: pa.Array) -> pa.Array:
+        numbers = self._known.find(pieces)
+        packed, new = self._known.packed_ids.take(numbers), np.flatnonzero(numbers == 0)
+        if not len(new):
+            return packed
+        unknown = pieces.take(new)
+        calls = (unknown[at : at + _PIECES_PER_CALL] for at in range(0, len(new), _PIECES_PER_CALL))
+        encoded = pa.concat_arrays([self._encode_joined(some).as_binary() for some in calls])
+        # Frequent pieces were met early, so the latest are the ones to forget.
+        short = np.flatnonzero(Ragged.of_bytes(unknown).sizes <= MAX_KNOWN_PIECE_BYTES)
+        kept = short[: max(MAX_KNOWN_PIECES - len(self._known), 0)]
+        self._known.add(unknown.take(kept), encoded.take(kept))
+        places = np.arange(len(pieces))
+        places[new] = len(pieces) + np.arange(len(new))
+        return pa.concat_arrays([packed, encoded]).take(places)
 
     def _encode_joined(self, pieces: pa.Array) -> Ragged:
         """The ids of each piece. The library is slow on short strings, so it gets many as one.
@@ -225,8 +225,3 @@ class SentencePieceEncoder:
 def _as_ragged(ids: list[list[int]]) -> Ragged:
     bounds = np.cumsum([0, *map(len, ids)])
     return Ragged(np.fromiter(chain.from_iterable(ids), np.uint32, bounds[-1]), bounds)
-
-
-def _as_list(values: pa.Array) -> list[bytes]:
-    """Like ``to_pylist``, without making an Arrow scalar of each value."""
-    return values.to_numpy(zero_copy_only=False).tolist()

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import cached_property
+from typing import NamedTuple
 
 import numpy as np
 
@@ -44,13 +45,16 @@ class Grammar:
         terminals = np.flatnonzero(present)
         sequence = (np.cumsum(present) - 1).astype(np.uint32).take(ids)
         rules, lengths = np.empty((0, 2), np.uint32), np.ones(len(terminals), np.int64)
+        pairs = _pairs(sequence)
+        counted = _PairCounts.of(pairs)
         while (room := 2**SYMBOL_BITS - len(lengths)) > 0:
-            pairs = sequence[:-1] << SYMBOL_BITS | sequence[1:]
-            frequent, are_all = _frequent_pairs(pairs, room)
+            frequent, are_all = counted.frequent(room)
             if not len(frequent):
                 break
-            before = len(sequence)
-            sequence, used = _replace(sequence, pairs, frequent, first_symbol=len(lengths))
+            before, first_symbol = len(sequence), len(lengths)
+            sequence, used, lost = _replace(sequence, pairs, frequent, first_symbol)
+            pairs = _pairs(sequence)
+            counted = counted.after(lost, _touching(pairs, sequence >= first_symbol))
             added = np.column_stack(np.divmod(used, 2**SYMBOL_BITS))
             rules = np.concatenate([rules, added])
             lengths = np.append(lengths, lengths[added].sum(axis=1))
@@ -114,21 +118,56 @@ def _symbol_type(n_terminals: int) -> str:
     return "<u2" if n_terminals <= 2**SYMBOL_BITS else "<u4"
 
 
-def _frequent_pairs(pairs: np.ndarray, most: int) -> tuple[np.ndarray, bool]:
-    """The pairs for the next sweep, most frequent first, and whether no other is worth a rule."""
-    ordered = np.sort(pairs)
-    starts = run_starts(ordered)
-    counts = np.diff(starts, append=len(ordered))
-    least = max(MIN_PAIR_COUNT, int(_SWEEP_SHARE * counts.max(initial=0)))
-    chosen = np.flatnonzero(counts >= least)
-    chosen = chosen[np.argsort(-counts[chosen], kind="stable")[:most]]
-    return ordered[starts[chosen]], least == MIN_PAIR_COUNT
+def _pairs(sequence: np.ndarray) -> np.ndarray:
+    return sequence[:-1] << SYMBOL_BITS | sequence[1:]
+
+
+def _touching(pairs: np.ndarray, marked: np.ndarray) -> np.ndarray:
+    """The pairs of a sequence that hold one of its ``marked`` symbols."""
+    return pairs[marked[:-1] | marked[1:]]
+
+
+class _PairCounts(NamedTuple):
+    """The ascending ``pairs`` that are worth a rule, and their ``counts``.
+
+    A sweep makes new neighbours only for its new symbols, so a rarer pair never returns.
+    """
+
+    pairs: np.ndarray
+    counts: np.ndarray
+
+    @classmethod
+    def of(cls, occurrences: np.ndarray) -> _PairCounts:
+        ordered = np.sort(occurrences)
+        starts = run_starts(ordered)
+        counts = np.diff(starts, append=len(ordered))
+        worthy = np.flatnonzero(counts >= MIN_PAIR_COUNT)
+        return cls(ordered[starts[worthy]], counts[worthy])
+
+    def after(self, lost: np.ndarray, gained: np.ndarray) -> _PairCounts:
+        """The counts once a sweep has ``lost`` and ``gained`` these occurrences."""
+        lost, new = np.sort(lost), self.of(gained)
+        fewer = lost.searchsorted(self.pairs, "right") - lost.searchsorted(self.pairs)
+        pairs, counts = np.append(self.pairs, new.pairs), np.append(self.counts - fewer, new.counts)
+        order = pairs.argsort(kind="stable")
+        order = order[counts[order] >= MIN_PAIR_COUNT]
+        return _PairCounts(pairs[order], counts[order])
+
+    def frequent(self, most: int) -> tuple[np.ndarray, bool]:
+        """The next sweep's pairs, most frequent first, and whether no other is worth a rule."""
+        least = max(MIN_PAIR_COUNT, int(_SWEEP_SHARE * self.counts.max(initial=0)))
+        chosen = np.flatnonzero(self.counts >= least)
+        chosen = chosen[np.argsort(-self.counts[chosen], kind="stable")[:most]]
+        return self.pairs[chosen], least == MIN_PAIR_COUNT
 
 
 def _replace(
     sequence: np.ndarray, pairs: np.ndarray, frequent: np.ndarray, first_symbol: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Put new symbols for the ``frequent`` pairs; return the sequence and the pairs it uses."""
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Put new symbols for the ``frequent`` pairs.
+
+    Returns the sequence, the pairs that it uses, and the occurrences of ``pairs`` that are gone.
+    """
     # Of two pairs that hash to one slot, the rarer waits for the next sweep.
     slots, winners = np.unique(_slot(frequent), return_index=True)
     table = np.zeros(2**_SLOT_BITS, np.uint16)
@@ -148,7 +187,9 @@ def _replace(
     sequence[places] = (first_symbol + np.cumsum(used) - 1).take(ranks)
     stays = np.ones(len(sequence), bool)
     stays[places + 1] = False
-    return sequence.compress(stays), frequent[used]
+    replaced = ~stays
+    replaced[places] = True
+    return sequence.compress(stays), frequent[used], _touching(pairs, replaced)
 
 
 def _slot(pairs: np.ndarray) -> np.ndarray:
