@@ -7,7 +7,7 @@ from tests import by_hand
 from tests.by_hand import FEATURES, as_table, predictions
 from wagecraft.models import blocks, boosting
 from wagecraft.models.boosting import GradientBoosting
-from wagecraft.models.trees import tallies, training_data
+from wagecraft.models.trees import huber, tallies, training_data
 from wagecraft.models.trees.frontier import TreeSpec
 from wagecraft.models.trees.sprouting import Bud, grow_buds
 from wagecraft.models.trees.tallies import Tally
@@ -61,3 +61,16 @@ def test_a_task_adds_up_its_tallies_while_they_have_room(monkeypatch, room, sums
     assert [tally.cell.tolist() for tally in added] == [cells.tolist()] * sums
     assert sum(tally.weight for tally in added).tolist() == [6] * 100
     assert sum(tally.total for tally in added).tolist() == (6 * cells).tolist()
+
+
+def test_many_residuals_are_sketched_without_sorting_them(monkeypatch):
+    random = np.random.default_rng(1)
+    residuals = np.append(random.standard_t(2, 50_000), [0.0, -0.0, 1e30, -1e30, 1e-42])
+    leaf = random.integers(0, 16, len(residuals))
+    bits = residuals.astype(np.float32).view(np.int32) >> 16
+    cell = leaf * huber.BUCKETS + np.where(bits < 0, ~bits, bits + huber.BUCKETS // 2)
+    cells, place, counts = np.unique(cell, return_inverse=True, return_counts=True)
+    monkeypatch.setattr(np, "argsort", lambda *_, **__: pytest.fail("The residuals were sorted"))
+    found = huber.sketch(leaf, residuals)
+    assert (found.cell.tolist(), found.weight.tolist()) == (cells.tolist(), counts.tolist())
+    np.testing.assert_allclose(found.total, np.bincount(place, residuals), rtol=1e-12)
