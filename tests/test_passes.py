@@ -5,12 +5,14 @@ import pytest
 
 from tests import by_hand
 from tests.by_hand import FEATURES, as_table, predictions
+from tests.memory import with_peak_bytes
 from wagecraft.models import blocks, boosting
 from wagecraft.models.boosting import GradientBoosting
-from wagecraft.models.trees import huber, tallies, training_data
+from wagecraft.models.trees import ensemble, huber, tallies, training_data
 from wagecraft.models.trees.frontier import TreeSpec
 from wagecraft.models.trees.sprouting import Bud, grow_buds
 from wagecraft.models.trees.tallies import Tally
+from wagecraft.models.trees.tree import Tree
 
 
 def test_small_nodes_beside_a_large_one_are_split_without_a_shuffle(spark, monkeypatch):
@@ -74,3 +76,12 @@ def test_many_residuals_are_sketched_without_sorting_them(monkeypatch):
     found = huber.sketch(leaf, residuals)
     assert (found.cell.tolist(), found.weight.tolist()) == (cells.tolist(), counts.tolist())
     np.testing.assert_allclose(found.total, np.bincount(place, residuals), rtol=1e-12)
+
+
+def test_boosted_trees_are_added_up_one_at_a_time():
+    x = np.random.default_rng(2).uniform(size=(10_000, 2)).astype(np.float32)
+    stump = Tree.of_leaves([0.0]).split([0], [1], [0.5], [1.0], np.array([-1.0, 3.0]), 1)
+    model = (None, [stump] * 100, "sum", [0.25] * 100, 7.0, 8)
+    predicted, peak = with_peak_bytes(ensemble._predict, *model, x)
+    assert predicted.tolist() == np.where(x[:, 1] > 0.5, 82.0, -18.0).tolist()
+    assert peak < 20 * predicted.nbytes
