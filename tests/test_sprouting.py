@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from tests.memory import with_peak_bytes
 from wagecraft.models.trees import splits, sprouting
 from wagecraft.models.trees.frontier import TreeSpec
 from wagecraft.models.trees.sprouting import Bud, grow_buds
@@ -59,3 +60,18 @@ def test_rows_end_in_the_leaves_that_are_reported(buds: list[Bud]) -> None:
         np.testing.assert_array_equal(branch.descend(bud.x), leaf)
         assert branch.depth[0] == bud.depth
         assert branch.depth.max() <= bud.spec.max_depth
+
+
+def test_a_large_node_is_tallied_without_a_copy_of_its_targets_per_feature() -> None:
+    random, thresholds = np.random.default_rng(9), splits.Thresholds.of([256] * 14)
+    x, y = random.integers(0, 256, (100_000, 14), np.uint8), random.normal(size=100_000)
+    left, peak = with_peak_bytes(splits.left_sides, x, y, np.array([1, len(y) - 1]), thresholds)
+    expected = splits.node_histogram(x[1:], y[1:]).cumsum(axis=2).reshape(2, -1)
+    np.testing.assert_allclose(left[:, 1], expected, atol=1e-8)
+    assert peak < 4 * y.nbytes
+
+
+def test_a_node_that_varies_only_between_its_first_and_last_row_is_split() -> None:
+    x, y = np.uint8([[0], [1], [0]]), np.array([5.0, 8.0, 5.0])
+    [(branch, leaf)] = grow_buds([Bud(SPECS[0], np.uint64(0), y.mean(), 0, x, y)])
+    assert branch.value[leaf].tolist() == y.tolist()
