@@ -8,8 +8,8 @@ from tests.by_hand import FEATURES, as_table, predictions
 from tests.memory import with_peak_bytes
 from wagecraft.models import blocks, boosting
 from wagecraft.models.boosting import GradientBoosting
-from wagecraft.models.trees import ensemble, huber, tallies, training_data
-from wagecraft.models.trees.frontier import TreeSpec
+from wagecraft.models.trees import ensemble, huber, splits, tallies, training_data, trunks
+from wagecraft.models.trees.frontier import Frontier, TreeSpec
 from wagecraft.models.trees.sprouting import Bud, grow_buds
 from wagecraft.models.trees.tallies import Tally
 from wagecraft.models.trees.tree import Tree
@@ -85,3 +85,22 @@ def test_boosted_trees_are_added_up_one_at_a_time():
     predicted, peak = with_peak_bytes(ensemble._predict, *model, x)
     assert predicted.tolist() == np.where(x[:, 1] > 0.5, 82.0, -18.0).tolist()
     assert peak < 20 * predicted.nbytes
+
+
+def test_random_cuts_are_compared_feature_by_feature(monkeypatch):
+    random, layouts, histogram = np.random.default_rng(3), [], splits.histogram
+    x, cuts = (np.float32(random.uniform(size=(rows, 3))) for rows in (500, 2))
+    stump = Tree.of_leaves([0.0]).split([0], [1], [0.5], [1.0], np.zeros(2), 1)
+    frontier = Frontier([TreeSpec(0, (0,), 5, random_cuts=True)], [stump], [[1, 2]])
+
+    def record(slot, binned, *others):
+        layouts.append(binned.flags.f_contiguous)
+        return histogram(slot, binned, *others)
+
+    monkeypatch.setattr(splits, "histogram", record)
+    block = blocks.Block(0, 0, np.asfortranarray(x), np.ones(len(x)))
+    [found] = trunks._histograms(frontier, cuts, block)
+    slot = (x[:, 1] > 0.5).astype(int)
+    cell = (slot[:, None] * 3 + np.arange(3)) * 2 + (x > cuts[slot])
+    np.testing.assert_array_equal(found[:2], np.unique(cell, return_counts=True))
+    assert layouts == [True]
