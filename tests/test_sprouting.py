@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from tests import by_hand
 from tests.memory import with_peak_bytes
 from wagecraft.models.trees import splits, sprouting
 from wagecraft.models.trees.frontier import TreeSpec
@@ -75,3 +76,26 @@ def test_a_node_that_varies_only_between_its_first_and_last_row_is_split() -> No
     x, y = np.uint8([[0], [1], [0]]), np.array([5.0, 8.0, 5.0])
     [(branch, leaf)] = grow_buds([Bud(SPECS[0], np.uint64(0), y.mean(), 0, x, y)])
     assert branch.value[leaf].tolist() == y.tolist()
+
+
+def test_small_nodes_are_sorted_on_their_own_with_little_padding(
+    monkeypatch: pytest.MonkeyPatch,
+) -> None:
+    random, tiles, search = np.random.default_rng(10), [], splits.from_sorted_rows
+
+    def record(tile, *others):
+        tiles.append(tile)
+        return search(tile, *others)
+
+    monkeypatch.setattr(splits, "from_sorted_rows", record)
+    x, y = features(random, 40_000, SPECS[1]), random.normal(size=40_000)
+    grow_buds([Bud(SPECS[1], np.uint64(0), 0.0, 0, x, y + x.sum(axis=1))])
+    assert max(len(tile.y) for tile in tiles) <= sprouting.SORTED_ROWS
+    assert sum(tile.weight.sum() for tile in tiles) > 0.7 * sum(tile.y.size for tile in tiles)
+
+
+def test_padding_is_not_taken_for_rows_in_the_last_bin() -> None:
+    random = np.random.default_rng(11)
+    x, y = np.uint8(random.integers(250, 256, (90, 3))), random.normal(size=90)
+    [(branch, leaf)] = grow_buds([Bud(SPECS[0], np.uint64(0), y.mean(), 0, x, y)])
+    assert branch.value[leaf] == pytest.approx(by_hand.tree(x.astype(float), y, 5))
