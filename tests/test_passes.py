@@ -8,7 +8,7 @@ from tests.by_hand import FEATURES, as_table, predictions
 from tests.memory import with_peak_bytes
 from wagecraft.models import blocks, boosting
 from wagecraft.models.boosting import GradientBoosting
-from wagecraft.models.trees import ensemble, huber, splits, tallies, training_data, trunks
+from wagecraft.models.trees import draws, ensemble, huber, splits, tallies, training_data, trunks
 from wagecraft.models.trees.frontier import Frontier, TreeSpec
 from wagecraft.models.trees.sprouting import Bud, grow_buds
 from wagecraft.models.trees.tallies import Tally
@@ -104,3 +104,22 @@ def test_random_cuts_are_compared_feature_by_feature(monkeypatch):
     cell = (slot[:, None] * 3 + np.arange(3)) * 2 + (x > cuts[slot])
     np.testing.assert_array_equal(found[:2], np.unique(cell, return_counts=True))
     assert layouts == [True]
+
+
+@pytest.mark.parametrize("weight", [np.ones(1), np.linspace(0, 3, 500)])
+def test_only_rows_that_reach_a_front_are_resampled(monkeypatch, weight):
+    random, lengths, resample = np.random.default_rng(4), [], draws.resample
+    x, y = random.integers(0, 100, (500, 3), np.uint8), random.normal(size=500)
+    stump = Tree.of_leaves([0.0]).split([0], [1], [19], [1.0], np.zeros(2), 1)
+    frontier = Frontier([TreeSpec(0, (0,), 5, resample=True)], [stump], [[1]])
+    expected = resample(draws.row_keys(x, y), (0,), weight) * (x[:, 1] <= 19)
+
+    def record(keys, *others):
+        lengths.append(len(keys))
+        return resample(keys, *others)
+
+    monkeypatch.setattr(draws, "resample", record)
+    [arrived] = frontier.route(blocks.Block(0, 0, np.asfortranarray(x), y, weight))
+    assert arrived.y.tolist() == y[expected > 0].tolist()
+    assert arrived.weight.tolist() == expected[expected > 0].tolist()
+    assert lengths == [np.sum(x[:, 1] <= 19)]

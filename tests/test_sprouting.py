@@ -99,3 +99,18 @@ def test_padding_is_not_taken_for_rows_in_the_last_bin() -> None:
     x, y = np.uint8(random.integers(250, 256, (90, 3))), random.normal(size=90)
     [(branch, leaf)] = grow_buds([Bud(SPECS[0], np.uint64(0), y.mean(), 0, x, y)])
     assert branch.value[leaf] == pytest.approx(by_hand.tree(x.astype(float), y, 5))
+
+
+@pytest.mark.parametrize("spec", [spec for spec in SPECS if spec.huber_cut is None])
+def test_copies_of_a_row_count_as_if_it_were_repeated(spec: TreeSpec) -> None:
+    random = np.random.default_rng(12)
+    x, y = features(random, 4_000, spec), random.integers(0, 50, 4_000).astype(float)
+    copies = np.int32(1 + random.poisson(0.6, 4_000) + 3_000 * (np.arange(4_000) < 2))
+    counted = Bud(spec, np.uint64(1), 0.0, 1, x, y, copies)
+    repeated = Bud(spec, np.uint64(1), 0.0, 1, x.repeat(copies, axis=0), y.repeat(copies))
+    (one, leaf), (other, _) = grow_buds([counted, repeated])
+    new_x, depths = features(random, 2_000, spec), [3, 8, 30]
+    values = [tree.value[tree.descents(new_x, depths)] for tree in (one, other)]
+    np.testing.assert_array_equal(*values)
+    np.testing.assert_allclose(one.gains(5), other.gains(5), rtol=1e-6)
+    assert len(leaf) == len(y)
