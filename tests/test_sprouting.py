@@ -7,7 +7,7 @@ import pytest
 
 from tests import by_hand
 from tests.memory import with_peak_bytes
-from wagecraft.models.trees import splits, sprouting
+from wagecraft.models.trees import draws, splits, sprouting
 from wagecraft.models.trees.frontier import TreeSpec
 from wagecraft.models.trees.sprouting import Bud, grow_buds
 
@@ -114,3 +114,23 @@ def test_copies_of_a_row_count_as_if_it_were_repeated(spec: TreeSpec) -> None:
     np.testing.assert_array_equal(*values)
     np.testing.assert_allclose(one.gains(5), other.gains(5), rtol=1e-6)
     assert len(leaf) == len(y)
+
+
+@pytest.mark.parametrize("n_candidates", [2, 5])
+@pytest.mark.parametrize("sizes", [[2] * 9, [7, 5, 3, 2], [160, 130, 4]])
+def test_a_tile_gives_each_node_the_best_of_its_random_cuts(sizes: list, n_candidates: int) -> None:
+    random, within = np.random.default_rng(13), np.arange(sizes[0])[:, None]
+    x, y = features(random, sum(sizes), SPECS[-1]), random.normal(size=sum(sizes))
+    starts, keys = np.cumsum(sizes) - sizes, np.arange(len(sizes), dtype=np.uint64)
+    rows = starts + np.minimum(within, np.subtract(sizes, 1))
+    tile = splits.Tile(x[rows], y[rows], 1.0 * (within < sizes))
+    found, gains = splits.from_random_cuts(tile, keys, n_candidates), np.zeros(len(sizes))
+    gains[found.slot] = found.gain
+    for slot, own in enumerate(np.split(np.arange(len(y)), starts[1:])):
+        [cuts] = draws.cuts(keys[[slot]], x[own].min(axis=0)[None], x[own].max(axis=0)[None])
+        candidates = draws.lots(keys, 5)[slot].argsort()[:n_candidates]
+        errors = [
+            sum(y[side].var() * len(side) for side in (own[left], own[~left]) if len(side))
+            for left in (x[own] <= cuts).T[candidates]
+        ]
+        assert gains[slot] == pytest.approx(y[own].var() * len(own) - min(errors))
