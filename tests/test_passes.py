@@ -123,3 +123,32 @@ def test_only_rows_that_reach_a_front_are_resampled(monkeypatch, weight):
     assert arrived.y.tolist() == y[expected > 0].tolist()
     assert arrived.weight.tolist() == expected[expected > 0].tolist()
     assert lengths == [np.sum(x[:, 1] <= 19)]
+
+
+def test_random_cuts_are_tallied_in_one_run_of_rows_per_node(monkeypatch):
+    random, runs, histogram = np.random.default_rng(5), [], splits.histogram
+    x, cuts = (np.float32(random.uniform(size=(rows, 3))) for rows in (40_000, 2))
+    stump = Tree.of_leaves([0.0]).split([0], [1], [0.5], [1.0], np.zeros(2), 1)
+    spec, y = TreeSpec(0, (0,), 5, resample=True, random_cuts=True), random.normal(size=len(x))
+
+    def record(slot, *others):
+        runs.append(1 + np.count_nonzero(np.diff(slot)))
+        return histogram(slot, *others)
+
+    monkeypatch.setattr(splits, "histogram", record)
+    block = blocks.Block(0, 0, np.asfortranarray(x), y)
+    [found] = trunks._histograms(Frontier([spec], [stump], [[1, 2]]), cuts, block)
+    slot, weight = 1 * (x[:, 1] > 0.5), draws.resample(draws.row_keys(x, y), (0,), np.ones(1))
+    cell = ((slot[:, None] * 3 + np.arange(3)) * 2 + (x > cuts[slot])).ravel()
+    np.testing.assert_allclose(found, Tally.of(cell, weight.repeat(3), (weight * y).repeat(3)))
+    assert runs == [2]
+
+
+@pytest.mark.parametrize("arrange", [np.sort, np.copy])
+def test_feature_ranges_hold_for_rows_in_any_order(arrange):
+    random = np.random.default_rng(6)
+    slot, x = arrange(random.choice([0, 2], 300)), np.float32(random.normal(size=(300, 3)))
+    low, high = splits.feature_ranges(slot, x, 3)
+    for own in range(3):
+        assert low[own].tolist() == x[slot == own].min(axis=0, initial=np.inf).tolist()
+        assert high[own].tolist() == x[slot == own].max(axis=0, initial=-np.inf).tolist()
