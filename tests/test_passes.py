@@ -152,3 +152,21 @@ def test_feature_ranges_hold_for_rows_in_any_order(arrange):
     for own in range(3):
         assert low[own].tolist() == x[slot == own].min(axis=0, initial=np.inf).tolist()
         assert high[own].tolist() == x[slot == own].max(axis=0, initial=-np.inf).tolist()
+
+
+@pytest.mark.parametrize("datasets", [set(), {1}, range(2, 4)])
+def test_a_pass_gets_only_the_blocks_of_its_datasets(spark, monkeypatch, datasets):
+    table, unpack = as_table(spark, *by_hand.sample(200)), blocks.from_rows
+    dealt, _ = training_data.prepare([table] * 2, FEATURES, "y", False, [table] * 2)
+    arrived = spark.sparkContext.accumulator(0)
+
+    def record(*given):
+        for block in unpack(*given):
+            arrived.add(len(block.y))
+            yield block
+
+    monkeypatch.setattr(blocks, "from_rows", record)
+    with dealt:
+        rows = dealt.map(blocks.as_row, blocks.SCHEMA, datasets).collect()
+    assert {row.dataset for row in rows} == set(datasets)
+    assert arrived.value == 200 * len(datasets)
